@@ -1,0 +1,59 @@
+"""Listing and probing the tables of the session's own catalog, such as a Hive metastore.
+
+Executors cannot reach the catalog, so this is the one source that is read by commands instead of
+by a scan. Only names come back, one database at a time, and go straight to shared storage.
+"""
+
+import logging
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pipewatch.functions.times import Moment, instant
+from pipewatch.schemas import CATALOG_PROBES
+from pipewatch.storage.folders import scratch_folder
+
+log = logging.getLogger(__name__)
+
+
+def _quoted(*names: str) -> str:
+    return ".".join("`" + name.replace("`", "``") + "`" for name in names)
+
+
+def list_tables(spark: SparkSession, database: str) -> list[str]:
+    """The tables and permanent views of a database. A catalog that cannot list is an error."""
+    listing = spark.sql(f"SHOW TABLES IN {_quoted(database)}").where("NOT isTemporary")
+    return [row["tableName"] for row in listing.collect()]
+
+
+def metadata_is_readable(spark: SparkSession, database: str, table: str) -> bool:
+    """Whether the catalog can describe a table. Its files are not looked at."""
+    try:
+        spark.sql(f"DESCRIBE TABLE {_quoted(database, table)}")
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("lookup of %s failed: %s", _quoted(database, table), error)
+        return False
+    return True
+
+
+def probe_catalog(databases: DataFrame, as_of: Moment, parallel_lookups: int = 16) -> DataFrame:
+    """One probe, stamped ``as_of``, per table of those given databases that the catalog has."""
+    spark = databases.sparkSession
+    known = spark.sql("SHOW DATABASES").toDF("known")
+    present = databases.join(known, F.expr("lower(database_name) = lower(known)"), "left_semi")
+    folder = scratch_folder(spark, CATALOG_PROBES.name)
+    folder.create()
+    with ThreadPoolExecutor(parallel_lookups) as pool:
+        for (database,) in present.collect():
+            tables = list_tables(spark, database)
+            outcomes = pool.map(partial(metadata_is_readable, spark, database), tables)
+            probes = spark.createDataFrame(
+                [(database, table, ok) for table, ok in zip(tables, outcomes, strict=True)],
+                "database_name string, table_name string, ok boolean",
+            )
+            probes.withColumn("probed_at", instant(as_of)).write.parquet(folder.path, "append")
+    return spark.read.schema(CATALOG_PROBES.schema).parquet(folder.path)

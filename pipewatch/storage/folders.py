@@ -1,0 +1,103 @@
+"""Folders on the cluster's file system, and the scratch space shared by all executors."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+SCRATCH_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A path on any file system that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if the folder does not exist."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def mark(self, name: str, text: str = "") -> None:
+        """Put a small marker file into the folder. It appears whole or not at all."""
+        draft = self / f"{name}-{uuid.uuid4().hex}"
+        with closing(self._files.create(draft._path)) as output:
+            output.writeUTF(text)
+        if not self._files.rename(draft._path, (self / name)._path):
+            raise OSError(f"could not write {name} in {self.path}")
+
+    def read_mark(self, name: str) -> str:
+        with closing(self._files.open((self / name)._path)) as marker:
+            return marker.readUTF()
+
+
+class OwnFolder(Folder):
+    """A uniquely named folder made by this process. Only such folders can be removed."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write rows as the folder's content and return a scan of what was written."""
+        rows.write.parquet(self.path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(self.path)
+
+    def unmark(self, name: str) -> None:
+        self._files.delete((self / name)._path, False)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+
+@cache
+def _local_scratch_root() -> str:
+    return "file://" + tempfile.mkdtemp(prefix="pipewatch-")
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared
+    if spark.sparkContext.master.startswith("local"):
+        return _local_scratch_root()
+    raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder under the shared folder that the session names in ``spark.checkpoint.dir``."""
+    return OwnFolder(Folder(spark, _scratch_root(spark)), purpose)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once and cut their lineage, in a way that survives the loss of executors.
+
+    The files stay, because the returned DataFrame reads them whenever it is used.
+    """
+    return scratch_folder(rows.sparkSession, purpose).save(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that feed several writes, and release them afterwards."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
