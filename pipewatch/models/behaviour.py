@@ -1,13 +1,13 @@
 """What is normal for each DAG: groups of similar DAGs, and runs that depart from the pattern."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import elapsed_minutes, to_minutes
+from pipewatch.models.kmeans import fit_kmeans
 from pipewatch.operators.joins import lookup, stack
 from pipewatch.operators.runs import exclude_backfills
 from pipewatch.operators.tasks import (
@@ -55,12 +55,8 @@ def dag_behaviour_clusters(
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
     ]
     points = Pipeline(stages=scaling).fit(logged).transform(logged)
-    solutions = (
-        KMeans(k=clusters, seed=seed, tol=0.02, predictionCol="cluster_id").fit(points)
-        for seed in range(restarts)
-    )
-    tightest = min(solutions, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).select(*dags.columns, "cluster_id")
+    model = fit_kmeans(points, clusters, "cluster_id", restarts)
+    return model.transform(points).select(*dags.columns, "cluster_id")
 
 
 def _timing_surprises(timings: DataFrame) -> DataFrame:

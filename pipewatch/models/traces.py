@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pipewatch.functions.columns import named
 from pipewatch.functions.text import error_message, mask_particulars
 from pipewatch.functions.times import instant
+from pipewatch.models.kmeans import fit_kmeans
 from pipewatch.operators.joins import lookup
 from pipewatch.operators.tasks import failed_jobs
 from pipewatch.schemas import INSTANCE
 from pipewatch.settings import LAST_WEEK_START
 from pipewatch.sources.inputs import Inputs, Source
-from pipewatch.storage.folders import materialize
+from pipewatch.storage.folders import cached, materialize
 
 # The parts of a trace, with their shares in the cosine similarity of two traces.
 _SHARES = {"kind": 0.4, "wording": 0.35, "frames": 0.25}
@@ -99,9 +100,10 @@ class TraceClusters:
 
     @classmethod
     def learn(cls, traces: DataFrame, prototypes: int, similarity: float) -> "TraceClusters":
-        vectoriser = _vectoriser().fit(traces)
-        kmeans = KMeans(k=prototypes, seed=0, maxIter=10, tol=0.02, predictionCol="prototype")
-        model = kmeans.fit(vectoriser.transform(traces))
+        """Traces with the same words count once, so a common fault cannot crowd out rare ones."""
+        with cached(traces.select(*_SHARES).distinct()) as variants:
+            vectoriser = _vectoriser().fit(variants)
+            model = fit_kmeans(vectoriser.transform(variants), prototypes, "prototype")
         centres = np.array(model.clusterCenters())
         directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
         table = pa.table(
