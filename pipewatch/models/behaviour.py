@@ -85,17 +85,16 @@ def _timing_surprises(timings: DataFrame) -> DataFrame:
 
 
 def _retry_surprises(runs: DataFrame, failures: DataFrame) -> DataFrame:
-    """Per run, how far its failed attempts exceed its DAG's mean, on Anscombe's scale for counts."""
+    """Per run, how far its failed attempts exceed its DAG's mean, as a Poisson deviance residual."""
     per_task = distinct_failures(failures).groupBy(*INSTANCE).count()
     per_run = per_task.groupBy(*RUN).agg(
         *named(attempts="sum(count)", task_id="max((count, task_id)).task_id")
     )
     counted = runs.selectExpr(*RUN).join(per_run, list(RUN), "left").fillna({"attempts": 0})
     norms = counted.groupBy(*DAG).agg(*named(usual="avg(attempts)"))
+    deviance = "greatest(2 * (attempts * ln(attempts / usual) - attempts + usual), 0)"
     return lookup(counted, norms, DAG).selectExpr(
-        *INSTANCE,
-        "'retries' AS factor",
-        "greatest(2 * (sqrt(attempts + 0.375) - sqrt(usual + 0.375)), 0) AS score",
+        *INSTANCE, "'retries' AS factor", f"if(attempts > usual, sqrt({deviance}), 0) AS score"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipewatch.functions.columns import named
-from pipewatch.operators.joins import MAX_GATHERED_ROWS, lookup, split_by_group_size, stack
+from pipewatch.operators.joins import lookup, split_by_group_size, stack
 from pipewatch.storage.folders import materialize
 
 # Keeps a value that lies exactly on the limit from being dropped by floating-point error.
@@ -14,23 +14,19 @@ _RELATIVE_SLACK = 1e-12
 
 
 def clip_outliers(
-    rows: DataFrame,
-    keys: Sequence[str],
-    column: str,
-    deviations: float = 3.0,
-    max_gathered: int = MAX_GATHERED_ROWS,
+    rows: DataFrame, keys: Sequence[str], column: str, deviations: float = 3.0
 ) -> DataFrame:
     """Per key the numbers of values ``kept`` and ``dropped``, and the kept ``mean`` and ``max``.
 
     Each pass drops the values that lie strictly more than ``deviations`` population standard
-    deviations from the mean of those left, so what is left is always one range of values. Groups
-    of at most ``max_gathered`` rows do all their passes within one row. Larger ones stay spread
-    over the cluster and take one aggregation per pass.
+    deviations from the mean of those left, so what is left is always one range of values. Small
+    groups do all their passes within one row. Larger ones stay spread over the cluster and take one
+    aggregation per pass.
     """
     if deviations < 1:
         raise ValueError("fewer than one deviation could drop every value")
     values = rows.selectExpr(*keys, f"double({column}) AS value")
-    small, large = split_by_group_size(values, keys, max_gathered)
+    small, large = split_by_group_size(values, keys)
     parts = [_clip_gathered(small, keys, deviations)]
     if large is not None:
         parts += _clip_spread(large, keys, deviations)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from pipewatch.storage.folders import materialize
 
-# The most rows of one group that an operator gathers into an array.
-MAX_GATHERED_ROWS = 20_000
+# The session setting for the most rows of one group that an operator may gather into an array.
+MAX_GATHERED_SETTING = "spark.pipewatch.maxGatheredRows"
+_MAX_GATHERED_DEFAULT = 50_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,10 +31,9 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
-def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], limit: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups with at most ``limit`` rows, and those of larger groups, if any."""
+def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that are small enough to be gathered, and those of the others, if any."""
+    limit = int(rows.sparkSession.conf.get(MAX_GATHERED_SETTING, str(_MAX_GATHERED_DEFAULT)))
     crowded = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
     if crowded.isEmpty():
         return rows, None

@@ -7,26 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipewatch.functions.times import floor_tick, shifted
-from pipewatch.operators.joins import MAX_GATHERED_ROWS, lookup, split_by_group_size
+from pipewatch.operators.joins import lookup, split_by_group_size
 from pipewatch.operators.ordering import as_of_join, with_neighbours
 from pipewatch.storage.folders import materialize
 
 
-def throttle(
-    events: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    quiet: timedelta,
-    max_gathered: int = MAX_GATHERED_ROWS,
-) -> DataFrame:
+def throttle(events: DataFrame, keys: Sequence[str], time: str, quiet: timedelta) -> DataFrame:
     """Add ``passed_at``: the start of the quiet period that each event falls into.
 
     A key's first event starts a quiet period, and so does the first event after each period.
-    Since every start depends on the one before, keys with at most ``max_gathered`` distinct times
-    are walked through within one row. Larger ones are solved across the cluster.
+    Since every start depends on the one before, a key with few distinct times is walked through
+    within one row. Larger ones are solved across the cluster.
     """
     moments = events.selectExpr(*keys, f"{time} AS at").distinct()
-    small, large = split_by_group_size(moments, keys, max_gathered)
+    small, large = split_by_group_size(moments, keys)
     starts = _walk(small, keys, quiet)
     if large is not None:
         starts = starts.unionByName(_jump(large, keys, quiet))

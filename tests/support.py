@@ -1,7 +1,8 @@
 """Building small inputs, and comparing results whatever the order of their rows."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pipewatch import schemas
 from pipewatch.schemas import Relation
 from pipewatch.statements import statement
+from tests.event_log import SUBJECT
 
 INPUTS = (
     schemas.DAG_DEFINITIONS,
@@ -74,6 +76,20 @@ def stated(folder: str, name: str) -> pa.Table:
     return run_sql(folder, statement(name))
 
 
+def in_parallel(
+    spark: SparkSession, actions: Mapping[str, Callable[[], object]], label: str
+) -> dict[str, Future]:
+    """Run actions side by side, since small jobs spend most of their time being planned."""
+
+    def run(name: str) -> object:
+        spark.sparkContext.setLocalProperty(SUBJECT, f"{label}:{name}")
+        result = actions[name]()
+        return result.toArrow() if isinstance(result, DataFrame) else result
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in actions}
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
