@@ -12,6 +12,7 @@ from typing import Any, Literal, get_args, get_origin
 
 from pipewatch.jobs import Job, all_jobs
 from pipewatch.session import build_session
+from pipewatch.storage.folders import clear_scratch
 
 _SPAN_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 _CURRENT_TIME = "as_of"
@@ -69,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
         for keyword in _keywords(job):
             if dataclasses.is_dataclass(keyword.default):
                 for field in dataclasses.fields(keyword.default):
-                    _add_option(command, field.name, field.type, getattr(keyword.default, field.name))
+                    _add_option(command, field.name, field.type, field.default)
             else:
                 _add_option(command, keyword.name, keyword.annotation, keyword.default)
     return parser
@@ -85,7 +86,7 @@ def job_options(arguments: argparse.Namespace) -> dict[str, object]:
     options = {}
     for keyword in _keywords(arguments.job):
         if dataclasses.is_dataclass(keyword.default):
-            fields = {field.name: given(field.name) for field in dataclasses.fields(keyword.default)}
+            fields = {name: given(name) for name in dataclasses.asdict(keyword.default)}
             options[keyword.name] = dataclasses.replace(keyword.default, **fields)
         else:
             options[keyword.name] = given(keyword.name)
@@ -97,8 +98,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pipewatch").setLevel(logging.INFO)
     spark = build_session(f"pipewatch {arguments.job.__name__}")
-    result = arguments.job(spark, arguments.source, **job_options(arguments))
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=60)
+    try:
+        result = arguments.job(spark, arguments.source, **job_options(arguments))
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=60)
+    finally:
+        clear_scratch(spark)

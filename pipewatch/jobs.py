@@ -1,4 +1,4 @@
-"""The runnable jobs: all public functions of ``(spark, source, *, options)`` in the job packages."""
+"""The runnable jobs: the job packages' public functions of ``(spark, source, *, options)``."""
 
 import importlib
 import inspect

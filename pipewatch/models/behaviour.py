@@ -9,6 +9,7 @@ from pipewatch.functions.columns import named
 from pipewatch.functions.times import elapsed_minutes, to_minutes
 from pipewatch.models.kmeans import fit_kmeans
 from pipewatch.operators.joins import lookup, stack
+from pipewatch.operators.quantiles import exact_profile
 from pipewatch.operators.runs import exclude_backfills
 from pipewatch.operators.tasks import (
     decided,
@@ -62,17 +63,18 @@ def dag_behaviour_clusters(
 def _timing_surprises(timings: DataFrame) -> DataFrame:
     """Per run and factor, the task whose timing is furthest from that task's own norm."""
     series = [*TASK, "factor"]
-    norms = timings.groupBy(*series).agg(
-        *named(n="count(*)", quartiles="percentile_approx(value, array(0.25, 0.5, 0.75), 1000)")
-    )
+    norms = exact_profile(timings, series, "micros", lower=0.25, median=0.5, upper=0.75)
+    logged = {name: F.log1p(to_minutes(name)) for name in ("lower", "median", "upper")}
+    logged["value"] = F.log1p(to_minutes("micros"))
     variance = (
-        f"(n * pow((quartiles[2] - quartiles[0]) / {_IQR_IN_DEVIATIONS}, 2)"
-        f" + {_PRIOR_OBSERVATIONS * _PRIOR_SPREAD**2}) / (n + {_PRIOR_OBSERVATIONS})"
+        f"(count * pow((upper - lower) / {_IQR_IN_DEVIATIONS}, 2)"
+        f" + {_PRIOR_OBSERVATIONS * _PRIOR_SPREAD**2}) / (count + {_PRIOR_OBSERVATIONS})"
     )
-    distance = f"abs(value - quartiles[1]) / greatest(sqrt({variance}), {_LEAST_SPREAD})"
+    distance = f"abs(value - median) / greatest(sqrt({variance}), {_LEAST_SPREAD})"
     # Among n ordinary tasks, the furthest lies about sqrt(2 ln n) out by chance alone.
     return (
         lookup(timings, norms, series)
+        .withColumns(logged)
         .groupBy(*RUN, "factor")
         .agg(
             *named(
@@ -85,7 +87,7 @@ def _timing_surprises(timings: DataFrame) -> DataFrame:
 
 
 def _retry_surprises(runs: DataFrame, failures: DataFrame) -> DataFrame:
-    """Per run, how far its failed attempts exceed its DAG's mean, as a Poisson deviance residual."""
+    """How far each run's failed attempts exceed its DAG's mean, as a Poisson deviance residual."""
     per_task = distinct_failures(failures).groupBy(*INSTANCE).count()
     per_run = per_task.groupBy(*RUN).agg(
         *named(attempts="sum(count)", task_id="max((count, task_id)).task_id")
@@ -115,13 +117,11 @@ def run_anomaly_scores(
     inputs = Inputs(spark, source)
     gaps = task_gaps(run_sequences(inputs.runs, inputs.definitions, inputs.tasks))
     timings = stack(
-        timed_tasks(inputs.tasks).select(
-            *INSTANCE, *named(factor="'duration'", value=F.log1p(to_minutes("micros")))
-        ),
+        timed_tasks(inputs.tasks).selectExpr(*INSTANCE, "'duration' AS factor", "micros"),
         gaps.selectExpr(
             *INSTANCE,
             "'gap' AS factor",
-            "log1p(greatest(gap_minutes, 0)) AS value",
+            "greatest(gap_micros, 0) AS micros",
             f"gap_minutes > {float(max_gap_minutes)} AS over_limit",
         ),
     )

@@ -26,7 +26,7 @@ from pipewatch.storage.folders import cached, materialize
 
 # The parts of a trace, with their shares in the cosine similarity of two traces.
 _SHARES = {"kind": 0.4, "wording": 0.35, "frames": 0.25}
-_FEATURES_PER_PART = 1024
+_PART_FEATURES = 1024
 
 
 def _words(text: Column) -> Column:
@@ -53,15 +53,15 @@ def describe_traces(jobs: DataFrame) -> DataFrame:
 
 
 def _vectoriser() -> Pipeline:
-    """Unit vectors in which each part has its share, and words common to all traces count little."""
+    """Unit vectors in which each part has its share and ubiquitous frames count little."""
     stages = [
-        HashingTF(inputCol=part, outputCol=f"{part}_tf", numFeatures=_FEATURES_PER_PART, binary=True)
+        HashingTF(inputCol=part, outputCol=f"{part}_tf", numFeatures=_PART_FEATURES, binary=True)
         for part in _SHARES
     ]
     stages.append(IDF(inputCol="frames_tf", outputCol="frames_idf"))
     weighted = {"kind": "kind_tf", "wording": "wording_tf", "frames": "frames_idf"}
     stages += [Normalizer(inputCol=weighted[part], outputCol=f"{part}_unit") for part in _SHARES]
-    scale = np.repeat([math.sqrt(share) for share in _SHARES.values()], _FEATURES_PER_PART)
+    scale = np.repeat([math.sqrt(share) for share in _SHARES.values()], _PART_FEATURES)
     stages += [
         VectorAssembler(inputCols=[f"{part}_unit" for part in _SHARES], outputCol="parts"),
         ElementwiseProduct(inputCol="parts", outputCol="shared", scalingVec=scale),

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime
 from string import Formatter
 
@@ -67,20 +68,26 @@ def _subject_and_body() -> tuple[Column, Column]:
     return subject, body
 
 
-def render_alerts(
-    findings: DataFrame,
-    config: DataFrame | None,
-    raised_at: Moment,
-    mailing: Mailing = MAILING,
-    distinguish: Sequence[str] = (),
+def raise_alerts(
+    findings: DataFrame, raised_at: Moment, distinguish: Sequence[str] = ()
 ) -> DataFrame:
-    """Give each finding an ``alert_id``, its ``recipients``, a ``subject`` and ``html_content``.
+    """Give each finding its time and an ``alert_id``.
 
     The id depends only on the alert type, DAG, run and task, and on the columns in
-    ``distinguish``, for checks that can report the same task more than once. Without a watchlist
-    in ``config``, everything goes to the fallback recipients.
+    ``distinguish``, for checks that can report the same task more than once.
     """
+    identity = F.to_json(F.struct(*FINDINGS.key, *distinguish), ISO_UTC)
     alerts = as_findings(findings.withColumn("raised_at", instant(raised_at)))
+    return alerts.withColumn("alert_id", F.sha2(identity, 256))
+
+
+def render_alerts(
+    alerts: DataFrame, config: DataFrame | None, mailing: Mailing = MAILING
+) -> DataFrame:
+    """Give each alert its ``recipients``, a ``subject`` and its ``html_content``.
+
+    Without a watchlist in ``config``, everything goes to the fallback recipients.
+    """
     recipients = F.lit(list(mailing.fallback_recipients))
     if config is not None:
         alerts = lookup(alerts, config.selectExpr("dag_id", "recipients"), DAG, "left")
@@ -88,7 +95,6 @@ def render_alerts(
     subject, body = _subject_and_body()
     return alerts.withColumns(
         {
-            "alert_id": F.sha2(F.to_json(F.struct(*FINDINGS.key, *distinguish), ISO_UTC), 256),
             "recipients": recipients,
             "subject": F.concat(F.lit(mailing.subject_prefix), subject),
             "html_content": body,
@@ -120,15 +126,11 @@ class Outbox:
 
         With ``once``, an alert that the outbox already holds is not posted again.
         """
-        posting_id = uuid.uuid4().hex
-        messages = render_alerts(findings, config, raised_at, self.mailing, distinguish)
-        rows = messages.withColumns({"posting_id": F.lit(posting_id), "day": utc_day("raised_at")})
-        added = F.col("posting_id") == posting_id
-        fixed_time = isinstance(raised_at, datetime)
-        if fixed_time:
-            added &= F.col("day") == utc_day(raised_at)
-        if once:
-            self.table.append_new(rows)
-        else:
-            self.table.append(rows, single_partition=fixed_time)
-        return self.table.read().where(added)
+        alerts = raise_alerts(findings, raised_at, distinguish)
+        filing = {"posting_id": F.lit(uuid.uuid4().hex), "day": utc_day("raised_at")}
+        on_one_day = isinstance(raised_at, datetime)
+        with self.table.unseen(alerts) if once else nullcontext(alerts) as due:
+            messages = render_alerts(due, config, self.mailing).withColumns(filing)
+            self.table.append(messages, single_partition=on_one_day)
+        added = self.table.read().where(F.col("posting_id") == filing["posting_id"])
+        return added.where(F.col("day") == utc_day(raised_at)) if on_one_day else added

@@ -92,7 +92,8 @@ def start_gap_alerts(
 def overruns(limited_runs: DataFrame, as_of: Moment) -> DataFrame:
     """The runs that fell due strictly more than ``limit_minutes`` before ``as_of``, as findings."""
     elapsed, limit = elapsed_minutes("execution_date", as_of), F.col("limit_minutes")
-    return finding(limited_runs.where(elapsed > limit), "runtime", observed=elapsed, threshold=limit)
+    overdue = limited_runs.where(elapsed > limit)
+    return finding(overdue, "runtime", observed=elapsed, threshold=limit)
 
 
 def runtime_alerts(runs: DataFrame, config: DataFrame, as_of: Moment) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipewatch.functions.columns import named
-from pipewatch.operators.joins import lookup, split_by_group_size, stack
+from pipewatch.operators.groups import by_group_size
+from pipewatch.operators.joins import lookup, stack
 from pipewatch.storage.folders import materialize
 
 # Keeps a value that lies exactly on the limit from being dropped by floating-point error.
@@ -25,12 +26,14 @@ def clip_outliers(
     """
     if deviations < 1:
         raise ValueError("fewer than one deviation could drop every value")
-    values = rows.selectExpr(*keys, f"double({column}) AS value")
-    small, large = split_by_group_size(values, keys)
-    parts = [_clip_gathered(small, keys, deviations)]
-    if large is not None:
-        parts += _clip_spread(large, keys, deviations)
-    return stack(*parts).selectExpr(
+    clipped = by_group_size(
+        rows.selectExpr(*keys, f"double({column}) AS value"),
+        keys,
+        whole=lambda values: _clip_gathered(values, keys, deviations),
+        split=lambda values: _clip_spread(values, keys, deviations),
+        balance=False,
+    )
+    return clipped.selectExpr(
         *keys, "clip.kept", "total - clip.kept AS dropped", "clip.mean", "clip.max"
     )
 
@@ -92,7 +95,7 @@ def _clip_gathered(values: DataFrame, keys: Sequence[str], deviations: float) ->
     )
 
 
-def _clip_spread(values: DataFrame, keys: Sequence[str], deviations: float) -> list[DataFrame]:
+def _clip_spread(values: DataFrame, keys: Sequence[str], deviations: float) -> DataFrame:
     values = materialize(values, "clipped-values")
     moments = F.expr(
         "struct(count(*) AS count, avg(value) AS mean, var_pop(value) * count(*) AS squares,"
@@ -111,4 +114,4 @@ def _clip_spread(values: DataFrame, keys: Sequence[str], deviations: float) -> l
         state = materialize(narrowed.drop("moments"), "clipping-pass")
         settled.append(state.where("clip.settled"))
         unsettled = state.where("NOT clip.settled")
-    return settled
+    return stack(*settled)

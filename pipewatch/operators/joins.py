@@ -1,4 +1,4 @@
-"""Joins and splits for keys that may hold a large share of all rows."""
+"""Joins on keys that may hold a large share of all rows, and unions by name."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,12 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.storage.folders import materialize
-
-# The session setting for the most rows of one group that an operator may gather into an array.
-MAX_GATHERED_SETTING = "spark.pipewatch.maxGatheredRows"
-_MAX_GATHERED_DEFAULT = 50_000
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that has one or a few rows per key, however many rows share a key.
@@ -21,21 +15,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     hot keys. It can split only a join that has shuffles of its own, not one that shares them with
     an aggregation before or after it. Joining on a digest as well as on the keys ensures that.
     """
-    digest = F.xxhash64(*keys)
-    digested = table.withColumn("_digest", digest)
-    return rows.withColumn("_digest", digest).join(digested, ["_digest", *keys], how).drop("_digest")
+    left, right = (side.withColumn("_digest", F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
-def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that are small enough to be gathered, and those of the others, if any."""
-    limit = int(rows.sparkSession.conf.get(MAX_GATHERED_SETTING, str(_MAX_GATHERED_DEFAULT)))
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
-    if crowded.isEmpty():
-        return rows, None
-    crowded = materialize(crowded, "crowded-keys")
-    return lookup(rows, crowded, keys, "left_anti"), lookup(rows, crowded, keys, "left_semi")

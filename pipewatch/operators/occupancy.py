@@ -2,40 +2,65 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import in_micros
-from pipewatch.operators.ordering import SLICE
+from pipewatch.operators.groups import by_group_size
 
+_SLICE = timedelta(seconds=30)
+_CHANGES = "stack(2, unix_micros(start_date), 1, unix_micros(end_date), -1) AS (at, change)"
 
-def occupancy(intervals: DataFrame, keys: Sequence[str], step: timedelta = SLICE) -> DataFrame:
+
+def occupancy(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sweep each key's intervals, from ``start_date`` included to a later ``end_date`` excluded.
 
     Gives their number (``intervals``), the most that are open at one instant (``peak``), and in
     microseconds the time from the first start to the last end (``span``), the part of it in which
     none is open (``idle``) and the sum of their lengths (``work``).
+    """
+    return by_group_size(
+        intervals, keys, partial(_sweep, keys=keys), partial(_sweep_in_slices, keys=keys)
+    )
+
 
-    Each time slice is swept on its own, counting from zero, and summed up in one row. The number
-    of intervals that are open when a slice begins is added afterwards, so no task sorts more than
-    one slice of a key.
+def _with_levels(changes: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add the ``level`` after each change and how long it is ``held``. Ends go before starts."""
+    in_order = Window.partitionBy(*groups).orderBy("at", "change")
+    level = F.sum("change").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return changes.withColumns({"level": level, "held": F.lead("at").over(in_order) - F.col("at")})
+
+
+def _sweep(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    swept = _with_levels(intervals.repartition(*keys).selectExpr(*keys, _CHANGES), keys)
+    return swept.groupBy(*keys).agg(
+        *named(
+            intervals="count_if(change = 1)",
+            peak="max(level)",
+            span="sum(held)",
+            idle="coalesce(sum(held) FILTER (WHERE level = 0), 0)",
+            work="sum(double(level) * held)",
+        )
+    )
+
+
+def _sweep_in_slices(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sweep each time slice on its own, counting from zero, and sum it up in one row.
+
+    The number of intervals that are open when a slice begins is added afterwards. Changes at one
+    instant are netted first, so both the slices and their number are bounded by time alone.
     """
     changes = (
-        intervals.selectExpr(*keys, "stack(2, start_date, 1, end_date, -1) AS (moment, change)")
-        .groupBy(*keys, F.unix_micros("moment").alias("at"))
+        intervals.selectExpr(*keys, _CHANGES)
+        .groupBy(*keys, "at")
         .agg(*named(change="sum(change)", opened="count_if(change = 1)"))
-        .withColumn("slice", F.floor(F.col("at") / in_micros(step)))
+        .withColumn("slice", F.floor(F.col("at") / in_micros(_SLICE)))
     )
-
-    in_slice = Window.partitionBy(*keys, "slice")
-    swept = changes.withColumns(
-        {
-            "level": F.sum("change").over(in_slice.orderBy("at")),
-            "held": F.lead("at").over(in_slice.orderBy("at")) - F.col("at"),
-        }
-    ).withColumn("low", F.min("level").over(in_slice))
+    low = F.min("level").over(Window.partitionBy(*keys, "slice"))
+    swept = _with_levels(changes, [*keys, "slice"]).withColumn("low", low)
     slices = swept.groupBy(*keys, "slice").agg(
         *named(
             first_at="min(at)",
@@ -62,6 +87,6 @@ def occupancy(intervals: DataFrame, keys: Sequence[str], step: timedelta = SLICE
             peak="max(carried + high)",
             span="max(last_at) - min(first_at)",
             idle="sum(if(carried + low = 0, time_at_low, 0) + if(carried + net = 0, lull, 0))",
-            work="sum(area + double(carried) * (last_at - first_at) + double(carried + net) * lull)",
+            work="sum(area + double(carried) * (last_at - first_at + lull) + double(net) * lull)",
         )
     )

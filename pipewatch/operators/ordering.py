@@ -1,12 +1,11 @@
-"""Work on each key's rows in time order, without sending all rows of a key to one task.
+"""Work on each key's rows in order, also when one key holds a third of all rows.
 
-One DAG or table may hold a third of all rows, which rules out a window partitioned by the key
-alone. The operators here cut time into slices, work within each slice of a key, and then connect
-the slices through one or two summary rows each. The number of those per key depends only on the
-length of the history, not on the amount of data.
+Keys of an ordinary size get a plain window. The rows of a hot key are cut into slices of equal size
+by range partitioning, worked through slice by slice, and connected through one or two rows of each
+slice, so no task ever receives the whole key.
 
-``order`` names the columns that order a key's rows without ties; the first is a timestamp that is
-never null.
+``order`` names the columns that order a key's rows. Rows that agree in the keys and in these must
+be copies of each other, and count once.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,10 +14,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pipewatch.functions.columns import named
 from pipewatch.functions.times import elapsed_micros, floor_tick, in_micros
+from pipewatch.operators.groups import Transformation, by_group_size, shuffle_width
 from pipewatch.operators.joins import lookup, stack
-
-SLICE = timedelta(minutes=10)
+from pipewatch.storage.folders import materialize
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
@@ -37,73 +37,70 @@ def oldest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return _pick(rows, keys, order, "min_by")
 
 
-def _sliced(rows: DataFrame, order: Sequence[str], step: timedelta) -> DataFrame:
-    return rows.withColumn("_slice", floor_tick(order[0], step))
-
-
-def with_neighbours(
+def _in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    columns: Sequence[str],
-    step: timedelta = SLICE,
+    within: Callable[[DataFrame, Sequence[str]], DataFrame],
+    across: Transformation,
+) -> DataFrame:
+    """Run ``within`` per ordinary key, or per ``_slice`` of a hot key and then ``across``."""
+
+    def whole(small: DataFrame) -> DataFrame:
+        return within(small.repartition(*keys).distinct(), keys)
+
+    def split(large: DataFrame) -> DataFrame:
+        sliced = (
+            large.distinct()
+            .repartitionByRange(*keys, *order)
+            .withColumn("_slice", F.spark_partition_id())
+            .repartitionById(shuffle_width(large.sparkSession), "_slice")
+        )
+        # The ranges come from a sample, so they must not be computed a second time.
+        return across(materialize(within(sliced, [*keys, "_slice"]), "slices")).drop("_slice")
+
+    return by_group_size(rows, keys, whole, split)
+
+
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous`` and ``next``: the given columns of the adjacent rows, null at the ends."""
-    values = F.struct(*columns)
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    across = Window.partitionBy(*keys).orderBy(*order)
-    local = _sliced(rows, order, step).withColumns(
-        {"previous": F.lag(values).over(within), "next": F.lead(values).over(within)}
-    )
-    edges = local.where("previous IS NULL OR next IS NULL").withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(values).over(across)),
-            "next": F.coalesce("next", F.lead(values).over(across)),
-        }
-    )
-    return local.where("previous IS NOT NULL AND next IS NOT NULL").union(edges).drop("_slice")
 
+    def adjacent(groups: Sequence[str]) -> dict[str, Column]:
+        values, in_order = F.struct(*columns), Window.partitionBy(*groups).orderBy(*order)
+        return {"previous": F.lag(values).over(in_order), "next": F.lead(values).over(in_order)}
 
-def running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    aggregate: Callable[[str], Column],
-    column: str,
-    step: timedelta = SLICE,
+    def across(linked: DataFrame) -> DataFrame:
+        at_edge = F.expr("previous IS NULL OR next IS NULL")
+        filled = {name: F.coalesce(name, beyond) for name, beyond in adjacent(keys).items()}
+        return linked.where(~at_edge).union(linked.where(at_edge).withColumns(filled))
+
+    return _in_order(rows, keys, order, lambda part, by: part.withColumns(adjacent(by)), across)
+
+
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:
-    """Replace a column by its running ``F.sum``, ``F.min`` or ``F.max`` up to each row.
+    """Replace a column by its greatest value among the key's rows up to each row."""
 
-    Every slice is given an opening row that carries the aggregate of all slices before it.
-    """
-    sliced = _sliced(rows, order, step)
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(aggregate(column).alias(column))
-        .withColumn(column, aggregate(column).over(earlier))
-        .where(f"{column} IS NOT NULL")
-    )
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.asc_nulls_first(order[0]), *order[1:])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        stack(sliced, openings)
-        .withColumn(column, aggregate(column).over(so_far))
-        .where(f"{order[0]} IS NOT NULL")
-        .drop("_slice")
-    )
+    def within(part: DataFrame, groups: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*groups).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return part.withColumn(column, F.max(column).over(so_far))
+
+    def across(local: DataFrame) -> DataFrame:
+        slices = Window.partitionBy(*keys).orderBy("_slice")
+        earlier = F.max("_greatest").over(slices.rowsBetween(Window.unboundedPreceding, -1))
+        greatest = local.groupBy(*keys, "_slice").agg(F.max(column).alias("_greatest"))
+        carried = lookup(local, greatest.withColumn("_greatest", earlier), [*keys, "_slice"])
+        return carried.withColumn(column, F.greatest(column, "_greatest")).drop("_greatest")
+
+    return _in_order(rows, keys, order, within, across)
 
 
 def as_of_join(
-    rows: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    row_time: str,
-    event_time: str,
-    step: timedelta = SLICE,
+    rows: DataFrame, events: DataFrame, keys: Sequence[str], row_time: str, event_time: str
 ) -> DataFrame:
     """Add ``event``: the key's last event at or before each row's time, as a struct or null.
 
@@ -116,53 +113,63 @@ def as_of_join(
             *keys, "event", f"{event_time} AS _at", "false AS _asks"
         ),
     )
-    answered = running(timeline, keys, ["_at", "_asks"], F.max, "event", step)
-    return answered.where("_asks").drop("_at", "_asks")
-
-
-def _fuse(pieces: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Unite each piece of a streak with the one before it if it may continue that one and does."""
-    in_order = Window.partitionBy(*groups).orderBy("first")
-    continues = F.col("_open") & F.lag("_value").over(in_order).eqNullSafe(F.col("_value"))
-    return (
-        pieces.withColumn("_starts", ~continues)
-        .withColumn("_number", F.count_if("_starts").over(in_order))
-        .groupBy(*groups, "_number", "_value")
-        .agg(
-            F.min("first").alias("first"),
-            F.sum("length").alias("length"),
-            F.max_by("next", "first").alias("next"),
-        )
-        .withColumn("next", F.coalesce("next", F.lead("first").over(in_order)))
-    )
+    # The digest lets many rows of one instant be spread over several slices.
+    timeline = timeline.withColumn("_row", F.xxhash64(*rows.columns))
+    answered = running_max(timeline, keys, ["_at", "_asks", "_row"], "event")
+    return answered.where("_asks").drop("_at", "_asks", "_row")
+
+
+def _fuse(pieces: DataFrame, groups: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Unite pieces of streaks. Only a piece that is the first of its slice can continue another."""
+    group = Window.partitionBy(*groups)
+    in_order = group.orderBy("first")
+    value = F.struct(*values)
+    openers = pieces.withColumns(
+        {
+            "_continues": (F.col("number") == 1) & F.lag(value).over(in_order).eqNullSafe(value),
+            "_before": F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+            - F.col("length"),
+            "_all": F.sum("length").over(group),
+            # Where pieces have been left out, the one before knows what really follows it.
+            "_follower": F.coalesce(F.lag("next").over(in_order), F.col("first")),
+        }
+    ).where("NOT _continues")
+    return openers.withColumns(
+        {
+            "length": F.coalesce(F.lead("_before").over(in_order), "_all") - F.col("_before"),
+            "next": F.lead("_follower").over(in_order),
+            "number": F.row_number().over(in_order).cast("long"),
+        }
+    ).drop("_continues", "_before", "_all", "_follower")
 
 
 def streaks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Sequence[str],
-    step: timedelta = SLICE,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """One row per longest sequence of consecutive rows with equal values; null equals null.
 
-    Besides the keys and values it has the ``length``, and the order columns of its ``first`` row
-    and of the ``next`` row after it, which is null for the key's last streak.
+    Besides the keys and values it has its ``number`` from 1 and its ``length``, and the order
+    columns of its ``first`` row and of the ``next`` row after it, which is null for the last one.
     """
-    pieces = _sliced(rows, order, step).select(
-        *keys,
-        "_slice",
-        F.struct(*values).alias("_value"),
-        F.struct(*order).alias("first"),
-        F.lit(1).alias("length"),
-        F.lit(True).alias("_open"),
-    )
-    pieces = pieces.withColumn("next", F.lit(None).cast(pieces.schema["first"].dataType))
-    local = _fuse(pieces, [*keys, "_slice"]).withColumn("_open", F.col("_number") == 1)
-    result = [*keys, "_value.*", "first", "length", "next"]
-    enclosed = local.where("NOT _open AND next IS NOT NULL")
-    at_edges = _fuse(local.where("_open OR next IS NULL"), keys)
-    return enclosed.selectExpr(*result).union(at_edges.selectExpr(*result))
+
+    def within(part: DataFrame, groups: Sequence[str]) -> DataFrame:
+        first = F.struct(*order)
+        singles = named(first=first, next=F.when(F.lit(False), first), length="1L", number="1L")
+        return _fuse(part.select(*groups, *values, *singles), groups, values)
+
+    def across(local: DataFrame) -> DataFrame:
+        at_edge = F.expr("number = 1 OR next IS NULL")
+        edges = local.where(at_edge).withColumn("_local", F.col("number"))
+        fused = _fuse(edges, keys, values).withColumn("number", F.col("_local")).drop("_local")
+        united = local.where(~at_edge).unionByName(fused)
+        # A slice's numbers are consecutive, but start from 2 if its first streak was absorbed.
+        slices = united.groupBy(*keys, "_slice").agg(*named(begun="count(*)", last="max(number)"))
+        so_far = F.sum("begun").over(Window.partitionBy(*keys).orderBy("_slice"))
+        shifts = slices.select(*keys, "_slice", (so_far - F.col("last")).alias("_shift"))
+        shifted = lookup(united, shifts, [*keys, "_slice"])
+        return shifted.withColumn("number", F.expr("number + _shift")).drop("_shift")
+
+    return _in_order(rows.selectExpr(*keys, *order, *values), keys, order, within, across)
 
 
 def with_session(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
@@ -171,7 +178,7 @@ def with_session(events: DataFrame, keys: Sequence[str], time: str, gap: timedel
     Events in the same slice of length ``gap`` always share a session, so only the first and last
     time of each slice are needed to find where sessions begin.
     """
-    sliced = _sliced(events, [time], gap)
+    sliced = events.withColumn("_slice", floor_tick(time, gap))
     in_order = Window.partitionBy(*keys).orderBy("_slice")
     pause = elapsed_micros(F.lag("latest").over(in_order), "earliest")
     starts = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import SECOND, in_micros
+from pipewatch.operators.groups import by_group_size
 from pipewatch.operators.joins import lookup
 
 
@@ -20,15 +21,28 @@ def exact_profile(
 ) -> DataFrame:
     """Per key the ``count``, ``mean``, ``max`` and named quantiles of a column of microseconds.
 
-    Quantiles are interpolated linearly between neighbours. Spark's ``percentile`` would hold all
-    values of a key in one task. Here a histogram by whole seconds locates the wanted ranks, and
-    only the few seconds that hold one are sorted; a second has at most a million distinct values.
+    Quantiles are interpolated linearly between neighbours.
+    """
+    quantiles = f"percentile(value, array({', '.join(f'{part}D' for part in fractions.values())}))"
+    picks = {name: f"{quantiles}[{position}]" for position, name in enumerate(fractions)}
+    measures = named(count="count(*)", mean="avg(value)", max="max(value)", **picks)
+    return by_group_size(
+        durations.selectExpr(*keys, f"{column} AS value"),
+        keys,
+        whole=lambda values: values.repartition(*keys).groupBy(*keys).agg(*measures),
+        split=lambda values: _select_ranks(values, keys, fractions),
+    )
+
+
+def _select_ranks(values: DataFrame, keys: Sequence[str], fractions: dict[str, float]) -> DataFrame:
+    """The same for groups too large for Spark's ``percentile``, which holds a group in memory.
+
+    A histogram by whole seconds locates the wanted ranks, and only the few seconds that hold one
+    are sorted. A second has at most a million distinct values.
     """
     positions = {name: F.expr("count - 1") * fraction for name, fraction in fractions.items()}
     ranks = [end(position) for position in positions.values() for end in (F.floor, F.ceil)]
-    values = durations.selectExpr(
-        *keys, f"{column} AS value", f"floor({column} / {in_micros(SECOND)}) AS second"
-    )
+    values = values.withColumn("second", F.floor(F.col("value") / in_micros(SECOND)))
 
     whole = Window.partitionBy(*keys)
     histogram = values.groupBy(*keys, "second").agg(

@@ -6,74 +6,107 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.functions.times import floor_tick, shifted
-from pipewatch.operators.joins import lookup, split_by_group_size
-from pipewatch.operators.ordering import as_of_join, with_neighbours
+from pipewatch.functions.columns import named
+from pipewatch.functions.times import floor_tick, micros, shifted
+from pipewatch.operators.groups import by_group_size
+from pipewatch.operators.joins import lookup
+from pipewatch.operators.ordering import as_of_join
 from pipewatch.storage.folders import materialize
 
 
-def throttle(events: DataFrame, keys: Sequence[str], time: str, quiet: timedelta) -> DataFrame:
-    """Add ``passed_at``: the start of the quiet period that each event falls into.
+def throttle(
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], quiet: timedelta
+) -> DataFrame:
+    """The keys and order columns of the events that pass, and the number ``suppressed`` after each.
 
-    A key's first event starts a quiet period, and so does the first event after each period.
-    Since every start depends on the one before, a key with few distinct times is walked through
-    within one row. Larger ones are solved across the cluster.
+    ``order`` starts with the event time; events equal in it count once. A key's first event passes
+    and starts a quiet period, and so does the first event after each period. Since every start
+    depends on the one before, a small key is walked through within one row. Larger ones are solved
+    across the cluster.
     """
-    moments = events.selectExpr(*keys, f"{time} AS at").distinct()
-    small, large = split_by_group_size(moments, keys)
-    starts = _walk(small, keys, quiet)
-    if large is not None:
-        starts = starts.unionByName(_jump(large, keys, quiet))
+    return by_group_size(
+        events.selectExpr(*keys, *order),
+        keys,
+        whole=lambda small: _walk(small, keys, order, quiet),
+        split=lambda large: _assign(large, keys, order, quiet),
+        balance=False,
+    ).selectExpr(*keys, "passed.*", "suppressed")
 
+
+def _walk(
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], quiet: timedelta
+) -> DataFrame:
+    """Fold each key's sorted events into the list of the positions that pass."""
+    in_order, time = F.col("events"), order[0]
+
+    def consider(passed: Column, position: Column) -> Column:
+        quiet_until = shifted(in_order[F.element_at(passed, -1)][time], quiet)
+        passes = in_order[position][time] >= quiet_until
+        return F.when(passes, F.array_append(passed, position)).otherwise(passed)
+
+    def period(start: Column, end: Column) -> Column:
+        return F.struct(*named(passed=in_order[start], suppressed=(end - start - 1).cast("long")))
+
+    def periods(starts: Column) -> Column:
+        ends = F.slice(F.array_append(starts, F.size(in_order)), 2, F.size(starts))
+        return F.zip_with(starts, ends, period)
+
+    gather = F.sort_array(F.collect_set(F.struct(*order))).alias("events")
+    positions = F.sequence(F.lit(0), F.size(in_order) - 1)
+    walked = F.aggregate(positions, F.lit([0]), consider, periods)
+    return events.groupBy(*keys).agg(gather).select(*keys, F.inline(walked))
+
+
+def _assign(
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], quiet: timedelta
+) -> DataFrame:
+    """Find where the periods start, and then give every event to its period."""
+    events, time = materialize(events.distinct(), "throttled-events"), F.col(order[0])
+    starts = _chain_of_starts(events.select(*keys, time.alias("at")).distinct(), keys, quiet)
     # A period touches two slices of its own length, and at most two periods touch a slice.
     first_slice = floor_tick("at", quiet)
-    periods = starts.select(
-        *keys,
-        F.col("at").alias("passed_at"),
-        F.explode(F.array(first_slice, first_slice + 1)).alias("_slice"),
-    )
+    periods = starts.withColumn("_slice", F.explode(F.array(first_slice, first_slice + 1)))
     return (
         lookup(events.withColumn("_slice", floor_tick(time, quiet)), periods, [*keys, "_slice"])
-        .where((F.col(time) >= F.col("passed_at")) & (F.col(time) < shifted("passed_at", quiet)))
-        .drop("_slice")
+        .where((time >= F.col("at")) & (time < shifted("at", quiet)))
+        .groupBy(*keys, "at")
+        .agg(*named(passed=F.min(F.struct(*order)), suppressed="count(*) - 1"))
+        .drop("at")
     )
 
 
-def _walk(moments: DataFrame, keys: Sequence[str], quiet: timedelta) -> DataFrame:
-    def consider(starts: Column, moment: Column) -> Column:
-        quiet_until = shifted(F.try_element_at(starts, F.lit(-1)), quiet)
-        return F.when(moment < quiet_until, starts).otherwise(F.array_append(starts, moment))
-
-    gathered = moments.groupBy(*keys).agg(F.sort_array(F.collect_list("at")).alias("moments"))
-    starts = F.aggregate("moments", F.array().cast("array<timestamp>"), consider)
-    return gathered.select(*keys, F.explode(starts).alias("at"))
-
-
-def _jump(moments: DataFrame, keys: Sequence[str], quiet: timedelta) -> DataFrame:
+def _chain_of_starts(moments: DataFrame, keys: Sequence[str], quiet: timedelta) -> DataFrame:
     """Follow each key's chain of starts by pointer doubling, in log2(chain length) steps.
 
     Every moment points to the one that would start the next period. Each step follows the
-    pointers from all starts known so far, which doubles their number, and then makes the pointers
-    reach twice as far. Chains merge quickly, and moments that nothing points to drop out.
+    pointers from all starts known so far, which doubles their number, and makes the pointers reach
+    twice as far. Chains merge quickly, and moments that nothing points to drop out.
     """
-    moments = materialize(moments, "throttled-moments")
-    period_ends = moments.withColumn("last_quiet", shifted("at", quiet - timedelta.resolution))
-    linked = with_neighbours(moments, keys, ["at"], ["at"]).drop("previous")
-    pointers = (
-        as_of_join(period_ends, linked, keys, "last_quiet", "at")
-        .selectExpr(*keys, "at", "event.next.at AS target")
-        .where("target IS NOT NULL")
+
+    def backwards(moment: Column | str) -> Column:
+        """The first moment at or after a time is the last one up to it when time runs backwards."""
+        return (-micros(moment)).alias("countdown")
+
+    period_ends = moments.select("*", backwards(shifted("at", quiet)))
+    successors = as_of_join(
+        period_ends, moments.select("*", backwards("at")), keys, "countdown", "countdown"
+    )
+    firsts = moments.groupBy(*keys).agg(*named(first="min(at)"))
+    pointers = lookup(successors, firsts, keys).selectExpr(
+        *keys, "at", "event.at AS target", "at = first AS is_start"
     )
-    starts = moments.groupBy(*keys).agg(F.min("at").alias("at"))
     while True:
         pointers = materialize(pointers, "throttle-pointers")
-        followed = pointers.join(starts, [*keys, "at"], "left_semi")
-        reached = materialize(followed.selectExpr(*keys, "target AS at"), "throttle-starts")
-        if reached.isEmpty():
-            return starts
-        starts = starts.unionByName(reached)
-        possible = pointers.selectExpr(*keys, "target AS at").unionByName(starts).distinct()
-        onward = pointers.selectExpr(*keys, "at AS target", "target AS beyond")
-        pointers = lookup(
-            pointers.join(possible, [*keys, "at"], "left_semi"), onward, [*keys, "target"]
-        ).selectExpr(*keys, "at", "beyond AS target")
+        leading_on = pointers.where("target IS NOT NULL")
+        if leading_on.where("is_start").isEmpty():
+            return pointers.where("is_start").selectExpr(*keys, "at")
+        incoming = leading_on.groupBy(*keys, F.col("target").alias("at")).agg(
+            *named(from_start="bool_or(is_start)")
+        )
+        needed = pointers.join(incoming, [*keys, "at"], "left").where(
+            "is_start OR from_start IS NOT NULL"
+        )
+        onward = leading_on.selectExpr(*keys, "at AS target", "target AS beyond")
+        pointers = lookup(needed, onward, [*keys, "target"], "left").selectExpr(
+            *keys, "at", "beyond AS target", "is_start OR from_start AS is_start"
+        )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pipewatch.functions.times import floor_tick, tick_time
 from pipewatch.operators import availability
+from pipewatch.operators.groups import shuffle_width
 from pipewatch.schemas import TABLE, TABLE_AVAILABILITY
 from pipewatch.settings import EXPORT_TIME, SWEEP_INTERVAL
 from pipewatch.sources.catalog import probe_catalog
@@ -92,10 +93,10 @@ def availability_backfill(
     sweeps = probes.select(floor_tick("probed_at", interval).alias("sweep")).distinct()
     all_sweeps = sweeps.agg(F.collect_list("sweep")).scalar()
     # Every table is about to become one row per sweep, so spread the tables out first.
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    inventory = catalog_inventory(spark, source, databases=databases).repartition(width, *TABLE)
     statuses = (
-        inventory.withColumn("sweep", F.explode(all_sweeps))
+        catalog_inventory(spark, source, databases=databases)
+        .repartition(shuffle_width(spark), *TABLE)
+        .withColumn("sweep", F.explode(all_sweeps))
         .join(availability.sweep_outcomes(probes, interval), [*TABLE, "sweep"], "left")
         .withColumn("status", availability.status_of(F.col("ok")))
     )

@@ -1,4 +1,4 @@
-"""Views of the scheduler's records: what the checks see before they judge."""
+"""Views of the scheduler's records: the rows that the checks work on."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import utc_day
@@ -24,7 +24,7 @@ class _Export:
     dated_by: str
     rejection: str
 
-    def table(self, spark: SparkSession, store: str, suffix: str = "", **extra: object) -> Table:
+    def table(self, spark: SparkSession, store: str, suffix: str = "", **extra: DataType) -> Table:
         name = self.relation.name + suffix
         columns = {**self.relation.columns, **extra, "day": DATE}
         relation = Relation(name, columns, self.relation.key, partition="day")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import instant
 from pipewatch.operators.joins import lookup, stack
-from pipewatch.operators.ordering import newest, running, streaks
+from pipewatch.operators.ordering import newest, streaks
 from pipewatch.operators.runs import exclude_backfills
 from pipewatch.operators.tasks import failed_tasks, run_tasks, task_order, task_slots
 from pipewatch.schemas import DAG, INSTANCE, RUN, TASK, UPDATE_ORDER
@@ -141,10 +141,10 @@ def task_state_periods(spark: SparkSession, source: Source) -> DataFrame:
     """
     values = ("state", "attempt")
     updates = Inputs(spark, source).updates.where("task_id IS NOT NULL")
-    changes = updates.selectExpr(*INSTANCE, *UPDATE_ORDER, *values).distinct()
-    periods = streaks(changes, INSTANCE, UPDATE_ORDER, values).selectExpr(
-        *INSTANCE, *values, "first.*", "next.observed_at AS valid_to", "1L AS period_no"
-    )
-    return running(periods, INSTANCE, UPDATE_ORDER, F.sum, "period_no").selectExpr(
-        *INSTANCE, "int(period_no) AS period_no", *values, "observed_at AS valid_from", "valid_to"
+    return streaks(updates, INSTANCE, UPDATE_ORDER, values).selectExpr(
+        *INSTANCE,
+        "int(number) AS period_no",
+        *values,
+        "first.observed_at AS valid_from",
+        "next.observed_at AS valid_to",
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pipewatch.functions.columns import named
 from pipewatch.functions.text import error_message, mask_particulars, named_tables
-from pipewatch.functions.times import DAY, MINUTE, shifted
-from pipewatch.operators.availability import distinct_probes, status_of
+from pipewatch.functions.times import DAY, floor_tick, shifted
+from pipewatch.operators.availability import status_of
 from pipewatch.operators.components import connected_components
 from pipewatch.operators.joins import lookup
 from pipewatch.operators.ordering import as_of_join, with_session
@@ -56,8 +56,12 @@ def job_failures_table_status(
     )
     # Stored so that the traces are searched only once.
     mentions = materialize(mentions, "table-mentions")
-    probes = distinct_probes(inputs.probes)
-    matched = as_of_join(mentions, probes, TABLE, "finished_at", "probed_at", step=MINUTE)
+    # Few probes lie near a failure; the others need not be sorted.
+    tick = floor_tick("finished_at", max_age)
+    near = mentions.select(*TABLE, F.explode(F.array(tick - 1, tick)).alias("tick")).distinct()
+    probes = inputs.probes.withColumn("tick", floor_tick("probed_at", max_age))
+    candidates = lookup(probes, near, [*TABLE, "tick"], "left_semi").drop("tick")
+    matched = as_of_join(mentions, candidates, TABLE, "finished_at", "probed_at")
     fresh = F.col("event.probed_at") >= shifted("finished_at", -max_age)
     return matched.select(
         *INSTANCE,

@@ -11,7 +11,7 @@ from pipewatch.functions.times import HOUR, utc_day
 from pipewatch.operators import checks
 from pipewatch.operators.joins import lookup, stack
 from pipewatch.operators.runs import watched
-from pipewatch.operators.tasks import distinct_failures, failed_jobs
+from pipewatch.operators.tasks import failed_jobs
 from pipewatch.operators.throttle import throttle
 from pipewatch.schemas import DAG, INSTANCE
 from pipewatch.settings import BASE_URL, MAILING
@@ -63,11 +63,6 @@ def alert_cooldown(spark: SparkSession, source: Source, *, quiet: timedelta = HO
     ones do not prolong the quiet period.
     """
     inputs = Inputs(spark, source)
-    failures = watched(distinct_failures(inputs.failures), inputs.config)
-    periods = throttle(failures, DAG, "failed_at", quiet).groupBy("dag_id", "passed_at")
-    notices = periods.agg(
-        *named(sent="min((failed_at, run_id, task_id, attempt))", suppressed="count(*) - 1")
-    )
-    return notices.selectExpr(
-        "dag_id", "passed_at AS sent_at", "sent.run_id", "sent.task_id", "sent.attempt", "suppressed"
-    )
+    order = ("failed_at", "run_id", "task_id", "attempt")
+    notices = throttle(watched(inputs.failures, inputs.config), DAG, order, quiet)
+    return notices.withColumnRenamed("failed_at", "sent_at")

@@ -44,7 +44,8 @@ def dag_status_board(spark: SparkSession, source: Source) -> DataFrame:
     counts = dict(
         tasks="count(*)", ended_tasks="count(end_date)", failed_tasks="count_if(state = 'failed')"
     )
-    progress = run_tasks(inputs.tasks, current_runs(inputs.runs)).groupBy(*DAG).agg(*named(**counts))
+    current_tasks = run_tasks(inputs.tasks, current_runs(inputs.runs))
+    progress = current_tasks.groupBy(*DAG).agg(*named(**counts))
     return (
         inputs.config.join(standing, "dag_id", "left")
         .join(progress, "dag_id", "left")
@@ -93,7 +94,7 @@ def missed_runs(
     scheduled = Inputs(spark, source).runs.where(
         F.col("run_id").startswith(_SCHEDULED_PREFIX) & (F.col("execution_date") < instant(as_of))
     )
-    dates = scheduled.selectExpr("dag_id", "execution_date AS last_date").distinct()
+    dates = scheduled.selectExpr("dag_id", "execution_date AS last_date")
     stretches = with_neighbours(dates, DAG, ["last_date"], ["last_date"]).select(
         "dag_id",
         "last_date",

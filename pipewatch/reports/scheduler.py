@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import (
     HOUR,
-    SECOND,
     ceil_tick,
     effective_end,
     floor_tick,
@@ -64,8 +63,7 @@ def task_concurrency(
             end_date=F.least("end_date", tick_time(F.col("hour") + 1, HOUR)),
         ),
     )
-    # An hour holds the tasks of all DAGs, so it is cut much finer than a single run would be.
-    return occupancy(hourly_parts, ["hour"], step=30 * SECOND).select(
+    return occupancy(hourly_parts, ["hour"]).select(
         *named(
             hour_start=tick_time("hour", HOUR),
             active_tasks="intervals",

@@ -1,6 +1,8 @@
 WITH RECURSIVE records AS (
     SELECT *,
-           row_number() OVER (PARTITION BY dag_id ORDER BY failed_at, run_id, task_id, attempt) AS n,
+           row_number() OVER (
+               PARTITION BY dag_id ORDER BY failed_at, run_id, task_id, attempt
+           ) AS n,
            count(*) OVER (PARTITION BY dag_id) AS total
     FROM (SELECT DISTINCT * FROM task_failures) SEMI JOIN dag_config USING (dag_id)
 ),

@@ -6,7 +6,9 @@ WITH alerts AS (
     SELECT dag_id, finished_at::DATE, true
     FROM (SELECT DISTINCT * FROM job_results WHERE error IS NOT NULL) JOIN dag_config USING (dag_id)
 ),
-addresses AS (SELECT DISTINCT dag_id, lower(trim(unnest(recipients), ' ')) AS address FROM dag_config),
+addresses AS (
+    SELECT DISTINCT dag_id, lower(trim(unnest(recipients), ' ')) AS address FROM dag_config
+),
 per_dag AS (
     SELECT coalesce(address, 'oncall@ops.example') AS recipient, day, dag_id,
            count(*) FILTER (NOT is_job) AS retries, count(*) FILTER (is_job) AS jobs

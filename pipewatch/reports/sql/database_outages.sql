@@ -12,7 +12,8 @@ marked AS (
 SELECT database_name, down_from, max(sweep) + INTERVAL 15 MINUTE AS down_until,
        max(tables_down) AS peak_tables_down
 FROM (
-    SELECT *, max(sweep) FILTER (opens) OVER (PARTITION BY database_name ORDER BY sweep) AS down_from
+    SELECT *,
+           max(sweep) FILTER (opens) OVER (PARTITION BY database_name ORDER BY sweep) AS down_from
     FROM marked
 )
 GROUP BY database_name, down_from

@@ -7,8 +7,9 @@ WITH messages AS (
     FROM job_results
     WHERE error IS NOT NULL
 )
-SELECT regexp_replace(regexp_replace(coalesce(message, ''), '`[^`]*`', '?', 'g'), '[0-9]+', '#', 'g')
-           AS signature,
+SELECT regexp_replace(
+           regexp_replace(coalesce(message, ''), '`[^`]*`', '?', 'g'), '[0-9]+', '#', 'g'
+       ) AS signature,
        count(*) AS failures, count(DISTINCT dag_id) AS dags,
        min(finished_at) AS first_seen_at, max(finished_at) AS last_seen_at
 FROM messages

@@ -1,6 +1,8 @@
 WITH checks AS (
     SELECT *, unnest(generate_series(
-                  date_trunc('hour', execution_date), least(next_due, ${export_time}), INTERVAL 1 HOUR
+                  date_trunc('hour', execution_date),
+                  least(next_due, ${export_time}),
+                  INTERVAL 1 HOUR
               )) AS checked_at
     FROM ${current_periods}
 )

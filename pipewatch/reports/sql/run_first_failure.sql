@@ -2,7 +2,9 @@ WITH culprits AS (
     SELECT dag_id, run_id, task_id, end_date AS failed_at, attempt AS attempts
     FROM task_instances LEFT JOIN ${last_failure} USING (dag_id, run_id, task_id)
     WHERE state = 'failed'
-    QUALIFY row_number() OVER (PARTITION BY dag_id, run_id ORDER BY end_date NULLS LAST, task_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY dag_id, run_id ORDER BY end_date NULLS LAST, task_id
+    ) = 1
 )
 SELECT dag_id, run_id, culprits.task_id, failed_at, attempts,
        count(*) FILTER (task.state = 'failed') AS failed_tasks,

@@ -1,6 +1,7 @@
 WITH periods AS (
     SELECT *, ok <> lag(ok) OVER probes AS flipped,
-           least(lead(probed_at) OVER probes, probed_at + INTERVAL 30 MINUTE, ${export_time}) AS until
+           least(lead(probed_at) OVER probes, probed_at + INTERVAL 30 MINUTE, ${export_time})
+               AS until
     FROM ${monitored_probes}
     WHERE probed_at < ${export_time}
     WINDOW probes AS (PARTITION BY database_name, table_name ORDER BY probed_at)

@@ -7,8 +7,8 @@ parts AS (
     SELECT hour_start, greatest(start_date, hour_start) AS since,
            least(end_date, hour_start + INTERVAL 1 HOUR) AS until
     FROM (
-        SELECT *,
-               unnest(range(date_trunc('hour', start_date), end_date, INTERVAL 1 HOUR)) AS hour_start
+        SELECT *, unnest(range(date_trunc('hour', start_date), end_date, INTERVAL 1 HOUR))
+                      AS hour_start
         FROM active
         WHERE end_date > start_date
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import (
     DAY,
-    MINUTE,
     ceil_tick,
     effective_end,
     elapsed_micros,
@@ -20,7 +19,7 @@ from pipewatch.functions.times import (
     to_minutes,
     utc_day,
 )
-from pipewatch.operators.availability import distinct_probes, monitored, sweep_outcomes
+from pipewatch.operators.availability import monitored, sweep_outcomes
 from pipewatch.operators.joins import stack
 from pipewatch.operators.ordering import streaks, with_neighbours
 from pipewatch.schemas import TABLE
@@ -28,6 +27,11 @@ from pipewatch.settings import EXPORT_TIME, SWEEP_INTERVAL
 from pipewatch.sources.inputs import Inputs, Source
 
 
+def _outcomes(inputs: Inputs) -> DataFrame:
+    """The probes of the monitored databases. One that never answered has failed."""
+    return monitored(inputs.probes, inputs.databases()).withColumn("ok", F.expr("ok IS TRUE"))
+
+
 def table_outages(
     spark: SparkSession, source: Source, *, as_of: datetime = EXPORT_TIME
 ) -> DataFrame:
@@ -35,9 +39,8 @@ def table_outages(
 
     Only a successful probe ends an outage. One that has not ended is measured up to ``as_of``.
     """
-    inputs = Inputs(spark, source)
-    probes = monitored(distinct_probes(inputs.probes), inputs.databases())
-    outages = streaks(probes, TABLE, ["probed_at"], ["ok"], step=MINUTE).where("NOT ok")
+    probes = _outcomes(Inputs(spark, source))
+    outages = streaks(probes, TABLE, ["probed_at"], ["ok"]).where("NOT ok")
     return outages.select(
         *TABLE,
         *named(
@@ -61,13 +64,11 @@ def table_uptime(
     A probe's outcome holds until the next probe, but no longer than ``max_age``. Time that no
     probe covers counts neither for nor against the table.
     """
-    inputs = Inputs(spark, source)
-    past = inputs.probes.where(F.col("probed_at") < instant(as_of))
-    probes = monitored(distinct_probes(past), inputs.databases())
+    probes = _outcomes(Inputs(spark, source)).where(F.col("probed_at") < instant(as_of))
     until = F.least("next.probed_at", shifted("probed_at", max_age), instant(as_of))
     days = F.sequence(floor_tick("probed_at", DAY), ceil_tick("until", DAY) - 1)
     daily_parts = (
-        with_neighbours(probes, TABLE, ["probed_at"], ["probed_at", "ok"], step=MINUTE)
+        with_neighbours(probes, TABLE, ["probed_at"], ["probed_at", "ok"])
         .withColumn("until", until)
         .withColumn("tick", F.explode(days))
         .withColumn("since", F.greatest("probed_at", tick_time("tick", DAY)))

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime, time, timedelta
 
-# Jobs never read the clock, so that any pass can be repeated. Without an ``as_of`` they judge
+# Jobs never read the clock, so that any pass can be repeated. Without an ``as_of`` they assess
 # their inputs at the time of the scheduler's export; the command line passes the current time.
 EXPORT_TIME = datetime(2024, 4, 8, 9, 30, tzinfo=UTC)
 

@@ -8,6 +8,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +52,9 @@ def probe_catalog(databases: DataFrame, as_of: Moment, parallel_lookups: int = 1
         for (database,) in present.collect():
             tables = list_tables(spark, database)
             outcomes = pool.map(partial(metadata_is_readable, spark, database), tables)
-            probes = spark.createDataFrame(
-                [(database, table, ok) for table, ok in zip(tables, outcomes, strict=True)],
-                "database_name string, table_name string, ok boolean",
+            probes = pa.table(
+                {"table_name": pa.array(tables, pa.string()), "ok": pa.array(outcomes, pa.bool_())}
             )
-            probes.withColumn("probed_at", instant(as_of)).write.parquet(folder.path, "append")
+            stamp = {"database_name": F.lit(database), "probed_at": instant(as_of)}
+            spark.createDataFrame(probes).withColumns(stamp).write.parquet(folder.path, "append")
     return spark.read.schema(CATALOG_PROBES.schema).parquet(folder.path)

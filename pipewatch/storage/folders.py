@@ -4,12 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
-from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_scratch_spaces: dict[SparkContext, "OwnFolder"] = {}
+
 
 class Folder:
     """A path on any file system that Spark can reach."""
@@ -66,29 +68,34 @@ class OwnFolder(Folder):
         self._files.delete(self._path, True)
 
 
-@cache
-def _local_scratch_root() -> str:
-    return "file://" + tempfile.mkdtemp(prefix="pipewatch-")
-
-
-def _scratch_root(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
     if spark.sparkContext.master.startswith("local"):
-        return _local_scratch_root()
+        return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder under the shared folder that the session names in ``spark.checkpoint.dir``."""
-    return OwnFolder(Folder(spark, _scratch_root(spark)), purpose)
+    """A new folder in this application's space under the session's ``spark.checkpoint.dir``."""
+    if spark.sparkContext not in _scratch_spaces:
+        space = OwnFolder(Folder(spark, _shared_folder(spark)), "pipewatch")
+        _scratch_spaces.setdefault(spark.sparkContext, space)
+    return OwnFolder(_scratch_spaces[spark.sparkContext], purpose)
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove this application's scratch folders. Results that read from them become unusable."""
+    if space := _scratch_spaces.pop(spark.sparkContext, None):
+        space.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors.
 
-    The files stay, because the returned DataFrame reads them whenever it is used.
+    The returned DataFrame reads the files whenever it is used, so they stay until
+    ``clear_scratch``.
     """
     return scratch_folder(rows.sparkSession, purpose).save(rows)
 

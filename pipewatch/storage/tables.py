@@ -30,6 +30,7 @@ def _write_settings() -> dict[str, str]:
     return {
         # Without this, an overwrite would erase the partitions that it does not write.
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "hive.exec.dynamic.partition.mode": "nonstrict",
         # A commit publishes all files pending under its attempt number, which is otherwise the
         # same for every write, so it would also publish what a killed write left behind.
         "mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 1)),
@@ -74,15 +75,21 @@ class Table(ABC):
 
         Stored rows never change, so a write that was stopped can simply be repeated.
         """
+        with self.unseen(rows) as new_rows:
+            self.append(new_rows)
+
+    @contextmanager
+    def unseen(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Those of the rows whose key is not stored yet, for one write."""
         if self.is_empty():
-            self.append(rows)
+            yield rows
             return
         key = list(self.relation.key)
         with cached(rows):
             # Spark can broadcast a small batch for a semi join, but not for an anti join, which
             # would therefore shuffle all stored keys.
             known = self._read_key_range_of(rows).join(rows, key, "left_semi")
-            self.append(rows.join(known, key, "left_anti"))
+            yield rows.join(known, key, "left_anti")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows belong to and leave all others as they are."""

@@ -33,7 +33,7 @@ from pipewatch.settings import (
     Mailing,
 )
 from pipewatch.sources.inputs import Source, scan
-from pipewatch.streaming.feed import greatest_over_time, judge_feed, overlap
+from pipewatch.streaming.feed import greatest_over_time, watch_feed, overlap
 from pipewatch.streaming.runner import CATCH_UP, Streaming
 
 
@@ -64,7 +64,7 @@ def stream_monitor_alerts(
 ) -> DataFrame:
     """Run the monitor's three checks on the change feed, at every clock mark of ``interval``.
 
-    A mark is judged once the feed has moved more than ``lateness`` past it, and updates that take
+    A mark is checked once the feed has moved more than ``lateness`` past it, and updates that take
     longer than that to arrive are ignored. The feed as a whole keeps the time, so a run that has
     gone silent is still reported when it overruns. ``raised_at`` is an alert's first mark.
     """
@@ -91,7 +91,7 @@ def stream_monitor_alerts(
         messages.post(oldest(findings, FINDINGS.key, ["raised_at"]), config, "raised_at", once=True)
 
     checkpoint = stream.checkpoint_of("monitor_alerts", messages.table)
-    judge_feed(source, stream, checkpoint, partial(ceil_tick, step=interval), lateness, check)
+    watch_feed(source, stream, checkpoint, partial(ceil_tick, step=interval), lateness, check)
     raised = messages.of_types("start_gap", "runtime", "retries_exhausted")
     return raised.selectExpr(*FINDINGS.key, "raised_at")
 
@@ -108,7 +108,7 @@ def stream_deadline_alerts(
 ) -> DataFrame:
     """Alert each day on the watched DAGs whose current run has unfinished tasks at the deadline.
 
-    A deadline is judged once the feed has moved more than ``lateness`` past it, and updates that
+    A deadline is checked once the feed has moved more than ``lateness`` past it, and updates that
     take longer than that to arrive are ignored. A run that hangs is reported again every day.
     """
     messages = Outbox(spark, outbox, mailing)
@@ -130,7 +130,7 @@ def stream_deadline_alerts(
         messages.post(findings, config, passed_at, once=True, distinguish=["raised_at"])
 
     checkpoint = stream.checkpoint_of("deadline_alerts", messages.table)
-    judge_feed(source, stream, checkpoint, next_deadline, lateness, check)
+    watch_feed(source, stream, checkpoint, next_deadline, lateness, check)
     return messages.of_types("deadline").selectExpr(
         "dag_id", "raised_at AS deadline_at", "run_id", "bigint(observed) AS unfinished_tasks"
     )

@@ -1,4 +1,4 @@
-"""Judging the change feed at fixed times, as if a monitor had looked at the scheduler then.
+"""Checking the change feed at fixed times, as if a monitor had looked at the scheduler then.
 
 The times at which checks fall are numbered as ticks. A *standing* is the newest update of one run
 or task, together with the ticks at which it is the newest: from ``from_tick`` up to but excluding
@@ -32,7 +32,7 @@ _CLOCK = "_CLOCK"
 Check = Callable[[DataFrame, DataFrame, int], object]
 
 
-def judge_feed(
+def watch_feed(
     source: Source,
     stream: Streaming,
     checkpoint: Folder,
@@ -46,9 +46,9 @@ def judge_feed(
     same ticks again. Updates should land in the order of ``received_at``; one that does not still
     takes effect, but only from the first tick that is open by then.
     """
-    judge = _Judge(source, checkpoint / "standings", next_tick, lateness, check)
-    stream.run(stream.read(checkpoint.spark, source, STATE_UPDATES), judge, checkpoint)
-    judge.finish()
+    watcher = _Watcher(source, checkpoint / "standings", next_tick, lateness, check)
+    stream.run(stream.read(checkpoint.spark, source, STATE_UPDATES), watcher, checkpoint)
+    watcher.finish()
 
 
 def on_time(updates: DataFrame, lateness: timedelta) -> DataFrame:
@@ -113,8 +113,8 @@ class _Clock:
 
 
 @dataclass
-class _Judge:
-    """The micro-batch sink of ``judge_feed``. It stores one snapshot of standings per batch."""
+class _Watcher:
+    """The micro-batch sink of ``watch_feed``. It stores one snapshot of standings per batch."""
 
     source: Source
     folder: Folder
@@ -143,7 +143,7 @@ class _Judge:
             first_tick = earlier_clock.first_open_tick
             updates = updates.unionByName(_still_needed(self._read(name), first_tick))
         snapshot = OwnFolder(self.folder, prefix)
-        self._judge(snapshot.save(_standings(updates)), first_tick, clock.first_open_tick)
+        self._settle(snapshot.save(_standings(updates)), first_tick, clock.first_open_tick)
         snapshot.mark(_CLOCK, json.dumps(asdict(clock)))
 
         if self._own_snapshot:
@@ -151,10 +151,10 @@ class _Judge:
         self._own_snapshot = snapshot
 
     def finish(self) -> None:
-        """Judge the ticks that only wait for later arrivals, once there will be none."""
+        """Check the ticks that only wait for later arrivals, once there will be none."""
         name, clock = self._last_snapshot()
         if clock and clock.first_open_tick < clock.observed:
-            self._judge(self._read(name), clock.first_open_tick, clock.observed)
+            self._settle(self._read(name), clock.first_open_tick, clock.observed)
 
     def _last_snapshot(self) -> tuple[str, _Clock | None]:
         for name in reversed(self.folder.names()):
@@ -179,7 +179,7 @@ class _Judge:
             return _Clock(observed, received)
         return _Clock(max(observed, clock.observed), max(received, clock.received))
 
-    def _judge(self, standings: DataFrame, first_tick: int | None, end_tick: int) -> None:
+    def _settle(self, standings: DataFrame, first_tick: int | None, end_tick: int) -> None:
         if first_tick == end_tick:
             return
         settled = {
@@ -210,19 +210,19 @@ def _standings(updates: DataFrame) -> DataFrame:
 
 
 def _still_needed(standings: DataFrame, first_open_tick: int) -> DataFrame:
-    """What later ticks can depend on: unjudged updates, and each DAG's current and newer runs.
+    """What later ticks can depend on: unsettled updates, and each DAG's current and newer runs.
 
     So the state grows with the number of declared tasks, but not with the length of the feed.
     """
-    judged = f"from_tick < {first_open_tick}"
+    settled = f"from_tick < {first_open_tick}"
     leaders = (
-        standings.where(f"{judged} AND task_id IS NULL AND due IS NOT NULL")
+        standings.where(f"{settled} AND task_id IS NULL AND due IS NOT NULL")
         .groupBy(*DAG)
         .agg(*named(leader="max((due, run_id))"))
     )
     in_force = standings.where(f"until_tick IS NULL OR until_tick > {first_open_tick}")
     return (
         lookup(in_force, leaders, DAG, "left")
-        .where(f"NOT ({judged}) OR due IS NOT NULL AND (leader IS NULL OR (due, run_id) >= leader)")
+        .where(f"NOT ({settled}) OR due IS NOT NULL AND ((due, run_id) < leader) IS NOT TRUE")
         .drop("leader", "until_tick")
     )

@@ -92,9 +92,10 @@ def stream_unanswered_polls(
 
     def match(batch: DataFrame, _: int) -> None:
         polls = first_listed_run(decode_run_payloads(batch.where("NOT is_answer")))
+        answers = batch.where("is_answer").selectExpr(*RESPONSE, "fetched_at")
         halves = stack(
             polls.selectExpr("*", "fetched_at AS polled_at"),
-            batch.where("is_answer").selectExpr(*RESPONSE, "fetched_at", "fetched_at AS answered_at"),
+            answers.selectExpr("*", "fetched_at AS answered_at"),
         )
         matches.upsert(halves.withColumn("day", utc_day("fetched_at")))
 

@@ -9,7 +9,9 @@ latest AS (
     SELECT dag_id, run_id, tick, execution_date, run_state, max_execution_minutes
     FROM standings
     WHERE task_id IS NULL AND NOT is_backfill
-    QUALIFY row_number() OVER (PARTITION BY dag_id, tick ORDER BY execution_date DESC, run_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY dag_id, tick ORDER BY execution_date DESC, run_id DESC
+    ) = 1
 ),
 checked AS (FROM latest WHERE run_state IS DISTINCT FROM 'success'),
 tasks AS (

@@ -37,7 +37,8 @@ def _load_export(states: KeyedTable, tasks: DataFrame, as_of: datetime) -> None:
     marker = f"_EXPORT_{as_of:%Y%m%dT%H%M%S}"
     if marker in states.table.folder.names():
         return
-    facts = named(updated_at=instant(as_of), update_id="bigint(NULL)", day=utc_day("execution_date"))
+    day = utc_day("execution_date")
+    facts = named(updated_at=instant(as_of), update_id="bigint(NULL)", day=day)
     # An export has one row per task, so the first one needs no merging.
     load = states.table.append if states.table.is_empty() else states.upsert
     load(tasks.select("*", *facts))

@@ -14,7 +14,9 @@ BUSY_DAG = "intake"
 DAGS = [BUSY_DAG, "Intake", "a&b <c>", "50% + ü~*", "～", "\U0001f600", "it's", "", *"pqrstuvw"]
 TASKS = ["extract", "Extract", "load <eu>", "日次", "～", "\U0001f600", "check_dag_status"]
 RUN_STATES = ["success", "success", "failed", "failed", "running", "Success", None]
-TASK_STATES = ["success"] * 5 + ["failed"] * 3 + ["running", "up_for_retry", "upstream_failed", None]
+DECIDED_STATES = ["success"] * 5 + ["failed"] * 3
+TASK_STATES = ["running", "up_for_retry", "upstream_failed", None, *DECIDED_STATES]
+LOG_PATHS = ["/srv/flow/logs//a/srv/flow/logs/b", "//SRV/flow/logs/c", ""]
 TABLES = [("a_b", "c"), ("a", "b_c"), ("a", "B_c"), ("a", "o'hara"), ("A", "b_c"), ("other", "c")]
 
 # Deliberately broken or oddly shaped responses.
@@ -91,7 +93,7 @@ class Awkward(random.Random):
             end_date=self.maybe(self.near(start, [-5, 0, 2, 5, 5, 10, 30, 150])),
             state=self.choice(TASK_STATES),
             max_retries=self.randint(0, 2),
-            log_filepath=self.choice(["/srv/flow/logs//a/srv/flow/logs/b", "//SRV/flow/logs/c", ""]),
+            log_filepath=self.choice(LOG_PATHS),
         )
 
     def failure(self, task: dict) -> dict:
@@ -194,7 +196,9 @@ def awkward_tables(seed: int, steady_feed: bool = False) -> dict[str, list[dict]
     """All input relations by name."""
     make = Awkward(seed)
     runs = make.runs()
-    tasks = [make.task(run, name) for run in runs for name in make.sample(TASKS, make.randint(0, 7))]
+    tasks = [
+        make.task(run, name) for run in runs for name in make.sample(TASKS, make.randint(0, 7))
+    ]
     jobs = [
         task | dict(error=make.maybe(make.trace()), finished_at=make.time(hours, grid=grid))
         for task in make.sample(tasks, 160)

@@ -3,7 +3,7 @@
 import pytest
 
 from pipewatch import schemas
-from pipewatch.operators.alerts import Outbox, render_alerts
+from pipewatch.operators.alerts import Outbox, raise_alerts, render_alerts
 from pipewatch.settings import Mailing
 from tests.support import frame, rows_of, utc, values_of
 
@@ -27,7 +27,7 @@ def findings(spark):
 
 @pytest.fixture(scope="module")
 def messages(findings) -> dict[str, dict]:
-    rendered = render_alerts(findings, None, NOW, Mailing("[tag] ", ("x@ops.example",)))
+    rendered = render_alerts(findings, None, Mailing("[tag] ", ("x@ops.example",)))
     return {row["alert_type"]: row for row in rows_of(rendered)}
 
 
@@ -54,9 +54,9 @@ def test_ids_tell_apart_what_joined_text_would_not(spark):
     keys = [("a", "b_c", None), ("a_b", "c", None), ("a", "b_c", ""), ("a", None, "b_c")]
     rows = [dict(alert_type="runtime", dag_id=d, run_id=r, task_id=t) for d, r, t in keys]
     alike = frame(spark, schemas.FINDINGS, *rows)
-    ids = values_of(render_alerts(alike, None, NOW), "alert_id")
+    ids = values_of(raise_alerts(alike, NOW), "alert_id")
     assert len(set(ids)) == len(keys)
-    assert values_of(render_alerts(alike, None, LATER), "alert_id") == ids
+    assert values_of(raise_alerts(alike, LATER), "alert_id") == ids
 
 
 def test_every_pass_posts_again_by_default(spark, findings, tmp_path):

@@ -43,7 +43,9 @@ def slots(spark):
 
 
 def test_a_gap_alerts_only_when_strictly_over_the_limit(slots):
-    laid_out = slots(task("a", end="09:00"), task("b", "09:05", "09:10"), task("c", "09:15:00.000001"))
+    laid_out = slots(
+        task("a", end="09:00"), task("b", "09:05", "09:10"), task("c", "09:15:00.000001")
+    )
     alerts = checks.start_gap_alerts(laid_out)
     assert values_of(alerts, "previous_task_id", "task_id", "threshold") == [("b", "c", 5.0)]
     assert checks.start_gap_alerts(laid_out, max_gap_minutes=5.5).isEmpty()

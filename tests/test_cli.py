@@ -32,7 +32,9 @@ def test_options_are_read_by_their_types():
     assert given["stream"] == Streaming(every=timedelta(seconds=90))
 
 
-@pytest.mark.parametrize("command", ["", "task_history_load in --mode x", "stuck_tasks in --grace 5"])
+@pytest.mark.parametrize(
+    "command", ["", "task_history_load in --mode x", "stuck_tasks in --grace 5"]
+)
 def test_bad_commands_are_refused(command):
     with pytest.raises(SystemExit):
         options(command)
@@ -41,7 +43,8 @@ def test_bad_commands_are_refused(command):
 def test_a_job_runs_from_the_command_line(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     targets = ["--outbox", str(tmp_path / "outbox"), "--output", str(tmp_path / "result")]
-    cli.main(["monitor_alerts", awkward, "--as-of=2024-04-08T09:30", "--subject-prefix=!", *targets])
+    settings = ["--as-of", "2024-04-08T09:30", "--subject-prefix", "!"]
+    cli.main(["monitor_alerts", awkward, *settings, *targets])
     expected = stated(awkward, "monitor_alerts")
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), expected)
     tagged = spark.read.parquet(str(tmp_path / "outbox")).where("startswith(subject, '!')")

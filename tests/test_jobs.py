@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from pipewatch.jobs import all_jobs
-from pipewatch.operators.joins import MAX_GATHERED_SETTING
+from pipewatch.operators.groups import MAX_GROUP_SETTING
 from pipewatch.statements import has_statement
 from tests import brute_force
 from tests.skewed import HOT_ROWS, write_skewed
@@ -16,7 +16,7 @@ JOBS = all_jobs()
 STATED = [name for name in JOBS if has_statement(name)]
 DATASETS = ["sample", "awkward", "skewed", "empty"]
 
-# Thresholds scaled down until the skewed inputs count as large: no broadcasts, no gathered groups.
+# Thresholds scaled down until the skewed inputs count as large: no broadcasts, no whole hot groups.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
@@ -24,7 +24,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    MAX_GATHERED_SETTING: str(HOT_ROWS // 3),
+    MAX_GROUP_SETTING: str(HOT_ROWS // 3),
 }
 
 

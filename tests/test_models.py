@@ -147,9 +147,9 @@ def test_identical_dags_share_one_cluster(spark, tmp_path):
 def test_traces_are_grouped_by_cause_and_an_unseen_cause_is_novel(spark, tmp_path):
     # These stack traces are made up for the test.
     causes = {
-        "lookup": ("find_table", ["LookupError: no table `a`.`t{}`", "LookupError: table {} is gone"]),
+        "lookup": ("find_table", ["LookupError: no table `a`.`t{}`", "LookupError: {} is gone"]),
         "memory": ("grow_buffer", ["MemoryError: cannot allocate {} MB"]),
-        "network": ("send_request", ["Timeout: host {} is silent", "Timeout: host {} gave no reply"]),
+        "network": ("send_request", ["Timeout: host {} is silent", "Timeout: no reply in {} s"]),
         "unseen": ("check_quota", ["QuotaExceeded: {} files too many"]),
     }
     make, jobs = random.Random(8), []
@@ -158,7 +158,7 @@ def test_traces_are_grouped_by_cause_and_an_unseen_cause_is_novel(spark, tmp_pat
         cause = make.choice([name for name in causes if is_new or name != "unseen"])
         function, messages = causes[cause]
         callers = make.sample(["main", "run_step", "read_input", "write_output", "retry"], 3)
-        frames = "".join(f'  File "job.py", line {number}, in {name}\n' for name in [*callers, function])
+        frames = "".join(f"  line {number}, in {name}\n" for name in [*callers, function])
         jobs.append(
             dict(dag_id="d", run_id=str(number), task_id=cause)
             | dict(error=f"Traceback:\n{frames}{make.choice(messages).format(number)}")
@@ -181,7 +181,8 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark, tmp_path):
         runs.append(run | dict(is_backfill=False))
         for task_id, usual in {"short": 2, "long": 40}.items():
             gap = {(2, "long"): 4.5, (4, "long"): 30}.get((number, task_id), make.uniform(0.1, 0.2))
-            minutes = 30 if (number, task_id) == (1, "short") else usual * math.exp(make.gauss(0, 0.1))
+            ordinary = usual * math.exp(make.gauss(0, 0.1))
+            minutes = 30 if (number, task_id) == (1, "short") else ordinary
             start = clock + timedelta(minutes=gap)
             clock = start + timedelta(minutes=minutes)
             tasks.append(run | dict(task_id=task_id, start_date=start, end_date=clock))

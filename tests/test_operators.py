@@ -3,7 +3,8 @@
 import random
 from collections import defaultdict
 from datetime import timedelta
-from itertools import accumulate, groupby, pairwise
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pipewatch.operators import ordering
 from pipewatch.operators.clipping import clip_outliers
 from pipewatch.operators.components import connected_components
-from pipewatch.operators.joins import MAX_GATHERED_SETTING
+from pipewatch.operators.groups import MAX_GROUP_SETTING, by_group_size
 from pipewatch.operators.occupancy import occupancy
 from pipewatch.operators.quantiles import exact_profile
 from pipewatch.operators.throttle import throttle
@@ -28,6 +29,10 @@ def minute(number: float):
     return ORIGIN + timedelta(minutes=number)
 
 
+def marked(split: bool, rows):
+    return rows.withColumn("split", F.lit(split))
+
+
 @pytest.fixture(scope="module")
 def series() -> dict[str, list[dict]]:
     """Per key, rows in order: one key is dense with many ties, one sparse, one a single row."""
@@ -41,59 +46,80 @@ def series() -> dict[str, list[dict]]:
     }
 
 
-@pytest.fixture(scope="module")
-def events(spark, series):
-    return table_of(spark, [row for rows in series.values() for row in reversed(rows)])
-
-
-@pytest.fixture(params=["gathered", "spread"])
+@pytest.fixture(params=["whole", "split"])
 def either_way(request, spark):
-    """A session in which groups are gathered into one row, or are too large for that."""
+    """A session in which all groups are handled whole, or all but the smallest are split."""
     session = spark.newSession()
-    session.conf.set(MAX_GATHERED_SETTING, "1" if request.param == "spread" else "10000")
+    if request.param == "split":
+        session.conf.set(MAX_GROUP_SETTING, "1")
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
+@pytest.fixture
+def events(either_way, series):
+    rows = [row for rows in series.values() for row in reversed(rows)]
+    return table_of(either_way, rows + rows[:-1:7])
+
+
+@pytest.mark.parametrize("large_groups", [0, 3, 1500])
+def test_every_row_goes_the_way_that_its_group_size_calls_for(spark, large_groups):
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_SETTING, "2")
+    rows = session.range(2000).union(session.range(2000)).union(session.range(large_groups))
+    routed = by_group_size(rows, ["id"], partial(marked, False), partial(marked, True))
+    assert routed.where(F.col("split") == (F.col("id") < large_groups)).count() == rows.count()
+
+
+@pytest.mark.parametrize("balance", [True, False])
+def test_a_group_with_a_large_share_is_split_for_balance(spark, balance):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    ways = partial(marked, False), partial(marked, True)
+    split = by_group_size(rows, ["id"], *ways, balance=balance).where("split").distinct()
+    assert values_of(split, "id") == ([(-1,)] if balance else [])
+
+
 def test_neighbours(events, series):
     linked = ordering.with_neighbours(events, ["key"], ORDER, ["id"])
     assert_same_rows(
         linked.selectExpr("key", "id", "previous.id AS previous", "next.id AS next"),
         (
-            dict(key=key, id=n, previous=n - 1 if n else None, next=n + 1 if rows[n + 1 :] else None)
+            dict(key=key, id=n, previous=ids[n], next=ids[n + 2])
             for key, rows in series.items()
+            for ids in [[None, *range(len(rows)), None]]
             for n in range(len(rows))
         ),
     )
 
 
-def test_running_sum(events, series):
+def test_running_max(events, series):
+    scrambled = events.withColumn("value", F.expr("id * 37 % 601"))
     assert_same_rows(
-        ordering.running(events.fillna(0), ["key"], ORDER, F.sum, "value"),
+        ordering.running_max(scrambled, ["key"], ORDER, "value"),
         (
-            row | dict(value=total)
+            row | dict(value=max(number * 37 % 601 for number in range(row["id"] + 1)))
             for rows in series.values()
-            for row, total in zip(rows, accumulate(r["value"] or 0 for r in rows), strict=True)
+            for row in rows
         ),
     )
 
 
-@pytest.mark.parametrize("minutes", [1, 10, 1000])
-def test_streaks_do_not_depend_on_the_slices(events, series, minutes):
+def test_streaks(events, series):
     expected = []
     for key, rows in series.items():
         runs = [list(run) for _, run in groupby(rows, lambda row: row["value"])]
-        expected += [
-            dict(key=key, value=run[0]["value"], length=len(run), id=run[0]["id"], next=after[0]["id"])
-            for run, after in pairwise([*runs, [{"id": None}]])
-        ]
-    found = ordering.streaks(events, ["key"], ORDER, ["value"], timedelta(minutes=minutes))
-    assert_same_rows(found.selectExpr("key", "value", "length", "first.id", "next.id next"), expected)
+        for number, (run, after) in enumerate(pairwise([*runs, [{"id": None}]]), start=1):
+            place = dict(number=number, first=run[0]["id"], next=after[0]["id"])
+            expected.append(place | dict(key=key, value=run[0]["value"], length=len(run)))
+    found = ordering.streaks(events, ["key"], ORDER, ["value"])
+    ids = {"first": F.col("first.id"), "next": F.col("next.id")}
+    assert_same_rows(found.withColumns(ids), expected)
 
 
-def test_as_of_join_includes_the_instant_itself_and_reaches_across_empty_slices(spark):
-    probes = table_of(spark, [dict(key="a", seen=minute(n), number=n) for n in (5, 7, 500)])
+def test_as_of_join_includes_the_instant_itself_and_reaches_far_back(either_way):
+    probes = table_of(either_way, [dict(key="a", seen=minute(n), number=n) for n in (5, 7, 500)])
     asked = [("a", 4), ("a", 5), ("a", 6), ("a", 499), ("b", 6)]
-    questions = table_of(spark, [dict(key=key, asked=minute(n), n=n) for key, n in asked])
+    questions = table_of(either_way, [dict(key=key, asked=minute(n), n=n) for key, n in asked])
     joined = ordering.as_of_join(questions, probes, ["key"], "asked", "seen")
     found = {(key, n): number for key, n, number in values_of(joined, "key", "n", "event.number")}
     assert [found[question] for question in asked] == [None, 5, 5, 7, None]
@@ -108,7 +134,7 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     )
 
 
-def test_exact_quantiles(spark):
+def test_exact_quantiles(either_way):
     make = random.Random(4)
     groups = {
         "single": [7],
@@ -117,10 +143,10 @@ def test_exact_quantiles(spark):
         "signed with ties": [make.randrange(-8, 8) * 250_000 for _ in range(200)],
         "far apart": [10**power for power in range(14)],
     }
-    rows = table_of(spark, [dict(key=key, micros=v) for key, group in groups.items() for v in group])
+    rows = [dict(key=key, micros=value) for key, group in groups.items() for value in group]
     fractions = dict(least=0.0, third=1 / 3, median=0.5, p95=0.95, greatest=1.0)
     assert_same_rows(
-        exact_profile(rows, ["key"], "micros", **fractions),
+        exact_profile(table_of(either_way, rows), ["key"], "micros", **fractions),
         (
             dict(key=key, count=len(group), mean=sum(group) / len(group), max=max(group))
             | {name: float(np.quantile(group, fraction)) for name, fraction in fractions.items()}
@@ -129,25 +155,25 @@ def test_exact_quantiles(spark):
     )
 
 
-def test_occupancy(spark):
+def test_occupancy(either_way):
     make = random.Random(5)
     spans = {
-        count: [(start, start + make.choice([1, 2, 10, 45])) for start in make.choices(range(400), k=count)]
+        count: [(at, at + make.choice([1, 2, 10, 45])) for at in make.choices(range(400), k=count)]
         for count in (1, 5, 40, 300)
     }
     rows = [
-        dict(key=key, start_date=minute(start), end_date=minute(end))
+        dict(key=key, start_date=minute(start / 60), end_date=minute(end / 60))
         for key, intervals in spans.items()
         for start, end in intervals
     ]
     expected = []
     for key, intervals in spans.items():
-        minutes = range(min(intervals)[0], max(end for _, end in intervals))
-        levels = [sum(start <= now < end for start, end in intervals) for now in minutes]
+        seconds = range(min(intervals)[0], max(end for _, end in intervals))
+        levels = [sum(start <= now < end for start, end in intervals) for now in seconds]
         lengths = dict(span=len(levels), idle=levels.count(0), work=float(sum(levels)))
-        in_micros = {name: length * 60_000_000 for name, length in lengths.items()}
+        in_micros = {name: length * 1_000_000 for name, length in lengths.items()}
         expected.append(dict(key=key, intervals=key, peak=max(levels), **in_micros))
-    assert_same_rows(occupancy(table_of(spark, rows), ["key"]), expected)
+    assert_same_rows(occupancy(table_of(either_way, rows), ["key"]), expected)
 
 
 def test_clipping(either_way):
@@ -171,16 +197,15 @@ def test_clipping(either_way):
     )
 
 
-def test_throttle(either_way, series):
+def test_throttle(events, series):
     quiet, expected = timedelta(minutes=25), []
-    for rows in series.values():
-        passed_at = rows[0]["time"]
+    for key, rows in series.items():
         for row in rows:
-            if row["time"] >= passed_at + quiet:
-                passed_at = row["time"]
-            expected.append(row | dict(passed_at=passed_at))
-    events = table_of(either_way, expected).drop("passed_at")
-    assert_same_rows(throttle(events, ["key"], "time", quiet), expected)
+            if row["id"] == 0 or row["time"] >= expected[-1]["time"] + quiet:
+                expected.append(dict(key=key, time=row["time"], id=row["id"], suppressed=0))
+            else:
+                expected[-1]["suppressed"] += 1
+    assert_same_rows(throttle(events, ["key"], ORDER, quiet), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark):

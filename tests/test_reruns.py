@@ -26,7 +26,8 @@ def test_history_is_partitioned_by_date_and_loads_one_day_at_a_time(spark, awkwa
 @pytest.mark.parametrize(("answer", "rows", "skipped"), [("[{}]", 1, 0), ("[{", 0, 1)])
 def test_unusable_responses_are_counted(spark, tmp_path, caplog, answer, rows, skipped):
     # The cut-off and missing responses are made up for the test.
-    polls = [POLL | dict(payload='{"dag_runs": [{"dag_run_id": "r"}]}'), *[POLL | dict(poll_id=2)] * 2]
+    polls = [POLL | dict(payload='{"dag_runs": [{"dag_run_id": "r"}]}')]
+    polls += [POLL | dict(poll_id=2)] * 2
     tables = dict(run_payloads=polls, task_payloads=[POLL | dict(payload=answer)])
     with caplog.at_level(logging.INFO, "pipewatch"):
         assert history.task_history_load(spark, write_inputs(tmp_path, tables)).count() == rows
@@ -60,7 +61,8 @@ def test_quarantine_keeps_each_payload_once_and_untouched(spark, awkward, tmp_pa
     for _ in range(2):
         overview = payloads.payload_quarantine(spark, awkward, table=str(tmp_path))
     assert_same_rows(overview, stated(awkward, "payload_quarantine"))
-    kept = values_of(spark.read.parquet(str(tmp_path)).where("source = 'run'"), "poll_id", "payload")
+    stored = spark.read.parquet(str(tmp_path))
+    kept = values_of(stored.where("source = 'run'"), "poll_id", "payload")
     polled = rows_of(run_sql(awkward, "SELECT poll_id, payload FROM run_payloads"))
     assert set(kept) <= {tuple(row.values()) for row in polled}
 

@@ -4,7 +4,7 @@ import shutil
 import uuid
 from datetime import date
 from pathlib import Path
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -116,6 +116,6 @@ def test_intermediate_results_go_to_the_shared_folder(spark, readings):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SCRATCH_SETTING):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+        scratch_folder(Mock(conf={}, sparkContext=context), "test")

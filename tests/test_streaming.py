@@ -148,7 +148,8 @@ def test_a_stream_can_keep_running(spark, tmp_path):
             time.sleep(0.2)
         (query,) = session.streams.active
         try:
-            land(tmp_path / "elsewhere", schemas.CATALOG_PROBES, 1, [probe, probe | dict(table_name="u")])
+            later = [probe, probe | dict(table_name="u")]
+            land(tmp_path / "elsewhere", schemas.CATALOG_PROBES, 1, later)
             name = "catalog_probes.parquet/1.parquet"
             (tmp_path / name).hardlink_to(tmp_path / "elsewhere" / name)
             query.processAllAvailable()
