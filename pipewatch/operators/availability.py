@@ -10,6 +10,8 @@ from pipewatch.operators.joins import lookup
 from pipewatch.schemas import CATALOG_PROBES, TABLE
 from pipewatch.settings import SWEEP_INTERVAL
 
+_MAX_LISTED_DATABASES = 500
+
 
 def status_of(ok: Column) -> Column:
     """A probe's outcome as a status. A lookup that raised or never answered is a failure."""
@@ -17,8 +19,14 @@ def status_of(ok: Column) -> Column:
 
 
 def monitored(rows: DataFrame, databases: DataFrame) -> DataFrame:
-    """The rows about tables of the given databases."""
-    return lookup(rows, databases, ["database_name"], "left_semi")
+    """The rows about tables of the given databases.
+
+    A list of the usual length becomes a filter, which reaches the scan. A longer one is joined.
+    """
+    names = [row["database_name"] for row in databases.take(_MAX_LISTED_DATABASES + 1)]
+    if len(names) > _MAX_LISTED_DATABASES:
+        return lookup(rows, databases, ["database_name"], "left_semi")
+    return rows.where(F.col("database_name").isin(names))
 
 
 def catalog_inventory(listing: DataFrame, databases: DataFrame) -> DataFrame:

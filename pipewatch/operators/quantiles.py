@@ -11,11 +11,6 @@ from pipewatch.operators.groups import by_group_size
 from pipewatch.operators.joins import lookup
 
 
-def _holds(rank: Column) -> Column:
-    """Whether a rank falls among the ``rows`` values that follow ``below`` smaller ones."""
-    return rank.between(F.col("below"), F.expr("below + rows - 1"))
-
-
 def exact_profile(
     durations: DataFrame, keys: Sequence[str], column: str, **fractions: float
 ) -> DataFrame:
@@ -34,40 +29,43 @@ def exact_profile(
     )
 
 
+def _holds(rank: Column) -> Column:
+    """Whether a rank falls among the ``rows`` values that follow ``below`` smaller ones."""
+    return rank.between(F.col("below"), F.expr("below + rows - 1"))
+
+
 def _select_ranks(values: DataFrame, keys: Sequence[str], fractions: dict[str, float]) -> DataFrame:
     """The same for groups too large for Spark's ``percentile``, which holds a group in memory.
 
-    A histogram by whole seconds locates the wanted ranks, and only the few seconds that hold one
-    are sorted. A second has at most a million distinct values.
+    Equal values are counted first. A histogram by whole seconds then locates the wanted ranks, and
+    only the few seconds that hold one are sorted. A second has at most a million distinct values.
     """
     positions = {name: F.expr("count - 1") * fraction for name, fraction in fractions.items()}
     ranks = [end(position) for position in positions.values() for end in (F.floor, F.ceil)]
-    values = values.withColumn("second", F.floor(F.col("value") / in_micros(SECOND)))
-
-    whole = Window.partitionBy(*keys)
-    histogram = values.groupBy(*keys, "second").agg(
-        *named(rows="count(*)", total="sum(double(value))", top="max(value)")
+    counted = (
+        values.groupBy(*keys, "value")
+        .agg(*named(rows="count(*)"))
+        .withColumn("second", F.floor(F.col("value") / in_micros(SECOND)))
     )
+
+    group = Window.partitionBy(*keys)
     wanted = (
-        histogram.withColumns(
+        counted.groupBy(*keys, "second")
+        .agg(*named(total="sum(double(value) * rows)", top="max(value)", rows="sum(rows)"))
+        .withColumns(
             {
-                "below": F.sum("rows").over(whole.orderBy("second")) - F.col("rows"),
-                "count": F.sum("rows").over(whole),
-                "sum": F.sum("total").over(whole),
-                "max": F.max("top").over(whole),
+                "below": F.sum("rows").over(group.orderBy("second")) - F.col("rows"),
+                "count": F.sum("rows").over(group),
+                "mean": F.sum("total").over(group) / F.sum("rows").over(group),
+                "max": F.max("top").over(group),
             }
         )
         .where(F.array_contains(F.array(*map(_holds, ranks)), True))
         .drop("rows", "total", "top")
     )
-
-    per_key = named(count="max(count)", sum="max(sum)", max="max(max)")
     in_second = Window.partitionBy(*keys, "second").orderBy("value")
-    ranked = (
-        lookup(values, wanted, [*keys, "second"])
-        .groupBy(*keys, "second", "value")
-        .agg(*named(rows="count(*)", below="max(below)"), *per_key)
-        .withColumn("below", F.expr("below - rows") + F.sum("rows").over(in_second))
+    ranked = lookup(counted, wanted, [*keys, "second"]).withColumn(
+        "below", F.expr("below - rows") + F.sum("rows").over(in_second)
     )
 
     def quantile(position: Column) -> Column:
@@ -76,6 +74,6 @@ def _select_ranks(values: DataFrame, keys: Sequence[str], fractions: dict[str, f
         return lower + (upper - lower) * F.max(position - F.floor(position))
 
     return ranked.groupBy(*keys).agg(
-        *named(count="max(count)", mean="max(sum / count)", max="max(max)"),
+        *named(count="max(count)", mean="max(mean)", max="max(max)"),
         *named(**{name: quantile(position) for name, position in positions.items()}),
     )

@@ -36,10 +36,10 @@ def current_runs(runs: DataFrame) -> DataFrame:
     return latest_run(exclude_backfills(runs))
 
 
-def run_limits(rows: DataFrame, config: DataFrame) -> DataFrame:
-    """Add the DAG's ``limit_minutes``. DAGs that are unwatched or have no limit drop out."""
-    limits = config.where("max_execution_minutes <> 0")
-    return lookup(rows, limits.selectExpr("dag_id", "max_execution_minutes AS limit_minutes"), DAG)
+def run_limits(rows: DataFrame, config: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the DAG's ``limit_minutes``. A null or zero limit is none, as for an unwatched DAG."""
+    limits = config.selectExpr("dag_id", "max_execution_minutes AS limit_minutes")
+    return lookup(rows, limits.where("limit_minutes <> 0"), DAG, how)
 
 
 def limit_time() -> Column:

@@ -1,19 +1,21 @@
 """Faults in the monitor's own inputs, which would hide alerts or raise false ones."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewatch.functions.columns import named
-from pipewatch.functions.times import instant
+from pipewatch.functions.times import MINUTE, elapsed_micros, instant, utc_day
+from pipewatch.operators.delays import hourly_delays
 from pipewatch.operators.joins import lookup, stack
 from pipewatch.operators.ordering import newest, streaks
 from pipewatch.operators.runs import exclude_backfills
 from pipewatch.operators.tasks import failed_tasks, run_tasks, task_order, task_slots
-from pipewatch.schemas import DAG, INSTANCE, RUN, TASK, UPDATE_ORDER
-from pipewatch.settings import EXPORT_TIME
+from pipewatch.schemas import DAG, INSTANCE, RESPONSE, RUN, TASK, UPDATE_ORDER
+from pipewatch.settings import EXPORT_TIME, FEED_LATENESS
 from pipewatch.sources.inputs import Inputs, Source
+from pipewatch.sources.payloads import FIRST_RUN_ID, decode_run_payloads, decode_task_payloads
 
 
 def _each_finding(**conditions: str) -> Column:
@@ -148,3 +150,46 @@ def task_state_periods(spark: SparkSession, source: Source) -> DataFrame:
         "first.observed_at AS valid_from",
         "next.observed_at AS valid_to",
     )
+
+
+def history_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the UTC days on which a polled DAG left nothing in the task history, and why.
+
+    Every poll of such a day is counted under the step at which it was lost: it named no run, no
+    task response came for that run, or the response had no usable tasks.
+    """
+    inputs = Inputs(spark, source)
+    polls = decode_run_payloads(inputs.run_payloads).select(
+        "poll_id", "dag_id", *named(run_id=FIRST_RUN_ID, day=utc_day("fetched_at"))
+    )
+    responses = decode_task_payloads(inputs.task_payloads)
+    answers = responses.selectExpr(*RESPONSE, "fault IS NULL AS usable")
+    return (
+        polls.join(answers, list(RESPONSE), "left")
+        .groupBy("dag_id", "day")
+        .agg(
+            *named(
+                polls="count(*)",
+                without_run="count_if(run_id IS NULL)",
+                unanswered="count_if(run_id IS NOT NULL AND usable IS NULL)",
+                unusable_answers="count_if(NOT usable)",
+            )
+        )
+        .where("polls = without_run + unanswered + unusable_answers")
+    )
+
+
+def feed_lateness(
+    spark: SparkSession, source: Source, *, lateness: timedelta = FEED_LATENESS
+) -> DataFrame:
+    """Show per UTC hour how long the change feed's updates took to arrive.
+
+    The streaming checks ignore updates that take longer than ``lateness``, and wait that long
+    before they alert. This shows what the setting costs: the updates lost, and in how many DAGs.
+    """
+    updates = Inputs(spark, source).updates.selectExpr(*UPDATE_ORDER, "dag_id", "received_at")
+    delay = elapsed_micros("observed_at", "received_at")
+    delays = updates.distinct().select("dag_id", *named(at="observed_at", micros=delay))
+    return hourly_delays(delays, lateness / MINUTE).toDF(
+        "hour_start", "updates", "late_updates", "late_dags", "median_minutes", "max_minutes"
+    )

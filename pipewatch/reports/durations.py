@@ -24,6 +24,7 @@ from pipewatch.operators.tasks import timed_tasks
 from pipewatch.schemas import INSTANCE, TASK
 from pipewatch.settings import EXPORT_TIME
 from pipewatch.sources.inputs import Inputs, Source
+from pipewatch.storage.folders import materialize
 
 
 def task_duration_stats(spark: SparkSession, source: Source) -> DataFrame:
@@ -106,7 +107,8 @@ def stuck_tasks(
         .where(F.col("running") > in_micros(grace))
     )
     their_past = lookup(timed_tasks(tasks), suspects.select(*TASK).distinct(), TASK, "left_semi")
-    usual = exact_profile(their_past, TASK, "micros", median=0.5)
+    durations = materialize(their_past.select(*TASK, "micros"), "past-durations")
+    usual = exact_profile(durations, TASK, "micros", median=0.5)
     return (
         lookup(suspects, usual, TASK, "left")
         .where(F.col("median").isNull() | (F.col("running") > F.col("median") * factor))

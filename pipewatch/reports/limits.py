@@ -1,4 +1,4 @@
-"""How the deadline and the run-time limits have fared over the whole history."""
+"""How runs fare against the deadline and the limits: past, present and with other limits."""
 
 from datetime import datetime, timedelta
 
@@ -10,23 +10,37 @@ from pipewatch.functions.times import (
     HOUR,
     ceil_tick,
     deadline_on,
+    elapsed_micros,
     elapsed_minutes,
     instant,
     local_day,
+    micros,
     past_local_cutoff,
     tick_time,
+    to_minutes,
 )
+from pipewatch.operators.joins import lookup
+from pipewatch.operators.quantiles import exact_profile
 from pipewatch.operators.runs import (
     exclude_backfills,
     first_tick_over_limit,
+    limit_time,
     run_limits,
     tenures,
     watched,
 )
-from pipewatch.operators.tasks import awaited_tasks
-from pipewatch.schemas import RUN
-from pipewatch.settings import DEADLINE, EXPORT_TIME, MONITOR_INTERVAL, Deadline
+from pipewatch.operators.tasks import (
+    awaited_tasks,
+    run_sequences,
+    run_tasks,
+    task_gaps,
+    task_slots,
+    timed_tasks,
+)
+from pipewatch.schemas import DAG, RUN, TASK
+from pipewatch.settings import DEADLINE, EXPORT_TIME, MAX_GAP_MINUTES, MONITOR_INTERVAL, Deadline
 from pipewatch.sources.inputs import Inputs, Source
+from pipewatch.storage.folders import materialize
 
 
 def _completion(tasks: DataFrame, deadline: Deadline) -> DataFrame:
@@ -166,3 +180,72 @@ def runtime_limit_backtest(
             current_limit="nullif(max_execution_minutes, 0)", suggested_limit=F.coalesce(*fitting)
         ),
     )
+
+
+def gap_limit_backtest(
+    spark: SparkSession,
+    source: Source,
+    *,
+    max_gap_minutes: float = MAX_GAP_MINUTES,
+    quantile: float = 0.95,
+) -> DataFrame:
+    """Test the start-gap limit against each DAG's successful runs, and suggest one that fits.
+
+    ``alerting_runs`` counts the runs that the limit would have reported although they succeeded.
+    The suggestion is that ``quantile`` of the runs' longest gaps, raised to whole minutes.
+    """
+    inputs = Inputs(spark, source)
+    succeeded = exclude_backfills(inputs.runs).where("state = 'success'")
+    gaps = task_gaps(run_sequences(succeeded, inputs.definitions, inputs.tasks))
+    longest = gaps.groupBy(*RUN).agg(*named(micros="max(gap_micros)")).drop("run_id")
+    longest = materialize(longest, "longest-gaps")
+    alerting = F.count_if(to_minutes("micros") > max_gap_minutes).alias("alerting_runs")
+    return (
+        exact_profile(longest, DAG, "micros", usual=quantile)
+        .join(longest.groupBy(*DAG).agg(alerting), "dag_id")
+        .select(
+            "dag_id",
+            *named(
+                runs="count",
+                alerting_runs="alerting_runs",
+                max_gap_minutes=to_minutes("max"),
+                suggested_limit=F.greatest(F.ceil(to_minutes("usual")), F.lit(1)),
+            ),
+        )
+    )
+
+
+def run_finish_estimates(
+    spark: SparkSession, source: Source, *, as_of: datetime = EXPORT_TIME
+) -> DataFrame:
+    """Estimate when each running run will finish, to warn before its run-time limit is reached.
+
+    The declared tasks without an end are taken to run one after another, each for its median
+    duration less what it has already run. Tasks that were never timed add nothing and are counted
+    in ``untimed_tasks``. ``will_overrun`` is null for a DAG without a limit.
+    """
+    inputs = Inputs(spark, source)
+    running = exclude_backfills(inputs.runs).where("state = 'running'")
+    slots = task_slots(running, inputs.definitions, run_tasks(inputs.tasks, running))
+    usual = exact_profile(timed_tasks(inputs.tasks), TASK, "micros", median=0.5)
+    spent = F.greatest(elapsed_micros("start_date", as_of), F.lit(0))
+    estimates = (
+        lookup(slots.where("end_date IS NULL"), usual, TASK, "left")
+        .groupBy(*RUN, "execution_date")
+        .agg(
+            *named(
+                open_tasks="count(*)",
+                untimed_tasks="count_if(median IS NULL)",
+                remaining=F.sum(F.greatest(F.ceil("median") - spent, F.lit(0))),
+            )
+        )
+        .withColumn("expected_end", F.timestamp_micros(micros(as_of) + F.col("remaining")))
+    )
+    return run_limits(estimates, inputs.config, "left").select(
+        *RUN,
+        "open_tasks",
+        "untimed_tasks",
+        "expected_end",
+        "limit_minutes",
+        *named(will_overrun=F.col("expected_end") > limit_time()),
+    )

@@ -64,5 +64,5 @@ def alert_cooldown(spark: SparkSession, source: Source, *, quiet: timedelta = HO
     """
     inputs = Inputs(spark, source)
     order = ("failed_at", "run_id", "task_id", "attempt")
-    notices = throttle(watched(inputs.failures, inputs.config), DAG, order, quiet)
+    notices = watched(throttle(inputs.failures, DAG, order, quiet), inputs.config)
     return notices.withColumnRenamed("failed_at", "sent_at")

@@ -11,17 +11,15 @@ from pipewatch.functions.times import (
     ceil_tick,
     effective_end,
     floor_tick,
-    floor_time,
     tick_time,
     to_minutes,
 )
+from pipewatch.operators.delays import hourly_delays
 from pipewatch.operators.occupancy import occupancy
-from pipewatch.operators.quantiles import exact_profile
 from pipewatch.operators.tasks import run_sequences, task_gaps
 from pipewatch.schemas import RUN
 from pipewatch.settings import EXPORT_TIME, MAX_GAP_MINUTES
 from pipewatch.sources.inputs import Inputs, Source
-from pipewatch.storage.folders import materialize
 
 
 def run_time_breakdown(spark: SparkSession, source: Source) -> DataFrame:
@@ -83,27 +81,7 @@ def scheduler_delay_hourly(
     """
     inputs = Inputs(spark, source)
     gaps = task_gaps(run_sequences(inputs.runs, inputs.definitions, inputs.tasks))
-    late_dag = F.when(F.col("gap_minutes") > max_gap_minutes, F.col("dag_id"))
-    # These narrow rows are scanned three times, which is cheaper than joining three times.
-    handovers = materialize(
-        gaps.where("gap_micros >= 0").select(
-            "gap_micros", *named(hour_start=floor_time("start_date", HOUR), late_dag=late_dag)
-        ),
-        "handovers",
-    )
-    late = (
-        handovers.where("late_dag IS NOT NULL")
-        .groupBy("hour_start")
-        .agg(*named(late="count(*)", dags="count(DISTINCT late_dag)"))
-    )
-    profile = exact_profile(handovers, ["hour_start"], "gap_micros", median=0.5)
-    return profile.join(late, "hour_start", "left").select(
-        "hour_start",
-        *named(
-            handovers="count",
-            late_handovers="coalesce(late, 0)",
-            late_dags="coalesce(dags, 0)",
-            median_gap=to_minutes("median"),
-            max_gap=to_minutes("max"),
-        ),
+    handovers = gaps.selectExpr("dag_id", "start_date AS at", "gap_micros AS micros")
+    return hourly_delays(handovers.where("micros >= 0"), max_gap_minutes).toDF(
+        "hour_start", "handovers", "late_handovers", "late_dags", "median_gap", "max_gap"
     )

@@ -132,7 +132,7 @@ class _Watcher:
         if clock is None:
             return
 
-        updates = watched(on_time(batch, self.lateness), self._watchlist()).withColumns(
+        updates = on_time(batch, self.lateness).withColumns(
             {
                 "from_tick": self.next_tick(F.col("observed_at")),
                 "due": F.expr("if(is_backfill, NULL, execution_date)"),
@@ -143,7 +143,8 @@ class _Watcher:
             first_tick = earlier_clock.first_open_tick
             updates = updates.unionByName(_still_needed(self._read(name), first_tick))
         snapshot = OwnFolder(self.folder, prefix)
-        self._settle(snapshot.save(_standings(updates)), first_tick, clock.first_open_tick)
+        standings = snapshot.save(watched(_standings(updates), self._watchlist()))
+        self._settle(standings, first_tick, clock.first_open_tick)
         snapshot.mark(_CLOCK, json.dumps(asdict(clock)))
 
         if self._own_snapshot:

@@ -84,13 +84,15 @@ class Awkward(random.Random):
 
     def task(self, run: dict, task_id: str) -> dict:
         start = self.near(run["execution_date"], [0, 1, 5, 10, 15, 30])
+        slowed = task_id == "extract" and start > EXPORT_TIME - timedelta(days=7)
+        lengths = [45, 150] if slowed else [-5, 0, 2, 5, 5, 10, 30, 150]
         return dict(
             dag_id=run["dag_id"],
             run_id=run["run_id"],
             task_id=task_id,
             execution_date=run["execution_date"],
             start_date=self.maybe(start),
-            end_date=self.maybe(self.near(start, [-5, 0, 2, 5, 5, 10, 30, 150])),
+            end_date=self.maybe(self.near(start, lengths)),
             state=self.choice(TASK_STATES),
             max_retries=self.randint(0, 2),
             log_filepath=self.choice(LOG_PATHS),

@@ -24,7 +24,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    MAX_GROUP_SETTING: str(HOT_ROWS // 3),
+    MAX_GROUP_SETTING: str(HOT_ROWS // 10),
 }
 
 
