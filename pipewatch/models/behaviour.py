@@ -63,23 +63,26 @@ def dag_behaviour_clusters(
 def _timing_surprises(timings: DataFrame) -> DataFrame:
     """Per run and factor, the task whose timing is furthest from that task's own norm."""
     series = [*TASK, "factor"]
-    norms = exact_profile(timings, series, "micros", lower=0.25, median=0.5, upper=0.75)
-    logged = {name: F.log1p(to_minutes(name)) for name in ("lower", "median", "upper")}
-    logged["value"] = F.log1p(to_minutes("micros"))
+    quartiles = dict(lower=0.25, median=0.5, upper=0.75)
     variance = (
         f"(count * pow((upper - lower) / {_IQR_IN_DEVIATIONS}, 2)"
         f" + {_PRIOR_OBSERVATIONS * _PRIOR_SPREAD**2}) / (count + {_PRIOR_OBSERVATIONS})"
     )
-    distance = f"abs(value - median) / greatest(sqrt({variance}), {_LEAST_SPREAD})"
+    norms = (
+        exact_profile(timings, series, "micros", **quartiles)
+        .withColumns({name: F.log1p(to_minutes(name)) for name in quartiles})
+        .selectExpr(*series, "median", f"greatest(sqrt({variance}), {_LEAST_SPREAD}) AS spread")
+    )
+    distance = F.abs(F.log1p(to_minutes("micros")) - F.col("median")) / F.col("spread")
     # Among n ordinary tasks, the furthest lies about sqrt(2 ln n) out by chance alone.
     return (
         lookup(timings, norms, series)
-        .withColumns(logged)
+        .withColumn("distance", distance)
         .groupBy(*RUN, "factor")
         .agg(
             *named(
-                score=f"sqrt(greatest(pow(max({distance}), 2) - 2 * ln(count(*)), 0))",
-                task_id=f"max(({distance}, task_id)).task_id",
+                score="sqrt(greatest(pow(max(distance), 2) - 2 * ln(count(*)), 0))",
+                task_id="max((distance, task_id)).task_id",
                 over_limit="bool_or(over_limit)",
             )
         )

@@ -68,7 +68,7 @@ def task_failure_risk(
 ) -> DataFrame:
     """Predict how likely each task instance is to have at least one failed attempt."""
     inputs = Inputs(spark, source)
-    recorded = inputs.failures.selectExpr(*INSTANCE, "true AS recorded").distinct()
+    recorded = inputs.failures.select(*INSTANCE).distinct().withColumn("recorded", F.lit(True))
     tasks = (
         decided(inputs.tasks)
         .join(recorded, list(INSTANCE), "left")

@@ -1,4 +1,4 @@
-"""Joins on keys that may hold a large share of all rows, and unions by name."""
+"""Joins that hold up when a key is hot or a side is too large to broadcast, and unions by name."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,6 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words in the bitmap of ``sift``; enough for tens of millions of keys.
+_BITMAP_WORDS = 2**21
+
+
+def _digest(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys that is the same on both sides of a join."""
+    types, other_types = ([dict(side.dtypes)[key] for key in keys] for side in (rows, other))
+    if types != other_types:
+        raise TypeError(f"{keys} are {types} and {other_types}, whose digests would differ")
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that has one or a few rows per key, however many rows share a key.
@@ -15,10 +26,33 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     hot keys. It can split only a join that has shuffles of its own, not one that shares them with
     an aggregation before or after it. Joining on a digest as well as on the keys ensures that.
     """
-    left, right = (side.withColumn("_digest", F.xxhash64(*keys)) for side in (rows, table))
+    digest = F.expr(_digest(rows, table, keys))
+    left, right = rows.withColumn("_digest", digest), table.withColumn("_digest", digest)
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows with a wanted key and a few others, picked during the scan without a shuffle.
+
+    The wanted keys are broadcast as a bitmap of their hashes. It has at most ``_BITMAP_WORDS`` rows
+    of two numbers however many keys there are; more keys only let more other rows through.
+    """
+    digest = _digest(rows, wanted, keys)
+    word = f"pmod(shiftright({digest}, 6), {_BITMAP_WORDS})"
+    bit = f"shiftleft(1L, int({digest} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = F.expr(f"_word = {word} AND (_bits & {bit}) <> 0")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi join for when few of very many rows match, such as the tasks of the current runs.
+
+    A plain one would shuffle all rows as soon as the wanted keys are too many to broadcast.
+    """
+    return lookup(sift(rows, wanted, keys), wanted, keys, "left_semi")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipewatch.functions.times import elapsed_micros, to_minutes
-from pipewatch.operators.joins import lookup
+from pipewatch.operators.joins import lookup, narrow_to
 from pipewatch.schemas import DAG, INSTANCE, RUN, TASK, TASK_FAILURES
 from pipewatch.settings import DEADLINE
 
@@ -19,8 +19,8 @@ def task_order(definitions: DataFrame) -> DataFrame:
 
 
 def run_tasks(tasks: DataFrame, runs: DataFrame) -> DataFrame:
-    """The task instances of the given runs."""
-    return lookup(tasks, runs, RUN, "left_semi")
+    """The task instances of a small share of all runs."""
+    return narrow_to(tasks, runs, RUN)
 
 
 def declared_tasks(tasks: DataFrame, definitions: DataFrame) -> DataFrame:

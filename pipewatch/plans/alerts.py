@@ -14,6 +14,7 @@ from pipewatch.functions.times import DAY, instant
 from pipewatch.operators import checks
 from pipewatch.operators.alerts import Outbox
 from pipewatch.operators.checks import RetryRule
+from pipewatch.operators.joins import sift
 from pipewatch.operators.runs import current_runs, exclude_backfills, unsuccessful_runs, watched
 from pipewatch.operators.tasks import run_sequences, run_tasks, task_slots
 from pipewatch.schemas import FINDINGS, INSTANCE, RUN
@@ -127,7 +128,7 @@ def pending_start_alerts(
     """
     inputs = Inputs(spark, source)
     runs = current_runs(inputs.runs)
-    slots = task_slots(runs, inputs.definitions, run_tasks(inputs.tasks, runs))
+    slots = task_slots(runs, inputs.definitions, sift(inputs.tasks, runs, RUN))
     findings = checks.start_gap_alerts(slots, max_gap_minutes, pending_as_of=as_of)
     return findings.selectExpr(*INSTANCE, "previous_task_id", "gap_minutes", "pending")
 

@@ -11,7 +11,7 @@ from pipewatch.operators.delays import hourly_delays
 from pipewatch.operators.joins import lookup, stack
 from pipewatch.operators.ordering import newest, streaks
 from pipewatch.operators.runs import exclude_backfills
-from pipewatch.operators.tasks import failed_tasks, run_tasks, task_order, task_slots
+from pipewatch.operators.tasks import failed_tasks, task_order, task_slots
 from pipewatch.schemas import DAG, INSTANCE, RESPONSE, RUN, TASK, UPDATE_ORDER
 from pipewatch.settings import EXPORT_TIME, FEED_LATENESS
 from pipewatch.sources.inputs import Inputs, Source
@@ -86,11 +86,11 @@ def metadata_audit(spark: SparkSession, source: Source) -> DataFrame:
     ``failed_in_successful_run``, ``end_missing`` and ``ends_before_start``.
     """
     inputs = Inputs(spark, source)
-    populated = inputs.tasks.selectExpr(*RUN, "true AS has_tasks").distinct()
+    populated = inputs.tasks.select(*RUN).distinct().withColumn("has_tasks", F.lit(True))
     about_runs = inputs.runs.join(populated, list(RUN), "full").select(
         _each_finding(run_missing="execution_date IS NULL", run_empty="has_tasks IS NULL"), *RUN
     )
-    recorded = inputs.failures.selectExpr(*INSTANCE, "true AS has_failures").distinct()
+    recorded = inputs.failures.select(*INSTANCE).distinct().withColumn("has_failures", F.lit(True))
     about_tasks = inputs.tasks.join(recorded, list(INSTANCE), "full").select(
         _each_finding(
             instance_missing="execution_date IS NULL",
@@ -100,7 +100,8 @@ def metadata_audit(spark: SparkSession, source: Source) -> DataFrame:
         ),
         *INSTANCE,
     )
-    overlooked = run_tasks(failed_tasks(inputs.tasks), inputs.runs.where("state = 'success'"))
+    succeeded = inputs.runs.where("state = 'success'")
+    overlooked = lookup(failed_tasks(inputs.tasks), succeeded, RUN, "left_semi")
     return stack(
         about_runs,
         about_tasks,

@@ -18,13 +18,12 @@ from pipewatch.functions.times import (
     utc_day,
 )
 from pipewatch.operators.clipping import clip_outliers
-from pipewatch.operators.joins import lookup
+from pipewatch.operators.joins import lookup, sift
 from pipewatch.operators.quantiles import exact_profile
 from pipewatch.operators.tasks import timed_tasks
 from pipewatch.schemas import INSTANCE, TASK
 from pipewatch.settings import EXPORT_TIME
 from pipewatch.sources.inputs import Inputs, Source
-from pipewatch.storage.folders import materialize
 
 
 def task_duration_stats(spark: SparkSession, source: Source) -> DataFrame:
@@ -106,9 +105,7 @@ def stuck_tasks(
         .withColumn("running", elapsed_micros("start_date", as_of))
         .where(F.col("running") > in_micros(grace))
     )
-    their_past = lookup(timed_tasks(tasks), suspects.select(*TASK).distinct(), TASK, "left_semi")
-    durations = materialize(their_past.select(*TASK, "micros"), "past-durations")
-    usual = exact_profile(durations, TASK, "micros", median=0.5)
+    usual = exact_profile(sift(timed_tasks(tasks), suspects, TASK), TASK, "micros", median=0.5)
     return (
         lookup(suspects, usual, TASK, "left")
         .where(F.col("median").isNull() | (F.col("running") > F.col("median") * factor))

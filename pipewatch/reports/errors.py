@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pipewatch.functions.columns import named
 from pipewatch.functions.text import error_message, mask_particulars, named_tables
 from pipewatch.functions.times import DAY, floor_tick, shifted
-from pipewatch.operators.availability import distinct_probes, status_of
+from pipewatch.operators.availability import status_of
 from pipewatch.operators.components import connected_components
-from pipewatch.operators.joins import lookup
+from pipewatch.operators.joins import lookup, sift
 from pipewatch.operators.ordering import as_of_join, with_session
 from pipewatch.operators.tasks import failed_jobs
 from pipewatch.schemas import INSTANCE, TABLE
@@ -58,10 +58,9 @@ def job_failures_table_status(
     mentions = materialize(mentions, "table-mentions")
     # Few probes lie near a failure; the others need not be sorted.
     tick = floor_tick("finished_at", max_age)
-    near = mentions.select(*TABLE, F.explode(F.array(tick - 1, tick)).alias("tick")).distinct()
-    probes = distinct_probes(inputs.probes).withColumn("tick", floor_tick("probed_at", max_age))
-    nearby = lookup(probes, near, [*TABLE, "tick"], "left_semi")
-    candidates = materialize(nearby.drop("tick"), "nearby-probes")
+    near = mentions.select(*TABLE, F.explode(F.array(tick - 1, tick)).alias("tick"))
+    probes = inputs.probes.withColumn("tick", floor_tick("probed_at", max_age))
+    candidates = materialize(sift(probes, near, [*TABLE, "tick"]).drop("tick"), "nearby-probes")
     matched = as_of_join(mentions, candidates, TABLE, "finished_at", "probed_at")
     fresh = F.col("event.probed_at") >= shifted("finished_at", -max_age)
     return matched.select(

@@ -19,7 +19,7 @@ from pipewatch.functions.times import (
     tick_time,
     to_minutes,
 )
-from pipewatch.operators.joins import lookup
+from pipewatch.operators.joins import lookup, sift
 from pipewatch.operators.quantiles import exact_profile
 from pipewatch.operators.runs import (
     exclude_backfills,
@@ -32,7 +32,6 @@ from pipewatch.operators.runs import (
 from pipewatch.operators.tasks import (
     awaited_tasks,
     run_sequences,
-    run_tasks,
     task_gaps,
     task_slots,
     timed_tasks,
@@ -226,7 +225,7 @@ def run_finish_estimates(
     """
     inputs = Inputs(spark, source)
     running = exclude_backfills(inputs.runs).where("state = 'running'")
-    slots = task_slots(running, inputs.definitions, run_tasks(inputs.tasks, running))
+    slots = task_slots(running, inputs.definitions, sift(inputs.tasks, running, RUN))
     usual = exact_profile(timed_tasks(inputs.tasks), TASK, "micros", median=0.5)
     spent = F.greatest(elapsed_micros("start_date", as_of), F.lit(0))
     estimates = (

@@ -5,14 +5,19 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
-    # Joins carry no broadcast hints: Spark broadcasts a side that is under its size threshold,
-    # and otherwise splits the shuffle partitions of hot keys.
+    # Tables that grow get no broadcast hint: Spark broadcasts a side that is under its size
+    # threshold, and otherwise splits the shuffle partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+    # Keeps the ids that a stream remembers off the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression slows the building of plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipewatch.operators.joins import narrow_to
 from pipewatch.schemas import LONG, TIMESTAMP, Relation
 from pipewatch.storage.folders import Folder, cached, scratch_folder
 
@@ -86,9 +87,8 @@ class Table(ABC):
             return
         key = list(self.relation.key)
         with cached(rows):
-            # Spark can broadcast a small batch for a semi join, but not for an anti join, which
-            # would therefore shuffle all stored keys.
-            known = self._read_key_range_of(rows).join(rows, key, "left_semi")
+            # An anti join with the table itself would shuffle all stored keys.
+            known = narrow_to(self._read_key_range_of(rows), rows, key)
             yield rows.join(known, key, "left_anti")
 
     def replace_partitions(self, rows: DataFrame) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pipewatch.operators.joins import narrow_to
 from pipewatch.storage.folders import OwnFolder, cached
 from pipewatch.storage.tables import Table
 
@@ -45,7 +46,7 @@ class KeyedTable:
             return
 
         with cached(changes):
-            matched = table.read().join(changes, key, "left_semi")
+            matched = narrow_to(table.read(), changes, key)
             touched = table.partitions_of(matched.unionByName(changes))
             if touched:
                 stored = table.read_partitions(touched).withColumn("_home", F.col(partition))

@@ -118,7 +118,8 @@ class _Bursts:
         merge = named(**{name: f"max_by({name}, failures)" for name in self.TOTALS})
         self.gap = gap
         self.slots = KeyedTable(open_table(spark, BURST_SLOTS, location), merge)
-        self.records = open_table(spark, FAILURE_RECORDS, (self.slots.table.folder / "_seen").path)
+        hidden = self.slots.table.folder / "_state"
+        self.records = open_table(spark, FAILURE_RECORDS, (hidden / "records").path)
 
     def read(self) -> DataFrame:
         first_slots = self.slots.read().where(F.col("slot") == floor_tick("burst_start", self.gap))

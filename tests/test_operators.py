@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pipewatch.operators import ordering
+from pipewatch.operators import joins, ordering
 from pipewatch.operators.clipping import clip_outliers
 from pipewatch.operators.components import connected_components
 from pipewatch.operators.groups import MAX_GROUP_SETTING, by_group_size
@@ -79,6 +79,18 @@ def test_a_group_with_a_large_share_is_split_for_balance(spark, balance):
     assert values_of(split, "id") == ([(-1,)] if balance else [])
 
 
+@pytest.mark.parametrize("words", [1, 2**21])
+def test_narrowing_is_exact_even_when_the_bitmap_is_full(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", words)
+    narrowed = joins.narrow_to(spark.range(-5000, 5000), spark.range(-7000, 7000, 7), ["id"])
+    assert_same_rows(narrowed, ({"id": number} for number in range(-5000, 5000) if number % 7 == 0))
+
+
+def test_a_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="digests would differ"):
+        joins.lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_neighbours(events, series):
     linked = ordering.with_neighbours(events, ["key"], ORDER, ["id"])
     assert_same_rows(
