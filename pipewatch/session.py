@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a small cached batch have few partitions, and so be written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the default encoding, this one has statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",

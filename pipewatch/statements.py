@@ -8,13 +8,14 @@ import re
 from functools import cache
 from importlib.resources import files
 
-_PACKAGES = ("plans", "reports", "streaming")
+from pipewatch.jobs import JOB_PACKAGES
+
 _INCLUSION = re.compile(r"\$\{(\w+)\}")
 
 
 @cache
 def _texts() -> dict[str, str]:
-    folders = (files("pipewatch") / package / "sql" for package in _PACKAGES)
+    folders = (files("pipewatch") / package / "sql" for package in JOB_PACKAGES)
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for folder in folders

@@ -15,32 +15,14 @@ from pipewatch.models.forecasts import run_overrun_risk, task_duration_forecast,
 from pipewatch.models.traces import error_trace_clusters
 from pipewatch.settings import LAST_WEEK_START
 from pipewatch.sources.inputs import Inputs
-from tests.support import in_parallel, run_sql, stated, write_inputs
+from tests.support import in_parallel, stated, write_inputs
 
 FORECASTS = {
     "duration": (task_duration_forecast, "predicted_minutes"),
     "overrun": (run_overrun_risk, "risk"),
     "failure": (task_failure_risk, "risk"),
 }
-
-LATER_OUTCOMES = {
-    "overrun": """
-        SELECT dag_id, run_id, (state = 'success' AND end_date <= limit_time) IS NOT TRUE AS overran
-        FROM (SELECT *, execution_date + to_minutes(max_execution_minutes) AS limit_time
-              FROM dag_runs JOIN dag_config USING (dag_id))
-        WHERE NOT is_backfill AND max_execution_minutes > 0
-          AND execution_date >= '2024-04-01' AND limit_time <= '2024-04-08 09:30'""",
-    "failure": """
-        SELECT dag_id, run_id, task_id, count(attempt) > 0 AS had_failure
-        FROM task_instances LEFT JOIN task_failures USING (dag_id, run_id, task_id)
-        WHERE state IN ('success', 'failed') AND execution_date >= '2024-04-01'
-        GROUP BY ALL""",
-    "duration": """
-        SELECT dag_id, run_id, task_id,
-               (epoch_us(end_date) - epoch_us(start_date)) / 6e7 AS actual_minutes
-        FROM task_instances
-        WHERE state = 'success' AND end_date >= start_date AND execution_date >= '2024-04-01'""",
-}
+OUTCOMES = {"duration": "later_durations", "overrun": "later_overruns", "failure": "later_failures"}
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +70,7 @@ def area_under_curve(risk: pd.Series, happened: pd.Series) -> float:
 @pytest.mark.parametrize("name", FORECASTS)
 def test_every_later_row_gets_its_outcome_and_a_usable_prediction(request, forecast, name, dataset):
     found, column = forecast(name, dataset), FORECASTS[name][1]
-    expected = run_sql(request.getfixturevalue(dataset), LATER_OUTCOMES[name])
+    expected = stated(request.getfixturevalue(dataset), OUTCOMES[name])
     pd.testing.assert_frame_equal(found.drop(columns=column), in_key_order(expected))
     assert found[column].between(0, 1 if column == "risk" else 1e6).all()
 
@@ -120,14 +102,7 @@ def test_risks_rank_well_and_are_calibrated(forecast, name, outcome):
 
 def test_dag_clusters_explain_over_half_the_variance(spark, sample):
     dags = in_key_order(dag_behaviour_clusters(spark, sample).toArrow())
-    measures = """
-        SELECT dag_id, count(*) AS runs,
-               avg(epoch_us(end_date) - epoch_us(start_date)) / 6e7 AS mean_minutes,
-               avg((state = 'failed')::INTEGER) AS failure_rate
-        FROM dag_runs
-        WHERE NOT is_backfill AND state IN ('success', 'failed') AND end_date >= start_date
-        GROUP BY dag_id"""
-    expected = in_key_order(run_sql(sample, measures))
+    expected = in_key_order(stated(sample, "dag_measures"))
     pd.testing.assert_frame_equal(dags.drop(columns="cluster_id"), expected)
 
     points = pd.concat([np.log(dags.runs), np.log1p(dags.mean_minutes), dags.failure_rate], axis=1)

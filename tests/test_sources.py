@@ -40,11 +40,8 @@ def test_an_export_loaded_twice_into_the_catalog_is_stored_once(spark, awkward):
         scan(spark, "catalog:records", schemas.DAG_RUNS),
         run_sql(awkward, "FROM dag_runs WHERE (end_date < start_date) IS NOT TRUE"),
     )
-    rejected = """
-        SELECT DISTINCT *, if(attempt < 1, 'attempt_below_one', 'negative_duration') AS reason
-        FROM task_failures WHERE attempt < 1 OR duration < 0"""
     quarantine = spark.table("records.task_failures_quarantine").drop("day")
-    assert_same_rows(quarantine, run_sql(awkward, rejected))
+    assert_same_rows(quarantine, stated(awkward, "rejected_failures"))
 
 
 def test_records_are_read_from_a_database_in_parallel(spark, awkward):
