@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import MINUTE, elapsed_micros, instant, utc_day
 from pipewatch.operators.delays import hourly_delays
-from pipewatch.operators.joins import lookup, stack
+from pipewatch.operators.joins import lookup, sift, stack
 from pipewatch.operators.ordering import newest, streaks
 from pipewatch.operators.runs import exclude_backfills
 from pipewatch.operators.tasks import failed_tasks, task_order, task_slots
@@ -90,22 +90,25 @@ def metadata_audit(spark: SparkSession, source: Source) -> DataFrame:
     about_runs = inputs.runs.join(populated, list(RUN), "full").select(
         _each_finding(run_missing="execution_date IS NULL", run_empty="has_tasks IS NULL"), *RUN
     )
-    recorded = inputs.failures.select(*INSTANCE).distinct().withColumn("has_failures", F.lit(True))
-    about_tasks = inputs.tasks.join(recorded, list(INSTANCE), "full").select(
+    about_times = inputs.tasks.where("(end_date >= start_date) IS NOT TRUE").select(
         _each_finding(
-            instance_missing="execution_date IS NULL",
-            failure_unrecorded="state = 'failed' AND has_failures IS NULL",
             end_missing="state IN ('success', 'failed') AND end_date IS NULL",
             ends_before_start="end_date < start_date",
         ),
         *INSTANCE,
     )
+    key, failed = list(INSTANCE), failed_tasks(inputs.tasks)
+    recorded = inputs.failures.select(*key).distinct()
     succeeded = inputs.runs.where("state = 'success'")
-    overlooked = lookup(failed_tasks(inputs.tasks), succeeded, RUN, "left_semi")
+    mismatches = dict(
+        instance_missing=recorded.join(sift(inputs.tasks, recorded, key), key, "left_anti"),
+        failure_unrecorded=failed.join(recorded, key, "left_anti"),
+        failed_in_successful_run=lookup(failed, succeeded, RUN, "left_semi"),
+    )
     return stack(
         about_runs,
-        about_tasks,
-        overlooked.selectExpr("'failed_in_successful_run' AS finding", *INSTANCE),
+        about_times,
+        *(rows.selectExpr(f"'{name}' AS finding", *key) for name, rows in mismatches.items()),
     )
 
 
@@ -123,7 +126,8 @@ def feed_reconciliation(
         F.col("task_id").isNotNull() & (F.col("observed_at") <= instant(as_of))
     )
     fed = newest(updates.selectExpr(*INSTANCE, *UPDATE_ORDER, *values), INSTANCE, UPDATE_ORDER)
-    exported = inputs.tasks.select(*INSTANCE, F.struct(*values).alias("exported"))
+    mentioned = sift(inputs.tasks, updates, INSTANCE)
+    exported = mentioned.select(*INSTANCE, F.struct(*values).alias("exported"))
     difference = """
         CASE WHEN exported IS NULL THEN 'not_exported'
              WHEN state IS DISTINCT FROM exported.state THEN 'state'

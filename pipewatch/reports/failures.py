@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import HOUR, floor_tick, tick_time
+from pipewatch.operators.joins import sift
 from pipewatch.operators.tasks import decided, distinct_failures, last_failure
 from pipewatch.schemas import INSTANCE, RUN, TASK
 from pipewatch.sources.inputs import Inputs, Source
@@ -24,21 +25,16 @@ def flaky_tasks(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*INSTANCE)
         .agg(*named(lost="coalesce(sum(duration), 0)"))
     )
-    rescued = "count(lost) FILTER (WHERE state = 'success')"
-    return (
-        decided(inputs.tasks)
-        .join(losses, list(INSTANCE), "left")
+    rescues = (
+        sift(inputs.tasks.where("state = 'success'"), inputs.failures, INSTANCE)
+        .join(losses, list(INSTANCE))
         .groupBy(*TASK)
-        .agg(
-            *named(
-                instances="count(*)",
-                rescued=rescued,
-                failed="count_if(state = 'failed')",
-                flaky_rate=f"{rescued} / count(*)",
-                lost_seconds="sum(lost) FILTER (WHERE state = 'success')",
-            )
-        )
-        .where("rescued > 0")
+        .agg(*named(rescued="count(*)", lost_seconds="sum(lost)"))
+    )
+    outcomes = named(instances="count(*)", failed="count_if(state = 'failed')")
+    totals = decided(inputs.tasks).groupBy(*TASK).agg(*outcomes)
+    return totals.join(rescues, list(TASK)).selectExpr(
+        *TASK, "instances", "rescued", "failed", "rescued / instances AS flaky_rate", "lost_seconds"
     )
 
 
@@ -50,7 +46,7 @@ def retry_yield(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     endings = (
-        decided(inputs.tasks)
+        sift(decided(inputs.tasks), inputs.failures, INSTANCE)
         .join(last_failure(inputs.failures), list(INSTANCE))
         .groupBy("max_retries", F.expr("attempt + int(state = 'success') AS attempts"))
         .agg(*named(succeeded="count_if(state = 'success')", gave_up="count_if(state = 'failed')"))

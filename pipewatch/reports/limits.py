@@ -226,7 +226,7 @@ def run_finish_estimates(
     inputs = Inputs(spark, source)
     running = exclude_backfills(inputs.runs).where("state = 'running'")
     slots = task_slots(running, inputs.definitions, sift(inputs.tasks, running, RUN))
-    usual = exact_profile(timed_tasks(inputs.tasks), TASK, "micros", median=0.5)
+    usual = exact_profile(sift(timed_tasks(inputs.tasks), running, DAG), TASK, "micros", median=0.5)
     spent = F.greatest(elapsed_micros("start_date", as_of), F.lit(0))
     estimates = (
         lookup(slots.where("end_date IS NULL"), usual, TASK, "left")

@@ -15,12 +15,18 @@ _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
 
+def from_newest(columns: Sequence[str], order: Sequence[str]) -> list[Column]:
+    """Aggregates that take some columns, nulls included, from the last version of a row."""
+    newest = f"max_by(struct({', '.join(columns)}), struct({', '.join(order)}))"
+    return [F.expr(f"{newest}.{name} AS {name}") for name in columns]
+
+
 class KeyedTable:
     """A table with one row per key, into which changes are merged.
 
     ``merge`` holds an aggregate for each column besides the key and the partition. Each must be
-    unaffected by order and repeats, as ``min``, ``max`` and ``max_by`` are. Then so is the table,
-    and a load that was stopped can be run again.
+    unaffected by order and repeats, as ``min``, ``max`` and ``from_newest`` are. Then so is the
+    table, and a load that was stopped can be run again.
     """
 
     def __init__(self, table: Table, merge: Sequence[Column]):

@@ -25,7 +25,7 @@ from pipewatch.settings import FEED_LATENESS
 from pipewatch.sources.inputs import Source
 from pipewatch.storage.folders import cached
 from pipewatch.storage.tables import open_table
-from pipewatch.storage.upsert import KeyedTable
+from pipewatch.storage.upsert import KeyedTable, from_newest
 from pipewatch.streaming.feed import on_time
 from pipewatch.streaming.runner import CATCH_UP, Streaming
 
@@ -115,7 +115,7 @@ class _Bursts:
     TOTALS = ("burst_start", "burst_end", "failures", "tasks", "lost_seconds")
 
     def __init__(self, spark: SparkSession, location: str | None, gap: timedelta):
-        merge = named(**{name: f"max_by({name}, failures)" for name in self.TOTALS})
+        merge = from_newest(self.TOTALS, order=["failures"])
         self.gap = gap
         self.slots = KeyedTable(open_table(spark, BURST_SLOTS, location), merge)
         hidden = self.slots.table.folder / "_state"

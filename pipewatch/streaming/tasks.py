@@ -11,7 +11,7 @@ from pipewatch.schemas import DATE, INSTANCE, LONG, STATE_UPDATES, STRING, TIMES
 from pipewatch.settings import EXPORT_TIME
 from pipewatch.sources.inputs import Inputs, Source
 from pipewatch.storage.tables import open_table
-from pipewatch.storage.upsert import KeyedTable
+from pipewatch.storage.upsert import KeyedTable, from_newest
 from pipewatch.streaming.runner import CATCH_UP, Streaming
 
 TASK_STATES = Relation(
@@ -58,8 +58,8 @@ def stream_task_state_upsert(
     An update counts however late it arrives, but never overwrites a newer one. Nothing is deleted.
     Returns the table.
     """
-    newest = ("state", "start_date", "end_date", "updated_at", "update_id")
-    merge = named(**{name: f"max_by({name}, (updated_at, update_id))" for name in newest})
+    order = ("updated_at", "update_id")
+    merge = from_newest(("state", "start_date", "end_date", *order), order)
     states = KeyedTable(open_table(spark, TASK_STATES, table), merge)
     _load_export(states, Inputs(spark, source).tasks, as_of)
 
