@@ -10,9 +10,9 @@ from datetime import UTC, date, datetime, time, timedelta
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
+from pipewatch.folders import clear_scratch
 from pipewatch.jobs import Job, all_jobs
 from pipewatch.session import build_session
-from pipewatch.storage.folders import clear_scratch
 
 _SPAN_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 _CURRENT_TIME = "as_of"

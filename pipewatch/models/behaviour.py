@@ -5,6 +5,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import elapsed_minutes, to_minutes
 from pipewatch.models.kmeans import fit_kmeans
@@ -21,7 +22,6 @@ from pipewatch.operators.tasks import (
 from pipewatch.schemas import DAG, INSTANCE, RUN, TASK
 from pipewatch.settings import MAX_GAP_MINUTES
 from pipewatch.sources.inputs import Inputs, Source
-from pipewatch.storage.folders import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_IN_DEVIATIONS = 1.349

@@ -13,6 +13,7 @@ from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, V
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipewatch.folders import cached, materialize
 from pipewatch.functions.columns import named
 from pipewatch.functions.text import error_message, mask_particulars
 from pipewatch.functions.times import instant
@@ -22,7 +23,6 @@ from pipewatch.operators.tasks import failed_jobs
 from pipewatch.schemas import INSTANCE
 from pipewatch.settings import LAST_WEEK_START
 from pipewatch.sources.inputs import Inputs, Source
-from pipewatch.storage.folders import cached, materialize
 
 # The parts of a trace, with their shares in the cosine similarity of two traces.
 _SHARES = {"kind": 0.4, "wording": 0.35, "frames": 0.25}

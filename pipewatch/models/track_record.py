@@ -15,10 +15,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import elapsed_micros, in_micros, instant
 from pipewatch.operators.joins import lookup
-from pipewatch.storage.folders import materialize
 
 Family = Literal["gaussian", "binomial"]
 

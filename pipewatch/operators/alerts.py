@@ -1,21 +1,17 @@
-"""Turning findings into messages, and posting them to the outbox that a mailer reads."""
+"""Turning findings into alerts with an id, recipients, a subject and an HTML body."""
 
-import uuid
 from collections.abc import Sequence
-from contextlib import nullcontext
-from datetime import datetime
 from string import Formatter
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipewatch.functions.text import escape_html, or_fallback, plain_number
-from pipewatch.functions.times import ISO_UTC, Moment, instant, utc_day
+from pipewatch.functions.times import ISO_UTC, Moment, instant
 from pipewatch.operators.checks import as_findings
 from pipewatch.operators.joins import lookup
-from pipewatch.schemas import DAG, FINDINGS, OUTBOX
+from pipewatch.schemas import DAG, FINDINGS
 from pipewatch.settings import MAILING, Mailing
-from pipewatch.storage.tables import open_table
 
 # Subject and HTML body of each alert type. The fields are columns of the finding.
 MESSAGES = {
@@ -100,37 +96,3 @@ def render_alerts(
             "html_content": body,
         }
     )
-
-
-class Outbox:
-    """The table of ready messages, partitioned by the day on which they were raised."""
-
-    def __init__(self, spark: SparkSession, location: str | None, mailing: Mailing = MAILING):
-        self.table = open_table(spark, OUTBOX, location)
-        self.mailing = mailing
-
-    def of_types(self, *alert_types: str) -> DataFrame:
-        """The stored alerts of some types."""
-        return self.table.read().where(F.col("alert_type").isin(*alert_types))
-
-    def post(
-        self,
-        findings: DataFrame,
-        config: DataFrame | None,
-        raised_at: Moment,
-        *,
-        once: bool = False,
-        distinguish: Sequence[str] = (),
-    ) -> DataFrame:
-        """Append a message per finding, and return the stored rows that this call added.
-
-        With ``once``, an alert that the outbox already holds is not posted again.
-        """
-        alerts = raise_alerts(findings, raised_at, distinguish)
-        filing = {"posting_id": F.lit(uuid.uuid4().hex), "day": utc_day("raised_at")}
-        on_one_day = isinstance(raised_at, datetime)
-        with self.table.unseen(alerts) if once else nullcontext(alerts) as due:
-            messages = render_alerts(due, config, self.mailing).withColumns(filing)
-            self.table.append(messages, single_partition=on_one_day)
-        added = self.table.read().where(F.col("posting_id") == filing["posting_id"])
-        return added.where(F.col("day") == utc_day(raised_at)) if on_one_day else added

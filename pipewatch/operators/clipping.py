@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.functions.columns import named
 from pipewatch.operators.groups import by_group_size
 from pipewatch.operators.joins import lookup, stack
-from pipewatch.storage.folders import materialize
 
 # Keeps a value that lies exactly on the limit from being dropped by floating-point error.
 _RELATIVE_SLACK = 1e-12

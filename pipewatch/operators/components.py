@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.operators.joins import lookup
-from pipewatch.storage.folders import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import HOUR, floor_time, to_minutes
 from pipewatch.operators.quantiles import exact_profile
-from pipewatch.storage.folders import materialize
 
 
 def hourly_delays(delays: DataFrame, limit_minutes: float) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.operators.joins import lookup
-from pipewatch.storage.folders import materialize
 
 Transformation = Callable[[DataFrame], DataFrame]
 

@@ -14,11 +14,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import elapsed_micros, floor_tick, in_micros
 from pipewatch.operators.groups import Transformation, by_group_size, shuffle_width
 from pipewatch.operators.joins import lookup, stack
-from pipewatch.storage.folders import materialize
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: str) -> DataFrame:
@@ -120,7 +120,11 @@ def as_of_join(
 
 
 def _fuse(pieces: DataFrame, groups: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Unite pieces of streaks. Only a piece that is the first of its slice can continue another."""
+    """Unite adjacent pieces with equal values. Pieces and result have the columns of ``streaks``.
+
+    The pieces are either single rows or the streaks at the edges of slices. Only one with the
+    ``number`` 1 can continue the piece before it; any other follows a streak of its own slice.
+    """
     group = Window.partitionBy(*groups)
     in_order = group.orderBy("first")
     value = F.struct(*values)
@@ -166,7 +170,8 @@ def streaks(
         slices = united.groupBy(*keys, "_slice").agg(*named(begun="count(*)", last="max(number)"))
         so_far = F.sum("begun").over(Window.partitionBy(*keys).orderBy("_slice"))
         shifts = slices.select(*keys, "_slice", (so_far - F.col("last")).alias("_shift"))
-        shifted = lookup(united, shifts, [*keys, "_slice"])
+        # As a left join, this is optimised away when the numbers are not used.
+        shifted = lookup(united, shifts, [*keys, "_slice"], "left")
         return shifted.withColumn("number", F.expr("number + _shift")).drop("_shift")
 
     return _in_order(rows.selectExpr(*keys, *order, *values), keys, order, within, across)

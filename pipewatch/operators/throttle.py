@@ -6,12 +6,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import floor_tick, micros, shifted
 from pipewatch.operators.groups import by_group_size
 from pipewatch.operators.joins import lookup
 from pipewatch.operators.ordering import as_of_join
-from pipewatch.storage.folders import materialize
 
 
 def throttle(

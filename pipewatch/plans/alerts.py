@@ -10,9 +10,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipewatch.folders import cached
 from pipewatch.functions.times import DAY, instant
 from pipewatch.operators import checks
-from pipewatch.operators.alerts import Outbox
 from pipewatch.operators.checks import RetryRule
 from pipewatch.operators.joins import sift
 from pipewatch.operators.runs import current_runs, exclude_backfills, unsuccessful_runs, watched
@@ -28,7 +28,7 @@ from pipewatch.settings import (
     Mailing,
 )
 from pipewatch.sources.inputs import Inputs, Source
-from pipewatch.storage.folders import cached
+from pipewatch.storage.outbox import Outbox
 
 _MESSAGE = ("recipients", "subject", "html_content")
 

@@ -7,12 +7,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
+from pipewatch.folders import materialize, scratch_folder
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import utc_day
 from pipewatch.operators.joins import stack
-from pipewatch.schemas import DAG_RUNS, DATE, STRING, TASK_FAILURES, TASK_INSTANCES, Relation
+from pipewatch.schemas import DAG_RUNS, DATE, LONG, STRING, TASK_FAILURES, TASK_INSTANCES, Relation
 from pipewatch.sources.inputs import Source, scan
-from pipewatch.storage.folders import cached, materialize, scratch_folder
 from pipewatch.storage.tables import Table, location_of, open_table
 
 
@@ -26,7 +26,7 @@ class _Export:
 
     def table(self, spark: SparkSession, store: str, suffix: str = "", **extra: DataType) -> Table:
         name = self.relation.name + suffix
-        columns = {**self.relation.columns, **extra, "day": DATE}
+        columns = {**self.relation.columns, **extra, "copies": LONG, "day": DATE}
         relation = Relation(name, columns, self.relation.key, partition="day")
         return open_table(spark, relation, location_of(store, name))
 
@@ -46,26 +46,27 @@ _EXPORTS = (
 
 
 def _load(export: _Export, rows: DataFrame, store: str) -> DataFrame:
-    """Store one relation and its quarantine, and account for every row read."""
+    """Store one relation and its quarantine, and account for every row read.
+
+    A stored row keeps its number of ``copies``, by which the tables are reconciled with the source.
+    """
     spark = rows.sparkSession
+    dated = rows.select("*", *named(reason=export.rejection, day=utc_day(export.dated_by)))
+    distinct = dated.groupBy(*dated.columns).agg(*named(copies="count(*)"))
+
     accepted = export.table(spark, store)
-    quarantine = export.table(spark, store, "_quarantine", reason=STRING)
-    judged = (
-        rows.groupBy(*rows.columns)
-        .agg(*named(copies="count(*)"))
-        .select("*", *named(reason=export.rejection, day=utc_day(export.dated_by)))
-    )
-    with cached(judged):
-        accepted.replace_partitions(judged.where("reason IS NULL"))
-        quarantine.replace_partitions(judged.where("reason IS NOT NULL"))
-        counts = named(
-            rows_read="sum(copies)", rows_repeated="sum(copies - 1)", rows_rejected="count(reason)"
-        )
-        read = materialize(judged.groupBy("day").agg(*counts), "load-counts")
-    stored = accepted.read().groupBy("day").count()
-    return read.join(stored, "day", "left").selectExpr(
-        f"'{export.relation.name}' AS relation", *read.columns, "coalesce(count, 0) AS rows_stored"
+    accepted.replace_partitions(distinct.where("reason IS NULL"))
+    rejected = materialize(distinct.where("reason IS NOT NULL"), "rejected-rows")
+    export.table(spark, store, "_quarantine", reason=STRING).replace_partitions(rejected)
+
+    counts = named(
+        rows_read="count_if(copies IS NULL)",
+        rows_repeated="sum(copies - 1)",
+        rows_rejected="count(reason)",
+        rows_stored="count(copies) - count(reason)",
     )
+    report = stack(dated.select("day"), accepted.read(), rejected).groupBy("day").agg(*counts)
+    return report.where("rows_read > 0").selectExpr(f"'{export.relation.name}' AS relation", "*")
 
 
 def metadata_snapshot_load(
@@ -78,6 +79,8 @@ def metadata_snapshot_load(
     with the reason. The exported days replace the stored ones, so a load can be repeated. If any
     source has a missing or mistyped column, nothing is written.
     """
+    if store == source:
+        raise ValueError("a load would overwrite its own source")
     sources = [scan(spark, source, export.relation, verify=True) for export in _EXPORTS]
     store = store or scratch_folder(spark, "snapshot").path
     with ThreadPoolExecutor(len(_EXPORTS)) as pool:

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.functions.columns import named
 from pipewatch.functions.text import error_message, mask_particulars, named_tables
 from pipewatch.functions.times import DAY, floor_tick, shifted
@@ -15,7 +16,6 @@ from pipewatch.operators.ordering import as_of_join, with_session
 from pipewatch.operators.tasks import failed_jobs
 from pipewatch.schemas import INSTANCE, TABLE
 from pipewatch.sources.inputs import Inputs, Source
-from pipewatch.storage.folders import materialize
 
 
 def error_signatures(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import (
     HOUR,
@@ -39,7 +40,6 @@ from pipewatch.operators.tasks import (
 from pipewatch.schemas import DAG, RUN, TASK
 from pipewatch.settings import DEADLINE, EXPORT_TIME, MAX_GAP_MINUTES, MONITOR_INTERVAL, Deadline
 from pipewatch.sources.inputs import Inputs, Source
-from pipewatch.storage.folders import materialize
 
 
 def _completion(tasks: DataFrame, deadline: Deadline) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipewatch.folders import scratch_folder
 from pipewatch.functions.times import Moment, instant
 from pipewatch.schemas import CATALOG_PROBES
-from pipewatch.storage.folders import scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewatch import schemas
+from pipewatch.folders import Folder
 from pipewatch.schemas import Relation
 from pipewatch.sources.jdbc import JDBC_PREFIX, scan_jdbc
-from pipewatch.storage.folders import Folder
 from pipewatch.storage.tables import CATALOG_PREFIX, location_of
 
 # A folder of ``<relation>.parquet`` files or folders, ``catalog:<database>``, a JDBC URL, or a

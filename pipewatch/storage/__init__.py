@@ -1 +1 @@
-"""The tables that jobs write, and the shared scratch space."""
+"""The tables that jobs write: appended, replaced by day or upserted."""

@@ -10,9 +10,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipewatch.folders import Folder, cached, scratch_folder
 from pipewatch.operators.joins import narrow_to
 from pipewatch.schemas import LONG, TIMESTAMP, Relation
-from pipewatch.storage.folders import Folder, cached, scratch_folder
 
 # A location is a folder, or the name of a catalog table or database behind this prefix.
 CATALOG_PREFIX = "catalog:"

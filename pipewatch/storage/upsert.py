@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pipewatch.folders import OwnFolder, cached
 from pipewatch.operators.joins import narrow_to
-from pipewatch.storage.folders import OwnFolder, cached
 from pipewatch.storage.tables import Table
 
 # Readers of a table skip names that start with an underscore.

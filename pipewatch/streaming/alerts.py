@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pipewatch.functions.times import ceil_tick, deadline_on, elapsed_minutes, local_day, tick_time
 from pipewatch.operators import checks
-from pipewatch.operators.alerts import Outbox
 from pipewatch.operators.ordering import oldest
 from pipewatch.operators.runs import (
     exclude_backfills,
@@ -33,7 +32,8 @@ from pipewatch.settings import (
     Mailing,
 )
 from pipewatch.sources.inputs import Source, scan
-from pipewatch.streaming.feed import greatest_over_time, watch_feed, overlap
+from pipewatch.storage.outbox import Outbox
+from pipewatch.streaming.feed import greatest_over_time, overlap, watch_feed
 from pipewatch.streaming.runner import CATCH_UP, Streaming
 
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipewatch.folders import cached
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import DAY, floor_tick, tick_time, utc_day
 from pipewatch.operators.joins import lookup
@@ -23,7 +24,6 @@ from pipewatch.schemas import (
 )
 from pipewatch.settings import FEED_LATENESS
 from pipewatch.sources.inputs import Source
-from pipewatch.storage.folders import cached
 from pipewatch.storage.tables import open_table
 from pipewatch.storage.upsert import KeyedTable, from_newest
 from pipewatch.streaming.feed import on_time

@@ -17,13 +17,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pipewatch.folders import Folder, OwnFolder
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import shifted
 from pipewatch.operators.joins import lookup
 from pipewatch.operators.runs import watched
 from pipewatch.schemas import DAG, DAG_CONFIG, INSTANCE, STATE_UPDATES, UPDATE_ORDER
 from pipewatch.sources.inputs import Source, scan
-from pipewatch.storage.folders import Folder, OwnFolder
 from pipewatch.streaming.runner import Streaming
 
 _CLOCK = "_CLOCK"

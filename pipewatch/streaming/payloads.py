@@ -61,7 +61,8 @@ def stream_task_history(
     """Append to the task history as task responses land, and return the history.
 
     A response counts once, however late it or a repeat of it arrives. The table itself tells what
-    has been seen, so the stream needs neither a watermark nor state that grows.
+    has been seen, so the stream needs neither a watermark nor state that grows. For that it stores
+    each row's origin as well, and so cannot share a table with the batch jobs.
     """
     history = open_table(spark, TRACED_HISTORY, table)
 

@@ -10,9 +10,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pipewatch.folders import Folder
 from pipewatch.schemas import Relation
 from pipewatch.sources.inputs import Source, scan_stream
-from pipewatch.storage.folders import Folder
 from pipewatch.storage.tables import Table
 
 

@@ -3,8 +3,9 @@
 import pytest
 
 from pipewatch import schemas
-from pipewatch.operators.alerts import Outbox, raise_alerts, render_alerts
+from pipewatch.operators.alerts import raise_alerts, render_alerts
 from pipewatch.settings import Mailing
+from pipewatch.storage.outbox import Outbox
 from tests.support import frame, rows_of, utc, values_of
 
 NOW, LATER = utc("2024-01-15 10:30"), utc("2024-01-16 10:30")

@@ -31,6 +31,11 @@ def test_a_damaged_export_is_refused_before_any_write(spark, awkward, tmp_path,
     assert not (tmp_path / "store").exists()
 
 
+def test_an_export_is_not_loaded_onto_itself(spark, tmp_path):
+    with pytest.raises(ValueError, match="its own source"):
+        metadata_snapshot_load(spark, str(tmp_path), store=str(tmp_path))
+
+
 def test_an_export_loaded_twice_into_the_catalog_is_stored_once(spark, awkward):
     spark.sql("CREATE DATABASE records")
     for _ in range(2):
@@ -40,7 +45,7 @@ def test_an_export_loaded_twice_into_the_catalog_is_stored_once(spark, awkward):
         scan(spark, "catalog:records", schemas.DAG_RUNS),
         run_sql(awkward, "FROM dag_runs WHERE (end_date < start_date) IS NOT TRUE"),
     )
-    quarantine = spark.table("records.task_failures_quarantine").drop("day")
+    quarantine = spark.table("records.task_failures_quarantine").drop("copies", "day")
     assert_same_rows(quarantine, stated(awkward, "rejected_failures"))
 
 

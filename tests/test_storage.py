@@ -8,9 +8,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from pipewatch.folders import SCRATCH_SETTING, materialize, scratch_folder
 from pipewatch.functions.columns import named
 from pipewatch.schemas import DATE, LONG, STRING, Relation
-from pipewatch.storage.folders import SCRATCH_SETTING, materialize, scratch_folder
 from pipewatch.storage.tables import Table, open_table
 from pipewatch.storage.upsert import KeyedTable
 from tests.support import frame, values_of
