@@ -6,7 +6,7 @@ time and settings alone. The real outcome is returned beside the prediction, to
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipewatch.functions.columns import named
@@ -19,22 +19,42 @@ from pipewatch.settings import EXPORT_TIME, LAST_WEEK_START
 from pipewatch.sources.inputs import Inputs, Source
 
 
+def _weekday() -> Column:
+    return F.weekday(utc_day("execution_date"))
+
+
+def _weekday_effect(timed: DataFrame, learn_before: datetime) -> Column:
+    """How much longer than their own mean, in log minutes, tasks have taken on a row's weekday."""
+    of_task = Window.partitionBy(*TASK)
+    effects = (
+        timed.where(F.col("execution_date") < instant(learn_before))
+        .groupBy(*TASK, _weekday().alias("weekday"))
+        .agg(*named(rows="count(*)", total="sum(log1p(minutes))"))
+        .withColumn("usual", F.sum("total").over(of_task) / F.sum("rows").over(of_task))
+        .groupBy("weekday")
+        .agg(F.expr("sum(total - rows * usual) / sum(rows)"))
+    )
+    by_weekday = dict(effects.collect())
+    return F.lit([by_weekday.get(weekday, 0.0) for weekday in range(7)])[_weekday()]
+
+
 def task_duration_forecast(
     spark: SparkSession, source: Source, *, learn_before: datetime = LAST_WEEK_START
 ) -> DataFrame:
     """Predict how many minutes each successful task instance takes, to foresee late finishes.
 
-    Durations are learned on a logarithmic scale, where one hang weighs little. A new task is
-    predicted from its DAG and from tasks of the same name in other DAGs.
+    Durations are learned on a logarithmic scale, where one hang weighs little, and with the weekly
+    rhythm of the platform taken out. A new task is predicted from its DAG and from tasks of the
+    same name in other DAGs.
     """
     timed = timed_tasks(Inputs(spark, source).tasks).withColumn("minutes", to_minutes("micros"))
+    rhythm = _weekday_effect(timed, learn_before)
+    groupings = [["task_id"], DAG, TASK]
     predicted = predict_from_track_record(
-        timed, F.log1p("minutes"), [["task_id"], DAG, TASK], learn_before, "gaussian", 0.1
-    )
-    return predicted.select(
-        *INSTANCE,
-        *named(actual_minutes="minutes", predicted_minutes="greatest(expm1(prediction), 0)"),
+        timed, F.log1p("minutes") - rhythm, groupings, learn_before, "gaussian", prior_weight=0.1
     )
+    minutes = F.greatest(F.expm1(F.col("prediction") + rhythm), F.lit(0.0))
+    return predicted.select(*INSTANCE, *named(actual_minutes="minutes", predicted_minutes=minutes))
 
 
 def run_overrun_risk(
@@ -54,11 +74,11 @@ def run_overrun_risk(
         run_limits(exclude_backfills(inputs.runs), inputs.config)
         .where((F.col("limit_minutes") > 0) & (limit_time() <= instant(as_of)))
         .withColumn("overran", ~in_time.eqNullSafe(True))
-        .withColumn("weekday", F.weekday(utc_day("execution_date")))
+        .withColumn("weekday", _weekday())
     )
     groupings = [["weekday"], ["limit_minutes"], ["limit_minutes", "dag_id"]]
     predicted = predict_from_track_record(
-        runs, F.col("overran"), groupings, learn_before, "binomial", 4.0
+        runs, F.col("overran"), groupings, learn_before, "binomial", prior_weight=4.0
     )
     return predicted.selectExpr(*RUN, "overran", "prediction AS risk")
 
@@ -76,6 +96,6 @@ def task_failure_risk(
     )
     groupings = [["max_retries"], ["task_id"], DAG, TASK]
     predicted = predict_from_track_record(
-        tasks, F.col("had_failure"), groupings, learn_before, "binomial", 10.0
+        tasks, F.col("had_failure"), groupings, learn_before, "binomial", prior_weight=10.0
     )
     return predicted.selectExpr(*INSTANCE, "had_failure", "prediction AS risk")

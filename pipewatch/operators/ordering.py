@@ -50,11 +50,12 @@ def _in_order(
         return within(small.repartition(*keys).distinct(), keys)
 
     def split(large: DataFrame) -> DataFrame:
+        width = shuffle_width(large.sparkSession)
         sliced = (
             large.distinct()
-            .repartitionByRange(*keys, *order)
+            .repartitionByRange(width, *keys, *order)
             .withColumn("_slice", F.spark_partition_id())
-            .repartitionById(shuffle_width(large.sparkSession), "_slice")
+            .repartitionById(width, "_slice")
         )
         # The ranges come from a sample, so they must not be computed a second time.
         return across(materialize(within(sliced, [*keys, "_slice"]), "slices")).drop("_slice")

@@ -52,7 +52,6 @@ def either_way(request, spark):
     session = spark.newSession()
     if request.param == "split":
         session.conf.set(MAX_GROUP_SETTING, "1")
-        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
