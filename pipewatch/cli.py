@@ -6,13 +6,18 @@ import inspect
 import logging
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from datetime import UTC, date, datetime, time, timedelta
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
+from pyspark.sql import SparkSession
+
 from pipewatch.folders import clear_scratch
 from pipewatch.jobs import Job, all_jobs
 from pipewatch.session import build_session
+from pipewatch.settings import MAILING
+from pipewatch.storage.outbox import Outbox
 
 _SPAN_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 _CURRENT_TIME = "as_of"
@@ -43,7 +48,8 @@ def _keywords(job: Job) -> Iterator[inspect.Parameter]:
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: object) -> None:
     if isinstance(kind, UnionType):
         (kind,) = (member for member in get_args(kind) if member is not NoneType)
-    details: dict[str, Any] = {"default": default, "help": f"default: {default}"}
+    shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
+    details: dict[str, Any] = {"default": default, "help": f"default: {shown}" if shown else None}
     if name == _CURRENT_TIME:
         details = {"default": datetime.now(UTC).replace(microsecond=0), "help": "default: now"}
     if get_origin(kind) in (Sequence, tuple):
@@ -67,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("source", help="input folder, catalog:<database> or JDBC URL")
         command.add_argument("--output", help="new folder for the result; else some rows are shown")
+        command.add_argument("--failure-outbox", help="table to alert in if this job itself fails")
         for keyword in _keywords(job):
             if dataclasses.is_dataclass(keyword.default):
                 for field in dataclasses.fields(keyword.default):
@@ -93,16 +100,26 @@ def job_options(arguments: argparse.Namespace) -> dict[str, object]:
     return options
 
 
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    options = job_options(arguments)
+    guard = nullcontext()
+    if arguments.failure_outbox:
+        outbox = Outbox(spark, arguments.failure_outbox, options.get("mailing", MAILING))
+        guard = outbox.alert_on_error(arguments.job.__name__, datetime.now(UTC))
+    with guard:
+        result = arguments.job(spark, arguments.source, **options)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=60)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pipewatch").setLevel(logging.INFO)
     spark = build_session(f"pipewatch {arguments.job.__name__}")
     try:
-        result = arguments.job(spark, arguments.source, **job_options(arguments))
-        if arguments.output:
-            result.write.parquet(arguments.output)
-        else:
-            result.show(truncate=60)
+        _run(spark, arguments)
     finally:
         clear_scratch(spark)

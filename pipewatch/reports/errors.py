@@ -14,6 +14,7 @@ from pipewatch.operators.components import connected_components
 from pipewatch.operators.joins import lookup, sift
 from pipewatch.operators.ordering import as_of_join, with_session
 from pipewatch.operators.tasks import failed_jobs
+from pipewatch.reports.tables import table_outages
 from pipewatch.schemas import INSTANCE, TABLE
 from pipewatch.sources.inputs import Inputs, Source
 
@@ -40,6 +41,13 @@ def error_signatures(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _table_mentions(job_results: DataFrame) -> DataFrame:
+    """Each failed job with each table that it names, stored so that traces are searched once."""
+    named_by_job = F.inline(named_tables("error"))
+    mentions = failed_jobs(job_results).select(*INSTANCE, "finished_at", named_by_job)
+    return materialize(mentions.distinct(), "table-mentions")
+
+
 def job_failures_table_status(
     spark: SparkSession, source: Source, *, max_age: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
@@ -49,13 +57,7 @@ def job_failures_table_status(
     or if it is older than ``max_age``.
     """
     inputs = Inputs(spark, source)
-    mentions = (
-        failed_jobs(inputs.job_results)
-        .select(*INSTANCE, "finished_at", F.inline(named_tables("error")))
-        .distinct()
-    )
-    # Stored so that the traces are searched only once.
-    mentions = materialize(mentions, "table-mentions")
+    mentions = _table_mentions(inputs.job_results)
     # Few probes lie near a failure; the others need not be sorted.
     tick = floor_tick("finished_at", max_age)
     near = mentions.select(*TABLE, F.explode(F.array(tick - 1, tick)).alias("tick"))
@@ -73,6 +75,28 @@ def job_failures_table_status(
     )
 
 
+def outage_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the jobs and DAGs that each table outage made fail, to see which outages mattered.
+
+    A job is put down to an outage if its trace names the table and it failed from the outage's
+    first failing probe up to, but excluding, the next successful one. Harmless outages have no row.
+    """
+    outages = table_outages(spark, source).select(*TABLE, "down_at", "up_at")
+    mentions = _table_mentions(Inputs(spark, source).job_results)
+    return (
+        as_of_join(mentions, materialize(outages, "outages"), TABLE, "finished_at", "down_at")
+        .where("event IS NOT NULL AND (event.up_at IS NULL OR finished_at < event.up_at)")
+        .groupBy(*TABLE, "event.down_at", "event.up_at")
+        .agg(
+            *named(
+                failed_jobs="count(*)",
+                dags="count(DISTINCT dag_id)",
+                first_failure_at="min(finished_at)",
+            )
+        )
+    )
+
+
 def failure_incidents(spark: SparkSession, source: Source, *, within: timedelta = DAY) -> DataFrame:
     """Gather connected job failures into incidents, so that one fault is handled once.
 

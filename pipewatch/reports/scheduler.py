@@ -10,6 +10,7 @@ from pipewatch.functions.times import (
     HOUR,
     ceil_tick,
     effective_end,
+    elapsed_micros,
     floor_tick,
     tick_time,
     to_minutes,
@@ -17,6 +18,7 @@ from pipewatch.functions.times import (
 from pipewatch.operators.delays import hourly_delays
 from pipewatch.operators.occupancy import occupancy
 from pipewatch.operators.tasks import run_sequences, task_gaps
+from pipewatch.reports.audits import task_state_periods
 from pipewatch.schemas import RUN
 from pipewatch.settings import EXPORT_TIME, MAX_GAP_MINUTES
 from pipewatch.sources.inputs import Inputs, Source
@@ -85,3 +87,18 @@ def scheduler_delay_hourly(
     return hourly_delays(handovers.where("micros >= 0"), max_gap_minutes).toDF(
         "hour_start", "handovers", "late_handovers", "late_dags", "median_gap", "max_gap"
     )
+
+
+def queue_wait_hourly(
+    spark: SparkSession, source: Source, *, max_gap_minutes: float = MAX_GAP_MINUTES
+) -> DataFrame:
+    """Show per UTC hour how long task attempts had been queued when they left the queue.
+
+    Gaps between list neighbours miss a run's first task and every retry; the change feed has both.
+    An attempt that is still queued is not counted yet.
+    """
+    queued = task_state_periods(spark, source).where("state = 'queued' AND valid_to IS NOT NULL")
+    waits = named(at="valid_to", micros=elapsed_micros("valid_from", "valid_to"))
+    return hourly_delays(queued.select("dag_id", *waits), max_gap_minutes).toDF(
+        "hour_start", "attempts", "late_attempts", "late_dags", "median_wait", "max_wait"
+    )

@@ -1,19 +1,25 @@
 """The outbox: the table of ready messages that a mailer reads."""
 
+import traceback
 import uuid
-from collections.abc import Sequence
-from contextlib import nullcontext
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewatch.functions.times import Moment, utc_day
 from pipewatch.operators.alerts import raise_alerts, render_alerts
+from pipewatch.operators.checks import job_failure_alerts
 from pipewatch.schemas import OUTBOX
 from pipewatch.settings import MAILING, Mailing
 from pipewatch.storage.tables import open_table
 
+# The DAG id under which the monitor reports its own failures.
+_OWN_DAG = "pipewatch"
+
 
 class Outbox:
     """Messages by the day on which they were raised. Those of one write share a ``posting_id``."""
@@ -47,3 +53,15 @@ class Outbox:
             self.table.append(messages, single_partition=on_one_day)
         added = self.table.read().where(F.col("posting_id") == filing["posting_id"])
         return added.where(F.col("day") == utc_day(raised_at)) if on_one_day else added
+
+    @contextmanager
+    def alert_on_error(self, job: str, raised_at: datetime) -> Iterator[None]:
+        """Post the stack trace if the enclosed step of a monitoring job fails, and let it fail."""
+        try:
+            yield
+        except Exception:
+            origin = dict(dag_id=_OWN_DAG, run_id=raised_at.isoformat(), task_id=job)
+            facts = origin | dict(error=traceback.format_exc())
+            failure = self.table.spark.createDataFrame(pa.Table.from_pylist([facts]))
+            self.post(job_failure_alerts(failure), None, raised_at)
+            raise

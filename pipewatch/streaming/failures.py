@@ -79,7 +79,8 @@ def stream_failure_windows(
 
     Updates that took longer than ``lateness`` to be received are not counted. The watermark
     follows the time of receipt: it lets files land out of order by up to ``landing_delay``, and
-    bounds the ids that are remembered to recognise repeats. Returns the stored windows.
+    bounds the ids that are remembered to recognise repeats. The counts are never evicted, since
+    there is only one row per window. Returns the stored windows.
     """
     states = {"succeeded": "success", "failed": "failed", "retried": "up_for_retry"}
     # A window's counts only grow, so the greatest is the newest.

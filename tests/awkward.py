@@ -15,7 +15,7 @@ DAGS = [BUSY_DAG, "Intake", "a&b <c>", "50% + ü~*", "～", "\U0001f600", "it's"
 TASKS = ["extract", "Extract", "load <eu>", "日次", "～", "\U0001f600", "check_dag_status"]
 RUN_STATES = ["success", "success", "failed", "failed", "running", "Success", None]
 DECIDED_STATES = ["success"] * 5 + ["failed"] * 3
-TASK_STATES = ["running", "up_for_retry", "upstream_failed", None, *DECIDED_STATES]
+TASK_STATES = ["queued", "running", "up_for_retry", "upstream_failed", None, *DECIDED_STATES]
 LOG_PATHS = ["/srv/flow/logs//a/srv/flow/logs/b", "//SRV/flow/logs/c", ""]
 TABLES = [("a_b", "c"), ("a", "b_c"), ("a", "B_c"), ("a", "o'hara"), ("A", "b_c"), ("other", "c")]
 

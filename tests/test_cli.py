@@ -1,12 +1,15 @@
 from datetime import UTC, datetime, time, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from pipewatch import cli
+from pipewatch.folders import SCRATCH_SETTING
 from pipewatch.jobs import all_jobs
 from pipewatch.settings import Deadline
 from pipewatch.streaming.runner import Streaming
-from tests.support import assert_same_rows, stated, utc
+from tests.support import assert_same_rows, rows_of, stated, utc
 
 PARSER = cli.build_parser()
 
@@ -49,3 +52,13 @@ def test_a_job_runs_from_the_command_line(spark, awkward, tmp_path, monkeypatch)
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), expected)
     tagged = spark.read.parquet(str(tmp_path / "outbox")).where("startswith(subject, '!')")
     assert tagged.count() == expected.num_rows
+
+
+def test_a_failing_job_can_report_itself_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    outbox = str(tmp_path / "outbox")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        cli.main(["task_history_load", str(tmp_path / "absent"), "--failure-outbox", outbox])
+    (alert,) = rows_of(spark.read.parquet(outbox))
+    assert alert["task_id"] == "task_history_load" and "PATH_NOT_FOUND" in alert["html_content"]
+    assert not list(Path(spark.conf.get(SCRATCH_SETTING)).glob("pipewatch-*"))

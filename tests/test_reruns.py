@@ -5,9 +5,11 @@ from datetime import date, timedelta
 
 import pytest
 
+from pipewatch.operators.history import task_history_rows
 from pipewatch.plans import availability, history, payloads
+from pipewatch.schemas import TASK_INSTANCES
 from pipewatch.settings import EXPORT_TIME
-from tests.support import assert_same_rows, rows_of, run_sql, stated, values_of, write_inputs
+from tests.support import assert_same_rows, frame, rows_of, run_sql, stated, values_of, write_inputs
 
 POLL = dict(poll_id=1, dag_id="d", run_id="r", fetched_at=EXPORT_TIME)
 
@@ -77,3 +79,9 @@ def test_reports_accumulate_and_a_backfill_adds_only_the_missing_ones(spark, awk
     for _ in range(2):
         backfilled = availability.availability_backfill(spark, awkward, table=table)
         assert_same_rows(backfilled, stated(awkward, "availability_backfill"))
+
+
+def test_history_rows_can_be_filed_under_the_callers_day(spark):
+    started = dict(dag_id="d", task_id="t", start_date=EXPORT_TIME - timedelta(minutes=30.5))
+    rows = task_history_rows(frame(spark, TASK_INSTANCES, started), EXPORT_TIME, date(2024, 4, 7))
+    assert values_of(rows, "end_date", "duration", "date") == [(EXPORT_TIME, 30.0, "2024-04-07")]
