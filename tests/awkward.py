@@ -84,15 +84,13 @@ class Awkward(random.Random):
 
     def task(self, run: dict, task_id: str) -> dict:
         start = self.near(run["execution_date"], [0, 1, 5, 10, 15, 30])
-        slowed = task_id == "extract" and start > EXPORT_TIME - timedelta(days=7)
-        lengths = [45, 150] if slowed else [-5, 0, 2, 5, 5, 10, 30, 150]
         return dict(
             dag_id=run["dag_id"],
             run_id=run["run_id"],
             task_id=task_id,
             execution_date=run["execution_date"],
             start_date=self.maybe(start),
-            end_date=self.maybe(self.near(start, lengths)),
+            end_date=self.maybe(self.near(start, [-5, 0, 2, 5, 5, 10, 30, 150])),
             state=self.choice(TASK_STATES),
             max_retries=self.randint(0, 2),
             log_filepath=self.choice(LOG_PATHS),
@@ -194,6 +192,18 @@ class Awkward(random.Random):
         )
 
 
+def _slowing_task() -> list[dict]:
+    """A task that takes longer every day, which chance alone would rarely give."""
+    task = dict(dag_id=BUSY_DAG, task_id="slowing", state="success", max_retries=0, log_filepath="")
+    return [
+        task
+        | dict(run_id=f"day {day}", execution_date=start, start_date=start)
+        | dict(end_date=start + timedelta(minutes=day))
+        for day in range(12)
+        for start in [EXPORT_TIME - timedelta(days=12 - day)]
+    ]
+
+
 def awkward_tables(seed: int, steady_feed: bool = False) -> dict[str, list[dict]]:
     """All input relations by name."""
     make = Awkward(seed)
@@ -225,7 +235,7 @@ def awkward_tables(seed: int, steady_feed: bool = False) -> dict[str, list[dict]
             for dag in [*DAGS[:8], *DAGS[10:], "retired"]
         ],
         dag_runs=runs[15:],
-        task_instances=[task for task in tasks if make.random() < 0.95],
+        task_instances=[task for task in tasks if make.random() < 0.95] + _slowing_task(),
         task_failures=make.with_repeats(failures, "dag_id", "run_id", "task_id", "attempt"),
         job_results=make.with_repeats(jobs, "dag_id", "run_id", "task_id"),
         run_payloads=make.with_repeats(polls, "poll_id"),
