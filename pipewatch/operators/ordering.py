@@ -178,18 +178,21 @@ def streaks(
     return _in_order(rows.selectExpr(*keys, *order, *values), keys, order, within, across)
 
 
-def with_session(events: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
+def with_session(
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, last: str | None = None
+) -> DataFrame:
     """Add ``session_start``. A session lasts while each event is at most ``gap`` after the last.
 
     Events in the same slice of length ``gap`` always share a session, so only the first and last
-    time of each slice are needed to find where sessions begin.
+    time of each slice are needed to find where sessions begin. For the same reason a row may stand
+    for several events of one slice, from ``time`` to ``last``.
     """
     sliced = events.withColumn("_slice", floor_tick(time, gap))
     in_order = Window.partitionBy(*keys).orderBy("_slice")
     pause = elapsed_micros(F.lag("latest").over(in_order), "earliest")
     starts = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.min(time).alias("earliest"), F.max(time).alias("latest"))
+        .agg(F.min(time).alias("earliest"), F.max(last or time).alias("latest"))
         .withColumn("opens", F.coalesce(pause > in_micros(gap), F.lit(True)))
         .withColumn("session_start", F.expr("max(if(opens, earliest, NULL))").over(in_order))
         .select(*keys, "_slice", "session_start")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pipewatch.folders import cached
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import DAY, floor_tick, tick_time, utc_day
-from pipewatch.operators.joins import lookup
+from pipewatch.operators.joins import lookup, narrow_to, sift, stack
 from pipewatch.operators.ordering import with_session
 from pipewatch.operators.tasks import distinct_failures
 from pipewatch.schemas import (
@@ -43,7 +43,7 @@ FAILURE_RECORDS = Relation(
     partition="day",
 )
 
-BURST_SLOTS = Relation(
+BURSTS = Relation(
     "failure_bursts",
     dict(
         dag_id=STRING,
@@ -109,8 +109,9 @@ class _Bursts:
     """Bursts of failures, kept so that a record of any age can extend or unite them.
 
     Time is cut into slots as long as the longest pause within a burst, so a slot belongs to at most
-    one burst of a DAG. Every slot stores the totals of its whole burst. Bursts only grow, so the
-    version with the most failures is the current one and no row ever has to be deleted.
+    one burst of a DAG. A burst is stored under its first slot. If it later begins earlier, its old
+    row gets the new totals too and no longer counts. Bursts only grow, so the version with the most
+    failures is the current one, and no row ever has to be deleted.
     """
 
     TOTALS = ("burst_start", "burst_end", "failures", "tasks", "lost_seconds")
@@ -118,47 +119,67 @@ class _Bursts:
     def __init__(self, spark: SparkSession, location: str | None, gap: timedelta):
         merge = from_newest(self.TOTALS, order=["failures"])
         self.gap = gap
-        self.slots = KeyedTable(open_table(spark, BURST_SLOTS, location), merge)
-        hidden = self.slots.table.folder / "_state"
+        self.stored = KeyedTable(open_table(spark, BURSTS, location), merge)
+        hidden = self.stored.table.folder / "_state"
         self.records = open_table(spark, FAILURE_RECORDS, (hidden / "records").path)
 
     def read(self) -> DataFrame:
-        first_slots = self.slots.read().where(F.col("slot") == floor_tick("burst_start", self.gap))
-        return first_slots.selectExpr("dag_id", *self.TOTALS)
+        return self.stored.read().where(F.col("slot") == self._slot("burst_start"))
 
     def absorb(self, batch: DataFrame, _: int) -> None:
         """Store a batch's new records, and recompute only the bursts that they could touch."""
-        key = list(BURST_SLOTS.key)
-        arrived = distinct_failures(batch).withColumn("slot", floor_tick("failed_at", self.gap))
+        arrived = distinct_failures(batch).withColumn("slot", self._slot("failed_at"))
         self.records.append_new(self._dated(arrived))
-
-        own = arrived.selectExpr(*key).distinct()
-        nearby = own.selectExpr("dag_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
-        touched = self.slots.read().join(nearby, key, "left_semi")
-        bursts = touched.select("dag_id", "burst_start", "burst_end").distinct()
-        scope = self._dated(own.union(bursts.select("dag_id", self._each_slot())).distinct())
+        if self.stored.table.is_empty():
+            totals = self._totals(self.records.read())
+            self.stored.upsert(self._dated(totals.withColumn("slot", self._slot("burst_start"))))
+        else:
+            self._recompute_near(arrived.selectExpr(*BURSTS.key).distinct())
+
+    def _recompute_near(self, slots: DataFrame) -> None:
+        key = list(BURSTS.key)
+        nearby = slots.selectExpr("dag_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
+        spans = self.read().select("dag_id", "burst_start", "burst_end")
+        touched = narrow_to(self._per_slot(spans), nearby, key).drop("slot").distinct()
+        scope = (
+            stack(slots, self._per_slot(touched))
+            .groupBy(*key)
+            .agg(F.bool_or(F.col("slot") == self._slot("burst_start")).alias("has_row"))
+        )
         with cached(scope):
-            stored = self.records.read_partitions(self.records.partitions_of(scope))
-            totals = self._totals(lookup(stored, scope, key, "left_semi"))
-            self.slots.upsert(self._dated(totals.select("*", self._each_slot())))
-
-    def _totals(self, records: DataFrame) -> DataFrame:
+            records = self.records.read_partitions(self.records.partitions_of(self._dated(scope)))
+            totals = self._per_slot(self._totals(records, scope)).join(scope, key)
+            to_store = F.col("has_row") | (F.col("slot") == self._slot("burst_start"))
+            self.stored.upsert(self._dated(totals.where(to_store)))
+
+    def _totals(self, records: DataFrame, scope: DataFrame | None = None) -> DataFrame:
+        """Records are summed up per slot and task first, so a long burst is never shuffled."""
+        sums = named(
+            first="min(failed_at)", last="max(failed_at)", rows="count(*)", lost="sum(duration)"
+        )
+        candidates = records if scope is None else sift(records, scope, BURSTS.key)
+        summed = candidates.groupBy(*BURSTS.key, "task_id").agg(*sums)
+        if scope is not None:
+            summed = lookup(summed, scope, BURSTS.key, "left_semi")
         return (
-            with_session(records, DAG, "failed_at", self.gap)
+            with_session(summed, DAG, "first", self.gap, last="last")
             .groupBy("dag_id", F.col("session_start").alias("burst_start"))
             .agg(
                 *named(
-                    burst_end="max(failed_at)",
-                    failures="count(*)",
+                    burst_end="max(last)",
+                    failures="sum(rows)",
                     tasks="count(DISTINCT task_id)",
-                    lost_seconds="coalesce(sum(duration), 0)",
+                    lost_seconds="coalesce(sum(lost), 0)",
                 )
             )
         )
 
-    def _each_slot(self) -> Column:
-        first, last = (floor_tick(end, self.gap) for end in ("burst_start", "burst_end"))
-        return F.explode(F.sequence(first, last)).alias("slot")
+    def _slot(self, time: str) -> Column:
+        return floor_tick(time, self.gap)
+
+    def _per_slot(self, bursts: DataFrame) -> DataFrame:
+        slots = F.sequence(self._slot("burst_start"), self._slot("burst_end"))
+        return bursts.withColumn("slot", F.explode(slots))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("day", utc_day(tick_time("slot", self.gap)))
@@ -178,6 +199,6 @@ def stream_failure_bursts(
     however late, and may unite two bursts; Spark's session windows would drop it at the watermark.
     """
     bursts = _Bursts(spark, table, gap)
-    checkpoint = stream.checkpoint_of("failure_bursts", bursts.slots.table)
+    checkpoint = stream.checkpoint_of("failure_bursts", bursts.stored.table)
     stream.run(stream.read(spark, source, TASK_FAILURES), bursts.absorb, checkpoint)
-    return bursts.read()
+    return bursts.read().drop("slot", "day")

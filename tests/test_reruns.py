@@ -85,3 +85,16 @@ def test_history_rows_can_be_filed_under_the_callers_day(spark):
     started = dict(dag_id="d", task_id="t", start_date=EXPORT_TIME - timedelta(minutes=30.5))
     rows = task_history_rows(frame(spark, TASK_INSTANCES, started), EXPORT_TIME, date(2024, 4, 7))
     assert values_of(rows, "end_date", "duration", "date") == [(EXPORT_TIME, 30.0, "2024-04-07")]
+
+
+def test_a_rerun_into_a_real_table_must_name_its_days(spark, awkward, tmp_path):
+    with pytest.raises(ValueError, match="name the days"):
+        history.task_history_rerun(spark, awkward, table=str(tmp_path))
+
+
+def test_upserting_the_last_days_first_changes_nothing(spark, awkward, tmp_path):
+    since, table = EXPORT_TIME - timedelta(days=3), str(tmp_path)
+    recent = history.task_history_upsert(spark, awkward, table=table, since=since)
+    assert min(values_of(recent, "first_seen_at")) >= (since,)
+    everything = history.task_history_upsert(spark, awkward, table=table)
+    assert_same_rows(everything, stated(awkward, "task_history_upsert"))
