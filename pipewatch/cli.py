@@ -37,6 +37,12 @@ def span(text: str) -> timedelta:
     return timedelta(**{_SPAN_UNITS[match[2]]: float(match[1])})
 
 
+def setting(text: str) -> tuple[str, str]:
+    """A Spark setting as ``name=value``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 _READERS = {datetime: moment, timedelta: span, date: date.fromisoformat, time: time.fromisoformat}
 
 
@@ -63,6 +69,20 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     parser.add_argument(f"--{name.replace('_', '-')}", **details)
 
 
+def _add_common_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("source", help="input folder, catalog:<database> or JDBC URL")
+    command.add_argument("--output", help="new folder for the result; else some rows are shown")
+    command.add_argument("--failure-outbox", help="table to alert in if this job itself fails")
+    command.add_argument(
+        "--conf",
+        type=setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="a Spark setting, which also overrides those of pipewatch.session",
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A group of settings, such as the deadline, gives one option for each of its fields."""
     parser = argparse.ArgumentParser("pipewatch", description="Run a monitoring job on Spark.")
@@ -71,9 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
-        command.add_argument("source", help="input folder, catalog:<database> or JDBC URL")
-        command.add_argument("--output", help="new folder for the result; else some rows are shown")
-        command.add_argument("--failure-outbox", help="table to alert in if this job itself fails")
+        _add_common_arguments(command)
         for keyword in _keywords(job):
             if dataclasses.is_dataclass(keyword.default):
                 for field in dataclasses.fields(keyword.default):
@@ -115,10 +133,11 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and remove its intermediate results."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("pipewatch").setLevel(logging.INFO)
-    spark = build_session(f"pipewatch {arguments.job.__name__}")
+    spark = build_session(f"pipewatch {arguments.job.__name__}", dict(arguments.conf))
     try:
         _run(spark, arguments)
     finally:

@@ -56,8 +56,8 @@ def watchlist_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def definition_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Find tasks on which a DAG's declared list and its runs disagree.
 
-    A task is ``missing`` from a run if it is declared but has no instance, and ``undeclared`` the
-    other way about. The start-gap check passes over both.
+    A task is ``missing`` from a run if it is declared but has no instance, and ``undeclared`` if
+    it has an instance but is not declared. The start-gap check passes over both.
     """
     inputs = Inputs(spark, source)
     missing = task_slots(inputs.runs, inputs.definitions, inputs.tasks).where("NOT has_instance")

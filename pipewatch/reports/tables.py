@@ -131,8 +131,8 @@ def catalog_drift(
 ) -> DataFrame:
     """Compare the table listing with the probes, to find dropped tables and unwatched ones.
 
-    A table is ``unlisted`` if it is probed but no longer listed, ``never_probed`` the other way
-    about, and ``stale`` if it is listed and its last probe is older than ``max_age``.
+    A table is ``unlisted`` if it is probed but no longer listed, ``never_probed`` if it is listed
+    without any probe, and ``stale`` if it is listed and its last probe is older than ``max_age``.
     """
     inputs = Inputs(spark, source)
     tables = (

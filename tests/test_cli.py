@@ -33,6 +33,7 @@ def test_options_are_read_by_their_types():
     given = options("stream_availability in --databases a b --every 1.5m")
     assert given["databases"] == ("a", "b")
     assert given["stream"] == Streaming(every=timedelta(seconds=90))
+    assert PARSER.parse_args(["task_order", "in", "--conf", "a=-Db=c"]).conf == [("a", "-Db=c")]
 
 
 @pytest.mark.parametrize(
@@ -44,7 +45,7 @@ def test_bad_commands_are_refused(command):
 
 
 def test_a_job_runs_from_the_command_line(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     targets = ["--outbox", str(tmp_path / "outbox"), "--output", str(tmp_path / "result")]
     settings = ["--as-of", "2024-04-08T09:30", "--subject-prefix", "!"]
     cli.main(["monitor_alerts", awkward, *settings, *targets])
@@ -55,7 +56,7 @@ def test_a_job_runs_from_the_command_line(spark, awkward, tmp_path, monkeypatch)
 
 
 def test_a_failing_job_can_report_itself_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     outbox = str(tmp_path / "outbox")
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         cli.main(["task_history_load", str(tmp_path / "absent"), "--failure-outbox", outbox])
