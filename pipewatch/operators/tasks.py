@@ -28,12 +28,16 @@ def declared_tasks(tasks: DataFrame, definitions: DataFrame) -> DataFrame:
     return lookup(tasks, task_order(definitions), TASK)
 
 
+def expected_tasks(runs: DataFrame, definitions: DataFrame) -> DataFrame:
+    """Every declared task of every given run, with its ``task_index``."""
+    return lookup(runs.selectExpr(*RUN), definitions, DAG).selectExpr(*RUN, _POSITIONS)
+
+
 def task_slots(runs: DataFrame, definitions: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Every declared task of every given run, with its instance if it ``has_instance``."""
-    listed = lookup(runs.selectExpr(*RUN, "execution_date"), definitions, DAG)
+    """The expected tasks, each with the state and times of its instance if it ``has_instance``."""
     instances = tasks.selectExpr(*INSTANCE, "state", "start_date", "end_date", "true AS found")
     return (
-        listed.selectExpr(*RUN, "execution_date", _POSITIONS)
+        expected_tasks(runs, definitions)
         .join(instances, list(INSTANCE), "left")
         .withColumn("has_instance", F.expr("found IS NOT NULL"))
         .drop("found")
@@ -41,7 +45,7 @@ def task_slots(runs: DataFrame, definitions: DataFrame, tasks: DataFrame) -> Dat
 
 
 def task_gaps(slots: DataFrame, run_key: Sequence[str] = RUN) -> DataFrame:
-    """The tasks that started after their list neighbour had an end, with the time in between.
+    """Each started task whose predecessor in the list has ended, with the time in between.
 
     Adds ``previous_task_id``, ``gap_micros`` and ``gap_minutes``, negative if the two overlap. A
     missing task or time is never bridged. The window holds one task list, which is small enough

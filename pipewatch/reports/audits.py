@@ -11,7 +11,7 @@ from pipewatch.operators.delays import hourly_delays
 from pipewatch.operators.joins import lookup, sift, stack
 from pipewatch.operators.ordering import newest, streaks
 from pipewatch.operators.runs import exclude_backfills
-from pipewatch.operators.tasks import failed_tasks, task_order, task_slots
+from pipewatch.operators.tasks import expected_tasks, failed_tasks
 from pipewatch.schemas import DAG, INSTANCE, RESPONSE, RUN, TASK, UPDATE_ORDER
 from pipewatch.settings import EXPORT_TIME, FEED_LATENESS
 from pipewatch.sources.inputs import Inputs, Source
@@ -60,14 +60,14 @@ def definition_drift(spark: SparkSession, source: Source) -> DataFrame:
     it has an instance but is not declared. The start-gap check passes over both.
     """
     inputs = Inputs(spark, source)
-    missing = task_slots(inputs.runs, inputs.definitions, inputs.tasks).where("NOT has_instance")
-    strays = lookup(inputs.tasks, task_order(inputs.definitions), TASK, "left_anti")
-    undeclared = lookup(strays.selectExpr(*INSTANCE), inputs.runs, RUN)
+    instances = inputs.tasks.selectExpr(*INSTANCE, "true AS found")
+    unmatched = (
+        expected_tasks(inputs.runs, inputs.definitions)
+        .join(instances, list(INSTANCE), "full")
+        .select(*INSTANCE, _each_finding(missing="found IS NULL", undeclared="task_index IS NULL"))
+    )
     drift = (
-        stack(
-            missing.selectExpr(*TASK, "execution_date", "'missing' AS finding"),
-            undeclared.selectExpr(*TASK, "execution_date", "'undeclared' AS finding"),
-        )
+        lookup(unmatched, inputs.runs, RUN)
         .groupBy(*TASK, "finding")
         .agg(
             *named(

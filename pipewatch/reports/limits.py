@@ -230,7 +230,7 @@ def run_finish_estimates(
     spent = F.greatest(elapsed_micros("start_date", as_of), F.lit(0))
     estimates = (
         lookup(slots.where("end_date IS NULL"), usual, TASK, "left")
-        .groupBy(*RUN, "execution_date")
+        .groupBy(*RUN)
         .agg(
             *named(
                 open_tasks="count(*)",
@@ -239,6 +239,7 @@ def run_finish_estimates(
             )
         )
         .withColumn("expected_end", F.timestamp_micros(micros(as_of) + F.col("remaining")))
+        .join(running, list(RUN))
     )
     return run_limits(estimates, inputs.config, "left").select(
         *RUN,
