@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewatch.folders import materialize
-from pipewatch.operators.joins import lookup
+from pipewatch.operators.joins import lookup, sift
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -20,6 +20,9 @@ _NEGLIGIBLE_ROWS = 5_000
 # Up to this many large groups are named in a filter. More are told apart by a join.
 _MAX_LISTED_GROUPS = 1_000
 
+# With a single salt per partition, chance would leave a third of the partitions empty.
+_SALTS_PER_PARTITION = 8
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -61,3 +64,23 @@ def by_group_size(
         crowded = materialize(crowded, "large-groups")
         small, large = (lookup(digested, crowded, ["_group"], how) for how in ("anti", "semi"))
     return whole(small.drop("_group")).unionByName(split(large.drop("_group")))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` for distinct rows that are about to be multiplied, as by an explode.
+
+    Spark splits a hot key by the size of the join's input, so it would miss the work that follows.
+    Here the rows of a hot key are spread over all partitions, each with a copy of its table row.
+    """
+
+    def spread(large: DataFrame) -> DataFrame:
+        width, salted_keys = shuffle_width(rows.sparkSession), [*keys, "_salt"]
+        salts = _SALTS_PER_PARTITION * width
+        salted = large.withColumn("_salt", F.pmod(F.hash(*large.columns), salts))
+        each_salt = F.expr(f"explode(sequence(0, {salts - 1}))")
+        copies = sift(table, large, keys).withColumn("_salt", each_salt)
+        # Spark's estimate of the table's size leaves out the copies, so it must not broadcast them.
+        joined = salted.repartition(width, *salted_keys).join(copies.hint("merge"), salted_keys)
+        return joined.drop("_salt")
+
+    return by_group_size(rows, keys, lambda small: lookup(small, table, keys), spread)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipewatch.functions.times import elapsed_micros, to_minutes
+from pipewatch.operators.groups import salted_join
 from pipewatch.operators.joins import lookup, narrow_to
 from pipewatch.schemas import DAG, INSTANCE, RUN, TASK, TASK_FAILURES
 from pipewatch.settings import DEADLINE
@@ -30,7 +31,7 @@ def declared_tasks(tasks: DataFrame, definitions: DataFrame) -> DataFrame:
 
 def expected_tasks(runs: DataFrame, definitions: DataFrame) -> DataFrame:
     """Every declared task of every given run, with its ``task_index``."""
-    return lookup(runs.selectExpr(*RUN), definitions, DAG).selectExpr(*RUN, _POSITIONS)
+    return salted_join(runs.selectExpr(*RUN), definitions, DAG).selectExpr(*RUN, _POSITIONS)
 
 
 def task_slots(runs: DataFrame, definitions: DataFrame, tasks: DataFrame) -> DataFrame:

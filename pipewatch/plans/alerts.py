@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewatch.folders import cached
+from pipewatch.folders import cached, materialize
 from pipewatch.functions.times import DAY, instant
 from pipewatch.operators import checks
 from pipewatch.operators.checks import RetryRule
@@ -127,7 +127,7 @@ def pending_start_alerts(
     Such a task is ``pending``, and its gap is the time that it has been waiting at ``as_of``.
     """
     inputs = Inputs(spark, source)
-    runs = current_runs(inputs.runs)
+    runs = materialize(current_runs(inputs.runs), "current-runs")
     slots = task_slots(runs, inputs.definitions, sift(inputs.tasks, runs, RUN))
     findings = checks.start_gap_alerts(slots, max_gap_minutes, pending_as_of=as_of)
     return findings.selectExpr(*INSTANCE, "previous_task_id", "gap_minutes", "pending")

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import (
     effective_end,
@@ -16,7 +17,7 @@ from pipewatch.functions.times import (
 )
 from pipewatch.operators.joins import lookup
 from pipewatch.operators.ordering import streaks, with_neighbours
-from pipewatch.operators.runs import current_runs, exclude_backfills
+from pipewatch.operators.runs import exclude_backfills
 from pipewatch.operators.tasks import decided, run_tasks
 from pipewatch.schemas import DAG, RUN_ORDER
 from pipewatch.settings import EXPORT_TIME
@@ -31,20 +32,15 @@ def dag_status_board(spark: SparkSession, source: Source) -> DataFrame:
     ``needs_check`` marks the runs that the monitor looks at. A DAG without runs has a row too.
     """
     inputs = Inputs(spark, source)
-    standing = (
-        exclude_backfills(inputs.runs)
-        .groupBy(*DAG)
-        .agg(
-            *named(
-                run="max(struct(execution_date, run_id, state))",
-                last_success_date="max(execution_date) FILTER (WHERE state = 'success')",
-            )
-        )
+    latest = named(
+        run=F.max(F.struct(*RUN_ORDER, "state")),
+        last_success_date="max(execution_date) FILTER (WHERE state = 'success')",
     )
+    standing = materialize(exclude_backfills(inputs.runs).groupBy(*DAG).agg(*latest), "standing")
     counts = dict(
         tasks="count(*)", ended_tasks="count(end_date)", failed_tasks="count_if(state = 'failed')"
     )
-    current_tasks = run_tasks(inputs.tasks, current_runs(inputs.runs))
+    current_tasks = run_tasks(inputs.tasks, standing.select("dag_id", "run.run_id"))
     progress = current_tasks.groupBy(*DAG).agg(*named(**counts))
     return (
         inputs.config.join(standing, "dag_id", "left")

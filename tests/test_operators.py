@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pipewatch.operators import joins, ordering
 from pipewatch.operators.clipping import clip_outliers
 from pipewatch.operators.components import connected_components
-from pipewatch.operators.groups import MAX_GROUP_SETTING, by_group_size
+from pipewatch.operators.groups import MAX_GROUP_SETTING, by_group_size, salted_join
 from pipewatch.operators.occupancy import occupancy
 from pipewatch.operators.quantiles import exact_profile
 from pipewatch.operators.throttle import throttle
@@ -78,6 +78,14 @@ def test_a_group_with_a_large_share_is_split_for_balance(spark, balance):
     assert values_of(split, "id") == ([(-1,)] if balance else [])
 
 
+def test_a_salted_join_spreads_a_hot_key_and_matches_each_row_once(spark):
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = salted_join(rows, spark.range(3).selectExpr("id AS key"), ["key"])
+    assert values_of(joined, "id") == values_of(rows.where("key < 3"), "id")
+    largest_share = max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count"))
+    assert largest_share < (10_000 / 4,)
+
+
 @pytest.mark.parametrize("words", [1, 2**21])
 def test_narrowing_is_exact_even_when_the_bitmap_is_full(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "_BITMAP_WORDS", words)
