@@ -31,18 +31,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
-def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sift(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, keep: bool = True
+) -> DataFrame:
     """All rows with a wanted key and a few others, picked during the scan without a shuffle.
 
     The wanted keys are broadcast as a bitmap of their hashes. It has at most ``_BITMAP_WORDS`` rows
-    of two numbers however many keys there are; more keys only let more other rows through.
+    of two numbers however many keys there are; more keys only let more other rows through. Without
+    ``keep`` the result is the remaining rows, none of which has a wanted key.
     """
     digest = _digest(rows, wanted, keys)
     word = f"pmod(shiftright({digest}, 6), {_BITMAP_WORDS})"
     bit = f"shiftleft(1L, int({digest} & 63))"
     bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     is_set = F.expr(f"_word = {word} AND (_bits & {bit}) <> 0")
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi" if keep else "left_anti")
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
