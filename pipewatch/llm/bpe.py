@@ -124,7 +124,8 @@ def _extended(rows: DataFrame, added: str) -> StructType:
 def _spell(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     known = pa.array(ids, mask=(ids < 0) | (ids >= len(token_bytes)))
-    data, token_bounds = text_bytes(token_bytes.take(known).fill_null("�".encode()))
+    unknown = "\N{REPLACEMENT CHARACTER}".encode()
+    data, token_bounds = text_bytes(token_bytes.take(known).fill_null(unknown))
     row_bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
     return cut_bytes(data, token_bounds[row_bounds], pa.binary())
 
@@ -156,12 +157,13 @@ class _Encoder:
         chunks = cut_bytes(data, _chunk_bounds(data, text_bounds)).dictionary_encode()
         ids = self._tokens(chunks.dictionary).take(chunks.indices).flatten().to_numpy()
         token_bounds = bounds_of(self.token_sizes[ids])
-        columns = [ids]
+        columns, row_bounds = [ids], np.searchsorted(token_bounds, text_bounds)
         if offsets:
-            characters_begun = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)
-            columns.append(characters_begun[token_bounds[:-1]] - 1)
-            columns.append(characters_begun[token_bounds[1:] - 1])
-        return [cut_list(column, np.searchsorted(token_bounds, text_bounds)) for column in columns]
+            characters = bounds_of((data & 0xC0) != 0x80).astype(np.int32)
+            earlier_rows = np.repeat(characters[text_bounds[:-1]], np.diff(row_bounds))
+            columns.append(characters[1:][token_bounds[:-1]] - 1 - earlier_rows)
+            columns.append(characters[token_bounds[1:]] - earlier_rows)
+        return [cut_list(column, row_bounds) for column in columns]
 
     def _forget(self) -> None:
         self.known_chunks = pa.array([], pa.string())
