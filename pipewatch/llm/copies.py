@@ -7,7 +7,7 @@ shuffled and looked up by joins that Spark can split, so one text may fill any s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.llm.frames import attach, keyed_rows, keyed_texts, stored
+from pipewatch.llm.frames import attach, first_document, keyed_rows, keyed_texts, stored
 from pipewatch.operators.joins import lookup, sift
 
 # Every run of white space but a single space, which needs no replacing.
@@ -27,8 +27,9 @@ def find_copies(docs: DataFrame, *, hash_bytes: int = 16) -> DataFrame:
     first ``hash_bytes`` of that digest. Only texts whose hash recurs need to be shuffled, to be
     compared byte by byte, so a shorter hash costs time but never changes the result.
 
-    Null and empty texts form one group. A null id loses against any other. Rows that repeat both
-    id and text each count and share their verdict. An empty table gives no rows.
+    Null and empty texts form one group. A null id loses against any other, and of equal ids a
+    hash of the raw text picks one. Rows that repeat both id and text each count and share their
+    verdict. An empty table gives no rows.
     """
     texts = keyed_texts(docs)
     prints = stored(_hashed(texts, hash_bytes).drop("text"), "fingerprints")
@@ -36,7 +37,7 @@ def find_copies(docs: DataFrame, *, hash_bytes: int = 16) -> DataFrame:
     suspects = sift(texts, lookup(prints, recurring, ["hash"], "left_semi"), ["doc"])
     suspects = _hashed(suspects, hash_bytes)
     per_hash = _equal_texts(suspects).groupBy("hash").agg(
-        F.min("keep_id").alias("keep_id"),
+        first_document("head").alias("head"),
         F.sum("group_size").alias("group_size"),
         (F.count("*") > 1).alias("collides"),
     )
@@ -49,12 +50,12 @@ def find_copies(docs: DataFrame, *, hash_bytes: int = 16) -> DataFrame:
         told_apart = lookup(mixed, _equal_texts(mixed), ["hash", "text"])
         members = members.drop("collides").unionByName(told_apart.drop("text"))
 
-    keep_id = F.coalesce("keep_id", "doc.doc_id")
+    head = F.coalesce("head", "doc")
     return members.select(
         "doc.doc_id",
-        keep_id.alias("keep_id"),
+        head["doc_id"].alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        keep_id.eqNullSafe(F.col("doc.doc_id")).alias("kept"),
+        (head == F.col("doc")).alias("kept"),
         "text_sha256",
         "doc",
     )
@@ -91,5 +92,5 @@ def _hashed(texts: DataFrame, hash_bytes: int) -> DataFrame:
 
 def _equal_texts(hashed: DataFrame) -> DataFrame:
     return hashed.groupBy("hash", "text").agg(
-        F.min("doc.doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        first_document().alias("head"), F.count("*").alias("group_size")
     )

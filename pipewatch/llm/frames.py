@@ -12,7 +12,7 @@ from pipewatch.folders import materialize
 from pipewatch.operators.joins import lookup, sift
 
 # The type of ``document_key``.
-KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint not null>"
 
 # Numpy code needs some tens of bytes per byte of text, so it gets about this much text at a time.
 BATCH_BYTES = 2**20
@@ -31,6 +31,11 @@ def document_key() -> Column:
     return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash"))
 
 
+def first_document(key: str = "doc") -> Column:
+    """An aggregate: the key with the smallest id. Null ids come last; text hashes break ties."""
+    return F.min(F.struct(F.isnull(f"{key}.doc_id"), key))[key]
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The key ``doc`` and the ``text`` of every row."""
     return docs.select(document_key().alias("doc"), whole_text().alias("text"))
