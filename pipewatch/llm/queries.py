@@ -5,15 +5,42 @@ which two runs can be compared.
 """
 
 import os
+import warnings
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewatch.llm import bpe, copies, quality
+from pipewatch.llm import (
+    bpe,
+    copies,
+    credentials,
+    jaccard,
+    licenses,
+    mixing,
+    quality,
+    substrings,
+    surrogates,
+    urls,
+)
+from pipewatch.llm.license_templates import BASE_PHRASES
+from pipewatch.operators.joins import lookup
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# The standing rules for URLs: host, start of the path and verdict.
+URL_RULES = (
+    ("org", "/", urls.ALLOW),
+    ("example.org", "/es/", urls.BLOCK),
+    ("example.org", "/en/1", urls.BLOCK),
+    ("com", "/fr/", urls.ALLOW),
+    ("com", "/de/", urls.BLOCK),
+)
+
+# The session setting with the key for surrogates. Spark hides settings of such a name in its logs.
+SURROGATE_SETTING = "spark.pipewatch.surrogateSecret"
+_TRIAL_KEY = "for trial runs only"
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One table of the corpus."""
@@ -61,3 +88,93 @@ def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
         F.round("quality", 6).alias("quality"),
         F.array_join("objections", ",").alias("objections"),
     )
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many words lie in repeated passages, and a digest of the others."""
+    kept_words = F.trim(copies.single_spaced(F.col("text")))
+    return substrings.remove_repeats(read_table(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(kept_words, 256).alias("kept_sha256"),
+        F.size("spans").cast("long").alias("n_spans"),
+    )
+
+
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its group of near copies and whether it is the one that stays."""
+    return jaccard.similar_groups(read_table(spark, folder)).drop("doc")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Every draw of a document in the mixture of the sources, with its place in the order."""
+    return mixing.schedule(read_table(spark, folder)).drop("doc")
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its findings by kind, and all spans with those of linked weak parts."""
+    spans = F.col("spans")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long")
+
+    return credentials.find_secrets(read_table(spark, folder)).select(
+        "doc_id",
+        *(counted(part.kind).alias(f"n_{part.kind}") for part in credentials.PARTS if not part.weak),
+        F.sha2(credentials.describe(F.filter(spans, lambda s: ~s.weak)), 256).alias("base_sha256"),
+        credentials.describe(spans).alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every page, whether the ``URL_RULES`` or else its host's reputation allow or block it.
+
+    The number that ends a page's path is the id of the document that it shows. The page is a bad
+    outcome for its host if a label calls that document toxic or of low quality.
+    """
+    pages = read_table(spark, folder, "pages")
+    _, path = urls.host_and_path(F.col("url"))
+    shown = F.regexp_extract(path, r"/([0-9]+)(?:/|\.html?)?\z", 1).try_cast("long")
+    labels = read_table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("bool_or(greatest(quality = 0, toxic = 1)) AS bad"))
+    outcomes = lookup(pages.select("url", shown.alias("doc_id")), labels, ["doc_id"])
+    rules = (F.struct(*map(F.lit, rule)) for rule in URL_RULES)
+    rules = spark.range(0, 1, 1, 1).select(F.inline(F.array(*rules)))
+    return urls.judge_urls(pages, outcomes, rules.toDF("host", "path", "verdict"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the places of the base phrases, all labels found and the best score."""
+
+    def listed(labels: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    base = F.filter("matches", lambda match: match.template < len(BASE_PHRASES))
+    return (
+        licenses.find_licenses(read_table(spark, folder))
+        .withColumn("base", base)
+        .select(
+            "doc_id",
+            "n_words",
+            F.size("base").cast("long").alias("n_base"),
+            F.array_min("base.start").alias("first_word"),
+            F.array_max("base.start").alias("last_word"),
+            listed("base.label").alias("base_labels"),
+            listed("matches.label").alias("labels"),
+            F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+        )
+    )
+
+
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced, under the key in ``SURROGATE_SETTING``."""
+    key = spark.conf.get(SURROGATE_SETTING, _TRIAL_KEY)
+    if key == _TRIAL_KEY:
+        warnings.warn(f"{SURROGATE_SETTING} is not set: surrogates use a public key", stacklevel=2)
+    return surrogates.replace_personal_data(read_table(spark, folder), key.encode()).select(
+        "doc_id",
+        "text",
+        F.size("spans").cast("long").alias("n_replaced"),
+        credentials.describe(F.col("spans")).alias("spans"),
+    )
