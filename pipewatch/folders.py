@@ -25,6 +25,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
@@ -37,6 +41,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in all files at or under the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def mark(self, name: str, text: str = "") -> None:
         """Put a small marker file into the folder. It appears whole or not at all."""
         draft = self / f"{name}-{uuid.uuid4().hex}"
@@ -72,7 +80,8 @@ def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return shared
-    if spark.sparkContext.master.startswith("local"):
+    # Only a session whose executors are threads of one process can do without a shared folder.
+    if spark.sparkContext.master.partition("[")[0] == "local":
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SCRATCH_SETTING} to a folder that all executors share")
 

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most 64-bit words in the bitmap of ``sift``; enough for tens of millions of keys.
 _BITMAP_WORDS = 2**21
 
+# Up to this many keys are named in the filter of ``seek``.
+_MAX_SOUGHT_KEYS = 256
+
 
 def _digest(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> str:
     """SQL for a hash of the keys that is the same on both sides of a join."""
@@ -56,6 +60,25 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(sift(rows, wanted, keys), wanted, keys, "left_semi")
 
 
+def seek(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``narrow_to`` for Parquet files that are sorted by the keys.
+
+    A few keys become a filter, with which the scan reads one page per key and file at most. With
+    many, most pages would be read anyway, and they are joined.
+    """
+    listed = wanted.select(*keys).distinct().take(_MAX_SOUGHT_KEYS + 1)
+    if len(listed) > _MAX_SOUGHT_KEYS:
+        return narrow_to(rows, wanted, keys)
+    return rows.where(_any_of([reduce(and_, (F.col(k) == row[k] for k in keys)) for row in listed]))
+
+
+def _any_of(tests: list[Column]) -> Column:
+    """A balanced tree of ORs. Parquet would judge pages only by the ends of an IN list."""
+    if len(tests) <= 1:
+        return tests[0] if tests else F.lit(False)
+    return _any_of(tests[::2]) | _any_of(tests[1::2])
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

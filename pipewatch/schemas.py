@@ -29,12 +29,16 @@ UPDATE_ORDER = ("observed_at", "update_id")
 
 @dataclass(frozen=True, eq=False)
 class Relation:
-    """A named row type. Rows that agree in ``key`` are copies of each other."""
+    """A named row type. Rows that agree in ``key`` are copies of each other.
+
+    The files of a stored relation are sorted by ``order``.
+    """
 
     name: str
     columns: dict[str, T.DataType]
     key: tuple[str, ...] = ()
     partition: str | None = None
+    order: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -167,6 +171,13 @@ TABLE_AVAILABILITY = Relation(
     partition="day",
 )
 
+# The same table as other tools keep it. One that exists in this form is used as it is.
+PLAIN_AVAILABILITY = Relation(
+    "table_availability",
+    dict(database_name=STRING, table_name=STRING, status=STRING, timestamp=TIMESTAMP),
+    key=(*TABLE, "timestamp"),
+)
+
 # What a check found. Columns that do not apply to an alert type are null.
 FINDINGS = Relation(
     "findings",
@@ -200,4 +211,5 @@ OUTBOX = Relation(
     ),
     key=("alert_id",),
     partition="day",
+    order=("alert_id",),
 )

@@ -5,17 +5,21 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from datetime import datetime
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pipewatch.functions.times import Moment, utc_day
 from pipewatch.operators.alerts import raise_alerts, render_alerts
 from pipewatch.operators.checks import job_failure_alerts
+from pipewatch.operators.joins import seek, stack
 from pipewatch.schemas import OUTBOX
 from pipewatch.settings import MAILING, Mailing
-from pipewatch.storage.tables import open_table
+from pipewatch.storage.segments import Segments
+from pipewatch.storage.tables import Table, open_table
 
 # The DAG id under which the monitor reports its own failures.
 _OWN_DAG = "pipewatch"
@@ -32,7 +36,7 @@ class Outbox:
         """The stored alerts of some types."""
         return self.table.read().where(F.col("alert_type").isin(*alert_types))
 
-    def post(
+    def send(
         self,
         findings: DataFrame,
         config: DataFrame | None,
@@ -40,20 +44,31 @@ class Outbox:
         *,
         once: bool = False,
         distinguish: Sequence[str] = (),
-    ) -> DataFrame:
-        """Append a message per finding, and return the stored rows that this call added.
+    ) -> str:
+        """Append a message per finding, and return their ``posting_id``.
 
-        With ``once``, an alert that the outbox already holds is not posted again.
+        With ``once``, an alert that the outbox already holds, however old, is not posted again.
         """
-        alerts = raise_alerts(findings, raised_at, distinguish)
-        filing = {"posting_id": F.lit(uuid.uuid4().hex), "day": utc_day("raised_at")}
-        on_one_day = isinstance(raised_at, datetime)
-        with self.table.unseen(alerts) if once else nullcontext(alerts) as due:
+        alerts, posting_id = raise_alerts(findings, raised_at, distinguish), uuid.uuid4().hex
+        filing = {"posting_id": F.lit(posting_id), "day": utc_day("raised_at")}
+        with self.table.unseen(alerts, self._ledger.find) if once else nullcontext(alerts) as due:
             messages = render_alerts(due, config, self.mailing).withColumns(filing)
-            self.table.append(messages, single_partition=on_one_day)
-        added = self.table.read().where(F.col("posting_id") == filing["posting_id"])
+            self.table.append(messages, single_partition=isinstance(raised_at, datetime))
+        return posting_id
+
+    def post(
+        self, findings: DataFrame, config: DataFrame | None, raised_at: Moment, **options
+    ) -> DataFrame:
+        """``send`` with the given options, and return the stored rows that this call added."""
+        posting_id = self.send(findings, config, raised_at, **options)
+        added = self.table.read().where(F.col("posting_id") == posting_id)
+        on_one_day = isinstance(raised_at, datetime)
         return added.where(F.col("day") == utc_day(raised_at)) if on_one_day else added
 
+    @cached_property
+    def _ledger(self) -> "_Ledger":
+        return _Ledger(self.table)
+
     @contextmanager
     def alert_on_error(self, job: str, raised_at: datetime) -> Iterator[None]:
         """Post the stack trace if the enclosed step of a monitoring job fails, and let it fail."""
@@ -63,5 +78,32 @@ class Outbox:
             origin = dict(dag_id=_OWN_DAG, run_id=raised_at.isoformat(), task_id=job)
             facts = origin | dict(error=traceback.format_exc())
             failure = self.table.spark.createDataFrame(pa.Table.from_pylist([facts]))
-            self.post(job_failure_alerts(failure), None, raised_at)
+            self.send(job_failure_alerts(failure), None, raised_at)
             raise
+
+
+class _Ledger:
+    """The ids in all but the outbox's last day, in a few sorted files.
+
+    It is derived from the outbox and brought up to date before each use, so the two cannot
+    disagree after a stopped write. Messages are only ever added, so a day has changed exactly if
+    its number of files has.
+    """
+
+    def __init__(self, table: Table):
+        self.table = table
+        self.entered = table.folder / "_ledger" / "days"
+        schema = StructType([OUTBOX.schema["alert_id"]])
+        self.ids = Segments(table.folder / "_ledger" / "ids", schema, order=OUTBOX.key)
+
+    def find(self, alerts: DataFrame) -> DataFrame:
+        """The ids among those of the alerts that have been posted."""
+        folders, entered = self.table.partition_folders(), set(self.entered.names())
+        *earlier, last = sorted(folders)
+        states = {day: f"{day}-{len(folders[day].names())}-files" for day in earlier}
+        if behind := [day for day in earlier if states[day] not in entered]:
+            self.ids.append(self.table.read_partitions(behind))
+            for day in behind:
+                self.entered.mark(states[day])
+        parts = self.table.read_partitions([last]).select(*OUTBOX.key), self.ids.read()
+        return seek(stack(*filter(None, parts)), alerts, OUTBOX.key)

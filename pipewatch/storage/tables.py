@@ -1,22 +1,32 @@
 """Partitioned output tables, kept in a folder or in the session's catalog."""
 
+import json
 import secrets
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewatch.folders import Folder, cached, scratch_folder
+from pipewatch.folders import Folder, OwnFolder, cached, scratch_folder
 from pipewatch.operators.joins import narrow_to
 from pipewatch.schemas import LONG, TIMESTAMP, Relation
 
 # A location is a folder, or the name of a catalog table or database behind this prefix.
 CATALOG_PREFIX = "catalog:"
 
+# For sorted files in which single keys are sought: a page is the least that Parquet can read.
+SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+
+# Readers of a table skip names that start with an underscore.
+_STAGING = "_staging"
+_READY = "_READY"
+_PUBLISHED = "_PUBLISHED"
+
 _SESSION_SETTINGS_LOCK = threading.Lock()
 
 
@@ -55,6 +65,21 @@ class Table(ABC):
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Write rows that have the table's columns, in the table's order."""
 
+    @abstractmethod
+    def _empty_partition(self, partition: str) -> None:
+        """Overwrite one partition with no rows."""
+
+    def size(self) -> int:
+        """The bytes in the table's data files."""
+        return sum((self.folder / name).size() for name in self._data_names())
+
+    def partition_folders(self) -> dict[str, Folder]:
+        """The folder of each partition, by its value as text."""
+        return {name.partition("=")[2]: self.folder / name for name in self._data_names()}
+
+    def _data_names(self) -> list[str]:
+        return [name for name in self.folder.names() if not name.startswith(("_", "."))]
+
     def is_empty(self) -> bool:
         """Whether no partition has been written yet."""
         return self.read().isEmpty()
@@ -69,7 +94,10 @@ class Table(ABC):
 
     def append(self, rows: DataFrame, *, single_partition: bool = False) -> None:
         """Add rows. If all belong to one partition, they need no shuffle to give few files."""
-        self._write(self._shaped(rows) if single_partition else self._gathered(rows), "append")
+        rows = self._shaped(rows) if single_partition else self._gathered(rows)
+        if self.relation.order:
+            rows = rows.sortWithinPartitions(self.relation.partition, *self.relation.order)
+        self._write(rows, "append")
 
     def append_new(self, rows: DataFrame) -> None:
         """Add those of the rows, each with its own key, whose key is not stored yet.
@@ -80,32 +108,66 @@ class Table(ABC):
             self.append(new_rows)
 
     @contextmanager
-    def unseen(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Those of the rows whose key is not stored yet, for one write."""
+    def unseen(
+        self, rows: DataFrame, find: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Iterator[DataFrame]:
+        """Those of the rows whose key is not stored yet, for one write.
+
+        ``find`` may give a quicker way to the stored keys among those of the rows.
+        """
         if self.is_empty():
             yield rows
             return
         key = list(self.relation.key)
         with cached(rows):
             # An anti join with the table itself would shuffle all stored keys.
-            known = narrow_to(self._read_key_range_of(rows), rows, key)
+            known = find(rows) if find else narrow_to(self.read_key_range_of(rows), rows, key)
             yield rows.join(known, key, "left_anti")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows belong to and leave all others as they are."""
+    def replace_partitions(self, rows: DataFrame, also: Sequence = ()) -> None:
+        """Replace the partitions that the rows belong to, and empty any others named in ``also``."""
         self._write(self._gathered(rows), "overwrite")
+        if also:
+            for partition in set(map(str, also)) - set(map(str, self.partitions_of(rows))):
+                self._empty_partition(partition)
+
+    def rewrite(self, partitions: list, rows: DataFrame) -> None:
+        """Make the rows, which may be derived from the table, the whole content of some partitions.
 
-    def _read_key_range_of(self, rows: DataFrame) -> DataFrame:
+        A partition without rows ends up empty. Replacing partitions is not atomic, so a copy is
+        kept until it has succeeded, from which the next ``open_table`` finishes a stopped rewrite.
+        """
+        if not partitions:
+            return
+        stage = OwnFolder(self.folder / _STAGING, "rewrite")
+        stage.save(self._shaped(rows))
+        stage.mark(_READY, json.dumps(sorted(map(str, partitions))))
+        self._publish(stage)
+        stage.unmark(_READY)
+        stage.remove()
+
+    def finish_stopped_rewrite(self) -> None:
+        """Publish what a rewrite has staged, if it was stopped after that."""
+        staging = self.folder / _STAGING
+        for name in staging.names():
+            markers = (staging / name).names()
+            if _READY in markers and _PUBLISHED not in markers:
+                self._publish(staging / name)
+                (staging / name).mark(_PUBLISHED)
+
+    def _publish(self, stage: Folder) -> None:
+        rows = self.spark.read.schema(self.relation.schema).parquet(stage.path)
+        self.replace_partitions(rows, json.loads(stage.read_mark(_READY) or "[]"))
+
+    def read_key_range_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows within the days, times and numbers that the keys of rows span.
 
         Other partitions and files are skipped, so a batch costs no more as the table grows.
         """
-        stored, relation = self.read(), self.relation
-        ranged = [
-            name
-            for name in relation.key
-            if name == relation.partition or relation.columns[name] in (LONG, TIMESTAMP)
-        ]
+        relation = self.relation
+        is_keyed = relation.partition in relation.key
+        stored = self.read_partitions(self.partitions_of(rows)) if is_keyed else self.read()
+        ranged = [name for name in relation.key if relation.columns[name] in (LONG, TIMESTAMP)]
         if not ranged:
             return stored
         # Python would receive timestamps in local time, which is ambiguous once a year.
@@ -122,7 +184,11 @@ class Table(ABC):
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rows brought together by partition; Spark splits a large partition over many tasks."""
-        return self._shaped(rows).hint("rebalance", self.relation.partition)
+        return self._shaped(rows).hint("rebalance", *filter(None, [self.relation.partition]))
+
+    def _no_rows(self) -> DataFrame:
+        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in self.relation.columns.items())
+        return self.spark.range(0).select(*nulls).where("false")
 
 
 class FolderTable(Table):
@@ -137,17 +203,35 @@ class FolderTable(Table):
         return self.spark.read.schema(self.relation.schema).parquet(self.folder.path)
 
     def is_empty(self) -> bool:
-        return all(name.startswith(("_", ".")) for name in self.folder.names())
+        return not self._data_names()
+
+    def read_partitions(self, partitions: list) -> DataFrame:
+        """Only the files of these partitions are listed, however many others there are."""
+        wanted = {f"{self.relation.partition}={partition}" for partition in partitions}
+        paths = [(self.folder / name).path for name in self._data_names() if name in wanted]
+        if not paths:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.relation.schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths)
+
+    def _empty_partition(self, partition: str) -> None:
+        if folder := self.partition_folders().get(partition):
+            self._no_rows().drop(self.relation.partition).write.parquet(folder.path, "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.options(partitionOverwriteMode="dynamic", **_write_settings())
+        if self.relation.order:
+            writer = writer.options(**SMALL_PAGES)
         writer.parquet(self.folder.path, mode, self.relation.partition)
 
 
 class CatalogTable(Table):
-    """A table of the session's catalog. One that exists already keeps its file format."""
+    """A table of the session's catalog.
 
-    def __init__(self, spark: SparkSession, relation: Relation, name: str):
+    One that exists already keeps its file format, and may have the form of the relation ``also``.
+    """
+
+    def __init__(self, spark: SparkSession, relation: Relation, name: str, also: Relation | None):
         super().__init__(spark, relation)
         self.name = name
         spark.sql(
@@ -156,7 +240,9 @@ class CatalogTable(Table):
             args={"name": name},
         )
         found = spark.table(name).columns
-        if found != list(relation.columns):
+        if also and found == list(also.columns):
+            self.relation = also
+        elif found != list(relation.columns):
             raise ValueError(f"{name} has the columns {found}, not {list(relation.columns)}")
 
     @cached_property
@@ -173,6 +259,16 @@ class CatalogTable(Table):
         with _session_settings(rows.sparkSession, _write_settings()):
             rows.write.mode(mode).insertInto(self.name)
 
+    def _empty_partition(self, partition: str) -> None:
+        if self.read_partitions([partition]).isEmpty():
+            return
+        day, nulls = date.fromisoformat(partition), ["NULL"] * (len(self.relation.columns) - 1)
+        self.spark.sql(
+            f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION (`{self.relation.partition}` = '{day}') "
+            f"SELECT {', '.join(nulls)} WHERE false",
+            args={"name": self.name},
+        )
+
 
 @contextmanager
 def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
@@ -190,10 +286,22 @@ def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator
                     spark.conf.set(name, value)
 
 
-def open_table(spark: SparkSession, relation: Relation, location: str | None = None) -> Table:
-    """The table at a location, created if absent; without a location, a new scratch table."""
+def open_table(
+    spark: SparkSession,
+    relation: Relation,
+    location: str | None = None,
+    *,
+    also: Relation | None = None,
+) -> Table:
+    """The table at a location, created if absent; without a location, a new scratch table.
+
+    An existing catalog table may instead have the form ``also``, which its ``relation`` then is.
+    """
     if location is None:
         return FolderTable(spark, relation, scratch_folder(spark, relation.name).path)
     if location.startswith(CATALOG_PREFIX):
-        return CatalogTable(spark, relation, location.removeprefix(CATALOG_PREFIX))
-    return FolderTable(spark, relation, location)
+        table = CatalogTable(spark, relation, location.removeprefix(CATALOG_PREFIX), also)
+    else:
+        table = FolderTable(spark, relation, location)
+    table.finish_stopped_rewrite()
+    return table

@@ -1,18 +1,16 @@
-"""Upserts into a plain partitioned table."""
+"""Upserts into a plain partitioned table, at a cost that follows the batch and not the table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.folders import OwnFolder, cached
-from pipewatch.operators.joins import narrow_to
+from pipewatch.operators.joins import narrow_to, sift, stack
+from pipewatch.storage.segments import Segments
 from pipewatch.storage.tables import Table
 
-# Readers of a table skip names that start with an underscore.
-_STAGING = "_staging"
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
+# Pending changes are folded into the table once they reach this share of its size.
+_PENDING_SHARE = 0.25
 
 
 def from_newest(columns: Sequence[str], order: Sequence[str]) -> list[Column]:
@@ -27,54 +25,54 @@ class KeyedTable:
     ``merge`` holds an aggregate for each column besides the key and the partition. Each must be
     unaffected by order and repeats, as ``min``, ``max`` and ``from_newest`` are. Then so is the
     table, and a load that was stopped can be run again.
+
+    An upsert only writes its changes beside the table, and ``read`` applies them. Other readers of
+    the table's files see them after the next ``compact``.
     """
 
     def __init__(self, table: Table, merge: Sequence[Column]):
         self.table = table
         self.merge = merge
-        self._finish_interrupted_upsert()
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        self._key, self._partition = list(table.relation.key), table.relation.partition
+        self._pending = Segments(table.folder / "_changes", table.relation.schema, self._reduced)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Merge changes, any number per key, into the table.
+    def read(self, ever: Column | None = None) -> DataFrame:
+        """The current rows.
 
-        A key stays in the partition in which it was first stored. Finding the changed keys reads
-        only the key columns, and only their partitions are rewritten: usually the last few days.
+        ``ever`` is a filter that stays true for a key once it is, and so can reach the scans.
         """
-        table = self.table
-        key, partition = list(table.relation.key), table.relation.partition
-        self._finish_interrupted_upsert()
-        changes = changes.groupBy(*key).agg(*self.merge, F.min(partition).alias(partition))
-        if table.is_empty():
-            table.append(changes)
-            return
+        stored, changes = self.table.read(), self._pending.read()
+        if ever is not None:
+            stored, changes = stored.where(ever), changes and changes.where(ever)
+        if changes is None:
+            return stored
+        changed = self._applied(sift(stored, changes, self._key), changes)
+        return stack(sift(stored, changes, self._key, keep=False), changed)
 
-        with cached(changes):
-            matched = narrow_to(table.read(), changes, key)
-            touched = table.partitions_of(matched.unionByName(changes))
-            if touched:
-                stored = table.read_partitions(touched).withColumn("_home", F.col(partition))
-                versions = stored.unionByName(changes, allowMissingColumns=True)
-                home = F.coalesce(F.min("_home"), F.min(partition)).alias(partition)
-                self._replace(versions.groupBy(*key).agg(*self.merge, home))
-
-    def _replace(self, rows: DataFrame) -> None:
-        """Replacing partitions is not atomic, so a full copy is kept until it has succeeded."""
-        stage = OwnFolder(self.table.folder / _STAGING, "upsert")
-        staged = stage.save(rows.to(self.table.relation.schema))
-        stage.mark(_READY)
-        self.table.replace_partitions(staged)
-        stage.unmark(_READY)
-        stage.remove()
-
-    def _finish_interrupted_upsert(self) -> None:
-        staging = self.table.folder / _STAGING
-        for name in staging.names():
-            stage = staging / name
-            markers = stage.names()
-            if _READY in markers and _PUBLISHED not in markers:
-                reader = self.table.spark.read.schema(self.table.relation.schema)
-                self.table.replace_partitions(reader.parquet(stage.path))
-                stage.mark(_PUBLISHED)
+    def upsert(self, changes: DataFrame) -> None:
+        """Merge changes, any number per key, into the table."""
+        if self.table.is_empty():
+            self.table.append(self._reduced(changes))
+            return
+        self._pending.append(self._reduced(changes))
+        if self._pending.size() >= _PENDING_SHARE * self.table.size():
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the pending changes in. Only the partitions of changed keys are rewritten."""
+        table, changes = self.table, self._pending.read()
+        if changes is None:
+            return
+        touched = table.partitions_of(stack(narrow_to(table.read(), changes, self._key), changes))
+        table.rewrite(touched, self._applied(table.read_partitions(touched), changes))
+        self._pending.clear()
+
+    def _reduced(self, changes: DataFrame) -> DataFrame:
+        first = F.min(self._partition).alias(self._partition)
+        return changes.groupBy(*self._key).agg(*self.merge, first)
+
+    def _applied(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """A key stays in the partition in which it was first stored."""
+        versions = stack(stored.withColumn("_home", F.col(self._partition)), changes)
+        home = F.coalesce(F.min("_home"), F.min(self._partition)).alias(self._partition)
+        return versions.groupBy(*self._key).agg(*self.merge, home)

@@ -26,6 +26,8 @@ class Activity:
 
     plans: set[str] = field(default_factory=set)
     rows_read: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
+    rows_scanned: int = 0
+    rows_written: int = 0
 
 
 class EventLog:
@@ -66,5 +68,8 @@ class EventLog:
                 stages |= dict.fromkeys(event["Stage IDs"], activity)
             elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
                 rows = event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]
-                stages[event["Stage ID"]].rows_read[event["Stage ID"]].append(rows)
+                activity, metrics = stages[event["Stage ID"]], event["Task Metrics"]
+                activity.rows_read[event["Stage ID"]].append(rows)
+                activity.rows_scanned += metrics["Input Metrics"]["Records Read"]
+                activity.rows_written += metrics["Output Metrics"]["Records Written"]
         return activities

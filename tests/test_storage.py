@@ -8,9 +8,11 @@ from unittest.mock import Mock
 
 import pytest
 
-from pipewatch.folders import SCRATCH_SETTING, materialize, scratch_folder
+from pipewatch.folders import SCRATCH_SETTING, Folder, materialize, scratch_folder
 from pipewatch.functions.columns import named
 from pipewatch.schemas import DATE, LONG, STRING, Relation
+from pipewatch.storage.receipts import append_once
+from pipewatch.storage.segments import Segments
 from pipewatch.storage.tables import Table, open_table
 from pipewatch.storage.upsert import KeyedTable
 from tests.support import frame, values_of
@@ -85,12 +87,14 @@ def test_upsert_rewrites_only_the_partitions_of_changed_keys(table, readings):
     assert not list(folder_of(table).glob("_staging/*"))
 
 
-def test_an_upsert_that_died_while_replacing_is_finished_once(table, readings, monkeypatch):
+def test_an_upsert_that_died_while_replacing_is_finished_once(
+    spark, table, location, readings, monkeypatch
+):
     merge = named(value="max(value)")
     KeyedTable(table, merge).upsert(readings(("a", 1, 1), ("b", 1, 1)))
     replace = table.replace_partitions
 
-    def lose_a_row(rows):
+    def lose_a_row(rows, also):
         replace(rows.where("name = 'a'"))
         raise OSError("stopped")
 
@@ -99,11 +103,46 @@ def test_an_upsert_that_died_while_replacing_is_finished_once(table, readings, m
         KeyedTable(table, merge).upsert(readings(("a", 2, 1)))
     assert content(table) == [("a", 2, 1)]
 
-    KeyedTable(table, merge).upsert(readings(("a", 3, 1)))
-    KeyedTable(table, merge)
+    KeyedTable(open_table(spark, READINGS, location), merge).upsert(readings(("a", 3, 1)))
+    open_table(spark, READINGS, location)
     assert content(table) == [("a", 3, 1), ("b", 1, 1)]
 
 
+def test_a_rewrite_can_leave_a_day_empty(table, readings):
+    table.append(readings(("a", 1, 1), ("b", 1, 2), ("c", 2, 2), ("d", 1, 3)))
+    days = [date(2024, 1, 1), date(2024, 1, 2)]
+    table.rewrite(days, table.read_partitions(days).where("value = 2"))
+    assert content(table) == [("c", 2, 2), ("d", 1, 3)]
+
+
+def test_rows_without_a_key_are_appended_once(spark, table, readings, monkeypatch, tmp_path):
+    table.append(readings(("a", 1, 1)))
+    rows, receipt = readings(("a", 1, 1), ("a", 1, 1), (None, None, 2)), Folder(spark, f"{tmp_path}/r")
+    append = table.append
+
+    def write_one_row(new_rows):
+        append(new_rows.where("name = 'a'").limit(1))
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(table, "append", write_one_row)
+        append_once(table, receipt, lambda: rows)
+    for _ in range(2):
+        append_once(table, receipt, lambda: rows)
+    assert content(table) == [(None, None, 2), *[("a", 1, 1)] * 3]
+
+
+def test_segments_are_merged_and_only_their_maker_removes_them(spark, readings, tmp_path):
+    earlier, later = (Segments(Folder(spark, str(tmp_path)), READINGS.schema) for _ in range(2))
+    assert later.read() is None
+    for number in range(9):
+        (earlier if number < 2 else later).append(readings(("a", number, 1)))
+    assert values_of(later.read(), "value") == [(number,) for number in range(9)]
+    assert len(later.read().inputFiles()) == 2 and len(list(tmp_path.iterdir())) == 4
+    later.clear()
+    assert earlier.read() is None
+
+
 def test_a_catalog_table_with_other_columns_is_refused(spark):
     spark.sql("CREATE TABLE unrelated (value bigint, name string, day date) USING parquet")
     with pytest.raises(ValueError, match="has the columns"):
@@ -115,7 +154,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark, readings):
     assert files and all(spark.conf.get(SCRATCH_SETTING) in file for file in files)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = Mock(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SCRATCH_SETTING):
         scratch_folder(Mock(conf={}, sparkContext=context), "test")
