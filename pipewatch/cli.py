@@ -20,7 +20,9 @@ from pipewatch.settings import MAILING
 from pipewatch.storage.outbox import Outbox
 
 _SPAN_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
-_CURRENT_TIME = "as_of"
+
+# The options whose default follows the clock, with how long before the present it lies.
+_RELATIVE_TIMES = {"as_of": (timedelta(0), "now"), "learn_before": (timedelta(7), "a week ago")}
 
 
 def moment(text: str) -> datetime:
@@ -56,8 +58,10 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
         (kind,) = (member for member in get_args(kind) if member is not NoneType)
     shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
     details: dict[str, Any] = {"default": default, "help": f"default: {shown}" if shown else None}
-    if name == _CURRENT_TIME:
-        details = {"default": datetime.now(UTC).replace(microsecond=0), "help": "default: now"}
+    if name in _RELATIVE_TIMES:
+        ago, shown = _RELATIVE_TIMES[name]
+        now = datetime.now(UTC).replace(microsecond=0)
+        details = {"default": now - ago, "help": f"default: {shown}"}
     if get_origin(kind) in (Sequence, tuple):
         details["nargs"], kind = "*", get_args(kind)[0]
     if kind is bool:

@@ -115,7 +115,8 @@ def run_anomaly_scores(
     Scores are in standard deviations. Norms come from medians and quartiles, which the anomalies
     themselves hardly move. ``factor`` and ``task_id`` point to the cause of the highest score. A
     run ``is_anomaly`` if that passes ``threshold`` although the run has not failed and no gap is
-    over the limit, so that the fixed checks are silent about it.
+    over the limit; ``breaks_fixed_limit`` marks those two cases. Run-time limits are not looked at,
+    so an anomaly may be an overrun as well.
     """
     inputs = Inputs(spark, source)
     gaps = task_gaps(run_sequences(inputs.runs, inputs.definitions, inputs.tasks))

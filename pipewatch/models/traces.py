@@ -141,18 +141,19 @@ def error_trace_clusters(
 
     The groups are learned from the failures before ``learn_before``, or from all if there are
     none. Later failures are marked ``is_new``. A failure ``is_novel`` if it has less than
-    ``similarity`` with its group, which suggests a cause not seen before. ``cluster_label`` is the
-    group's most frequent error message.
+    ``similarity`` with its group, which suggests a cause not seen before; without earlier failures
+    that cannot be told, and it is null. ``cluster_label`` is the group's most frequent error message.
     """
     jobs = failed_jobs(Inputs(spark, source).job_results)
     traces = describe_traces(jobs).dropDuplicates(list(INSTANCE))
     traces = traces.withColumn("is_new", F.col("finished_at") >= instant(learn_before))
     traces = materialize(traces, "described-traces")
+    earlier = traces.where("NOT is_new")
+    has_past = not earlier.isEmpty()
     if traces.isEmpty():
         assigned = traces.withColumns({"cluster_id": F.lit(0), "similarity": F.lit(1.0)})
     else:
-        earlier = traces.where("NOT is_new")
-        known = traces if earlier.isEmpty() else earlier
+        known = earlier if has_past else traces
         assigned = TraceClusters.learn(known, prototypes, similarity).assign(traces)
     assigned = materialize(assigned.drop(*_SHARES), "assigned-traces")
 
@@ -169,5 +170,5 @@ def error_trace_clusters(
         "cluster_label",
         "similarity",
         "is_new",
-        f"similarity < {float(similarity)} AS is_novel",
+        f"if({has_past}, similarity < {float(similarity)}, NULL) AS is_novel",
     )

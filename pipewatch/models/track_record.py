@@ -2,16 +2,17 @@
 
 There are too many DAGs and tasks to give each a coefficient of its own. Instead, every grouping
 contributes its group's past mean as one feature, drawn toward a broader mean where the record is
-short, and a generalised linear model learns how far to trust each. Both steps are aggregations, so
-neither the number of groups nor the size of one matters.
+short. A generalised linear model starts from the narrowest group's mean and learns a correction from
+all of them. A ridge penalty keeps that correction near zero until there is evidence for it, so one
+method serves any number of examples. Both steps are aggregations, so neither the number of groups
+nor the size of one matters.
 """
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from typing import Literal
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ _UNSEEN_FOLD = -1
 _HALF_LIFE = timedelta(days=28)
 _LEAST_WEIGHT = 0.01
 _LEAST_RATE = 1e-4
-# With fewer examples than this, fitted coefficients would be mostly noise.
-_LEAST_EXAMPLES = 200
+_RIDGE_PENALTY = 5.0
+_MAX_STEPS = 25
+_TOLERANCE = 1e-3
 
 
 def predict_from_track_record(
@@ -52,26 +54,14 @@ def predict_from_track_record(
     fold = F.when(known, F.pmod(F.hash("dag_id", "run_id"), _FOLDS)).otherwise(_UNSEEN_FOLD)
     cells = materialize(
         examples.groupBy(*keys, fold.alias("fold")).agg(
-            *named(
-                examples=F.count_if(known),
-                weight=F.sum(weight),
-                total=F.sum(weight * outcome.cast("double")),
-            )
+            *named(weight=F.sum(weight), total=F.sum(weight * outcome.cast("double")))
         ),
         "track-record",
     )
-    count, mean, varies = cells.agg(
-        F.expr("coalesce(sum(examples), 0)"),
-        F.expr("coalesce(try_divide(sum(total), sum(weight)), 0)"),
-        F.expr("max(try_divide(total, weight)) - min(try_divide(total, weight)) > 1e-9"),
-    ).first()
-
-    featured = _with_group_means(cells, groupings, mean, prior_weight)
-    features = [_feature(grouping) for grouping in groupings]
-    if count >= _LEAST_EXAMPLES and varies:
-        predicted = _blend(materialize(featured, "group-means"), features, family)
-    else:
-        predicted = featured.withColumn("prediction", F.col(features[-1]))
+    mean = cells.agg(F.expr("coalesce(try_divide(sum(total), sum(weight)), 0)")).first()[0]
+
+    featured = materialize(_with_group_means(cells, groupings, mean, prior_weight), "group-means")
+    predicted = _blend(featured, [_feature(grouping) for grouping in groupings], mean, family)
     predictions = predicted.where(F.col("fold") == _UNSEEN_FOLD).select(*keys, "prediction")
     return lookup(examples.where(~known), predictions, keys)
 
@@ -110,17 +100,32 @@ def _with_group_means(
     return featured
 
 
-def _blend(cells: DataFrame, features: list[str], family: Family) -> DataFrame:
-    label = F.try_divide("total", "weight")
-    if family == "binomial":
-        label = F.least(label, F.lit(1.0))
-        cells = cells.withColumns({name: _log_odds(F.col(name)) for name in features})
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(cells)
-    regression = GeneralizedLinearRegression(
-        family=family, weightCol="weight", regParam=1e-3, tol=1e-3
-    )
-    model = regression.fit(vectors.where(F.col("fold") != _UNSEEN_FOLD).withColumn("label", label))
-    return model.transform(vectors)
+def _blend(cells: DataFrame, means: list[str], overall: float, family: Family) -> DataFrame:
+    """Add the ``prediction``. Each step of Newton's method is one aggregate over the cells."""
+    link = _log_odds if family == "binomial" else lambda mean: mean
+    features = [F.lit(1.0), *(link(F.col(name)) - link(F.lit(overall)) for name in means)]
+    cells = cells.withColumns({"x": F.array(*features), "offset": link(F.col(means[-1]))})
+    variance = "prediction * (1 - prediction)" if family == "binomial" else "1"
+    terms = range(len(features))
+    gradient = [f"sum((total - weight * prediction) * x[{i}])" for i in terms]
+    curvature = [f"sum(weight * {variance} * x[{i}] * x[{j}])" for i in terms for j in terms]
+
+    def predicted(coefficients: np.ndarray) -> DataFrame:
+        score = sum((F.col("x")[i] * float(coefficients[i]) for i in terms), F.col("offset"))
+        prediction = 1 / (1 + F.exp(-score)) if family == "binomial" else score
+        return cells.withColumn("prediction", prediction)
+
+    coefficients, penalty = np.zeros(len(terms)), _RIDGE_PENALTY * np.eye(len(terms))
+    for _ in range(_MAX_STEPS):
+        known = predicted(coefficients).where(F.col("fold") != _UNSEEN_FOLD)
+        sums = np.array([total or 0.0 for total in known.selectExpr(*gradient, *curvature).first()])
+        slope, *hessian = sums.reshape(-1, len(terms))
+        step = np.linalg.solve(hessian + penalty, slope - penalty @ coefficients)
+        # Far from the optimum a full step can overshoot.
+        coefficients += step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < _TOLERANCE:
+            break
+    return predicted(coefficients)
 
 
 def _log_odds(rate: Column) -> Column:

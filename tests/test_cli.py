@@ -23,6 +23,8 @@ def test_every_job_is_a_command_with_its_own_defaults_but_the_present_time(name)
     given, defaults = options(f"{name} inputs"), dict(all_jobs()[name].__kwdefaults__ or {})
     if defaults.pop("as_of", None):
         assert datetime.now(UTC) - given.pop("as_of") < timedelta(days=1)
+    if defaults.pop("learn_before", None):
+        assert (datetime.now(UTC) - given.pop("learn_before")).days == 7
     assert given == defaults
 
 

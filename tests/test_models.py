@@ -10,9 +10,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from pipewatch.functions.columns import named
 from pipewatch.models.behaviour import dag_behaviour_clusters, run_anomaly_scores
 from pipewatch.models.forecasts import run_overrun_risk, task_duration_forecast, task_failure_risk
 from pipewatch.models.traces import error_trace_clusters
+from pipewatch.models.track_record import predict_from_track_record
 from pipewatch.settings import LAST_WEEK_START
 from pipewatch.sources.inputs import Inputs
 from tests.support import in_parallel, stated, write_inputs
@@ -177,3 +179,22 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark, tmp_path):
         ["3", "retries", "long"],
     ]
     assert scores[scores.breaks_fixed_limit].run_id.tolist() == ["4"]
+
+
+def test_one_more_example_hardly_moves_a_forecast(spark):
+    def predict(count: int) -> np.ndarray:
+        due = F.when(F.col("id") < 0, LAST_WEEK_START).otherwise(LAST_WEEK_START - timedelta(1))
+        examples = spark.range(-40, count).select(
+            "id", *named(dag_id="pmod(id, 4)", task_id="pmod(id, 40)", run_id="id", execution_date=due)
+        )
+        outcome, groupings = F.expr("pmod(hash(id), 5) < dag_id"), [["dag_id"], ["task_id"]]
+        found = predict_from_track_record(examples, outcome, groupings, LAST_WEEK_START, "binomial", 4)
+        return found.orderBy("id").toPandas().prediction.to_numpy()
+
+    assert np.abs(predict(199) - predict(200)).mean() < 0.01
+    assert np.isfinite(predict(0)).all() and np.isfinite(predict(1)).all()
+
+
+def test_nothing_is_called_novel_without_earlier_failures(spark, awkward):
+    found = error_trace_clusters(spark, awkward, learn_before=LAST_WEEK_START - timedelta(999))
+    assert found.select("is_new", "is_novel").distinct().collect() == [(True, None)]
