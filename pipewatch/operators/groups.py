@@ -43,6 +43,9 @@ def by_group_size(
     ``split`` costs more shuffles, so only the hot keys pay for it. Finding them takes one pass
     over the key columns. With ``balance``, a group is also split if it alone would fill more than
     half of an average shuffle partition.
+
+    The two ways scan their rows several times. So if any group is large, the rows are stored once,
+    and their source is read only twice; pass no columns that are not needed.
     """
     spark = rows.sparkSession
     limit = F.lit(int(spark.conf.get(MAX_GROUP_SETTING, str(_MAX_GROUP_DEFAULT))))
@@ -57,6 +60,7 @@ def by_group_size(
     listed = [str(row[0]) for row in crowded.take(_MAX_LISTED_GROUPS + 1)]
     if not listed:
         return whole(rows)
+    digested = materialize(digested, "grouped-rows")
     if len(listed) <= _MAX_LISTED_GROUPS:
         is_large = F.expr(f"_group IN ({', '.join(listed)})")
         small, large = digested.where(~is_large), digested.where(is_large)

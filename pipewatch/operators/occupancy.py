@@ -22,6 +22,7 @@ def occupancy(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     microseconds the time from the first start to the last end (``span``), the part of it in which
     none is open (``idle``) and the sum of their lengths (``work``).
     """
+    intervals = intervals.select(*keys, "start_date", "end_date")
     return by_group_size(
         intervals, keys, partial(_sweep, keys=keys), partial(_sweep_in_slices, keys=keys)
     )
