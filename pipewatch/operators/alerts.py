@@ -24,6 +24,11 @@ MESSAGES = {
         "<p>In run {run_id} of {dag_id}, {task_id} had still not started {threshold} minutes"
         " after {previous_task_id} ended.</p>",
     ),
+    "stall": (
+        "{task_id} in {dag_id} is not starting",
+        "<p>In run {run_id} of {dag_id}, {task_id} is still waiting more than {threshold} minutes"
+        " after {previous_task_id} ended.</p>",
+    ),
     "runtime": (
         "{dag_id} is over its run-time limit",
         "<p>Run {run_id} of {dag_id} has not succeeded within {threshold} minutes"
@@ -35,6 +40,8 @@ MESSAGES = {
         ' <a href="{detail}">Open its log</a>.</p>',
     ),
     "job_failure": ("A cluster job failed", "<pre>{detail}</pre>"),
+    "table_down": ("{detail} went down", "<p>The table {detail} is now UNAVAILABLE.</p>"),
+    "table_back": ("{detail} is back", "<p>The table {detail} is now AVAILABLE.</p>"),
 }
 
 # The message of an alert type that is not listed above, such as that of a custom check.

@@ -1,6 +1,10 @@
 """Alerts from the change feed. Each is posted to the outbox once and never withdrawn.
 
 The watchlist is read anew for every micro-batch. Each job returns the outbox's alerts of its types.
+
+A stop is a pause: clock marks that later arrivals could still change stay open for the next start.
+``feed_ended`` says that nothing more will come, as is also the case for a dry run, which has neither
+an outbox nor a checkpoint to resume from.
 """
 
 from datetime import timedelta
@@ -9,8 +13,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewatch.functions.times import ceil_tick, deadline_on, elapsed_minutes, local_day, tick_time
+from pipewatch.functions.times import (
+    HOUR,
+    ceil_tick,
+    deadline_on,
+    elapsed_minutes,
+    floor_tick,
+    local_day,
+    shifted,
+    tick_time,
+)
 from pipewatch.operators import checks
+from pipewatch.operators.joins import lookup, stack
 from pipewatch.operators.ordering import oldest
 from pipewatch.operators.runs import (
     exclude_backfills,
@@ -31,11 +45,19 @@ from pipewatch.settings import (
     Deadline,
     Mailing,
 )
-from pipewatch.sources.inputs import Source, scan
+from pipewatch.sources.inputs import Inputs, Source, scan
 from pipewatch.storage.outbox import Outbox
 from pipewatch.streaming.feed import greatest_over_time, overlap, watch_feed
+from pipewatch.streaming.memory import ActiveRuns, CurrentRuns
 from pipewatch.streaming.runner import CATCH_UP, Streaming
 
+# How long a silent run is kept at hand for the stall check, before it has to be fetched back.
+_QUIET_TIME = 6 * HOUR
+
+
+def _has_ended(feed_ended: bool, outbox: str | None, stream: Streaming) -> bool:
+    return feed_ended or not (outbox or stream.checkpoint)
+
 
 def _handovers(tasks: DataFrame, end_tick: int) -> DataFrame:
     """Spans in which a task stands started and one at the position before it stands ended."""
@@ -61,6 +83,7 @@ def stream_monitor_alerts(
     outbox: str | None = None,
     mailing: Mailing = MAILING,
     stream: Streaming = CATCH_UP,
+    feed_ended: bool = False,
 ) -> DataFrame:
     """Run the monitor's three checks on the change feed, at every clock mark of ``interval``.
 
@@ -88,10 +111,13 @@ def stream_monitor_alerts(
             checks.exhausted_retries(failed_tasks(tasks), base_url),
         )
         findings = checks.as_findings(*(part.withColumn("raised_at", first_mark) for part in found))
-        messages.post(oldest(findings, FINDINGS.key, ["raised_at"]), config, "raised_at", once=True)
+        messages.send(oldest(findings, FINDINGS.key, ["raised_at"]), config, "raised_at", once=True)
 
     checkpoint = stream.checkpoint_of("monitor_alerts", messages.table)
-    watch_feed(source, stream, checkpoint, partial(ceil_tick, step=interval), lateness, check)
+    rank = "if(task_id IS NULL AND NOT is_backfill, execution_date, NULL)"
+    focus = CurrentRuns(rank, can_fall=True)
+    next_mark, ended = partial(ceil_tick, step=interval), _has_ended(feed_ended, outbox, stream)
+    watch_feed(source, stream, checkpoint, next_mark, lateness, check, focus, ended)
     raised = messages.of_types("start_gap", "runtime", "retries_exhausted")
     return raised.selectExpr(*FINDINGS.key, "raised_at")
 
@@ -105,6 +131,7 @@ def stream_deadline_alerts(
     outbox: str | None = None,
     mailing: Mailing = MAILING,
     stream: Streaming = CATCH_UP,
+    feed_ended: bool = False,
 ) -> DataFrame:
     """Alert each day on the watched DAGs whose current run has unfinished tasks at the deadline.
 
@@ -127,15 +154,77 @@ def stream_deadline_alerts(
         unfinished = unfinished_by_run(daily, deadline.ignored_tasks, [*RUN, "tick"])
         passed_at = deadline_on(F.date_from_unix_date("tick"), deadline)
         findings = checks.missed_deadlines(unfinished, deadline)
-        messages.post(findings, config, passed_at, once=True, distinguish=["raised_at"])
+        messages.send(findings, config, passed_at, once=True, distinguish=["raised_at"])
 
     checkpoint = stream.checkpoint_of("deadline_alerts", messages.table)
-    watch_feed(source, stream, checkpoint, next_deadline, lateness, check)
+    focus, ended = CurrentRuns("due", can_fall=False), _has_ended(feed_ended, outbox, stream)
+    watch_feed(source, stream, checkpoint, next_deadline, lateness, check, focus, ended)
     return messages.of_types("deadline").selectExpr(
         "dag_id", "raised_at AS deadline_at", "run_id", "bigint(observed) AS unfinished_tasks"
     )
 
 
+def stream_stall_alerts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    interval: timedelta = MONITOR_INTERVAL,
+    lateness: timedelta = FEED_LATENESS,
+    max_gap_minutes: float = MAX_GAP_MINUTES,
+    outbox: str | None = None,
+    mailing: Mailing = MAILING,
+    stream: Streaming = CATCH_UP,
+    feed_ended: bool = False,
+) -> DataFrame:
+    """Alert while a task is still not starting, long after the task before it in the list ended.
+
+    The start-gap check speaks only once the task has started. This one needs no further update of
+    the run, so it also notices a scheduler that has stalled. In any run of a watched DAG, a task
+    waits while the feed has nothing on it or shows it without a state or queued. Clock marks and
+    ``lateness`` work as in the streaming monitor.
+    """
+    messages = Outbox(spark, outbox, mailing)
+
+    def first_overdue_tick() -> Column:
+        return floor_tick(shifted("end_date", timedelta(minutes=max_gap_minutes)), interval) + 1
+
+    def check(standings: DataFrame, config: DataFrame, end_tick: int) -> None:
+        tasks = standings.where("task_id IS NOT NULL")
+        successors = Inputs(spark, source).definitions.selectExpr(
+            "dag_id",
+            "inline(transform(task_ids, (id, n) ->"
+            " struct(id AS previous_task_id, get(task_ids, n + 1) AS task_id)))",
+        )
+        ended = (
+            tasks.where("end_date IS NOT NULL")
+            .withColumn("from_tick", F.greatest("from_tick", first_overdue_tick()))
+            .selectExpr(*RUN, "task_id AS previous_task_id", "end_date", "from_tick", "until_tick")
+        )
+        due = lookup(ended, successors.where("task_id IS NOT NULL"), [*DAG, "previous_task_id"])
+        waiting = stack(
+            tasks.groupBy(*INSTANCE).agg(F.min("from_tick").alias("until_tick")),
+            tasks.where("state IS NULL OR state = 'queued'"),
+        ).select(*INSTANCE, "from_tick", "until_tick")
+        stalls = (
+            oldest(overlap(due, waiting, INSTANCE, "left"), INSTANCE, ["from_tick"])
+            .withColumn("raised_at", tick_time("from_tick", interval))
+            .withColumn("observed", elapsed_minutes("end_date", "raised_at"))
+        )
+        findings = checks.finding(stalls, "stall", threshold=F.lit(max_gap_minutes))
+        messages.send(findings, config, "raised_at", once=True)
+
+    def last_tick_of_interest() -> Column:
+        return F.greatest(F.col("from_tick") + _QUIET_TIME // interval, first_overdue_tick())
+
+    checkpoint = stream.checkpoint_of("stall_alerts", messages.table)
+    focus = ActiveRuns(last_tick_of_interest)
+    next_mark, ended = partial(ceil_tick, step=interval), _has_ended(feed_ended, outbox, stream)
+    watch_feed(source, stream, checkpoint, next_mark, lateness, check, focus, ended)
+    return messages.of_types("stall").selectExpr(
+        *INSTANCE, "previous_task_id", "raised_at", "observed AS waiting_minutes"
+    )
+
+
 def stream_retry_alerts(
     spark: SparkSession,
     source: Source,
@@ -154,7 +243,7 @@ def stream_retry_alerts(
     def post(batch: DataFrame, _: int) -> None:
         config = scan(spark, source, DAG_CONFIG)
         findings = watched(oldest(batch, [*INSTANCE, "execution_date"], UPDATE_ORDER), config)
-        messages.post(findings, config, "received_at", once=True, distinguish=["execution_date"])
+        messages.send(findings, config, "received_at", once=True, distinguish=["execution_date"])
 
     updates = stream.read(spark, source, STATE_UPDATES).where("task_id IS NOT NULL")
     exhausted = checks.exhausted_retries(failed_tasks(updates), base_url)

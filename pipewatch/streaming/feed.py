@@ -5,8 +5,9 @@ or task, together with the ticks at which it is the newest: from ``from_tick`` u
 ``until_tick``. A check is an ordinary DataFrame query over standings. It covers all ticks of a
 micro-batch at once, also those at which a DAG has sent nothing.
 
-The standings that still matter are carried from batch to batch as a table. Keyed state per DAG
-would do the same with less code, but would send all updates of a busy DAG through one task.
+The standings that a check is likely to need again are carried from batch to batch as a table, and
+the others are set aside (see ``memory``). Keyed state per DAG would do the same with less code, but
+would send all updates of a busy DAG through one task.
 """
 
 import json
@@ -22,8 +23,9 @@ from pipewatch.functions.columns import named
 from pipewatch.functions.times import shifted
 from pipewatch.operators.joins import lookup
 from pipewatch.operators.runs import watched
-from pipewatch.schemas import DAG, DAG_CONFIG, INSTANCE, STATE_UPDATES, UPDATE_ORDER
+from pipewatch.schemas import DAG_CONFIG, INSTANCE, STATE_UPDATES, UPDATE_ORDER
 from pipewatch.sources.inputs import Source, scan
+from pipewatch.streaming.memory import Archive, Focus
 from pipewatch.streaming.runner import Streaming
 
 _CLOCK = "_CLOCK"
@@ -39,16 +41,23 @@ def watch_feed(
     next_tick: Callable[[Column], Column],
     lateness: timedelta,
     check: Check,
+    focus: Focus,
+    ended: bool,
 ) -> None:
     """Stream the watched DAGs' updates, and hand every tick to ``check`` once it is settled.
 
     ``next_tick`` gives the first tick at or after a time. After a failure, ``check`` may get the
     same ticks again. Updates should land in the order of ``received_at``; one that does not still
     takes effect, but only from the first tick that is open by then.
+
+    A stop is only a pause, unless the caller knows that the feed has ``ended``. Then the ticks that
+    wait for nothing but later arrivals are checked as well.
     """
-    watcher = _Watcher(source, checkpoint / "standings", next_tick, lateness, check)
+    archive = Archive(checkpoint / "retired", focus)
+    watcher = _Watcher(source, checkpoint / "standings", next_tick, lateness, check, archive)
     stream.run(stream.read(checkpoint.spark, source, STATE_UPDATES), watcher, checkpoint)
-    watcher.finish()
+    if ended:
+        watcher.finish()
 
 
 def on_time(updates: DataFrame, lateness: timedelta) -> DataFrame:
@@ -88,14 +97,19 @@ def greatest_over_time(
     )
 
 
-def overlap(spans: DataFrame, timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut spans to where they meet those of a timeline, which has at most one per key and tick."""
+def overlap(
+    spans: DataFrame, timeline: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Cut spans to where they meet those of a timeline, which has at most one per key and tick.
+
+    With ``how`` left, a span stays whole if the timeline lacks its key.
+    """
     other = timeline.withColumnsRenamed({"from_tick": "_from", "until_tick": "_until"})
     shared = {
         "from_tick": F.greatest("from_tick", "_from"),
         "until_tick": F.least("until_tick", "_until"),
     }
-    met = lookup(spans, other, keys).withColumns(shared).where("from_tick < until_tick")
+    met = lookup(spans, other, keys, how).withColumns(shared).where("from_tick < until_tick")
     return met.drop("_from", "_until")
 
 
@@ -121,6 +135,7 @@ class _Watcher:
     next_tick: Callable[[Column], Column]
     lateness: timedelta
     check: Check
+    archive: Archive
     _own_snapshot: OwnFolder | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -141,7 +156,7 @@ class _Watcher:
         first_tick = None
         if earlier_clock:
             first_tick = earlier_clock.first_open_tick
-            updates = updates.unionByName(_still_needed(self._read(name), first_tick))
+            updates = updates.unionByName(self.archive.carry(self._read(name), updates, first_tick))
         snapshot = OwnFolder(self.folder, prefix)
         standings = snapshot.save(watched(_standings(updates), self._watchlist()))
         self._settle(standings, first_tick, clock.first_open_tick)
@@ -208,22 +223,3 @@ def _standings(updates: DataFrame) -> DataFrame:
             *named(until_tick=F.lead("from_tick").over(in_order), due=F.max("due").over(in_order)),
         )
     )
-
-
-def _still_needed(standings: DataFrame, first_open_tick: int) -> DataFrame:
-    """What later ticks can depend on: unsettled updates, and each DAG's current and newer runs.
-
-    So the state grows with the number of declared tasks, but not with the length of the feed.
-    """
-    settled = f"from_tick < {first_open_tick}"
-    leaders = (
-        standings.where(f"{settled} AND task_id IS NULL AND due IS NOT NULL")
-        .groupBy(*DAG)
-        .agg(*named(leader="max((due, run_id))"))
-    )
-    in_force = standings.where(f"until_tick IS NULL OR until_tick > {first_open_tick}")
-    return (
-        lookup(in_force, leaders, DAG, "left")
-        .where(f"NOT ({settled}) OR due IS NOT NULL AND ((due, run_id) < leader) IS NOT TRUE")
-        .drop("leader", "until_tick")
-    )
