@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pipewatch.folders import cached
 from pipewatch.functions.columns import named
-from pipewatch.functions.times import DAY, floor_tick, tick_time, utc_day
+from pipewatch.functions.times import floor_tick, in_micros, micros, shifted, tick_time, utc_day
 from pipewatch.operators.joins import lookup, narrow_to, sift, stack
 from pipewatch.operators.ordering import with_session
 from pipewatch.operators.tasks import distinct_failures
@@ -36,6 +36,13 @@ FAILURE_WINDOWS = Relation(
     partition="day",
 )
 
+OUTCOMES = Relation(
+    "attempt_outcomes",
+    dict(update_id=LONG, state=STRING, observed_at=TIMESTAMP, day=DATE),
+    key=("update_id", "observed_at", "day"),
+    partition="day",
+)
+
 FAILURE_RECORDS = Relation(
     "failure_records",
     dict(**TASK_FAILURES.columns, slot=LONG, day=DATE),
@@ -60,10 +67,6 @@ BURSTS = Relation(
 )
 
 
-def _interval(span: timedelta) -> str:
-    return f"{span.total_seconds()} seconds"
-
-
 def stream_failure_windows(
     spark: SparkSession,
     source: Source,
@@ -71,35 +74,46 @@ def stream_failure_windows(
     length: timedelta = timedelta(minutes=15),
     slide: timedelta = timedelta(minutes=5),
     lateness: timedelta = FEED_LATENESS,
-    landing_delay: timedelta = DAY,
     table: str | None = None,
     stream: Streaming = CATCH_UP,
 ) -> DataFrame:
     """Track the share of failing task attempts across all DAGs in sliding windows.
 
-    Updates that took longer than ``lateness`` to be received are not counted. The watermark
-    follows the time of receipt: it lets files land out of order by up to ``landing_delay``, and
-    bounds the ids that are remembered to recognise repeats. The counts are never evicted, since
-    there is only one row per window. Returns the stored windows.
+    Updates that took longer than ``lateness`` to be received are not counted. All others count
+    once, in whatever order their files land: they are stored, and the windows that a batch touches
+    are counted again. A watermark would drop those of a delayed file. Returns the stored windows.
     """
     states = {"succeeded": "success", "failed": "failed", "retried": "up_for_retry"}
+    counts = named(**{name: f"count_if(state = '{state}')" for name, state in states.items()})
     # A window's counts only grow, so the greatest is the newest.
     merge = named(**{name: f"max({name})" for name in states})
     windows = KeyedTable(open_table(spark, FAILURE_WINDOWS, table), merge)
+    outcomes = open_table(spark, OUTCOMES, (windows.table.folder / "_state" / "outcomes").path)
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        spans = (f"{span.total_seconds()} seconds" for span in (length, slide))
+        return rows.withColumn("window_start", F.window("observed_at", *spans)["start"])
+
+    def recount(batch: DataFrame, _: int) -> None:
+        arrived = batch.dropDuplicates(["update_id"]).withColumn("day", utc_day("observed_at"))
+        outcomes.append_new(arrived)
+        first, last = batch.agg(micros(F.min("observed_at")), micros(F.max("observed_at"))).first()
+        if first is None:
+            return
+        width = in_micros(length)
+        reach = (F.timestamp_micros(F.lit(at)) for at in (first - width, last + width))
+        around = F.sequence(*(utc_day(shifted("observed_at", way * length)) for way in (-1, 1)))
+        days = outcomes.partitions_of(batch.select(F.explode(around).alias("day")))
+        nearby = outcomes.read_partitions(days).where(F.col("observed_at").between(*reach))
+        # Windows at the rim are counted only in part, and so lose against their stored counts.
+        totals = in_windows(nearby).groupBy("window_start").agg(*counts)
+        windows.upsert(totals.withColumn("day", utc_day("window_start")))
 
     attempts = on_time(stream.read(spark, source, STATE_UPDATES), lateness).where(
         F.col("task_id").isNotNull() & F.col("state").isin(*states.values())
     )
-    counts = (
-        attempts.select("update_id", "state", "observed_at", "received_at")
-        .withWatermark("received_at", _interval(landing_delay))
-        .dropDuplicates(["update_id", "received_at"])
-        .groupBy(F.window("observed_at", _interval(length), _interval(slide)))
-        .agg(*named(**{name: f"count_if(state = '{state}')" for name, state in states.items()}))
-        .select(*named(window_start="window.start", day=utc_day("window.start")), *states)
-    )
     checkpoint = stream.checkpoint_of("failure_windows", windows.table)
-    stream.run(counts, lambda batch, _: windows.upsert(batch), checkpoint, output_mode="update")
+    stream.run(attempts.select("update_id", "state", "observed_at"), recount, checkpoint)
     return windows.read().selectExpr(
         "window_start", *states, "(failed + retried) / (succeeded + failed + retried) failure_share"
     )
@@ -123,8 +137,8 @@ class _Bursts:
         hidden = self.stored.table.folder / "_state"
         self.records = open_table(spark, FAILURE_RECORDS, (hidden / "records").path)
 
-    def read(self) -> DataFrame:
-        return self.stored.read().where(F.col("slot") == self._slot("burst_start"))
+    def read(self, ever: Column | None = None) -> DataFrame:
+        return self.stored.read(ever).where(F.col("slot") == self._slot("burst_start"))
 
     def absorb(self, batch: DataFrame, _: int) -> None:
         """Store a batch's new records, and recompute only the bursts that they could touch."""
@@ -139,7 +153,12 @@ class _Bursts:
     def _recompute_near(self, slots: DataFrame) -> None:
         key = list(BURSTS.key)
         nearby = slots.selectExpr("dag_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
-        spans = self.read().select("dag_id", "burst_start", "burst_end")
+        first, last = slots.agg(F.min("slot") - 1, F.max("slot") + 2).first()
+        if first is None:
+            return
+        start, end = (tick_time(F.lit(slot).cast("long"), self.gap) for slot in (first, last))
+        in_reach = (F.col("burst_end") >= start) & (F.col("burst_start") < end)
+        spans = self.read(in_reach).select("dag_id", "burst_start", "burst_end")
         touched = narrow_to(self._per_slot(spans), nearby, key).drop("slot").distinct()
         scope = (
             stack(slots, self._per_slot(touched))

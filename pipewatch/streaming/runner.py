@@ -36,14 +36,10 @@ class Streaming:
         return Folder(table.spark, self.checkpoint or f"{table.folder.path}/_checkpoints/{job}")
 
     def run(
-        self,
-        stream: DataFrame,
-        sink: Callable[[DataFrame, int], object],
-        checkpoint: Folder,
-        output_mode: str = "append",
+        self, stream: DataFrame, sink: Callable[[DataFrame, int], object], checkpoint: Folder
     ) -> None:
         """Feed each micro-batch and its number to the sink until the stream ends or fails."""
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+        writer = stream.writeStream.foreachBatch(sink)
         if self.every is None:
             writer = writer.trigger(availableNow=True)
         else:
