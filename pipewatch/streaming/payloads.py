@@ -28,6 +28,7 @@ from pipewatch.sources.payloads import (
     first_listed_run,
     listed_tasks,
 )
+from pipewatch.storage.receipts import append_once
 from pipewatch.storage.tables import open_table
 from pipewatch.storage.upsert import KeyedTable
 from pipewatch.streaming.runner import CATCH_UP, Streaming
@@ -40,6 +41,13 @@ TRACED_HISTORY = Relation(
     partition="date",
 )
 
+SEEN_RESPONSES = Relation(
+    "seen_responses",
+    dict(poll_id=LONG, run_id=STRING, batch=LONG, day=DATE),
+    key=(*RESPONSE, "day"),
+    partition="day",
+)
+
 POLL_MATCHES = Relation(
     "poll_matches",
     dict(
@@ -62,16 +70,30 @@ def stream_task_history(
 
     A response counts once, however late it or a repeat of it arrives. The table itself tells what
     has been seen, so the stream needs neither a watermark nor state that grows. For that it stores
-    each row's origin as well, and so cannot share a table with the batch jobs.
+    each row's origin as well. A catalog table that exists with just the columns of the batch jobs
+    is used as it is, and the origins are then noted beside the checkpoint.
     """
-    history = open_table(spark, TRACED_HISTORY, table)
+    history = open_table(spark, TRACED_HISTORY, table, also=TASK_HISTORY)
+    checkpoint = stream.checkpoint_of("task_history", history)
+
+    def rows_of(responses: DataFrame) -> DataFrame:
+        return task_history_rows(listed_tasks(decode_task_payloads(responses)), "fetched_at")
+
+    def first_arrivals(batch: DataFrame, number: int) -> DataFrame:
+        seen = open_table(spark, SEEN_RESPONSES, (checkpoint / "seen").path)
+        arrived = batch.select(*RESPONSE, *named(batch=f"{number}L", day=utc_day("fetched_at")))
+        seen.append_new(arrived.distinct())
+        new = seen.read_key_range_of(arrived).where(F.col("batch") == number)
+        return batch.join(new, list(RESPONSE), "left_semi")
 
-    def append(batch: DataFrame, _: int) -> None:
-        tasks = listed_tasks(decode_task_payloads(batch))
-        history.append_new(task_history_rows(tasks, "fetched_at"))
+    def append(batch: DataFrame, number: int) -> None:
+        if history.relation is TRACED_HISTORY:
+            history.append_new(rows_of(batch))
+        else:
+            receipt = checkpoint / "receipts" / f"batch{number}"
+            append_once(history, receipt, lambda: rows_of(first_arrivals(batch, number)))
 
-    responses = stream.read(spark, source, TASK_PAYLOADS)
-    stream.run(responses, append, stream.checkpoint_of("task_history", history))
+    stream.run(stream.read(spark, source, TASK_PAYLOADS), append, checkpoint)
     return history.read().selectExpr(*TASK_HISTORY.columns)
 
 

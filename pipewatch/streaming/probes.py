@@ -16,6 +16,7 @@ from pipewatch.operators.availability import (
 from pipewatch.schemas import (
     CATALOG_PROBES,
     DATE,
+    PLAIN_AVAILABILITY,
     STRING,
     TABLE,
     TABLE_AVAILABILITY,
@@ -56,7 +57,7 @@ def stream_availability(
     A probe counts once, however late it or a repeat of it arrives. The monitored databases are
     read anew for every batch.
     """
-    reports = open_table(spark, TABLE_AVAILABILITY, table)
+    reports = open_table(spark, TABLE_AVAILABILITY, table, also=PLAIN_AVAILABILITY)
 
     def append(batch: DataFrame, _: int) -> None:
         probes = monitored(distinct_probes(batch), Inputs(spark, source).databases(databases))
