@@ -5,8 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.functions.times import Moment, floor_tick, instant, shifted, utc_day
 from pipewatch.operators.joins import lookup
+from pipewatch.operators.ordering import streaks, with_neighbours
 from pipewatch.schemas import CATALOG_PROBES, TABLE
 from pipewatch.settings import SWEEP_INTERVAL
 
@@ -62,3 +64,31 @@ def availability_report(statuses: DataFrame, as_of: Moment) -> DataFrame:
     """Statuses as rows of the availability table, stamped with the time of the check."""
     stamp = [instant(as_of).alias("timestamp"), utc_day(as_of).alias("day")]
     return statuses.select(*TABLE, "status", *stamp)
+
+
+def status_periods(reports: DataFrame, last_periods: DataFrame) -> DataFrame:
+    """Fold each table's consecutive reports of one status into a period.
+
+    A period has ``first_at``, ``last_at`` and its number of ``reports``. Only reports after the
+    table's period in ``last_periods`` count, and they continue it for as long as its status lasts.
+    """
+    known = last_periods.selectExpr(*TABLE, "(status, first_at, last_at, reports) AS known")
+    new = (
+        lookup(reports, known, TABLE, "left")
+        .where("known IS NULL OR timestamp > known.last_at")
+        .groupBy(*TABLE, "timestamp")
+        .agg(F.max("status").alias("status"))
+    )
+    # With its predecessor's time in the order, the row after a streak tells where that ended.
+    linked = with_neighbours(new, TABLE, ["timestamp"], ["timestamp"])
+    linked = materialize(linked, "linked-reports")
+    ends = linked.where("next IS NULL").selectExpr(*TABLE, "timestamp AS end")
+    found = streaks(linked, TABLE, ["timestamp", "previous"], ["status"])
+    continues = "number = 1 AND status = known.status"
+    return lookup(lookup(found, ends, TABLE), known, TABLE, "left").selectExpr(
+        *TABLE,
+        "status",
+        f"if({continues}, known.first_at, first.timestamp) AS first_at",
+        "coalesce(next.previous.timestamp, end) AS last_at",
+        f"length + if({continues}, known.reports, 0) AS reports",
+    )

@@ -121,16 +121,24 @@ def pending_start_alerts(
     *,
     as_of: datetime = EXPORT_TIME,
     max_gap_minutes: float = MAX_GAP_MINUTES,
+    outbox: str | None = None,
+    once: bool = False,
+    mailing: Mailing = MAILING,
 ) -> DataFrame:
-    """Find late starts in every DAG's current run, including tasks that have yet to start.
+    """Alert on late starts in every DAG's current run, including tasks that have yet to start.
 
-    Such a task is ``pending``, and its gap is the time that it has been waiting at ``as_of``.
+    Such a task is ``pending``, and its gap is the time that it has been waiting at ``as_of``. Its
+    alert has the id that the late start would get, so with ``once`` it is not reported again.
     """
     inputs = Inputs(spark, source)
     runs = materialize(current_runs(inputs.runs), "current-runs")
     slots = task_slots(runs, inputs.definitions, sift(inputs.tasks, runs, RUN))
     findings = checks.start_gap_alerts(slots, max_gap_minutes, pending_as_of=as_of)
-    return findings.selectExpr(*INSTANCE, "previous_task_id", "gap_minutes", "pending")
+    findings = findings.withColumn("detail", F.expr("if(pending, 'pending', NULL)"))
+    posted = Outbox(spark, outbox, mailing).post(findings, inputs.config, as_of, once=once)
+    return posted.selectExpr(
+        *INSTANCE, "previous_task_id", "observed AS gap_minutes", "detail IS NOT NULL AS pending"
+    )
 
 
 def runtime_alerts(
@@ -245,5 +253,5 @@ def alert_outbox_merge(
     with cached(failures):
         for moment in passes:
             seen = failures.where(F.col("raised_at") <= instant(moment))
-            messages.post(seen, inputs.config, moment, once=True)
+            messages.send(seen, inputs.config, moment, once=True)
     return messages.table.read().selectExpr("alert_id", *FINDINGS.key, "raised_at")

@@ -4,35 +4,69 @@ They cover the monitored databases, or those given in ``databases``.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewatch.functions.times import floor_tick, tick_time
+from pipewatch.folders import materialize
+from pipewatch.functions.columns import named
+from pipewatch.functions.times import DAY, floor_tick, instant, shifted, tick_time, utc_day
 from pipewatch.operators import availability
 from pipewatch.operators.groups import shuffle_width
-from pipewatch.schemas import TABLE, TABLE_AVAILABILITY
-from pipewatch.settings import EXPORT_TIME, SWEEP_INTERVAL
-from pipewatch.sources.catalog import probe_catalog
+from pipewatch.operators.joins import lookup, narrow_to, stack
+from pipewatch.operators.ordering import newest
+from pipewatch.schemas import (
+    DATE,
+    LONG,
+    PLAIN_AVAILABILITY,
+    STRING,
+    TABLE,
+    TABLE_AVAILABILITY,
+    TIMESTAMP,
+    Relation,
+)
+from pipewatch.settings import EXPORT_TIME, MAILING, SWEEP_INTERVAL, Mailing
 from pipewatch.sources.inputs import Inputs, Source
-from pipewatch.storage.tables import open_table
-
-
-def _append_report(statuses: DataFrame, as_of: datetime, table: str | None) -> DataFrame:
-    reports = open_table(statuses.sparkSession, TABLE_AVAILABILITY, table)
-    reports.append(availability.availability_report(statuses, as_of), single_partition=True)
-    return reports.read().drop("day")
+from pipewatch.storage.outbox import Outbox
+from pipewatch.storage.tables import Table, open_table
+from pipewatch.storage.upsert import KeyedTable
+
+STATUS_PERIODS = Relation(
+    "status_periods",
+    dict(
+        database_name=STRING,
+        table_name=STRING,
+        status=STRING,
+        first_at=TIMESTAMP,
+        last_at=TIMESTAMP,
+        reports=LONG,
+        day=DATE,
+    ),
+    key=(*TABLE, "first_at"),
+    partition="day",
+)
 
 
 def catalog_inventory(
     spark: SparkSession, source: Source, *, databases: Sequence[str] | None = None
 ) -> DataFrame:
     """List the tables that the availability report covers."""
-    inputs = Inputs(spark, source)
+    return _inventory(Inputs(spark, source), databases)
+
+
+def _inventory(inputs: Inputs, databases: Sequence[str] | None) -> DataFrame:
     return availability.catalog_inventory(inputs.listing, inputs.databases(databases))
 
 
+def _report(
+    inputs: Inputs, databases: Sequence[str] | None, as_of: datetime, interval: timedelta
+) -> DataFrame:
+    probes = availability.last_sweep(inputs.probes, as_of, interval)
+    statuses = availability.table_status(_inventory(inputs, databases), probes)
+    return availability.availability_report(statuses, as_of)
+
+
 def table_availability_report(
     spark: SparkSession,
     source: Source,
@@ -46,33 +80,65 @@ def table_availability_report(
 
     A table is available if its newest probe in the ``interval`` before ``as_of`` succeeded.
     """
-    inventory = catalog_inventory(spark, source, databases=databases)
-    probes = availability.last_sweep(Inputs(spark, source).probes, as_of, interval)
-    return _append_report(availability.table_status(inventory, probes), as_of, table)
+    reports = open_table(spark, TABLE_AVAILABILITY, table, also=PLAIN_AVAILABILITY)
+    report = _report(Inputs(spark, source), databases, as_of, interval)
+    reports.append(report, single_partition=True)
+    return reports.read().drop("day")
 
 
-def live_catalog_availability(
+def availability_change_alerts(
     spark: SparkSession,
     source: Source,
     *,
     databases: Sequence[str] | None = None,
     as_of: datetime = EXPORT_TIME,
+    interval: timedelta = SWEEP_INTERVAL,
     table: str | None = None,
-    expect_listed: bool = True,
+    outbox: str | None = None,
+    mailing: Mailing = MAILING,
 ) -> DataFrame:
-    """Probe the session's own catalog, append the report, and return the availability table.
+    """Append the availability report, and alert on the tables that went down or came back.
 
-    Every table that the catalog has in the databases is looked up. A catalog cannot list what it
-    has lost, so with ``expect_listed`` the tables of the saved listing are reported as well, as
-    unavailable if they are gone.
+    Each status is compared with the table's newest earlier one that is stored, however old. A table
+    without one raises nothing. Running again for the same ``as_of`` repeats neither rows nor
+    alerts. Returns all stored rows, each with the ``alert_type`` that it raised.
     """
-    inputs = Inputs(spark, source)
-    probes = probe_catalog(inputs.databases(databases), as_of)
-    listing = probes.selectExpr(*TABLE)
-    if expect_listed:
-        listing = listing.unionByName(inputs.listing)
-    inventory = availability.catalog_inventory(listing, inputs.databases(databases))
-    return _append_report(availability.table_status(inventory, probes), as_of, table)
+    reports = open_table(spark, TABLE_AVAILABILITY, table, also=PLAIN_AVAILABILITY)
+    messages = Outbox(spark, outbox, mailing)
+    report = materialize(_report(Inputs(spark, source), databases, as_of, interval), "report")
+    changes = (
+        report.join(_statuses_before(reports, report, as_of), list(TABLE))
+        .where("status <> earlier AND earlier IN ('AVAILABLE', 'UNAVAILABLE')")
+        .withColumn("alert_type", F.expr("if(status = 'AVAILABLE', 'table_back', 'table_down')"))
+        .withColumn("detail", _quoted_name())
+    )
+    messages.send(changes, None, as_of, once=True, distinguish=["detail", "raised_at"])
+    reports.append_new(report)
+
+    raised = messages.of_types("table_down", "table_back")
+    raised = raised.selectExpr("detail", "raised_at AS timestamp", "alert_type")
+    stored = reports.read().withColumn("detail", _quoted_name())
+    told = lookup(stored, raised, ["detail", "timestamp"], "left")
+    return told.select(*PLAIN_AVAILABILITY.columns, "alert_type")
+
+
+def _quoted_name() -> Column:
+    return F.format_string("`%s`.`%s`", *(F.replace(n, F.lit("`"), F.lit("``")) for n in TABLE))
+
+
+def _statuses_before(reports: Table, tables: DataFrame, as_of: datetime) -> DataFrame:
+    """The last day settles nearly all tables. Older reports are read only if some are left over."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*TABLE).agg(*named(earlier="max((timestamp, status)).status"))
+
+    stored = reports.read().where(F.col("timestamp") < instant(as_of))
+    is_recent = F.col("timestamp") >= shifted(as_of, -DAY)
+    recent = latest(stored.where(is_recent))
+    left_over = tables.join(recent, list(TABLE), "left_anti")
+    if left_over.isEmpty():
+        return recent
+    return stack(recent, latest(narrow_to(stored.where(~is_recent), left_over, TABLE)))
 
 
 def availability_backfill(
@@ -86,21 +152,78 @@ def availability_backfill(
     """Rebuild the report of every past sweep from the probe log, and return the stored table.
 
     Each report is stamped with the end of its interval. An interval without any probe had no sweep
-    and gets no report. Reports that are stored already are not added again.
+    and gets no report. A rebuilt report replaces the stored one of its time, so late probes repair
+    it. Reports of other times stay, and so do the rows of databases other than the given ones.
     """
-    probes = Inputs(spark, source).probes
+    reports = open_table(spark, TABLE_AVAILABILITY, table)
+    _rebuild(reports, Inputs(spark, source), databases, interval)
+    return reports.read().drop("day")
+
+
+def _rebuild(
+    reports: Table, inputs: Inputs, databases: Sequence[str] | None, interval: timedelta
+) -> None:
     # One number per interval of the history, whatever the number of probes.
-    sweeps = probes.select(floor_tick("probed_at", interval).alias("sweep")).distinct()
-    all_sweeps = sweeps.agg(F.collect_list("sweep")).scalar()
+    sweeps = inputs.probes.select(floor_tick("probed_at", interval).alias("sweep")).distinct()
     # Every table is about to become one row per sweep, so spread the tables out first.
     statuses = (
-        catalog_inventory(spark, source, databases=databases)
-        .repartition(shuffle_width(spark), *TABLE)
-        .withColumn("sweep", F.explode(all_sweeps))
-        .join(availability.sweep_outcomes(probes, interval), [*TABLE, "sweep"], "left")
+        _inventory(inputs, databases)
+        .repartition(shuffle_width(inputs.spark), *TABLE)
+        .withColumn("sweep", F.explode(sweeps.agg(F.collect_list("sweep")).scalar()))
+        .join(availability.sweep_outcomes(inputs.probes, interval), [*TABLE, "sweep"], "left")
         .withColumn("status", availability.status_of(F.col("ok")))
     )
     sweep_end = tick_time(F.col("sweep") + 1, interval)
+    rebuilt = availability.availability_report(statuses, sweep_end)
+    if reports.is_empty():
+        reports.append(rebuilt)
+        return
+
+    days = reports.partitions_of(sweeps.select(utc_day(sweep_end).alias("day")))
+    times = sweeps.select(*named(timestamp=sweep_end, is_rebuilt="true"))
+    is_covered = F.lit(True) if databases is None else F.col("database_name").isin(list(databases))
+    stored = lookup(reports.read_partitions(days), times, ["timestamp"], "left")
+    reports.rewrite(days, stack(rebuilt, stored.where(F.col("is_rebuilt").isNull() | ~is_covered)))
+
+
+def availability_archive(
+    spark: SparkSession,
+    source: Source,
+    *,
+    cutoffs: Sequence[datetime] | None = None,
+    as_of: datetime = EXPORT_TIME,
+    table: str | None = None,
+    archive: str | None = None,
+) -> DataFrame:
+    """Keep the availability table small by folding old reports into periods of one status.
+
+    For each of the ``cutoffs``, the reports before it extend the ``archive`` and leave the
+    ``table``. A report at or before the end of its table's last period counts as archived already,
+    so a pass that was stopped can be run again. Returns the periods and the remaining reports.
+
+    A dry run, which has neither table, works on all reports rebuilt from the probes. Its default
+    cutoffs are the last noon and midnight before the UTC day of ``as_of``.
+    """
+    if (table or archive) and not (table and archive and cutoffs):
+        raise ValueError("name the table, the archive and the cutoffs together")
     reports = open_table(spark, TABLE_AVAILABILITY, table)
-    reports.append_new(availability.availability_report(statuses, sweep_end))
-    return reports.read().drop("day")
+    # A period only grows, so its greatest values are the newest.
+    merge = named(status="max(status)", last_at="max(last_at)", reports="max(reports)")
+    periods = KeyedTable(open_table(spark, STATUS_PERIODS, archive), merge)
+    if table is None:
+        _rebuild(reports, Inputs(spark, source), None, SWEEP_INTERVAL)
+    midnight = datetime.combine(as_of.date(), time(), UTC)
+
+    for cutoff in cutoffs or (midnight - DAY / 2, midnight):
+        is_old = F.col("timestamp") < instant(cutoff)
+        old = reports.read().where(is_old & (F.col("day") <= utc_day(cutoff)))
+        if days := reports.partitions_of(old):
+            last_periods = newest(periods.read().drop("day"), TABLE, ["first_at"])
+            grown = availability.status_periods(old, last_periods)
+            periods.upsert(grown.withColumn("day", utc_day("first_at")))
+            periods.compact()
+            reports.rewrite(days, reports.read_partitions(days).where(~is_old))
+
+    single = named(first_at="timestamp", last_at="timestamp", reports="1L", archived="false")
+    archived = periods.read().withColumn("archived", F.lit(True)).drop("day")
+    return stack(archived, reports.read().select(*TABLE, "status", *single))

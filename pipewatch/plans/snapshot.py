@@ -53,11 +53,12 @@ def _load(export: _Export, rows: DataFrame, store: str) -> DataFrame:
     spark = rows.sparkSession
     dated = rows.select("*", *named(reason=export.rejection, day=utc_day(export.dated_by)))
     distinct = dated.groupBy(*dated.columns).agg(*named(copies="count(*)"))
+    distinct = materialize(distinct, "exported-rows")
 
-    accepted = export.table(spark, store)
-    accepted.replace_partitions(distinct.where("reason IS NULL"))
-    rejected = materialize(distinct.where("reason IS NOT NULL"), "rejected-rows")
-    export.table(spark, store, "_quarantine", reason=STRING).replace_partitions(rejected)
+    accepted, rejected = export.table(spark, store), distinct.where("reason IS NOT NULL")
+    days = accepted.partitions_of(distinct)
+    accepted.replace_partitions(distinct.where("reason IS NULL"), also=days)
+    export.table(spark, store, "_quarantine", reason=STRING).replace_partitions(rejected, also=days)
 
     counts = named(
         rows_read="count_if(copies IS NULL)",
@@ -76,8 +77,9 @@ def metadata_snapshot_load(
 
     ``store`` is a folder or ``catalog:<database>``, from which the checks can read the three
     relations. Repeated rows are stored once, and impossible ones go to ``<relation>_quarantine``
-    with the reason. The exported days replace the stored ones, so a load can be repeated. If any
-    source has a missing or mistyped column, nothing is written.
+    with the reason. Every exported day replaces the stored one in both tables, also with nothing,
+    so a load can be repeated and a corrected export repairs the day. If any source has a missing or
+    mistyped column, nothing is written.
     """
     if store == source:
         raise ValueError("a load would overwrite its own source")

@@ -152,13 +152,13 @@ class Awkward(random.Random):
                 responses.append(run | dict(fetched_at=fetched_at, payload=payload))
         return polls, responses
 
-    def updates(self, runs: list[dict], steady: bool) -> list[dict]:
-        """With ``steady``, a run keeps its due time and kind, and no update is received early."""
+    def updates(self, runs: list[dict]) -> list[dict]:
+        """Runs change their due time and kind, and some updates are received before their time."""
         recent = [run for run in runs if run["execution_date"] > EXPORT_TIME - timedelta(hours=60)]
         updates = []
         for update_id in range(3000):
             run = self.choice(recent)
-            if not steady and self.random() < 0.2:
+            if self.random() < 0.2:
                 run = run | dict(execution_date=self.time(60), is_backfill=self.random() < 0.3)
             observed_at = self.near(run["execution_date"], [0, 2, 5, 10, 30, 60, 125, 200, 1500])
             update = {name: run[name] for name in ("dag_id", "run_id", "execution_date")}
@@ -176,7 +176,7 @@ class Awkward(random.Random):
                     run_state=None if "task_id" in update else self.choice(RUN_STATES),
                     is_backfill=run["is_backfill"],
                     observed_at=observed_at,
-                    received_at=max(received_at, observed_at) if steady else received_at,
+                    received_at=received_at,
                 )
             )
         return updates
@@ -204,7 +204,7 @@ def _slowing_task() -> list[dict]:
     ]
 
 
-def awkward_tables(seed: int, steady_feed: bool = False) -> dict[str, list[dict]]:
+def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """All input relations by name."""
     make = Awkward(seed)
     runs = make.runs()
@@ -240,7 +240,7 @@ def awkward_tables(seed: int, steady_feed: bool = False) -> dict[str, list[dict]
         job_results=make.with_repeats(jobs, "dag_id", "run_id", "task_id"),
         run_payloads=make.with_repeats(polls, "poll_id"),
         task_payloads=make.with_repeats(responses, "poll_id", "run_id"),
-        state_updates=make.with_repeats(make.updates(runs, steady_feed), "update_id"),
+        state_updates=make.with_repeats(make.updates(runs), "update_id"),
         monitored_databases=[dict(database_name=name) for name in ("a", "a_b", "empty")],
         catalog_tables=[*listing, *listing[:2], dict(database_name="a_b", table_name="unprobed")],
         catalog_probes=make.with_repeats(

@@ -6,11 +6,14 @@ from datetime import date, timedelta
 import pytest
 
 from pipewatch.operators.history import task_history_rows
-from pipewatch.plans import availability, history, payloads
-from pipewatch.schemas import TASK_INSTANCES
+from pipewatch.plans import alerts, availability, history, payloads, resolutions, snapshot
+from pipewatch.schemas import PLAIN_AVAILABILITY, TASK_HISTORY, TASK_INSTANCES
 from pipewatch.settings import EXPORT_TIME
+from pipewatch.storage.tables import Table, open_table
+from pipewatch.streaming.payloads import stream_task_history
 from tests.support import assert_same_rows, frame, rows_of, run_sql, stated, values_of, write_inputs
 
+MINUTE, DAY = timedelta(minutes=1), timedelta(days=1)
 POLL = dict(poll_id=1, dag_id="d", run_id="r", fetched_at=EXPORT_TIME)
 
 
@@ -69,7 +72,7 @@ def test_quarantine_keeps_each_payload_once_and_untouched(spark, awkward, tmp_pa
     assert set(kept) <= {tuple(row.values()) for row in polled}
 
 
-def test_reports_accumulate_and_a_backfill_adds_only_the_missing_ones(spark, awkward, tmp_path):
+def test_reports_accumulate_and_a_backfill_stores_each_once(spark, awkward, tmp_path):
     table = str(tmp_path)
     for as_of in (EXPORT_TIME - timedelta(minutes=15), EXPORT_TIME):
         stored = availability.table_availability_report(
@@ -98,3 +101,111 @@ def test_upserting_the_last_days_first_changes_nothing(spark, awkward, tmp_path)
     assert min(values_of(recent, "first_seen_at")) >= (since,)
     everything = history.task_history_upsert(spark, awkward, table=table)
     assert_same_rows(everything, stated(awkward, "task_history_upsert"))
+
+
+def probed(folder, *outcomes: tuple[int, bool]) -> str:
+    """Inputs with one table, probed so many minutes before the export."""
+    table = dict(database_name="db", table_name="t")
+    probes = [table | dict(probed_at=EXPORT_TIME - ago * MINUTE, ok=ok) for ago, ok in outcomes]
+    tables = dict(monitored_databases=[table], catalog_tables=[table], catalog_probes=probes)
+    return write_inputs(folder, tables)
+
+
+def test_a_backfill_repairs_its_reports_and_keeps_others(spark, tmp_path):
+    table, source = str(tmp_path / "table"), probed(tmp_path / "first", (10, False))
+    availability.table_availability_report(spark, source, as_of=EXPORT_TIME - MINUTE, table=table)
+    availability.availability_backfill(spark, source, table=table)
+    source = probed(tmp_path / "second", (10, False), (5, True))
+    stored = availability.availability_backfill(spark, source, table=table)
+    expected = [("AVAILABLE", EXPORT_TIME), ("UNAVAILABLE", EXPORT_TIME - MINUTE)]
+    assert values_of(stored, "status", "timestamp") == expected
+
+
+def test_changes_are_posted_once_from_a_table_of_four_columns(spark, tmp_path):
+    long_ago = dict(database_name="db", table_name="t", timestamp=EXPORT_TIME - 90 * DAY)
+    frame(spark, PLAIN_AVAILABILITY, long_ago | dict(status="AVAILABLE")).write.saveAsTable("plain")
+    source, outbox = probed(tmp_path / "inputs", (35, False), (5, True)), str(tmp_path / "outbox")
+    for ago in (30, 15, 0, 0):
+        stored = availability.availability_change_alerts(
+            spark, source, as_of=EXPORT_TIME - ago * MINUTE, table="catalog:plain", outbox=outbox
+        )
+    raised = [alert for _, alert in values_of(stored, "timestamp", "alert_type")]
+    assert raised == [None, "table_down", None, "table_back"]
+    assert spark.table("plain").columns == list(PLAIN_AVAILABILITY.columns)
+    assert values_of(spark.read.parquet(outbox), "html_content") == [
+        ("<p>The table `db`.`t` is now AVAILABLE.</p>",),
+        ("<p>The table `db`.`t` is now UNAVAILABLE.</p>",),
+    ]
+
+
+def test_a_stopped_archiving_pass_counts_no_report_twice(spark, tmp_path, monkeypatch):
+    source = probed(tmp_path / "in", (125, True), (110, True), (50, True), (35, False), (5, False))
+    tables = dict(table=str(tmp_path / "table"), archive=str(tmp_path / "archive"))
+    availability.availability_backfill(spark, source, table=tables["table"])
+    cutoffs = [EXPORT_TIME - 60 * MINUTE, EXPORT_TIME]
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Table, "rewrite", None)
+        availability.availability_archive(spark, source, cutoffs=cutoffs, **tables)
+    both = availability.availability_archive(spark, source, cutoffs=cutoffs, **tables)
+    assert values_of(both, "first_at", "last_at", "status", "reports", "archived") == [
+        (EXPORT_TIME - 120 * MINUTE, EXPORT_TIME - 45 * MINUTE, "AVAILABLE", 3, True),
+        (EXPORT_TIME - 30 * MINUTE, EXPORT_TIME - 30 * MINUTE, "UNAVAILABLE", 1, True),
+        (EXPORT_TIME, EXPORT_TIME, "UNAVAILABLE", 1, False),
+    ]
+    with pytest.raises(ValueError, match="together"):
+        availability.availability_archive(spark, source, cutoffs=cutoffs, table=tables["table"])
+
+
+def test_a_changed_export_replaces_its_days_also_with_nothing(spark, tmp_path):
+    run = dict(dag_id="d", run_id="r", execution_date=EXPORT_TIME, start_date=EXPORT_TIME)
+    store = str(tmp_path / "store")
+    for number, rejected in enumerate([0, 1, 0]):
+        runs = [run | dict(end_date=EXPORT_TIME - rejected * MINUTE)]
+        source = write_inputs(tmp_path / str(number), dict(dag_runs=runs))
+        report = snapshot.metadata_snapshot_load(spark, source, store=store)
+        counts = values_of(report, "rows_read", "rows_rejected", "rows_stored")
+        assert counts == [(1, rejected, 1 - rejected)]
+    assert spark.read.parquet(f"{store}/dag_runs_quarantine.parquet").isEmpty()
+
+
+def test_batch_and_stream_share_a_history_table(spark, awkward):
+    table = "catalog:shared_history"
+    open_table(spark, TASK_HISTORY, table)
+    history.task_history_load(spark, awkward, table=table, logical_day=date(2020, 2, 2))
+    stream_task_history(spark, awkward, table=table)
+    stored = stream_task_history(spark, awkward, table=table)
+    loaded = [row | dict(date="2020-02-02") for row in rows_of(stated(awkward, "task_history_load"))]
+    assert_same_rows(stored, loaded + rows_of(stated(awkward, "stream_task_history")))
+
+
+def test_settlement_corrects_unique_matches_and_leaves_other_days_alone(spark, tmp_path):
+    started = dict(dag_id="d", start_date=EXPORT_TIME, end_date=EXPORT_TIME)
+    rows = [
+        started | dict(task_id=task_id, status="running", duration=0.0, date=f"2024-04-0{day}")
+        for task_id, day in [("done", 8), ("done", 8), ("ambiguous", 8), ("lost", 7)]
+    ]
+    table = tmp_path / "history"
+    open_table(spark, TASK_HISTORY, str(table)).append(frame(spark, TASK_HISTORY, *rows))
+    untouched = set(table.glob("date=2024-04-07/*"))
+    ended = started | dict(state="failed", end_date=EXPORT_TIME + 2.9 * MINUTE)
+    names = enumerate(["done", "ambiguous", "ambiguous"])
+    tasks = [ended | dict(run_id=str(number), task_id=name) for number, name in names]
+    source = write_inputs(tmp_path / "inputs", dict(task_instances=tasks))
+    stored = history.task_history_settlement(spark, source, table=str(table))
+    assert values_of(stored, "task_id", "status", "duration") == [
+        ("ambiguous", "running", 0.0),
+        *[("done", "failed", 2.0)] * 2,
+        ("lost", "running", 0.0),
+    ]
+    assert set(table.glob("date=2024-04-07/*")) == untouched
+
+
+def test_pending_starts_are_posted_and_closed_only_once(spark, awkward, tmp_path):
+    outbox, table = str(tmp_path / "outbox"), str(tmp_path / "closings")
+    posted = rows_of(alerts.pending_start_alerts(spark, awkward, outbox=outbox))
+    assert any(alert["pending"] for alert in posted)
+    assert alerts.pending_start_alerts(spark, awkward, outbox=outbox, once=True).isEmpty()
+    for _ in range(2):
+        told = resolutions.alert_resolutions(spark, awkward, outbox=outbox, table=table)
+    assert told.count() == spark.read.parquet(outbox).count() == len(posted)
+    assert spark.read.parquet(table).count() == told.where("resolution <> 'open'").count()

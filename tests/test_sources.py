@@ -1,14 +1,12 @@
-"""Reading from folders, catalog tables and databases, and probing the live catalog."""
+"""Reading from folders, catalog tables and databases."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from pipewatch import schemas
-from pipewatch.plans.availability import live_catalog_availability
 from pipewatch.plans.records import latest_run
 from pipewatch.plans.snapshot import metadata_snapshot_load
 from pipewatch.settings import EXPORT_TIME
-from pipewatch.sources import catalog
 from pipewatch.sources.inputs import SchemaMismatch, scan
 from tests.support import assert_same_rows, frame, run_sql, stated, values_of
 
@@ -58,29 +56,3 @@ def test_records_are_read_from_a_database_in_parallel(spark, awkward):
     assert read_back.select(F.spark_partition_id()).distinct().count() > 8
     assert_same_rows(read_back, runs)
     assert_same_rows(latest_run(spark, url), stated(awkward, "latest_run"))
-
-
-def test_live_catalog_report(spark, monkeypatch, tmp_path):
-    spark.sql("CREATE DATABASE live")
-    for name in ("healthy", "vanishing"):
-        spark.sql(f"CREATE TABLE live.{name} (id int) USING parquet")
-    spark.range(1).createOrReplaceTempView("temporary")
-    list_tables = catalog.list_tables
-
-    def list_and_then_drop(session, database):
-        tables = list_tables(session, database)
-        session.sql("DROP TABLE IF EXISTS live.vanishing")
-        return tables
-
-    monkeypatch.setattr(catalog, "list_tables", list_and_then_drop)
-    saved = [("live", "healthy"), ("live", "dropped"), ("gone", "orphan"), ("other", "ignored")]
-    listing = [dict(database_name=database, table_name=table) for database, table in saved]
-    source = {"catalog_tables": frame(spark, schemas.CATALOG_TABLES, *listing)}
-    options = dict(databases=["live", "gone"], table=str(tmp_path))
-    assert values_of(live_catalog_availability(spark, source, **options), "*") == [
-        ("gone", "orphan", "UNAVAILABLE", EXPORT_TIME),
-        ("live", "dropped", "UNAVAILABLE", EXPORT_TIME),
-        ("live", "healthy", "AVAILABLE", EXPORT_TIME),
-        ("live", "vanishing", "UNAVAILABLE", EXPORT_TIME),
-    ]
-    assert live_catalog_availability(spark, {}, expect_listed=False, **options).count() == 5
