@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import MINUTE, elapsed_micros, instant, utc_day
 from pipewatch.operators.delays import hourly_delays
@@ -160,28 +161,28 @@ def task_state_periods(spark: SparkSession, source: Source) -> DataFrame:
 def history_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Find the UTC days on which a polled DAG left nothing in the task history, and why.
 
-    Every poll of such a day is counted under the step at which it was lost: it named no run, no
-    task response came for that run, or the response had no usable tasks.
+    The history files tasks under the day of their response. Every poll of a day without a usable
+    response is counted under what became of it: it named no run, no task response came for that
+    run, the response had no usable tasks, or it was answered on another day.
     """
     inputs = Inputs(spark, source)
     polls = decode_run_payloads(inputs.run_payloads).select(
         "poll_id", "dag_id", *named(run_id=FIRST_RUN_ID, day=utc_day("fetched_at"))
     )
-    responses = decode_task_payloads(inputs.task_payloads)
-    answers = responses.selectExpr(*RESPONSE, "fault IS NULL AS usable")
-    return (
-        polls.join(answers, list(RESPONSE), "left")
-        .groupBy("dag_id", "day")
-        .agg(
-            *named(
-                polls="count(*)",
-                without_run="count_if(run_id IS NULL)",
-                unanswered="count_if(run_id IS NOT NULL AND usable IS NULL)",
-                unusable_answers="count_if(NOT usable)",
-            )
-        )
-        .where("polls = without_run + unanswered + unusable_answers")
+    answers = decode_task_payloads(inputs.task_payloads).select(
+        *RESPONSE, *named(usable="fault IS NULL", filed_on=utc_day("fetched_at"))
+    )
+    outcomes = materialize(polls.join(answers, list(RESPONSE), "left"), "poll-outcomes")
+    filled = outcomes.where("usable").selectExpr("dag_id", "filed_on AS day").distinct()
+    counts = named(
+        polls="count(*)",
+        without_run="count_if(run_id IS NULL)",
+        unanswered="count_if(run_id IS NOT NULL AND usable IS NULL)",
+        unusable_answers="count_if(NOT usable)",
+        answered_another_day="count_if(usable)",
     )
+    polled = outcomes.groupBy("dag_id", "day").agg(*counts)
+    return polled.join(filled, ["dag_id", "day"], "left_anti")
 
 
 def feed_lateness(

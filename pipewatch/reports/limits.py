@@ -219,17 +219,20 @@ def run_finish_estimates(
 ) -> DataFrame:
     """Estimate when each running run will finish, to warn before its run-time limit is reached.
 
-    The declared tasks without an end are taken to run one after another, each for its median
-    duration less what it has already run. Tasks that were never timed add nothing and are counted
-    in ``untimed_tasks``. ``will_overrun`` is null for a DAG without a limit.
+    A declared task is open until its state is final, so one that waits for a retry is. Open tasks
+    are taken to run one after another, each for its median duration, less the time so far if it is
+    running. Tasks that were never timed add nothing and are counted in ``untimed_tasks``. A run
+    without open tasks is expected to end at ``as_of``. ``will_overrun`` is null without a limit.
     """
     inputs = Inputs(spark, source)
     running = exclude_backfills(inputs.runs).where("state = 'running'")
     slots = task_slots(running, inputs.definitions, sift(inputs.tasks, running, RUN))
     usual = exact_profile(sift(timed_tasks(inputs.tasks), running, DAG), TASK, "micros", median=0.5)
-    spent = F.greatest(elapsed_micros("start_date", as_of), F.lit(0))
-    estimates = (
-        lookup(slots.where("end_date IS NULL"), usual, TASK, "left")
+    so_far = F.when(F.col("state") == "running", elapsed_micros("start_date", as_of))
+    spent = F.greatest(so_far, F.lit(0))
+    is_open = "(state IN ('success', 'failed', 'skipped', 'upstream_failed')) IS NOT TRUE"
+    work_left = (
+        lookup(slots.where(is_open), usual, TASK, "left")
         .groupBy(*RUN)
         .agg(
             *named(
@@ -238,8 +241,11 @@ def run_finish_estimates(
                 remaining=F.sum(F.greatest(F.ceil("median") - spent, F.lit(0))),
             )
         )
+    )
+    estimates = (
+        running.join(work_left, list(RUN), "left")
+        .fillna(0, ["open_tasks", "untimed_tasks", "remaining"])
         .withColumn("expected_end", F.timestamp_micros(micros(as_of) + F.col("remaining")))
-        .join(running, list(RUN))
     )
     return run_limits(estimates, inputs.config, "left").select(
         *RUN,

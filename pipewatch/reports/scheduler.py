@@ -18,8 +18,7 @@ from pipewatch.functions.times import (
 from pipewatch.operators.delays import hourly_delays
 from pipewatch.operators.occupancy import occupancy
 from pipewatch.operators.tasks import run_sequences, task_gaps
-from pipewatch.reports.audits import task_state_periods
-from pipewatch.schemas import RUN
+from pipewatch.schemas import INSTANCE, RUN
 from pipewatch.settings import EXPORT_TIME, MAX_GAP_MINUTES
 from pipewatch.sources.inputs import Inputs, Source
 
@@ -92,13 +91,27 @@ def scheduler_delay_hourly(
 def queue_wait_hourly(
     spark: SparkSession, source: Source, *, max_gap_minutes: float = MAX_GAP_MINUTES
 ) -> DataFrame:
-    """Show per UTC hour how long task attempts had been queued when they left the queue.
+    """Show per UTC hour how long the task attempts that started in it had been queued.
 
-    Gaps between list neighbours miss a run's first task and every retry; the change feed has both.
-    An attempt that is still queued is not counted yet.
+    Gaps between list neighbours miss a run's first task; the change feed shows its wait too. A wait
+    lasts from the attempt's first ``queued`` update to its ``start_date``, which any later update
+    gives, so a lost ``running`` update does no harm. Attempts that have not started are left out.
     """
-    queued = task_state_periods(spark, source).where("state = 'queued' AND valid_to IS NOT NULL")
-    waits = named(at="valid_to", micros=elapsed_micros("valid_from", "valid_to"))
+    start = "max_by(start_date, struct(observed_at, update_id))"
+    queued = (
+        Inputs(spark, source)
+        .updates.where("task_id IS NOT NULL")
+        .groupBy(*INSTANCE, "attempt")
+        .agg(
+            *named(
+                queued_at="min(observed_at) FILTER (WHERE state = 'queued')",
+                at=f"{start} FILTER (WHERE state <> 'queued' AND start_date IS NOT NULL)",
+            )
+        )
+        .dropna(subset=["queued_at", "at"])
+    )
+    # Updates are observed in whole seconds, so a prompt start can seem to precede its queueing.
+    waits = named(at="at", micros=F.greatest(elapsed_micros("queued_at", "at"), F.lit(0)))
     return hourly_delays(queued.select("dag_id", *waits), max_gap_minutes).toDF(
         "hour_start", "attempts", "late_attempts", "late_dags", "median_wait", "max_wait"
     )
