@@ -142,7 +142,7 @@ def error_trace_clusters(
     The groups are learned from the failures before ``learn_before``, or from all if there are
     none. Later failures are marked ``is_new``. A failure ``is_novel`` if it has less than
     ``similarity`` with its group, which suggests a cause not seen before; without earlier failures
-    that cannot be told, and it is null. ``cluster_label`` is the group's most frequent error message.
+    that cannot be told, and it is null. ``cluster_label`` is the group's most frequent message.
     """
     jobs = failed_jobs(Inputs(spark, source).job_results)
     traces = describe_traces(jobs).dropDuplicates(list(INSTANCE))

@@ -2,10 +2,10 @@
 
 There are too many DAGs and tasks to give each a coefficient of its own. Instead, every grouping
 contributes its group's past mean as one feature, drawn toward a broader mean where the record is
-short. A generalised linear model starts from the narrowest group's mean and learns a correction from
-all of them. A ridge penalty keeps that correction near zero until there is evidence for it, so one
-method serves any number of examples. Both steps are aggregations, so neither the number of groups
-nor the size of one matters.
+short. A generalised linear model starts from the narrowest group's mean and learns a correction
+from all of them. A ridge penalty keeps that correction near zero until there is evidence for it, so
+one method serves any number of examples. Both steps are aggregations, so neither the number of
+groups nor the size of one matters.
 """
 
 from collections.abc import Sequence

@@ -125,7 +125,7 @@ class Table(ABC):
             yield rows.join(known, key, "left_anti")
 
     def replace_partitions(self, rows: DataFrame, also: Sequence = ()) -> None:
-        """Replace the partitions that the rows belong to, and empty any others named in ``also``."""
+        """Replace the partitions that the rows belong to, and empty the others in ``also``."""
         self._write(self._gathered(rows), "overwrite")
         if also:
             for partition in set(map(str, also)) - set(map(str, self.partitions_of(rows))):

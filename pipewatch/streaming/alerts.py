@@ -3,8 +3,8 @@
 The watchlist is read anew for every micro-batch. Each job returns the outbox's alerts of its types.
 
 A stop is a pause: clock marks that later arrivals could still change stay open for the next start.
-``feed_ended`` says that nothing more will come, as is also the case for a dry run, which has neither
-an outbox nor a checkpoint to resume from.
+``feed_ended`` says that nothing more will come, as is also the case for a dry run, which has
+neither an outbox nor a checkpoint to resume from.
 """
 
 from datetime import timedelta

@@ -38,6 +38,8 @@ def spark(tmp_path_factory, event_log):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample exports of each size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -61,13 +61,12 @@ def write_inputs(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:
-    """Run SQL in DuckDB over the input relations of a folder."""
+    """Run SQL in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for relation in INPUTS:
-            path = Path(folder) / f"{relation.name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {relation.name} AS FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

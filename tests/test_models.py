@@ -184,11 +184,12 @@ def test_planted_anomalies_score_highest_and_name_their_cause(spark, tmp_path):
 def test_one_more_example_hardly_moves_a_forecast(spark):
     def predict(count: int) -> np.ndarray:
         due = F.when(F.col("id") < 0, LAST_WEEK_START).otherwise(LAST_WEEK_START - timedelta(1))
-        examples = spark.range(-40, count).select(
-            "id", *named(dag_id="pmod(id, 4)", task_id="pmod(id, 40)", run_id="id", execution_date=due)
-        )
+        ids = named(dag_id="pmod(id, 4)", task_id="pmod(id, 40)", run_id="id")
+        examples = spark.range(-40, count).select("id", *ids, due.alias("execution_date"))
         outcome, groupings = F.expr("pmod(hash(id), 5) < dag_id"), [["dag_id"], ["task_id"]]
-        found = predict_from_track_record(examples, outcome, groupings, LAST_WEEK_START, "binomial", 4)
+        found = predict_from_track_record(
+            examples, outcome, groupings, LAST_WEEK_START, "binomial", prior_weight=4
+        )
         return found.orderBy("id").toPandas().prediction.to_numpy()
 
     assert np.abs(predict(199) - predict(200)).mean() < 0.01

@@ -36,7 +36,8 @@ def run(run_id: str, due: str, state: str) -> dict:
 
 
 def task(run_id: str, task_id: str | None, state: str, start=None, end=None) -> dict:
-    return run(run_id, "00:00", state) | dict(task_id=task_id, start_date=at(start), end_date=at(end))
+    times = dict(start_date=at(start), end_date=at(end))
+    return run(run_id, "00:00", state) | dict(task_id=task_id) | times
 
 
 def feed(*changes: tuple[str, dict]) -> list[dict]:
@@ -79,15 +80,17 @@ def test_every_running_run_gets_a_finish_estimate(result):
 def test_a_poll_answered_after_midnight_leaves_its_own_day_empty(result):
     # The responses are made up for the test.
     poll = dict(poll_id=1, dag_id="d", run_id="r", payload='{"dag_runs": [{"dag_run_id": "r"}]}')
-    polls = [poll | dict(fetched_at=utc("2024-04-07 23:58")), poll | dict(poll_id=2, fetched_at=NOW)]
+    polls = [poll | dict(fetched_at=utc("2024-04-07 23:58"))]
+    polls += [poll | dict(poll_id=2, fetched_at=NOW)]
     answers = [poll | dict(fetched_at=at("00:03"), payload="[{}]")]
     found = result(audits.history_gaps, run_payloads=polls, task_payloads=answers)
     assert found == [("d", date(2024, 4, 7), 1, 0, 0, 0, 1)]
 
 
 def test_an_outage_is_blamed_from_its_first_probe_until_the_recovery(result):
-    outcomes = [("01:00", True), ("01:15", False), ("01:30", None), ("01:45", True), ("02:00", False)]
-    probes = [dict(database_name="db", table_name="t", probed_at=at(c), ok=ok) for c, ok in outcomes]
+    outcomes = {"01:00": True, "01:15": False, "01:30": None, "01:45": True, "02:00": False}
+    table = dict(database_name="db", table_name="t")
+    probes = [table | dict(probed_at=at(clock), ok=ok) for clock, ok in outcomes.items()]
     jobs = [
         task(clock, "a", "failed") | dict(error="cannot read `db`.`t`", finished_at=at(clock))
         for clock in ("01:14", "01:15", "01:44", "01:45")

@@ -174,8 +174,9 @@ def test_batch_and_stream_share_a_history_table(spark, awkward):
     history.task_history_load(spark, awkward, table=table, logical_day=date(2020, 2, 2))
     stream_task_history(spark, awkward, table=table)
     stored = stream_task_history(spark, awkward, table=table)
-    loaded = [row | dict(date="2020-02-02") for row in rows_of(stated(awkward, "task_history_load"))]
-    assert_same_rows(stored, loaded + rows_of(stated(awkward, "stream_task_history")))
+    loaded = rows_of(stated(awkward, "task_history_load"))
+    streamed = rows_of(stated(awkward, "stream_task_history"))
+    assert_same_rows(stored, [row | dict(date="2020-02-02") for row in loaded] + streamed)
 
 
 def test_settlement_corrects_unique_matches_and_leaves_other_days_alone(spark, tmp_path):

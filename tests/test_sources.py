@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from pipewatch import schemas
 from pipewatch.plans.records import latest_run
 from pipewatch.plans.snapshot import metadata_snapshot_load
-from pipewatch.settings import EXPORT_TIME
 from pipewatch.sources.inputs import SchemaMismatch, scan
-from tests.support import assert_same_rows, frame, run_sql, stated, values_of
+from tests.support import assert_same_rows, run_sql, stated
 
 EXPORTED = (schemas.DAG_RUNS, schemas.TASK_INSTANCES, schemas.TASK_FAILURES)
 

@@ -117,8 +117,8 @@ def test_a_rewrite_can_leave_a_day_empty(table, readings):
 
 def test_rows_without_a_key_are_appended_once(spark, table, readings, monkeypatch, tmp_path):
     table.append(readings(("a", 1, 1)))
-    rows, receipt = readings(("a", 1, 1), ("a", 1, 1), (None, None, 2)), Folder(spark, f"{tmp_path}/r")
-    append = table.append
+    rows = readings(("a", 1, 1), ("a", 1, 1), (None, None, 2))
+    append, receipt = table.append, Folder(spark, str(tmp_path / "receipt"))
 
     def write_one_row(new_rows):
         append(new_rows.where("name = 'a'").limit(1))

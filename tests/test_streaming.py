@@ -201,7 +201,10 @@ FEED_CASES = {
             [clock_at("13:00")],
             [task(4, "13:58", "cleared", "b", "queued"), clock_at("15:00")],
         ],
-        [("d", "cleared", "b", "a", at("14:00"), 780.0), ("d", "silent", "b", "a", at("01:10"), 10.0)],
+        [
+            ("d", "cleared", "b", "a", at("14:00"), 780.0),
+            ("d", "silent", "b", "a", at("01:10"), 10.0),
+        ],
     ),
 }
 
