@@ -55,7 +55,7 @@ def source_weights(totals: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     raised = F.pow("source_tokens", F.lit(exponent))
     all_tokens, norm = totals.agg(F.sum("source_tokens"), F.sum(raised)).first()
     weight = raised / (norm or 1)
-    token_budget = F.round(weight * (mixture.budget * (all_tokens or 0))).cast("long")
+    token_budget = F.round(weight * (mixture.budget * (all_tokens or 0)), 3)
     return totals.withColumns(
         {
             "exponent": F.lit(exponent),
@@ -73,8 +73,11 @@ def schedule(
 
     Returns ``doc_id``, ``source``, ``n_tokens``, ``epoch`` (from 0), ``token_offset`` (within the
     source's draws), ``position``, the source's ``weight``, the ``exponent`` and the key ``doc``.
-    Sorting by ``position``, which runs from 0 to 1, interleaves the sources at their weights. Each
-    source meets its budget to within half a document. ``tokens`` counts words unless it is given.
+    Sorting by ``position``, which runs from 0 to 1, interleaves the sources at their weights.
+
+    The document that crosses a source's budget is drawn with the probability that makes the budget
+    right on average, so many small sources do not all err in one direction. ``tokens`` counts words
+    unless it is given.
     """
     words = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+"))
     n_tokens = (words if tokens is None else tokens).cast("long")
@@ -90,20 +93,21 @@ def schedule(
     draws = lookup(dealt, _permuted_blocks(dealt, sources, seed), ["origin", "block"])
     shuffled = F.xxhash64(seed, "epoch", "doc"), "doc", "n_tokens"
     offset = F.col("block_offset") + _tokens_before(["origin", "epoch", "block"], *shuffled)
+    phase = F.pmod(F.xxhash64(seed, "origin"), F.lit(2**32)) / 2**32
     return (
-        draws.withColumn("token_offset", offset)
+        draws.withColumns({"token_offset": offset, "phase": phase})
         .selectExpr(
             "doc.doc_id",
             "origin.source",
             "n_tokens",
             "epoch",
             "token_offset",
-            "(token_offset + n_tokens / 2) / token_budget AS position",
+            "(token_offset + n_tokens * phase) / token_budget AS position",
             "weight",
             "exponent",
             "doc",
         )
-        .where("position <= 1")
+        .where("position < 1")
     )
 
 

@@ -51,11 +51,19 @@ def test_sources_fill_their_budgets_by_whole_permutations(docs):
         own = sorted((d for d in draws if d.source == source), key=lambda draw: draw.position)
         ends = np.cumsum([draw.n_tokens for draw in own])
         assert [draw.token_offset for draw in own] == [0, *ends[:-1]]
-        assert ends[-1] == pytest.approx(own[0].weight * all_tokens, abs=24)
+        longest = max(draw.n_tokens for draw in draws)
+        assert abs(ends[-1] - own[0].weight * all_tokens) < longest
         epochs = [[d.doc_id for d in own if d.epoch == n] for n in range(own[-1].epoch + 1)]
         assert all(sorted(epoch) == sorted(own_ids) != epoch for epoch in epochs[:-1])
         assert len(set(epochs[-1])) == len(epochs[-1])
-        assert len(set(map(tuple, epochs))) == len(epochs) == {"web": 1, "books": 2, None: 4}[source]
+        assert len(set(map(tuple, epochs))) == len(epochs)
+        assert len(epochs) == {"web": 1, "books": 2, None: 4}[source]
+
+
+def test_many_tiny_sources_meet_their_budgets_together(spark):
+    docs = spark.range(6_000).selectExpr("id AS doc_id", "'word' AS text", "least(id, 4000) source")
+    draws = schedule(docs, Mixture(max_epochs=1.4))
+    assert draws.where("source < 4000").count() == pytest.approx(1.4 * 4_000, rel=0.02)
 
 
 def test_mixed_rows_come_in_the_order_of_the_schedule(docs):
