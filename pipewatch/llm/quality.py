@@ -27,6 +27,9 @@ _PRIOR_ACCURACY_ON_GOOD = 0.98
 _PRIOR_ACCURACY_ON_BAD = 0.5
 _PRIOR_WEIGHT = 20
 
+# No rule is trusted more than this, or on a large corpus one vote could outweigh all others.
+_MAX_ACCURACY = 0.999
+
 _MAX_STEPS = 500
 _TOLERANCE = 1e-9
 
@@ -50,6 +53,9 @@ class Rule:
         return F.when(is_usual, GOOD).when(~is_tolerable, BAD).otherwise(ABSTAIN)
 
 
+# The stop words say nothing about a text in another script.
+_STOP_SHARE = "if(2 * n_latin_words >= n_letter_words, try_divide(n_stop_words, n_words), NULL)"
+
 RULES = (
     Rule("word_length", "try_divide(word_chars, n_words)", (3.5, 7), (3, 10)),
     Rule("symbols", "try_divide(n_symbols, n_words)", (0, 0.02), (0, 0.1)),
@@ -58,7 +64,7 @@ RULES = (
     Rule("letter_words", "try_divide(n_letter_words, n_words)", (0.9, 1), (0.8, 1)),
     Rule("plain_words", "try_divide(n_plain_words, n_words)", (0.65, 1), (0.5, 1)),
     Rule("capitals", "try_divide(n_upper_words, n_words)", (0, 0.1), (0, 0.4)),
-    Rule("stop_words", "try_divide(n_stop_words, n_words)", (0.1, 0.7), (0.04, 0.85)),
+    Rule("stop_words", _STOP_SHARE, (0.1, 0.7), (0.04, 0.85)),
     Rule("repeated_words", "try_divide(n_repeat_words, n_words)", (0, 0.2), (0, 0.4)),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", (0, 0.1), (0, 0.4)),
     Rule("sentence_ends", "try_divide(n_ended_lines, n_lines)", (0.7, 1), (0.2, 1)),
@@ -119,7 +125,7 @@ def fit_votes(voted: DataFrame, n_rules: int) -> VoteModel:
 
 
 def _smoothed(hits: np.ndarray, trials: np.ndarray, belief: float) -> np.ndarray:
-    return (hits + _PRIOR_WEIGHT * belief) / (trials + _PRIOR_WEIGHT)
+    return np.minimum((hits + _PRIOR_WEIGHT * belief) / (trials + _PRIOR_WEIGHT), _MAX_ACCURACY)
 
 
 def judge_quality(

@@ -31,6 +31,7 @@ COUNTS = {
     "n_punctuation": "ASCII punctuation characters, symbols included",
     "n_digits": "ASCII digits",
     "n_letter_words": "words with a letter",
+    "n_latin_words": "words with a Latin letter",
     "n_plain_words": "words of nothing but letters",
     "n_upper_words": "words with capitals and without small letters",
     "n_stop_words": "words of STOP_WORDS, in either case",
@@ -68,6 +69,7 @@ def _count(batch: pa.RecordBatch) -> dict:
         "n_punctuation": over_bytes(string.punctuation.encode()),
         "n_digits": over_bytes(string.digits.encode()),
         "n_letter_words": over_words(pc.match_substring_regex(distinct, r"\pL")),
+        "n_latin_words": over_words(pc.match_substring_regex(distinct, r"\p{Latin}")),
         "n_plain_words": over_words(pc.match_substring_regex(distinct, r"^[\pL\pM]+$")),
         "n_upper_words": over_words(pc.utf8_is_upper(distinct)),
         "n_stop_words": over_words(pc.is_in(pc.utf8_lower(distinct), pa.array(STOP_WORDS))),

@@ -28,7 +28,8 @@ def brute_force(text: str | None) -> tuple:
 
 
 def test_counts_match_brute_force(spark):
-    texts = ["a b c\na b c\n\n \n \na b c\r\nx", "a a a a", "a a a", "<é> #|", prose(1, 49), prose(1, 50)]
+    texts = ["a b c\na b c\n\n \n \na b c\r\nx", "a a a a", "a a a", "<é> #|"]
+    texts += [prose(1, 49), prose(1, 50)]
     texts += [f"{prose(2, 25)} {prose(3, size)} {prose(2, 25)}" for size in (49, 50)]
     rows = list(enumerate(texts)) + odd_rows()
     found = judge_quality(frame(spark, rows))
@@ -60,6 +61,12 @@ def test_junk_goes_and_one_objection_is_outvoted(spark):
     assert sorted(row.doc_id for row in kept.collect()) == sorted([*range(101), 7])
 
 
+def test_prose_in_another_script_raises_no_objection(spark):
+    cyrillic = str.maketrans("abcdefghijklmnopqrstuvwxyzéñ", "абцдефгхийклмнопщрстувшжызэю")
+    (verdict,) = judge_quality(frame(spark, [(1, prose(1, 120).translate(cyrillic))])).collect()
+    assert verdict.kept and verdict.objections == []
+
+
 def test_empty_table_and_too_many_rules(spark):
     assert drop_low_quality(frame(spark, [])).collect() == []
     with pytest.raises(ValueError, match="rules"):
