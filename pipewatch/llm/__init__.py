@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-They take a DataFrame with the columns ``doc_id`` and ``text``. A null text counts as empty, a null
-id is carried along like any other, and further columns never get in the way, whatever their names.
+They take a DataFrame with an integer ``doc_id`` and a ``text``. A null text counts as empty, bytes
+that are not UTF-8 count as U+FFFD, a null id is carried along like any other, and further columns
+never get in the way, whatever their names.
 """
 
 import sys

@@ -1,8 +1,8 @@
 """Finding secrets, and linking the parts of a credential, with DataFrame functions alone.
 
 Some patterns are findings by themselves. Others, such as a user name, a URL or a short password,
-mean little alone. Such a weak candidate is reported only where it helps to make a usable credential:
-a secret beside an identifier or an endpoint, close together in one paragraph or config section.
+mean little alone. Such a weak candidate is reported only where it helps to make up a credential: a
+secret beside an identifier or an endpoint, close together in one paragraph or config section.
 """
 
 from collections.abc import Sequence

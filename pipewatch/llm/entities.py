@@ -79,9 +79,9 @@ def name_mentions(text: str) -> Iterator[Mention]:
 def make_up(key: bytes, kind: str, value: str, attempt: int) -> str:
     """A stand-in value that only the key, the entity and the number of the attempt determine."""
     if kind == "given_name":
-        ring = sorted(GIVEN_NAMES[value], key=lambda name: hmac.digest(key, name.encode(), "sha256"))
+        ring = sorted(GIVEN_NAMES[value], key=lambda name: _keyed(key, name))
         return ring[ring.index(value) - 1]
-    chance = random.Random(hmac.digest(key, f"{kind} {attempt} {value}".encode(), "sha256"))
+    chance = random.Random(_keyed(key, f"{kind} {attempt} {value}"))
     extra = attempt // _SAME_FORMAT_ATTEMPTS
     if kind == "family_name":
         script = _script(value)
@@ -124,6 +124,10 @@ def written_like(mention: str, kind: str, stand_in: str) -> str:
     return "".join(supply + filled[::-1])
 
 
+def _keyed(key: bytes, text: str) -> bytes:
+    return hmac.digest(key, text.encode(), "sha256")
+
+
 def _script(text: str) -> Script:
     return SCRIPTS.get(unicodedata.name(text[0], "?").split()[0], SCRIPTS["LATIN"])
 

@@ -1,5 +1,6 @@
 """Keys, batches and joins for tables of documents, whose texts are costly to move."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -18,16 +19,21 @@ KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint not null>"
 BATCH_BYTES = 2**20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def whole_text() -> Column:
-    """The column ``text``, with null as the empty text."""
+    """The column ``text``, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(_raw_text())
+
+
+def _raw_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def document_key() -> Column:
     """A join key that is never null and that only rows with the same id and text share."""
-    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64(whole_text())
+    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64(_raw_text())
     return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash"))
 
 
@@ -72,13 +78,15 @@ def map_texts(
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared scratch space, and free the shuffle files that led to them."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    with _SETTING_LOCK:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(rows, purpose)
     finally:
         if before != "true":
-            settings.set(_SHUFFLE_CLEANUP, before)
+            with _SETTING_LOCK:
+                settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def attach(rows: DataFrame, facts: DataFrame) -> DataFrame:

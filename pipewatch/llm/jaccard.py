@@ -161,7 +161,8 @@ class _PrefixJoin:
         The suffix filter comes first, and spares fetching the shingles: both suffixes are split at
         the same pivots, and in each range they cannot share more than the fewer of the two has.
         """
-        at_most = "aggregate(zip_with(spread_a, spread_b, (a, b) -> least(a, b)), 0L, (s, n) -> s + n)"
+        fewer = "zip_with(spread_a, spread_b, (a, b) -> least(a, b))"
+        at_most = f"aggregate({fewer}, 0L, (total, count) -> total + count)"
         likely = self._with_both(pairs, "size", "spread").where(self._suffices(F.expr(at_most)))
         counted = self._with_both(likely.drop("spread_a", "spread_b"), "suffix").select(
             *pairs.columns,

@@ -47,7 +47,8 @@ NAMES = (
 # The openings of the licenses' standard notices, which are often reworded a little.
 _NOTICES = {
     "apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not
-        use this file except in compliance with the License. You may obtain a copy of the License""",
+        use this file except in compliance with the License. You may obtain a copy of the
+        License""",
     "bsd": """Redistribution and use in source and binary forms, with or without modification, are
         permitted provided that the following conditions are met: Redistributions of source code
         must retain the above copyright notice, this list of conditions and the following

@@ -6,6 +6,7 @@ which two runs can be compared.
 
 import os
 import warnings
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,6 +48,11 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def statement(report: str) -> str:
+    """DuckDB SQL for a report's whole result, written for clarity rather than scale."""
+    return (files(__package__) / "sql" / f"{report}.sql").read_text(encoding="utf-8")
+
+
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The vocabulary in ``RANK_FILE`` of a folder, by default the one that TOKENIZER_DIR names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -117,11 +123,12 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     spans = F.col("spans")
 
     def counted(kind: str) -> Column:
-        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long")
+        of_kind = F.filter(spans, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     return credentials.find_secrets(read_table(spark, folder)).select(
         "doc_id",
-        *(counted(part.kind).alias(f"n_{part.kind}") for part in credentials.PARTS if not part.weak),
+        *(counted(part.kind) for part in credentials.PARTS if not part.weak),
         F.sha2(credentials.describe(F.filter(spans, lambda s: ~s.weak)), 256).alias("base_sha256"),
         credentials.describe(spans).alias("spans"),
     )

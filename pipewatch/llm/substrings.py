@@ -1,7 +1,7 @@
 """Removing repeated passages by relative Lempel-Ziv parsing.
 
 The corpus serves as its own dictionary, cut into blocks by content. Every window of words has an
-*anchor*, the smallest hash of any short n-gram in it, and neighbouring windows mostly have the same.
+*anchor*, the smallest hash of any short n-gram in it, which neighbouring windows mostly share.
 A run of windows with one anchor is a *segment*, and the segments of an anchor lie in one *reference
 block*. Equal windows have equal anchors, so a document is factored against every block that can
 match it at all, and the blocks together grow only linearly with the corpus.
@@ -227,7 +227,7 @@ class _Parser:
         source = ring[cursor]
         while (active := cursor < limit).any():
             cursor, source, limit = cursor[active], source[active], limit[active]
-            here, there = (words.ids.take(at[:, None] + steps, mode="clip") for at in (cursor, source))
+            here, there = words.ids.take(np.add.outer([cursor, source], steps), mode="clip")
             room = np.minimum(left[cursor], left[source])
             length = ((here == there) & (steps < room[:, None])).argmin(axis=1)
             is_long = length >= self.window

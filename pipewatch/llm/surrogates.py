@@ -1,8 +1,8 @@
 """Replacing personal data with keyed surrogates of the same type and format.
 
 Across the whole corpus, one entity always gets the same surrogate, however it is written. Different
-entities never share one, and no surrogate is itself a value found in the corpus. Given names are the
-exception to the last: they are permuted within their script and gender.
+entities never share one, and no surrogate is itself a value found in the corpus. Only given names
+may be, since they are permuted within their script and gender.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pipewatch.functions.columns import named
 from pipewatch.llm.entities import (
     MAY_HOLD_NAME,
     MAY_HOLD_STRUCTURED,
@@ -65,7 +66,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     for attempt in count():
         taken = stack(originals, *given).select("kind", "surrogate")
         claims = stack(_proposals(pending, key, attempt), taken).groupBy("kind", "surrogate")
-        winners = claims.agg(F.min("value").alias("value"), F.expr("count(*) = count(value) AS free"))
+        winners = claims.agg(*named(value="min(value)", free="count(*) = count(value)"))
         given.append(stored(winners.where("free").drop("free"), "surrogates"))
         pending = stored(lookup(pending, given[-1], _ENTITY, "left_anti"), "unassigned")
         if pending.isEmpty():
@@ -84,7 +85,8 @@ def _proposals(entities: DataFrame, key: bytes, attempt: int) -> DataFrame:
 
 def _detect(batch: pa.RecordBatch) -> dict:
     found = [[] for _ in range(len(batch))]
-    for hint, search in ((MAY_HOLD_STRUCTURED, structured_mentions), (MAY_HOLD_NAME, name_mentions)):
+    searches = {MAY_HOLD_STRUCTURED: structured_mentions, MAY_HOLD_NAME: name_mentions}
+    for hint, search in searches.items():
         for row in np.flatnonzero(pc.match_substring_regex(batch["text"], hint)):
             found[row] += search(batch["text"][row].as_py())
     mention = pa.struct({**_SPAN, "value": pa.string()})

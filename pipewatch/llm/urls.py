@@ -19,7 +19,7 @@ ALLOW, BLOCK = "allow", "block"
 
 # Common public suffixes of two labels. Under any other, the last label is the suffix.
 COMPOUND_SUFFIXES = tuple(
-    "ac.uk co.uk gov.uk org.uk com.au com.br com.cn com.mx co.in co.jp co.nz co.za github.io".split()
+    "ac.uk co.uk gov.uk org.uk com.au com.br com.cn com.mx co.in co.jp co.nz co.za".split()
 )
 
 # Each level of the hierarchy with the one above it.
@@ -70,7 +70,8 @@ def judge_urls(
     labelled = outcomes.select(host_and_path(F.col("url"))[0], "bad")
     hosts = labelled.unionByName(located.select("host"), allowMissingColumns=True).groupBy("host")
     hosts = stored(hosts.agg(F.count("bad").alias("n"), F.count_if("bad").alias("k")), "hosts")
-    known = lookup(host_reputation(hosts, reputation), _rules_by_host(hosts, rules), ["host"], "left")
+    rated = host_reputation(hosts, reputation)
+    known = lookup(rated, _rules_by_host(hosts, rules), ["host"], "left")
 
     fitting = F.filter("rules", lambda rule: F.col("path").startswith(rule["prefix"]))
     by_reputation = F.when(F.col("bad_rate_bound") > reputation.max_bad_rate, BLOCK)

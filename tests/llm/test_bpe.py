@@ -12,7 +12,8 @@ from pipewatch.llm import bpe
 from pipewatch.llm.queries import RANK_FILE, bpe_round_trip, load_vocabulary
 from tests.llm.corpus import bag, frame, odd_rows, sample_rows, sha256
 
-PIECES = [*"ab Z9 \n\t\r\v\f.'é漢😀\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301", "'ll", "'S", " the"]
+PIECES = [*"ab Z9 \n\t\r\v\f.'é漢😀\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000\u0301"]
+PIECES += ["'ll", "'S", " the"]
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +25,9 @@ def vocabulary() -> bpe.Vocabulary:
 def yardstick() -> tiktoken.Encoding:
     lines = Path(os.environ["TOKENIZER_DIR"], RANK_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def jumbles(count: int) -> list[tuple[int, str]]:
@@ -32,11 +35,13 @@ def jumbles(count: int) -> list[tuple[int, str]]:
     return [(n, "".join(chance.choices(PIECES, k=chance.randint(0, 40)))) for n in range(count)]
 
 
-def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, yardstick, monkeypatch):
+def test_ids_match_tiktoken_and_decode_to_the_text(spark, vocabulary, yardstick, monkeypatch):
     monkeypatch.setattr(bpe, "_CACHE_BYTES", 1_000)
-    rows = jumbles(3_000) + odd_rows() + [(-1, "<|endoftext|>"), (-2, "a" * 20_001), (-3, " " * 999)]
+    rows = jumbles(3_000) + odd_rows()
+    rows += [(-1, "<|endoftext|>"), (-2, "a" * 20_001), (-3, " " * 999)]
     found = bpe.decode(bpe.encode(frame(spark, rows), vocabulary), vocabulary).collect()
-    assert Counter((r.doc_id, tuple(r.token_ids), r.decoded_text, r.kept) for r in found) == Counter(
+    got = Counter((row.doc_id, tuple(row.token_ids), row.decoded_text, row.kept) for row in found)
+    assert got == Counter(
         (doc_id, tuple(yardstick.encode_ordinary(text or "")), text or "", "kept")
         for doc_id, text in rows
     )
@@ -56,7 +61,8 @@ def test_decoding_split_characters_and_unknown_ids(spark, vocabulary, yardstick)
     lists = [(1, ids), (2, ids[:-1]), (3, None), (4, [ids[0], None, -5, 10**6])]
     decoded = bpe.decode(spark.createDataFrame(lists, "n int, token_ids array<int>"), vocabulary)
     found = {row.n: row for row in decoded.collect()}
-    assert [found[n].decoded_text for n in (1, 2, 3, 4)] == ["a😀", "a\ufffd", "", "a" + "\ufffd" * 3]
+    texts = [found[n].decoded_text for n in (1, 2, 3, 4)]
+    assert texts == ["a😀", "a\ufffd", "", "a" + "\ufffd" * 3]
     assert found[2].decoded_bytes == yardstick.decode_bytes(ids[:-1])
 
 

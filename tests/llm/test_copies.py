@@ -13,13 +13,14 @@ def brute_force(rows: Rows) -> Counter:
         groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
     for text, ids in groups.items():
         keep_id = min((doc_id for doc_id in ids if doc_id is not None), default=None)
-        result.update((doc_id, keep_id, len(ids), doc_id == keep_id, sha256(text)) for doc_id in ids)
+        result.update((own, keep_id, len(ids), own == keep_id, sha256(text)) for own in ids)
     return result
 
 
 @pytest.mark.parametrize("hash_bytes", [16, 1])
 def test_matches_brute_force_even_when_hashes_collide(spark, hash_bytes):
-    spacings = ["a b", "a  b", "a\tb", "a\n b", "a \r\nb", " a b", "a b ", "A b", "a\xa0b", "ab", " "]
+    spacings = ["a b", "a  b", "a\tb", "a\n b", "a \r\nb", " a b", "a b "]
+    spacings += ["A b", "a\xa0b", "ab", " "]
     texts = spacings + [prose(n % 400, 12) for n in range(600)] + ["hot"] * 250
     rows = list(enumerate(texts))[::-1] + odd_rows()
     found = find_copies(frame(spark, rows), hash_bytes=hash_bytes)

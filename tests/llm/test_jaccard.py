@@ -60,8 +60,8 @@ def test_groups_match_brute_force_on_families_and_odd_rows(spark):
 
 @pytest.mark.parametrize("words, percent", [(1, 75), (2, 40)])
 def test_groups_match_brute_force_where_every_shingle_is_common(spark, words, percent):
-    chance = random.Random(percent)
-    texts = (chance.choices("abcdefghijklmn"[: 14 // words], k=chance.randint(1, 12)) for _ in range(150))
+    chance, letters = random.Random(percent), "abcdefghijklmn"[: 14 // words]
+    texts = (chance.choices(letters, k=chance.randint(1, 12)) for _ in range(150))
     assert_matches(spark, list(enumerate(map(" ".join, texts))), Similarity(words, percent, 2_000))
 
 
@@ -94,7 +94,8 @@ def test_a_large_group_costs_a_few_verifications_per_member(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard._PrefixJoin, "verified", recording)
     original = prose(1, 300)
-    rows = [(n, edited(original, n, 2)) for n in range(600)] + [(600, f"{original} {prose(2, 300)}")]
+    rows = [(n, edited(original, n, 2)) for n in range(600)]
+    rows += [(600, f"{original} {prose(2, 300)}")]
     assert bag(similar_groups(frame(spark, rows)), "component_id") == {(0,): 600, (600,): 1}
     assert len(set(tried)) == len(tried) < 20 * len(rows)
 

@@ -18,14 +18,15 @@ def brute_force(text: str | None) -> tuple[int, tuple]:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
     phrases = [(phrase.text.split(), phrase.label) for phrase in BASE_PHRASES]
     starts = range(len(words))
-    places = ((i, label) for i in starts for own, label in phrases if words[i : i + len(own)] == own)
+    places = ((i, tag) for i in starts for own, tag in phrases if words[i : i + len(own)] == own)
     return len(words), tuple(places)
 
 
 def assert_matches(spark, extra_rows: list) -> None:
     pieces = ["CC", "by", "cc-BY", "all rights", "Reserved", "general public", "license", "é", "_"]
     chance = random.Random(0)
-    rows = [(n, chance.choice(" \n-\xa0").join(chance.choices(pieces, k=n % 15))) for n in range(400)]
+    joints = (chance.choice(" \n-\xa0") for _ in range(400))
+    rows = [(n, joint.join(chance.choices(pieces, k=n % 15))) for n, joint in enumerate(joints)]
     rows += [rows[14], (None, "cc by " * 2_000), *extra_rows]
     found = Counter(
         (doc_id, n_words, tuple((match.start, match.label) for match in matches))
@@ -44,9 +45,9 @@ def test_verification_rejects_colliding_hashes(spark, monkeypatch):
 
 
 def test_an_edited_notice_is_one_match_over_several_diagonals(spark):
-    reworded = MIT[:12] + ["or", "any", "legal", "entity"] + MIT[12:25] + MIT[27:38] + ["x"] + MIT[38:]
+    reworded = [*MIT[:12], "or", "any", "legal", "entity", *MIT[12:25], *MIT[27:38], "x", *MIT[38:]]
     passages = [MIT, reworded, MIT + MIT, MIT[:15], sorted(MIT)]
-    rows = [(n, f"{prose(1, 30)} {' '.join(words)} {prose(2, 30)}") for n, words in enumerate(passages)]
+    rows = [(n, " ".join([prose(1, 30), *own, prose(2, 30)])) for n, own in enumerate(passages)]
     found = {row.doc_id: row.matches for row in find_licenses(frame(spark, rows)).collect()}
     size = brute_force(" ".join(MIT))[0]
     assert [[(m.label, m.start, m.end) for m in found[n]] for n in range(5)] == [

@@ -36,7 +36,9 @@ def few_letters(seed: int) -> Rows:
 @pytest.mark.parametrize("block_segments", [256, 2])
 def test_matches_brute_force_on_shared_passages_and_odd_rows(spark, block_segments):
     passages = [prose(100 + size, size) for size in (34, 35, 36, 90)]
-    rows = [(n, f"{prose(n, 5 + 3 * n)}\t{passages[n % 4]}  {prose(-n - 500, 40)}") for n in range(24)]
+    rows = [
+        (n, f"{prose(n, 5 + 3 * n)}\t{passages[n % 4]}  {prose(n + 500, 40)}") for n in range(24)
+    ]
     rows += [(30 + n, edited(prose(50, 300), n, 4)) for n in range(5)]
     rows += [(40, "ha " * 35), (41, "ho " * 36), (42, "a b c " * 400), (43, prose(51, 40) * 3)]
     assert_matches(spark, rows + odd_rows(), 35, block_segments=block_segments)

@@ -37,8 +37,8 @@ def results(spark):
 
 def test_contacts_keep_their_format_and_corefer_across_documents(results):
     text, (mail, phone, address) = results["contacts"]
-    shape = r"é \w{3}\.\w{3}\d@\w{4}\.example\.org, \+1 \(\d{3}\) \d{3}-\d{4} or \d{3}\.\d\.\d\.\d\d\."
-    assert re.fullmatch(shape, text)
+    shape = r"é \w{3}\.\w{3}\d@\w{4}\.example\.org, \+1 \(\d{3}\) \d{3}-\d{4}"
+    assert re.fullmatch(shape + r" or \d{3}\.\d\.\d\.\d\d\.", text)
     assert not any(new in TEXTS["contacts"] for new in (mail, phone, address))
     assert results["same contacts"][1] == [mail.upper(), phone[4:].replace(") ", "-"), address]
 
@@ -74,7 +74,7 @@ def test_only_the_key_decides(spark, results):
 
 def test_a_crowded_format_still_gives_distinct_and_unreal_values(spark):
     values = [f"{n:03}" for n in range(200)]
-    entities = spark.createDataFrame([("phone", value) for value in values], "kind string, value string")
+    entities = spark.createDataFrame([("phone", value) for value in values], ["kind", "value"])
     given = dict(assign_surrogates(entities, KEY).select("value", "surrogate").collect())
     assert sorted(given) == values
     assert len(set(given.values()) - set(values)) == len(values)

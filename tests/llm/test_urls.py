@@ -23,7 +23,7 @@ def judged(spark, urls: list, outcomes: list = (), rules: list = URL_RULES) -> d
 def test_the_longest_fitting_rule_decides(spark):
     long_path = "/" + "x" * 100_000
     cases = {
-        "https://WWW.Example.ORG/es/1?a=/b": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/1?a=/b": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/en/21": ("example.org", "/en/21", "org/", "allow"),
         "http://myexample.org/es/": ("myexample.org", "/es/", "org/", "allow"),
@@ -34,7 +34,8 @@ def test_the_longest_fitting_rule_decides(spark):
         "example.org/es/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    found = judged(spark, list(cases), rules=[*URL_RULES, (None, "/", "block"), ("com", None, None)])
+    incomplete = [(None, "/", "block"), ("com", None, None)]
+    found = judged(spark, list(cases), rules=[*URL_RULES, *incomplete])
     assert {url: tuple(row[1:5]) for url, row in found.items()} == cases
 
 
@@ -87,7 +88,11 @@ def test_report_on_the_sample(spark, corpus):
         address = re.split("[?#]", (page["url"] or "").partition("://")[2])[0]
         host, slash, rest = address.partition("/")
         host, path = ascii_lower(host), slash + rest
-        fitting = [h + p for h, p, _ in URL_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [
+            domain + prefix
+            for domain, prefix, _ in URL_RULES
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
         expected[page["page_id"], host, path, max(fitting, key=len, default=None)] += 1
     found = url_verdicts(spark, corpus)
     assert bag(found, "page_id", "host", "path", "rule") == expected
