@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from pipewatch.llm.frames import small_batches, whole_text
+from pipewatch.llm.frames import BatchFunction, map_batches, small_batches, whole_text
 from pipewatch.llm.words import WHITESPACE, bounds_of, cut_bytes, cut_list, is_any_of, text_bytes
 
 # Splits a text into the pieces that are merged separately.
@@ -27,6 +27,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CACHE_BYTES = 32 * 2**20
 _CHUNKS_PER_CALL = 2_000
 
+_DECODED = "decoded_bytes", "decoded_text"
+
 
 def byte_characters() -> list[str]:
     """The character that stands for each byte: itself if visible, else one from U+0100 on."""
@@ -80,6 +82,31 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True) ->
     A null or empty text has no tokens, and the text of a special token is ordinary text. Rows are
     encoded one by one, repeated ones too. Other columns stay, unless named like a new one.
     """
+    return map_batches(*_encoding(docs, vocabulary, offsets))
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the ``decoded_bytes`` and the ``decoded_text`` of every row's ``token_ids``.
+
+    Bytes are joined before they are read as UTF-8, which restores characters that are split over
+    tokens. Where the ids begin or end inside a character, the text has U+FFFD and the bytes are
+    exact. A null list is empty, and a null or unknown id stands for U+FFFD.
+    """
+    rows = encoded.drop(*_DECODED)
+    return _decoded(rows, iter, rows.schema, vocabulary)
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True
+) -> DataFrame:
+    """``decode`` after ``encode``, with one Python worker per task instead of two."""
+    return _decoded(*_encoding(docs.drop(*_DECODED), vocabulary, offsets), vocabulary)
+
+
+def _encoding(
+    docs: DataFrame, vocabulary: Vocabulary, offsets: bool
+) -> tuple[DataFrame, BatchFunction, StructType]:
+    """The rows to encode, the function that encodes their batches, and the schema of its result."""
     names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
     rows = docs.drop(*names).withColumn("text", whole_text())
     token_sizes = pc.binary_length(vocabulary.token_bytes()).fill_null(0).to_numpy()
@@ -95,30 +122,26 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, offsets: bool = True) ->
             yield encoded.drop_columns("text")
 
     added = ", ".join(f"{name} array<int>" for name in names)
-    return rows.mapInArrow(encode_batches, _extended(rows.drop("text"), added))
+    return rows, encode_batches, _extended(rows.drop("text").schema, added)
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the ``decoded_bytes`` and the ``decoded_text`` of every row's ``token_ids``.
-
-    Bytes are joined before they are read as UTF-8, which restores characters that are split over
-    tokens. Where the ids begin or end inside a character, the text has U+FFFD and the bytes are
-    exact. A null list is empty, and a null or unknown id stands for U+FFFD.
-    """
-    rows = encoded.drop("decoded_bytes", "decoded_text")
-    table = encoded.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
+def _decoded(
+    rows: DataFrame, prepare: BatchFunction, schema: StructType, vocabulary: Vocabulary
+) -> DataFrame:
+    """Decode the batches, of the given schema, that ``prepare`` makes from those of the rows."""
+    table = rows.sparkSession.sparkContext.broadcast(vocabulary.token_bytes())
 
     def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "token_ids"):
+        for batch in small_batches(prepare(batches), "token_ids"):
             yield batch.append_column("decoded_bytes", _spell(batch["token_ids"], table.value))
 
-    decoded = rows.mapInArrow(decode_batches, _extended(rows, "decoded_bytes binary"))
+    decoded = map_batches(rows, decode_batches, _extended(schema, "decoded_bytes binary"))
     text = F.make_valid_utf8(F.col("decoded_bytes").cast("string"))
     return decoded.withColumn("decoded_text", text)
 
 
-def _extended(rows: DataFrame, added: str) -> StructType:
-    return StructType([*rows.schema, *StructType.fromDDL(added)])
+def _extended(schema: StructType, added: str) -> StructType:
+    return StructType([*schema, *StructType.fromDDL(added)])
 
 
 def _spell(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:

@@ -8,16 +8,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pipewatch.folders import materialize
 from pipewatch.operators.joins import lookup, sift
 
+BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 # The type of ``document_key``.
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint not null>"
 
 # Numpy code needs some tens of bytes per byte of text, so it gets about this much text at a time.
 BATCH_BYTES = 2**20
 
+_ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTING_LOCK = threading.Lock()
 
@@ -63,6 +67,24 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa
             yield batch.slice(first, size)
 
 
+def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for wide rows, sparing the memory that executors have outside their heap.
+
+    Spark's Arrow batches are held on both sides and may be large, so this gives the session a
+    low limit on them unless it has one. A worker outlives its task, so it also hands back what
+    Arrow has pooled.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_ARROW_BATCH_LIMIT, None) is None:
+        settings.set(_ARROW_BATCH_LIMIT, 4 * BATCH_BYTES)
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(apply, schema)
+
+
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], dict], schema: str
 ) -> DataFrame:
@@ -72,7 +94,7 @@ def map_texts(
         for batch in small_batches(batches, "text"):
             yield pa.record_batch(function(batch))
 
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

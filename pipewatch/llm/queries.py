@@ -63,18 +63,15 @@ def bpe_round_trip(
     spark: SparkSession, folder: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document; report its token count and digests of ids and bytes."""
-    vocabulary = load_vocabulary(tokenizer_dir)
     docs = read_table(spark, folder).select("doc_id", "text")
     ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    encoded = bpe.encode(docs, vocabulary).select(
-        "doc_id", "token_ids", F.try_element_at("token_ends", F.lit(-1)).alias("last_end")
-    )
-    return bpe.decode(encoded, vocabulary).select(
+    last_end = F.try_element_at("token_ends", F.lit(-1))
+    return bpe.encode_and_decode(docs, load_vocabulary(tokenizer_dir)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        F.coalesce("last_end", F.lit(0)).cast("long").alias("chars_covered"),
+        F.coalesce(last_end, F.lit(0)).cast("long").alias("chars_covered"),
     )
 
 
