@@ -35,9 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and in ``round_trip`` whether they decode to its text."""
-    vocabulary = load_vocabulary()
     rows = docs.select("doc_id", "source", "text", F.sha2(whole_text(), 256).alias("text_sha256"))
-    return bpe.decode(bpe.encode(rows, vocabulary, offsets=False), vocabulary).select(
+    return bpe.encode_and_decode(rows, load_vocabulary(), offsets=False).select(
         "doc_id",
         "source",
         "token_ids",
