@@ -158,9 +158,9 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     name = F.concat("host", "path")
     rule = F.struct(F.length(name), "verdict", name.alias("rule"), F.col("path").alias("prefix"))
     complete = rules.dropna(subset=["host", "path", "verdict"])
-    labels = F.split("host", r"\.")
-    parents = F.transform(labels, lambda _, n: F.array_join(F.slice(labels, -n - 1, n + 1), "."))
-    lineage = hosts.select("host", F.explode(parents).alias("parent"))
+    most_labels = complete.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    parents = F.array(*(F.substring_index("host", ".", -n - 1) for n in range(most_labels)))
+    lineage = hosts.select("host", F.explode(F.array_distinct(parents)).alias("parent"))
     return (
         lookup(lineage, complete.select("host", rule).toDF("parent", "rule"), ["parent"])
         .groupBy("host")

@@ -21,7 +21,7 @@ def judged(spark, urls: list, outcomes: list = (), rules: list = URL_RULES) -> d
 
 
 def test_the_longest_fitting_rule_decides(spark):
-    long_path = "/" + "x" * 100_000
+    long_host, long_path = "a." * 100_000 + "org", "/" + "x" * 100_000
     cases = {
         "https://M.Example.ORG/es/1?a=/b": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/12#top": ("example.org", "/en/12", "example.org/en/1", "block"),
@@ -30,7 +30,7 @@ def test_the_longest_fitting_rule_decides(spark):
         "http://example.org?q=/es/": ("example.org", "", None, "allow"),
         "a://É.com/de/x://y.org/": ("É.com", "/de/x://y.org/", "com/de/", "block"),
         "http://a.com/DE/": ("a.com", "/DE/", None, "allow"),
-        f"http://org{long_path}": ("org", long_path, "org/", "allow"),
+        f"http://{long_host}{long_path}": (long_host, long_path, "org/", "allow"),
         "example.org/es/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
