@@ -16,7 +16,14 @@ from pipewatch.llm.names import FEMALE_ENDINGS, GIVEN_NAMES, SCRIPTS, TITLES, Sc
 Mention = tuple[int, int, str, str]
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-_EMAIL = r"(?<![\w.+-])[.+-]*+(?P<email>\w[\w.+-]*+@(?:[\w-]++\.)+[^\W\d_]{2,})"
+
+# Latin, Greek and Cyrillic. Scripts without spaces would draw the sentence into a mail address.
+_LETTERS = r"A-Za-zÀ-ԯ"
+_WORD, _MARKS = rf"{_LETTERS}0-9_", r".%'+\-"
+_EMAIL = (
+    rf"(?<![{_WORD}{_MARKS}])[{_MARKS}]*+"
+    rf"(?P<email>[{_WORD}][{_WORD}{_MARKS}]*+@(?:[{_WORD}-]++\.)+[{_LETTERS}]{{2,}})"
+)
 
 # Where several fit at one place, the first counts.
 _NUMBERS = {

@@ -18,6 +18,7 @@ TEXTS = {
     "people": "Anna Testerin met John Sample. Ms Testerin left, and then Anna rang.",
     "family": "Иван Пробов и Ольга Пробова",
     "name in address": "Dr Sample <Sample@example.org>",
+    "unspaced": "連絡先は'o'test%1@example.org'まで",
     "harmless": "Version 4.0 of 2024-04-08 cost 1,234.50; 1.2.3.4.5, 0.1234567890123456 and Anna.",
 }
 
@@ -63,6 +64,10 @@ def test_names_keep_gender_script_and_coreference(results):
     assert re.fullmatch(r"Dr \w+ <[a-z]{6}@\w+\.example\.org>", results["name in address"][0])
 
 
+def test_an_address_ends_where_another_script_begins(results):
+    assert re.fullmatch(r"連絡先は'\w'\w{4}%\d@\w+\.example\.org'まで", results["unspaced"][0])
+
+
 def test_harmless_text_stays(results):
     assert results["harmless"] == (TEXTS["harmless"], [])
 
