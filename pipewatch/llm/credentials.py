@@ -70,6 +70,8 @@ def find_secrets(docs: DataFrame, *, parts: Sequence[Part] = PARTS, reach: int =
     A null or empty text has no spans. Every row gets a result, repeated ones too, and an empty
     table gives none. Only the places of matches are shuffled, never text.
     """
+    if reach < 1:
+        raise ValueError("reach must be positive")
     texts = keyed_texts(docs)
     candidates = stored(_scoped(_matches(texts, parts)), "credential-parts")
     fields = ["start", "order", "end", "kind", "value_start", "weak", "linked"]

@@ -52,7 +52,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     tried = stored(join.leader_pairs(), "tried-pairs")
     first = stored(connected_components(join.verified(tried)), "first-groups")
     untried = lookup(join.pairs_across(first), tried, ["a", "b"], "left_anti")
-    bridges = join.verified(untried).selectExpr("group_a AS a", "group_b AS b")
+    bridges = join.verified(untried).selectExpr("group_x AS a", "group_y AS b")
 
     groups = join.sets.select("digest", F.col("set_id").alias("group"))
     for labels in (first, connected_components(bridges)):
@@ -129,7 +129,7 @@ class _PrefixJoin:
         )
 
     def pairs_across(self, labels: DataFrame) -> DataFrame:
-        """All candidate pairs ``a < b`` that lie in different groups, ``group_a`` and ``group_b``.
+        """All candidate pairs ``a < b`` that lie in different groups, ``group_x`` and ``group_y``.
 
         Groups meet first, one row per shingle and group, with the loosest bounds of their members.
         Members are then fetched only for the meetings that those bounds do not rule out.
@@ -149,10 +149,7 @@ class _PrefixJoin:
         met = lookup(met, small, ["shingle", "group_x"]).where(_within_reach(x, any_y))
         met = lookup(met, large, ["shingle", "group_y"]).where((x < y) & self._may_link(x, y))
         return met.selectExpr(
-            "least(x.set_id, y.set_id) AS a",
-            "greatest(x.set_id, y.set_id) AS b",
-            "group_x AS group_a",
-            "group_y AS group_b",
+            "least(x.set_id, y.set_id) a", "greatest(x.set_id, y.set_id) b", "group_x", "group_y"
         ).distinct()
 
     def verified(self, pairs: DataFrame) -> DataFrame:
