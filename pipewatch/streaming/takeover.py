@@ -72,10 +72,10 @@ def task_history_takeover(
     def record(polls: DataFrame, answers: DataFrame, step: int) -> None:
         recorder.record(dated(first_listed_run(decode_run_payloads(polls))), answers, step)
 
-    if switch_day:
-        inputs = Inputs(spark, source)
-        early = dated(inputs.run_payloads).where(F.col("day") < switch_day)
-        record(early, narrow_to(inputs.task_payloads, early, ["poll_id"]), _BATCH_STEP)
+    # Without a switch day the batch is empty, but still finishes one that was stopped.
+    inputs = Inputs(spark, source)
+    early = dated(inputs.run_payloads).where(F.col("day") < F.lit(switch_day))
+    record(early, narrow_to(inputs.task_payloads, early, ["poll_id"]), _BATCH_STEP)
 
     def record_batch(batch: DataFrame, number: int) -> None:
         record(batch.where("NOT is_answer"), batch.where("is_answer"), number)
