@@ -7,7 +7,7 @@ block*. Equal windows have equal anchors, so a document is factored against ever
 match it at all, and the blocks together grow only linearly with the corpus.
 
 Text is shuffled only for anchors that occur twice. An anchor with too many segments is split over
-several blocks; the windows that find no match there are then counted across the whole corpus.
+several blocks. Each of them then lists its distinct windows, which are counted across the blocks.
 """
 
 from collections.abc import Iterable, Iterator
@@ -182,13 +182,15 @@ class _Parser:
         yield from map(self._phrases, waiting)
 
     def _phrases(self, segments: pa.RecordBatch) -> pa.RecordBatch:
-        """The long factors, and a fingerprint of each window of a split anchor that is in none."""
+        """The long factors, and for split anchors a fingerprint of each window's first place."""
         words = Words(segments["text"])
         hashes, left = words.hashes(), words.left_in_text()
-        starts, ends = self._factors(words, self._index(hashes, left), left)
+        starts, ends, sources = self._factors(words, self._index(hashes, left), left)
 
         is_open = (segments["n_blocks"].to_numpy() > 1)[words.owners] & (left >= self.window)
-        literals = np.flatnonzero(is_open & ~covered(len(words), starts, ends - self.window + 1))
+        back = sources < starts
+        seen_before = covered(len(words), starts[back], ends[back] - self.window + 1)
+        literals = np.flatnonzero(is_open & ~seen_before)
         prints = [xxhash.xxh3_128_digest(hashes[at : at + self.window]) for at in literals.tolist()]
         fingerprints = pa.array([None] * len(starts) + prints, pa.binary())
         starts, ends = np.append(starts, literals), np.append(ends, literals + self.window)
@@ -203,18 +205,18 @@ class _Parser:
         return pa.record_batch(columns)
 
     def _index(self, hashes: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """Link the windows with the same hash in a ring; any other position points at itself."""
+        """Link each window to the one before it with the same hash, and the first to the last."""
         windows = np.flatnonzero(left >= self.window)
         grams = gram_hashes(hashes, self.window)
-        ordered = windows[np.argsort(grams[windows])]
-        is_first, following = run_starts(grams[ordered]), np.roll(ordered, -1)
-        following[np.roll(is_first, -1)] = ordered[is_first]
+        ordered = windows[np.argsort(grams[windows], kind="stable")]
+        is_first, preceding = run_starts(grams[ordered]), np.roll(ordered, 1)
+        preceding[is_first] = ordered[np.roll(is_first, -1)]
         ring = np.arange(len(hashes) + 1)
-        ring[ordered] = following
+        ring[ordered] = preceding
         return ring
 
     def _factors(self, words: Words, ring: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """Parse all segments in step, from left to right; return the factors' starts and ends.
+        """Parse all segments in step, left to right; return the factors' starts, ends and sources.
 
         The index proposes a source, and the factor is extended for as long as the words themselves
         agree. A window across the factor's end may match elsewhere, so the parse resumes at the
@@ -222,7 +224,7 @@ class _Parser:
         """
         matchable = np.append(np.flatnonzero(ring != np.arange(len(ring))), len(words))
         steps = np.arange(self.window + self.seeds_per_window)
-        found = [np.empty((2, 0), np.int64)]
+        found = [np.empty((3, 0), np.int64)]
         cursor, limit = matchable[np.searchsorted(matchable, words.bounds[:-1])], words.bounds[1:]
         source = ring[cursor]
         while (active := cursor < limit).any():
@@ -231,7 +233,7 @@ class _Parser:
             room = np.minimum(left[cursor], left[source])
             length = ((here == there) & (steps < room[:, None])).argmin(axis=1)
             is_long = length >= self.window
-            found.append(np.array([cursor, cursor + length])[:, is_long])
+            found.append(np.array([cursor, cursor + length, source])[:, is_long])
 
             # After a hash collision the next source is tried, until the ring is exhausted.
             moves = is_long | (ring[source] == cursor)

@@ -22,7 +22,10 @@ def brute_force(rows: Rows, window: int) -> Counter:
 
 
 def assert_matches(spark, rows: Rows, window: int, **options) -> None:
-    found = remove_repeats(frame(spark, rows), window=window, **options).collect()
+    # Otherwise Spark would put all blocks of so small a corpus into one task.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = remove_repeats(frame(session, rows), window=window, **options).collect()
     assert all(sum(span.end - span.start for span in row.spans) == row.n_removed for row in found)
     digest = Counter((*row[:3], " ".join(words_of(row.text))) for row in found)
     assert digest == brute_force(rows, window)
@@ -49,14 +52,21 @@ def test_matches_brute_force_where_anchors_are_crowded(spark, window, block_segm
     assert_matches(spark, few_letters(window), window, block_segments=block_segments)
 
 
+def test_a_window_alone_in_its_block_meets_the_matched_ones_of_another(spark):
+    assert_matches(spark, [(n, prose(n % 40, 35)) for n in range(120)], 35, block_segments=2)
+
+
 def test_colliding_hashes_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(substrings, "gram_hashes", lambda *args: gram_hashes(*args) % np.int64(61))
-    assert_matches(spark, few_letters(0), 8)
+    assert_matches(spark, few_letters(0), 8, block_segments=20)
 
 
 def test_a_window_across_the_end_of_a_factor_is_found(spark):
     rows = [(1, "a b c d\ne f  g"), (2, "x a b c d y"), (3, "c d e f")]
-    found = remove_repeats(frame(spark, rows), window=4)
+    # Otherwise Spark would put all blocks of so small a corpus into one task.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = remove_repeats(frame(session, rows), window=4)
     assert bag(found, "doc_id", "text") == Counter([(1, "g"), (2, "x y"), (3, "")])
 
 
