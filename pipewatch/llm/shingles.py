@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 
 from pipewatch.llm.frames import KEY_TYPE, keyed_texts
 from pipewatch.llm.words import Words, bounds_of, cut_list, gram_hashes, run_starts
+from pipewatch.operators.groups import shuffle_width
 
 BLOCK_BYTES = 4 * 2**20
 
+# A small corpus is still spread over all tasks, in blocks down to this size.
+_LEAST_BLOCK_BYTES = 2**19
+
 # ``spread`` counts shingles in the ranges of hashes that this many leading bits tell apart.
 _SPREAD_BITS = 7
 
 # What a row costs a block besides its text.
 _ROW_BYTES = 100
 
-_COUNTS = "block bigint, bucket bigint, keys array<int>, counts array<int>"
+_COUNTS = "block int, bucket int, keys array<int>, counts array<int>"
 _SETS = f"""doc {KEY_TYPE}, n_rows bigint, n_shingles bigint, digest binary,
     suffix array<bigint>, spread array<int>"""
 
@@ -44,19 +48,25 @@ def ordered_sets(
     """
     texts = keyed_texts(docs)
     total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+    width = shuffle_width(docs.sparkSession)
     # On a huge corpus blocks grow, until a bucket's rows are no more than a block's shingles.
     n_blocks = math.ceil(total / max(block_bytes, math.isqrt(8 * total)))
+    n_blocks = max(n_blocks, min(width, total // _LEAST_BLOCK_BYTES))
     counter = _Counter(length, percent, n_blocks)
 
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(n_blocks)))
+    def dealt(rows: DataFrame, number: str) -> DataFrame:
+        """Hashing so few numbers would give some tasks several times their share."""
+        return rows.repartitionById(min(width, n_blocks), number)
+
+    block = F.pmod(F.xxhash64("doc"), F.lit(n_blocks)).cast("int")
     distinct = (
-        dealt.repartition("block")
+        dealt(texts.withColumn("block", block), "block")
         .groupBy("block", "doc")
         .agg(F.first("text").alias("text"), F.count("*").alias("n_rows"))
     )
     counts = distinct.groupBy("block").applyInArrow(lambda block: counter.count(block), _COUNTS)
-    totals = counts.groupBy("bucket").applyInArrow(_shared_totals, _COUNTS)
-    answered = distinct.groupBy("block").cogroup(totals.groupBy("block"))
+    totals = dealt(counts, "bucket").groupBy("bucket").applyInArrow(_shared_totals, _COUNTS)
+    answered = distinct.groupBy("block").cogroup(dealt(totals, "block").groupBy("block"))
     return answered.applyInArrow(lambda block, shared: counter.order(block, shared), _SETS)
 
 
@@ -78,8 +88,8 @@ class _Counter:
         firsts = np.flatnonzero(run_starts(slots >> 32))
         bounds = np.append(firsts, len(slots))
         columns = {
-            "block": np.full(len(firsts), block["block"][0].as_py()),
-            "bucket": slots[firsts] >> 32,
+            "block": np.full(len(firsts), block["block"][0].as_py(), np.int32),
+            "bucket": (slots[firsts] >> 32).astype(np.int32),
             "keys": cut_list(slots.astype(np.int32), bounds),
             "counts": cut_list(counts.astype(np.int32), bounds),
         }
@@ -88,7 +98,7 @@ class _Counter:
     def order(self, block: pa.Table, totals: pa.Table) -> pa.Table:
         shingles, bounds = self._sets(block)
         keys, counts, row_bounds = _unpacked(totals)
-        buckets = np.repeat(totals["bucket"].to_numpy(), np.diff(row_bounds))
+        buckets = np.repeat(totals["bucket"].to_numpy().astype(np.int64), np.diff(row_bounds))
         answered = pa.array(buckets << 32 | keys.view(np.uint32))
         places = pc.index_in(pa.array(self._slots(shingles)), value_set=answered)
         frequencies = pa.array(counts).take(places).fill_null(1).to_numpy()
