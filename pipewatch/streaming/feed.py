@@ -15,15 +15,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pipewatch.folders import Folder, OwnFolder
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import shifted
-from pipewatch.operators.joins import lookup
+from pipewatch.operators.joins import lookup, sift
 from pipewatch.operators.runs import watched
-from pipewatch.schemas import DAG_CONFIG, INSTANCE, STATE_UPDATES, UPDATE_ORDER
+from pipewatch.schemas import DAG, DAG_CONFIG, INSTANCE, STATE_UPDATES, UPDATE_ORDER
 from pipewatch.sources.inputs import Source, scan
 from pipewatch.streaming.memory import Archive, Focus
 from pipewatch.streaming.runner import Streaming
@@ -143,22 +144,19 @@ class _Watcher:
         name, earlier_clock = self._last_snapshot()
         if name.startswith(prefix):
             return
-        clock = self._advance(earlier_clock, batch)
-        if clock is None:
-            return
-
-        updates = on_time(batch, self.lateness).withColumns(
-            {
-                "from_tick": self.next_tick(F.col("observed_at")),
-                "due": F.expr("if(is_backfill, NULL, execution_date)"),
-            }
-        )
+        times = Observation()
+        updates = self._usable(batch.observe(times, *self._open_ticks()))
         first_tick = None
         if earlier_clock:
             first_tick = earlier_clock.first_open_tick
-            updates = updates.unionByName(self.archive.carry(self._read(name), updates, first_tick))
+            carried = self.archive.carry(self._read(name), self._usable(batch), first_tick)
+            updates = updates.unionByName(carried)
         snapshot = OwnFolder(self.folder, prefix)
         standings = snapshot.save(watched(_standings(updates), self._watchlist()))
+        clock = self._advance(earlier_clock, times, batch)
+        if clock is None:
+            snapshot.remove()
+            return
         self._settle(standings, first_tick, clock.first_open_tick)
         snapshot.mark(_CLOCK, json.dumps(asdict(clock)))
 
@@ -185,10 +183,28 @@ class _Watcher:
     def _read(self, name: str) -> DataFrame:
         return self.folder.spark.read.parquet((self.folder / name).path)
 
-    def _advance(self, clock: _Clock | None, batch: DataFrame) -> _Clock | None:
+    def _usable(self, batch: DataFrame) -> DataFrame:
+        """The on-time updates. Nearly all of unwatched DAGs are dropped during the scan."""
+        return sift(on_time(batch, self.lateness), self._watchlist(), DAG).withColumns(
+            {
+                "from_tick": self.next_tick(F.col("observed_at")),
+                "due": F.expr("if(is_backfill, NULL, execution_date)"),
+            }
+        )
+
+    def _open_ticks(self) -> list[Column]:
         """Every update moves the clock, also a late one or one of an unwatched DAG."""
-        times = (shifted(F.max(name), -self.lateness) for name in ("observed_at", "received_at"))
-        observed, received = batch.agg(*map(self.next_tick, times)).first()
+        return [
+            self.next_tick(shifted(F.max(name), -self.lateness)).alias(name)
+            for name in ("observed_at", "received_at")
+        ]
+
+    def _advance(self, clock: _Clock | None, times: Observation, batch: DataFrame) -> _Clock | None:
+        try:
+            observed, received = times.get["observed_at"], times.get["received_at"]
+        except Py4JJavaError:
+            # Spark discards the observations of a plan whose result turns out to be empty.
+            observed, received = batch.agg(*self._open_ticks()).first()
         if observed is None:
             return None
         if clock is None:
