@@ -119,7 +119,9 @@ def mix(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = N
     draws = schedule(docs, mixture, tokens).select("doc", F.struct("source"), "position")
     draws = stored(draws.toDF("doc", "origin", "position"), "draws")
     rows = keyed_rows(docs).withColumn("origin", F.struct("row.source"))
-    drawn = rows.dropDuplicates(["doc", "origin"]).join(draws, ["doc", "origin"])
+    # With keys of exactly the stored types, the join can reuse the shuffle that drops repeats.
+    keys = {key: F.col(key).cast(draws.schema[key].dataType) for key in ("doc", "origin")}
+    drawn = rows.withColumns(keys).dropDuplicates(list(keys)).join(draws, list(keys))
     return drawn.orderBy("position", "doc").select("row.*")
 
 
