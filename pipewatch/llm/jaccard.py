@@ -54,7 +54,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     untried = lookup(join.pairs_across(first), tried, ["a", "b"], "left_anti")
     bridges = join.verified(untried).selectExpr("group_x AS a", "group_y AS b")
 
-    groups = join.sets.select("digest", F.col("set_id").alias("group"))
+    groups = join.sets.select("digest", "head", "n_rows", F.col("set_id").alias("group"))
     for labels in (first, connected_components(bridges)):
         groups = _relabelled(groups, labels)
     return _members(join.documents, groups)
@@ -72,7 +72,7 @@ def similar_pairs(
     join = _PrefixJoin(docs, similarity)
     documents = join.documents.where("n_shingles > 0").select("doc.doc_id", "digest")
     smallest = documents.groupBy("digest").agg(F.min("doc_id").alias("representative"))
-    names = lookup(join.sets, smallest, ["digest"]).select("set_id", "representative")
+    names = join.sets.select("set_id", "head.doc_id")
     no_groups = join.sets.selectExpr("set_id AS node", "set_id AS component").limit(0)
     links = join.verified(join.pairs_across(no_groups))
     for end in "ab":
@@ -96,10 +96,16 @@ class _PrefixJoin:
         documents = ordered_sets(docs, similarity.words, self.percent, similarity.block_bytes)
         self.documents = stored(documents, "shingle-sets")
         least_overlap = f"({self.percent} * n_shingles + 99) div 100"
-        sets = self.documents.where("suffix IS NOT NULL").dropDuplicates(["digest"])
+        sets = self.documents.where("suffix IS NOT NULL").groupBy("digest").agg(
+            first_document().alias("head"),
+            F.sum("n_rows").alias("n_rows"),
+            *(F.first(name).alias(name) for name in ("n_shingles", "suffix", "spread")),
+        )
         sets = sets.selectExpr(
             "monotonically_increasing_id() AS set_id",
             "digest",
+            "head",
+            "n_rows",
             "n_shingles AS size",
             "size(suffix) AS n_shared",
             f"slice(suffix, 1, int(size(suffix) - {least_overlap} + 1)) AS prefix",
@@ -213,25 +219,21 @@ def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _members(documents: DataFrame, groups: DataFrame) -> DataFrame:
-    placed = lookup(documents.drop("suffix", "spread"), groups, ["digest"], "left")
-    placed = stored(placed.drop("digest"), "members")
-    grouped = placed.where("group IS NOT NULL")
-    heads = grouped.groupBy("group").agg(
-        first_document().alias("head"),
-        F.sum("n_rows").alias("component_size"),
-    )
-    alone = placed.where("group IS NULL").selectExpr(
-        "*", "doc AS head", "if(n_shingles > 0, n_rows, 1) AS component_size"
+    """Groups are summed up over distinct sets, so the documents go through a single join."""
+    groups = stored(groups, "groups")
+    totals = groups.groupBy("group").agg(
+        first_document("head").alias("head"), F.sum("n_rows").alias("group_rows")
     )
+    by_digest = lookup(groups.select("digest", "group"), totals, ["group"])
     return (
-        lookup(grouped, heads, ["group"])
-        .unionByName(alone)
+        lookup(documents.drop("suffix", "spread"), by_digest, ["digest"], "left")
+        .withColumn("head", F.coalesce("head", "doc"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
         .selectExpr(
             "doc.doc_id",
             "n_shingles",
             "head.doc_id AS component_id",
-            "component_size",
+            "coalesce(group_rows, if(n_shingles > 0, n_rows, 1)) AS component_size",
             "doc = head AS kept",
             "doc",
         )
