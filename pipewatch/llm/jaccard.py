@@ -21,6 +21,8 @@ from pipewatch.llm.shingles import BLOCK_BYTES, ordered_sets
 from pipewatch.operators.components import connected_components
 from pipewatch.operators.joins import lookup
 
+_MEMBERSHIP = "doc_id", "n_shingles", "component_id", "component_size", "kept", "doc"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -54,10 +56,26 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     untried = lookup(join.pairs_across(first), tried, ["a", "b"], "left_anti")
     bridges = join.verified(untried).selectExpr("group_x AS a", "group_y AS b")
 
-    groups = join.sets.select("digest", "head", "n_rows", F.col("set_id").alias("group"))
+    groups = join.single_groups()
     for labels in (first, connected_components(bridges)):
         groups = _relabelled(groups, labels)
-    return _members(join.documents, groups)
+    return _members(join.documents, groups).select(*_MEMBERSHIP)
+
+
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """``similar_groups`` with ``n_links``, the number of other rows that each row links with.
+
+    Counting takes every link between different sets, like ``similar_pairs``. Documents with the
+    same set are counted without being paired.
+    """
+    join = _PrefixJoin(docs, similarity)
+    links, groups = stored(join.all_links(), "links"), join.single_groups()
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (own, group)")
+    partners = lookup(ends, groups, ["group"]).groupBy("own").agg(F.sum("n_rows"))
+    groups = lookup(groups, partners.toDF("group", "n_partners"), ["group"], "left")
+    members = _members(join.documents, _relabelled(groups, connected_components(links)))
+    copies = "coalesce(set_rows, component_size) - 1"
+    return members.selectExpr(*_MEMBERSHIP, f"{copies} + coalesce(n_partners, 0) AS n_links")
 
 
 def similar_pairs(
@@ -73,8 +91,7 @@ def similar_pairs(
     documents = join.documents.where("n_shingles > 0").select("doc.doc_id", "digest")
     smallest = documents.groupBy("digest").agg(F.min("doc_id").alias("representative"))
     names = join.sets.select("set_id", "head.doc_id")
-    no_groups = join.sets.selectExpr("set_id AS node", "set_id AS component").limit(0)
-    links = join.verified(join.pairs_across(no_groups))
+    links = join.all_links()
     for end in "ab":
         links = lookup(links, names.toDF(end, f"id_{end}"), [end])
     return (
@@ -114,6 +131,15 @@ class _PrefixJoin:
         )
         self.sets = stored(sets, "distinct-sets")
 
+    def single_groups(self) -> DataFrame:
+        """Each set as a ``group`` of its own."""
+        return self.sets.select("digest", "head", "n_rows", F.col("set_id").alias("group"))
+
+    def all_links(self) -> DataFrame:
+        """Every pair of sets that links, with its ``jaccard``."""
+        no_groups = self.sets.selectExpr("set_id AS node", "set_id AS component").limit(0)
+        return self.verified(self.pairs_across(no_groups).select("a", "b"))
+
     def leader_pairs(self) -> DataFrame:
         """Pair each set with two leaders of each of its prefix shingles.
 
@@ -224,17 +250,17 @@ def _members(documents: DataFrame, groups: DataFrame) -> DataFrame:
     totals = groups.groupBy("group").agg(
         first_document("head").alias("head"), F.sum("n_rows").alias("group_rows")
     )
-    by_digest = lookup(groups.select("digest", "group"), totals, ["group"])
+    sets = groups.drop("head").withColumnRenamed("n_rows", "set_rows")
+    by_digest = lookup(sets, totals, ["group"])
     return (
         lookup(documents.drop("suffix", "spread"), by_digest, ["digest"], "left")
         .withColumn("head", F.coalesce("head", "doc"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
         .selectExpr(
+            "*",
             "doc.doc_id",
-            "n_shingles",
             "head.doc_id AS component_id",
             "coalesce(group_rows, if(n_shingles > 0, n_rows, 1)) AS component_size",
             "doc = head AS kept",
-            "doc",
         )
     )

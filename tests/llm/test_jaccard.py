@@ -85,6 +85,16 @@ def test_pairs_are_all_links_between_different_sets(spark):
     assert bag(members, "doc_id", "representative") == Counter(enumerate(first))
 
 
+@pytest.mark.parametrize("rows", [[], families() + odd_rows()[:-1]], ids=["empty", "families"])
+def test_link_counts_match_brute_force(spark, rows):
+    sets = [shingles(text, 5) for _, text in rows]
+    n_links = Counter(row for ends in links(sets, 80) for row in ends)
+    found = jaccard.link_counts(frame(spark, rows)).collect()
+    expected = Counter((doc_id, n_links[row]) for row, (doc_id, _) in enumerate(rows))
+    assert Counter((row.doc_id, row.n_links) for row in found) == expected
+    assert Counter(row[:4] for row in found) == brute_force(rows, Similarity())
+
+
 def test_a_large_group_costs_a_few_verifications_per_member(spark, monkeypatch):
     tried, verified = [], jaccard._PrefixJoin.verified
 
