@@ -1,4 +1,4 @@
-"""Finding personal data in one text, and making up a stand-in for one value.
+"""Finding addresses and identifying numbers in one text, and making up a stand-in for one value.
 
 An entity is a ``kind`` with a ``value``: what all ways of writing the same thing have in common,
 such as the digits of a number or an address in lower case.
@@ -8,14 +8,18 @@ import hmac
 import random
 import re
 import string
-import unicodedata
 from collections.abc import Iterator
+from ipaddress import AddressValueError, IPv6Address
 
-from pipewatch.llm.names import FEMALE_ENDINGS, GIVEN_NAMES, SCRIPTS, TITLES, Script
+from pipewatch.llm.names import GIVEN_NAMES, male_form, script_of
 
 Mention = tuple[int, int, str, str]
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_HEX = "[0-9A-Fa-f]"
+
+# The words that end the name of a street in English.
+_STREET_TYPES = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
 
 # Latin, Greek and Cyrillic. Scripts without spaces would draw the sentence into a mail address.
 _LETTERS = r"A-Za-zÀ-ԯ"
@@ -27,6 +31,9 @@ _EMAIL = (
 
 # Where several fit at one place, the first counts.
 _NUMBERS = {
+    "device": rf"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}(?!:[\w:])",
+    "ipv6": rf"(?:[23]{_HEX}{{3}}|[Ff][C-Ec-e]{_HEX}{{2}})(?:::?{_HEX}{{1,4}}){{1,7}}(?!:\w)",
+    "street": rf"[1-9]\d{{0,4}}(?: [A-Z][a-z]+){{1,3}}?(?= (?:{_STREET_TYPES})\b)",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d[A-Z0-9]{3}){2,6}(?: ?\d{1,3})?",
     "card": r"\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}",
@@ -36,51 +43,40 @@ _NUMBERS = {
 }
 _NUMBER = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _NUMBERS.items())
 _STRUCTURED = re.compile(rf"{_EMAIL}|(?a:(?<!\w)(?<!\d\.)(?:{_NUMBER})(?!\w|\.\d))")
-_NAME_WORD = re.compile(r"[^\W\d_]+(?:[-'’][^\W\d_]{2,})*")
 
-# Arrow patterns, one of which a text must match to be worth searching for each sort of entity.
+# An Arrow pattern that a text must match to be worth searching.
 MAY_HOLD_STRUCTURED = "[0-9@]"
-MAY_HOLD_NAME = rf"(?:{'|'.join([*TITLES, *GIVEN_NAMES])})\.? \p{{Lu}}"
 
 # From this attempt on, stand-ins get longer than the original, so that a free one always exists.
 _SAME_FORMAT_ATTEMPTS = 16
 
 
 def structured_mentions(text: str) -> Iterator[Mention]:
-    """The (start, end, kind, value) of mail and IP addresses and of identifying numbers.
+    """The (start, end, kind, value) of mail, network and street addresses and of numbers.
 
     Sixteen digits count as a card number; other lengths only with a right check digit.
     """
     for match in _STRUCTURED.finditer(text):
         kind = match.lastgroup
-        value = match[kind].lower()
-        if kind == "phone":
-            value = re.sub(r"^\+(?:1|\d{1,3}(?=\D))", "", value)
-        if kind not in ("email", "ip"):
-            value = re.sub(r"\W", "", value)
-        if kind != "card" or len(value) == 16 or value[-1] == _luhn_digit(value[:-1]):
+        if value := _value(kind, match[kind].lower()):
             yield *match.span(kind), kind, value
 
 
-def name_mentions(text: str) -> Iterator[Mention]:
-    """The given and family names that follow a title or make up a full name.
-
-    A name that the text has introduced so is also found where it stands alone.
-    """
-    words, introduced = list(_NAME_WORD.finditer(text)), set()
-    for before, word in zip(words, words[1:]):
-        if not word[0][0].isupper() or word[0].isupper() or word[0] in TITLES:
-            continue
-        between = text[before.end() : word.start()]
-        if before[0] in TITLES and between in (" ", ". "):
-            introduced.add(word[0])
-        elif before[0] in GIVEN_NAMES and between == " ":
-            introduced |= {before[0], word[0]}
-    for word in words:
-        if word[0] in introduced and word[0] in GIVEN_NAMES:
-            yield *word.span(), "given_name", word[0]
-        elif word[0] in introduced:
-            yield *word.span(), "family_name", _male_form(word[0].lower())
+def _value(kind: str, written: str) -> str | None:
+    """What a match stands for, or None if it only looks like its kind."""
+    if kind in ("email", "ip", "street"):
+        return written
+    if kind == "ipv6":
+        try:
+            return IPv6Address(written).compressed
+        except AddressValueError:
+            return None
+    if kind == "phone":
+        written = re.sub(r"^\+(?:1|\d{1,3}(?=\D))", "", written)
+    value = re.sub(r"\W", "", written)
+    if kind == "card" and len(value) != 16 and value[-1] != _luhn_digit(value[:-1]):
+        return None
+    return value
 
 
 def make_up(key: bytes, kind: str, value: str, attempt: int) -> str:
@@ -90,17 +86,20 @@ def make_up(key: bytes, kind: str, value: str, attempt: int) -> str:
         return ring[ring.index(value) - 1]
     chance = random.Random(_keyed(key, f"{kind} {attempt} {value}"))
     extra = attempt // _SAME_FORMAT_ATTEMPTS
-    if kind == "family_name":
-        script = _script(value)
-        shape = [script.consonants, script.vowels] * (max(2, len(value) // 3) + extra)
-        return "".join(map(chance.choice, [*shape, script.consonants])) + script.male_ending
+    if kind in ("family_name", "female_name", "male_name"):
+        return _made_up_name(kind, value, extra, chance)
+    if kind == "street":
+        return str(chance.randint(1, 9)) + _scrambled("0" * extra + value[1:], chance)
+    if kind == "device":
+        # The first byte marks a locally administered address, which no maker gives to a device.
+        return f"02{chance.getrandbits(40):010x}"
     if kind == "email":
         mailbox, domain = value.split("@")
         first, *_, last = domain.split(".")
         # These three domains are reserved for examples, so the address is nobody's.
         reserved = f"example.{last if last in ('net', 'org') else 'com'}"
         return f"{_scrambled(mailbox + '0' * extra, chance)}@{_scrambled(first, chance)}.{reserved}"
-    if kind == "ip" and extra:
+    if kind == "ipv6" or (kind == "ip" and extra):
         return "2001:db8:" + ":".join(f"{chance.getrandbits(16):x}" for _ in range(6))
     if kind == "ip":
         ranges = {1: (1, 9), 2: (10, 99), 3: (100, 254)}
@@ -116,17 +115,17 @@ def make_up(key: bytes, kind: str, value: str, attempt: int) -> str:
 
 def written_like(mention: str, kind: str, stand_in: str) -> str:
     """The stand-in with the case, the separators and the gender that this mention has."""
-    if kind in ("given_name", "ip"):
+    if kind == "family_name" and male_form(mention.lower()) != mention.lower():
+        script = script_of(mention)
+        stand_in = stand_in.removesuffix(script.male_ending) + script.female_ending
+    if kind.endswith("_name") or kind == "street":
+        return stand_in.upper() if mention.isupper() else stand_in.title()
+    if mention.isupper():
+        stand_in = stand_in.upper()
+    if kind in ("email", "ip", "ipv6"):
         return stand_in
-    if kind == "email":
-        return stand_in.upper() if mention.isupper() else stand_in
-    if kind == "family_name":
-        if _male_form(mention.lower()) != mention.lower():
-            script = _script(mention)
-            stand_in = stand_in.removesuffix(script.male_ending) + script.female_ending
-        return stand_in.capitalize()
     # Filling in from the right leaves the country code of a phone number as it is.
-    supply = list(stand_in.upper())
+    supply = list(stand_in)
     filled = [supply.pop() if c.isalnum() and supply else c for c in reversed(mention)]
     return "".join(supply + filled[::-1])
 
@@ -135,15 +134,16 @@ def _keyed(key: bytes, text: str) -> bytes:
     return hmac.digest(key, text.encode(), "sha256")
 
 
-def _script(text: str) -> Script:
-    return SCRIPTS.get(unicodedata.name(text[0], "?").split()[0], SCRIPTS["LATIN"])
-
-
-def _male_form(family_name: str) -> str:
-    for female, male in FEMALE_ENDINGS.items():
-        if family_name.endswith(female):
-            return family_name.removesuffix(female) + male
-    return family_name
+def _made_up_name(kind: str, value: str, extra: int, chance: random.Random) -> str:
+    """Syllables of the value's script. The ending tells the kinds of name apart."""
+    script = script_of(value)
+    endings = {"female_name": script.female_given_ending, "male_name": script.male_given_ending}
+    shape = [script.consonants, script.vowels] * (max(2, len(value) // 3) + extra)
+    while True:
+        stem = "".join(map(chance.choice, [*shape, script.consonants]))
+        made = stem + endings.get(kind, script.male_ending)
+        if made.capitalize() not in GIVEN_NAMES:
+            return made
 
 
 def _scrambled(value: str, chance: random.Random) -> str:
@@ -152,7 +152,7 @@ def _scrambled(value: str, chance: random.Random) -> str:
     def like(character: str) -> str:
         if not character.isalpha():
             return string.digits if character.isdigit() else character
-        script = _script(character)
+        script = script_of(character)
         return script.vowels if character in script.vowels else script.consonants
 
     return "".join(chance.choice(like(character)) for character in value)

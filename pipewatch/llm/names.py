@@ -1,16 +1,23 @@
 """The letters, given names and titles by which names of people are found and made up."""
 
+import unicodedata
 from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
 class Script:
-    """An alphabet with common given names, and the endings of made-up family names by gender."""
+    """An alphabet with common given names, and the endings of made-up names by gender.
+
+    ``female_letters`` are the last letters that suggest a woman's given name.
+    """
 
     vowels: str
     consonants: str
     female: str
     male: str
+    female_letters: str
+    female_given_ending: str
+    male_given_ending: str
     female_ending: str = ""
     male_ending: str = ""
 
@@ -26,12 +33,18 @@ SCRIPTS = {
         male="""Ahmed Andreas Antonio Bob Carlos Charles Daniel David François George Hans Jacques
             James Javier John José Joseph Juan Jürgen Klaus Louis Luis Matthew Michael Miguel
             Mohammed Paul Peter Pierre Richard Robert Stefan Thomas William Wolfgang""",
+        female_letters="a",
+        female_given_ending="a",
+        male_given_ending="o",
     ),
     "CYRILLIC": Script(
         vowels="аеиоу",
         consonants="бвгдзклмнпрстф",
         female="Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
         male="Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
+        female_letters="ая",
+        female_given_ending="ия",
+        male_given_ending="ий",
         female_ending="ова",
         male_ending="ов",
     ),
@@ -40,13 +53,33 @@ SCRIPTS = {
         consonants="βγδκλμνπρτφχ",
         female="Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία",
         male="Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
+        female_letters="αάηή",
+        female_given_ending="α",
+        male_given_ending="ης",
         female_ending="ου",
         male_ending="ος",
     ),
 }
 
 # Forms of address in English, German, French and Spanish.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra".split()
+FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra".split()
+MALE_TITLES = "Mr Herr Herrn Monsieur Señor Sr".split()
+TITLES = [*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof", "Mx"]
+
+# Phrases that a name follows.
+INTRODUCTIONS = (
+    "my name is",
+    "full name:",
+    "mein name ist",
+    "ich heiße",
+    "je m'appelle",
+    "me llamo",
+    "меня зовут",
+    "με λένε",
+)
+
+# Small words that may begin a family name.
+PARTICLES = "al bin da de del della den der di dos du la le ten van von".split()
 
 # The female endings of family names, each with the male ending of the same family.
 FEMALE_ENDINGS = {"ова": "ов", "ева": "ев", "ина": "ин", "ская": "ский", "ου": "ος"}
@@ -58,3 +91,17 @@ GIVEN_NAMES = {
     for peers in (script.female.split(), script.male.split())
     for name in peers
 }
+FEMALE_NAMES = {name for script in SCRIPTS.values() for name in script.female.split()}
+
+
+def script_of(text: str) -> Script:
+    """The script of the first letter, or Latin if it is of none of the ``SCRIPTS``."""
+    return SCRIPTS.get(unicodedata.name(text[0], "?").split()[0], SCRIPTS["LATIN"])
+
+
+def male_form(family_name: str) -> str:
+    """The form that a family name in lower case has for men, and that stands for the family."""
+    for female, male in FEMALE_ENDINGS.items():
+        if family_name.endswith(female):
+            return family_name.removesuffix(female) + male
+    return family_name

@@ -1,8 +1,8 @@
 """Replacing personal data with keyed surrogates of the same type and format.
 
 Across the whole corpus, one entity always gets the same surrogate, however it is written. Different
-entities never share one, and no surrogate is itself a value found in the corpus. Only given names
-may be, since they are permuted within their script and gender.
+entities never share one, and no surrogate is itself a value of its kind found in the corpus. Only
+listed given names may be, since they are permuted within their script and gender.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,15 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipewatch.functions.columns import named
-from pipewatch.llm.entities import (
-    MAY_HOLD_NAME,
-    MAY_HOLD_STRUCTURED,
-    make_up,
-    name_mentions,
-    structured_mentions,
-    written_like,
-)
+from pipewatch.llm.entities import MAY_HOLD_STRUCTURED, make_up, structured_mentions, written_like
 from pipewatch.llm.frames import KEY_TYPE, attach, keyed_texts, map_texts, stored
+from pipewatch.llm.people import MAY_HOLD_NAME, name_mentions
 from pipewatch.operators.joins import lookup, stack
 
 _ENTITY = ["kind", "value"]
@@ -34,8 +28,10 @@ _SPAN_FIELDS = "start: bigint, end: bigint, kind: string"
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """For every row, ``doc_id``, the ``text`` with surrogates, and their ``spans`` in that text.
 
-    Mail and IP addresses, phone, card, bank account and national id numbers and names of people
-    are replaced. A span has ``start`` and ``end`` in code points (end exclusive) and ``kind``.
+    Mail, IP, device and street addresses, phone, card, bank account and national id numbers and
+    names of people are replaced. A span has ``start`` and ``end`` in code points (end exclusive)
+    and ``kind``.
+
     Whoever has the ``key`` can test guesses of the originals, so keep it secret. The originals are
     also written to the scratch space, until ``pipewatch.folders.clear_scratch``.
 

@@ -2,10 +2,13 @@
 
 import re
 from collections import Counter
+from ipaddress import IPv6Address, IPv6Network
 
+import pyarrow.compute as pc
 import pytest
 
 from pipewatch.llm.names import SCRIPTS
+from pipewatch.llm.people import MAY_HOLD_NAME, name_mentions
 from pipewatch.llm.queries import pii_surrogates
 from pipewatch.llm.surrogates import assign_surrogates, replace_personal_data
 from tests.llm.corpus import bag, frame, odd_rows, sample_rows
@@ -17,6 +20,10 @@ TEXTS = {
     "numbers": "4111 1111 1111 1111, 4111111111111111; DE89 3704 0044 0532 0130 00 and 000-12-3456",
     "people": "Anna Testerin met John Sample. Ms Testerin left, and then Anna rang.",
     "family": "Иван Пробов и Ольга Пробова",
+    "rare names": "Mrs Zeldin Quuxley and Mr Orvika Quuxley. ZELDIN QUUXLEY signed.",
+    "network": "2001:db8:0:0:0:0:0:7 is 2001:DB8::7, on 00:00:5e:00:53:af or 00:00:5E:00:53:AF.",
+    "street": "From 221 Made Up Street to 9 Nowhere Rd, and back to 221 Made Up St.",
+    "lookalikes": "At 2024:12:30 or 12:30:45, Great Lakes Shipping used std::dec on 3 Big Drives.",
     "name in address": "Dr Sample <Sample@example.org>",
     "unspaced": "連絡先は'o'test%1@example.org'まで",
     "harmless": "Version 4.0 of 2024-04-08 cost 1,234.50; 1.2.3.4.5, 0.1234567890123456 and Anna.",
@@ -64,12 +71,54 @@ def test_names_keep_gender_script_and_coreference(results):
     assert re.fullmatch(r"Dr \w+ <[a-z]{6}@\w+\.example\.org>", results["name in address"][0])
 
 
+def test_unlisted_given_names_keep_the_gender_of_their_title(results):
+    she, family, he, same_family, *capitals = results["rare names"][1]
+    assert she.endswith("a") and he.endswith("o") and family == same_family != "Quuxley"
+    assert capitals == [she.upper(), family.upper()]
+
+
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("John F. Sample met J. R. Sample's aunt", "John Sample Sample"),
+        ("Anna van der Probe and Prof. Dr. de Test", "Anna Probe Test"),
+        ("Ask Anna Maria O'Sample-McTest", "Anna Maria O'Sample-McTest"),
+        ("Marie-Zeldine Essai", "Marie-Zeldine Essai"),
+        ("My name is Orvik. Je m'appelle Zelda Essai.", "Orvik Zelda Essai"),
+        ("Меня зовут Зельда Пробова", "Зельда Пробова"),
+        ("From Orvik Quuxley <oq@example.org>", "Orvik Quuxley"),
+        ("Ask Orvik Quuxley in New Town: quuxley.orvik2@example.org", "Orvik Quuxley"),
+        ("Frau Probe kam. Wir wollen Frau Probe Blumen schenken.", "Probe Probe"),
+        ("Dr Sample, " + "Aa-" * 50_000 + "A" * 50_000, "Sample"),
+    ],
+    ids=lambda value: value[:20],
+)
+def test_evidence_for_names(text, names):
+    assert [text[start:end] for start, end, *_ in name_mentions(text)] == names.split()
+    assert pc.match_substring_regex(text, MAY_HOLD_NAME).as_py()
+
+
+def test_network_addresses_corefer_however_they_are_written(results):
+    address, short, device, capitals = results["network"][1]
+    assert IPv6Address(address) in IPv6Network("2001:db8::/32")
+    assert IPv6Address(address) == IPv6Address(short) != IPv6Address("2001:db8::7")
+    assert re.fullmatch("02(:[0-9a-f]{2}){5}", device) and capitals == device.upper()
+
+
+def test_streets_keep_their_type_and_shape(results):
+    text, (first, second, again) = results["street"]
+    shape = r"From [1-9]\d\d [A-Z][a-z]{3} [A-Z][a-z] Street to [1-9] [A-Z][a-z]{6} Rd, and .* St\."
+    assert re.fullmatch(shape, text) and first == again
+    assert first not in TEXTS["street"] and second not in TEXTS["street"]
+
+
 def test_an_address_ends_where_another_script_begins(results):
     assert re.fullmatch(r"連絡先は'\w'\w{4}%\d@\w+\.example\.org'まで", results["unspaced"][0])
 
 
-def test_harmless_text_stays(results):
-    assert results["harmless"] == (TEXTS["harmless"], [])
+@pytest.mark.parametrize("name", ["harmless", "lookalikes"])
+def test_harmless_text_stays(results, name):
+    assert results[name] == (TEXTS[name], [])
 
 
 def test_only_the_key_decides(spark, results):
