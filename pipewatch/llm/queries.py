@@ -182,3 +182,17 @@ def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_replaced"),
         credentials.describe(F.col("spans")).alias("spans"),
     )
+
+
+REPORTS = (
+    quality_votes,
+    exact_dedup,
+    jaccard_groups,
+    substring_dedup,
+    secret_scan,
+    license_scan,
+    pii_surrogates,
+    url_verdicts,
+    source_mixture,
+    bpe_round_trip,
+)

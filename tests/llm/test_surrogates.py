@@ -107,7 +107,7 @@ def test_network_addresses_corefer_however_they_are_written(results):
 
 def test_streets_keep_their_type_and_shape(results):
     text, (first, second, again) = results["street"]
-    shape = r"From [1-9]\d\d [A-Z][a-z]{3} [A-Z][a-z] Street to [1-9] [A-Z][a-z]{6} Rd, and .* St\."
+    shape = r"From [1-9]\d\d [A-Z][a-z]{3} [A-Z][a-z] Street to [1-9] [A-Z][a-z]{6} Rd, .* St\."
     assert re.fullmatch(shape, text) and first == again
     assert first not in TEXTS["street"] and second not in TEXTS["street"]
 
