@@ -40,7 +40,7 @@ def oldest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def _in_order(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     within: Callable[[DataFrame, Sequence[str]], DataFrame],
     across: Transformation,
 ) -> DataFrame:
@@ -81,7 +81,7 @@ def with_neighbours(
 
 
 def running_max(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], column: str
 ) -> DataFrame:
     """Replace a column by its greatest value among the key's rows up to each row."""
 

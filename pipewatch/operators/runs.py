@@ -5,10 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pipewatch.folders import materialize
 from pipewatch.functions.times import MINUTE, Moment, ceil_tick, floor_tick, in_micros, micros
-from pipewatch.operators.joins import lookup
-from pipewatch.operators.ordering import newest
-from pipewatch.schemas import DAG, RUN_ORDER
+from pipewatch.operators.joins import lookup, stack
+from pipewatch.operators.ordering import newest, running_max
+from pipewatch.schemas import DAG, RUN, RUN_ORDER
 
 
 def watched(rows: DataFrame, config: DataFrame) -> DataFrame:
@@ -36,6 +37,27 @@ def current_runs(runs: DataFrame) -> DataFrame:
     return latest_run(exclude_backfills(runs))
 
 
+def superseded_runs(runs: DataFrame, updates: DataFrame) -> DataFrame:
+    """The runs for which updates show a newer one, with ``superseded_at``, when they first do.
+
+    Each DAG's runs are gone through from the newest down, so they are never paired up. An update
+    may date a run later than its record does, but no run supersedes itself. So besides the earliest
+    sighting, the earliest of any other run is carried along: the best one that has lost to another.
+    """
+    dated = [*RUN, "execution_date"]
+    seen = updates.groupBy(*dated).agg(F.expr("-unix_micros(min(observed_at)) AS earliness"))
+    # Each sighting first meets those of newer runs, and then joins them.
+    steps = "stack(2, 1, NULL, 2, (earliness, run_id)) AS (step, earliest)"
+    timeline = stack(runs.selectExpr(*dated, "0 AS step"), seen.selectExpr("*", steps))
+    order = F.desc("execution_date"), F.desc("run_id"), "step"
+    met = running_max(materialize(timeline, "sightings"), DAG, order, "earliest").where("step < 2")
+    loser = "if(step = 1 AND earliest.run_id <> run_id, least(earliness, earliest.earliness), NULL)"
+    met = running_max(met.withColumn("runner_up", F.expr(loser)), DAG, order, "runner_up")
+    other = "if(earliest.run_id = run_id, runner_up, earliest.earliness)"
+    found = met.where(f"step = 0 AND {other} IS NOT NULL")
+    return found.selectExpr(*RUN, f"timestamp_micros(-{other}) AS superseded_at")
+
+
 def run_limits(rows: DataFrame, config: DataFrame, how: str = "inner") -> DataFrame:
     """Join the DAG's ``limit_minutes``. A null or zero limit is none, as for an unwatched DAG."""
     limits = config.selectExpr("dag_id", "max_execution_minutes AS limit_minutes")

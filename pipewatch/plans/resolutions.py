@@ -10,7 +10,7 @@ from pipewatch.functions.columns import named
 from pipewatch.functions.times import instant, micros, shifted, utc_day
 from pipewatch.operators.joins import lookup, narrow_to, sift, stack
 from pipewatch.operators.ordering import as_of_join, oldest
-from pipewatch.operators.runs import exclude_backfills
+from pipewatch.operators.runs import exclude_backfills, superseded_runs
 from pipewatch.operators.tasks import failed_jobs, last_failure, run_tasks, unfinished_tasks
 from pipewatch.plans.alerts import render_alerts
 from pipewatch.schemas import DAG, DATE, FINDINGS, INSTANCE, RUN, STRING, TASK, TIMESTAMP, Relation
@@ -100,16 +100,9 @@ def _last_task_ends(
 
 
 def _newer_runs(alerts: DataFrame, updates: DataFrame, inputs: Inputs) -> DataFrame:
-    """Each pass closes all but a DAG's newest alerted runs, so few of them meet its other runs."""
-    seen = _first_seen(sift(exclude_backfills(updates), alerts, DAG), *RUN, "execution_date")
-    others = seen.selectExpr("dag_id", "(execution_date, run_id) AS other", "resolved_at")
-    return _dated(
-        alerts,
-        lookup(others, narrow_to(inputs.runs, alerts, RUN), DAG)
-        .where("other.run_id <> run_id AND other > (execution_date, run_id)")
-        .groupBy(*RUN)
-        .agg(*named(resolved_at="min(resolved_at)")),
-    )
+    regular = sift(exclude_backfills(updates), alerts, DAG)
+    superseded = superseded_runs(narrow_to(inputs.runs, alerts, RUN), regular)
+    return _dated(alerts, superseded.withColumnRenamed("superseded_at", "resolved_at"))
 
 
 def _next_task_successes(alerts: DataFrame, updates: DataFrame, inputs: Inputs) -> DataFrame:

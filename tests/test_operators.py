@@ -16,6 +16,7 @@ from pipewatch.operators.components import connected_components
 from pipewatch.operators.groups import MAX_GROUP_SETTING, by_group_size, salted_join
 from pipewatch.operators.occupancy import occupancy
 from pipewatch.operators.quantiles import exact_profile
+from pipewatch.operators.runs import superseded_runs
 from pipewatch.operators.throttle import throttle
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, table_of, utc, values_of
@@ -237,3 +238,29 @@ def test_components_of_a_long_chain_a_star_and_a_sparse_graph(spark):
         found[row["component"]].add(row["node"])
     expected = brute_force.components({node for edge in edges for node in edge}, edges)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
+
+
+def test_a_run_is_superseded_by_the_first_sighting_of_another_newer_one(either_way):
+    make = random.Random(5)
+
+    def dated(dag_id: str, number: int) -> dict:
+        return dict(dag_id=dag_id, run_id=f"r{number}", execution_date=minute(make.randrange(12)))
+
+    def rank(run: dict) -> tuple:
+        return run["execution_date"], run["run_id"]
+
+    sizes = {"busy": 150} | {f"calm{number}": 1 + number % 4 for number in range(60)}
+    runs = [dated(dag_id, number) for dag_id, size in sizes.items() for number in range(size)]
+    updates = [
+        dated(dag_id, make.randrange(size)) | dict(observed_at=minute(make.randrange(200)))
+        for dag_id, size in sizes.items()
+        for _ in range(4 * size)
+    ]
+    expected = []
+    for run in runs:
+        own = {name: run[name] for name in ("dag_id", "run_id")}
+        newer = (u for u in updates if u["dag_id"] == run["dag_id"] and rank(u) > rank(run))
+        if times := [u["observed_at"] for u in newer if u["run_id"] != run["run_id"]]:
+            expected.append(own | dict(superseded_at=min(times)))
+    found = superseded_runs(table_of(either_way, runs), table_of(either_way, updates * 2))
+    assert_same_rows(found, expected)
