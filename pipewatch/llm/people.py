@@ -38,7 +38,7 @@ _ANY_NAME = re.compile(rf"\b(?:{_NAME}|{_UPPER}++(?:[-'’]{_UPPER}{{2,}}+){{0,3
 _FULL_NAME = re.compile(rf"\b(?=(?P<given>{_NAME}(?: {_GIVEN}){{0,3}}) {_FAMILY})")
 _TITLED_ALONE = re.compile(rf"\b{_TITLE}\.? (?>{_FAMILY})(?! {_INFIX}{_NAME})")
 _INTRODUCED = re.compile(rf"\b(?i:{_INTRODUCTION}) (?P<given>{_NAME})")
-_LEAD_IN = re.compile(rf"\b(?:(?:{_TITLE}\.? ){{1,4}}|(?i:{_INTRODUCTION}) )")
+_LEAD_IN = re.compile(rf"\b(?:(?:{_TITLE}\.? ){{1,4}}|(?i:{_INTRODUCTION}) ){_INFIX}")
 _ADDRESS_BEHIND = re.compile(r'"? <[^\s<>@]++@')
 _NAMED_MAILBOX = re.compile(r"\b([^\W\d_]++)[._]([^\W\d_]++)\d*+@")
 

@@ -83,6 +83,7 @@ def test_unlisted_given_names_keep_the_gender_of_their_title(results):
         ("John F. Sample met J. R. Sample's aunt", "John Sample Sample"),
         ("Anna van der Probe and Prof. Dr. de Test", "Anna Probe Test"),
         ("Ask Anna Maria O'Sample-McTest", "Anna Maria O'Sample-McTest"),
+        ("Mr J. Orvik Quuxley", "Orvik Quuxley"),
         ("Marie-Zeldine Essai", "Marie-Zeldine Essai"),
         ("My name is Orvik. Je m'appelle Zelda Essai.", "Orvik Zelda Essai"),
         ("Меня зовут Зельда Пробова", "Зельда Пробова"),
