@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipewatch.llm.frames import KEY_TYPE, attach, keyed_texts, map_texts, small_batches, stored
+from pipewatch.llm.repeated_rows import collapsed
 from pipewatch.llm.words import (
     Words,
     bounds_of,
@@ -63,7 +64,10 @@ def remove_repeats(docs: DataFrame, *, window: int = 35, block_segments: int = 2
     )
     wanted = _per_document(lookup(anchors.drop("periodic"), recurring, ["anchor"]))
 
-    sources = lookup(sift(texts, wanted, ["doc"]), wanted, ["doc"])
+    distinct = collapsed(sift(texts, wanted, ["doc"]), anchors.where("start = 0"))
+    # However often a row is repeated, two copies are enough to match each other.
+    twice = F.expr("explode(sequence(1, least(n_rows, 2)))")
+    sources = lookup(distinct, wanted, ["doc"]).withColumn("copy", twice)
     blocks = (
         map_texts(sources, _cut_segments, _SEGMENTS)
         .repartition("anchor", F.pmod(F.xxhash64("doc", "start"), "n_blocks"))
