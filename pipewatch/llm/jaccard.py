@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pipewatch.llm.copies import keep_one
 from pipewatch.llm.frames import first_document, stored
+from pipewatch.llm.repeated_rows import expanded
 from pipewatch.llm.shingles import BLOCK_BYTES, ordered_sets
 from pipewatch.operators.components import connected_components
 from pipewatch.operators.joins import lookup
@@ -253,9 +254,8 @@ def _members(documents: DataFrame, groups: DataFrame) -> DataFrame:
     sets = groups.drop("head").withColumnRenamed("n_rows", "set_rows")
     by_digest = lookup(sets, totals, ["group"])
     return (
-        lookup(documents.drop("suffix", "spread"), by_digest, ["digest"], "left")
+        lookup(expanded(documents.drop("suffix", "spread")), by_digest, ["digest"], "left")
         .withColumn("head", F.coalesce("head", "doc"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
         .selectExpr(
             "*",
             "doc.doc_id",

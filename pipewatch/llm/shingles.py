@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.llm.frames import KEY_TYPE, keyed_texts
+from pipewatch.llm.frames import KEY_TYPE, keyed_texts, stored
+from pipewatch.llm.repeated_rows import collapsed
 from pipewatch.llm.words import Words, bounds_of, cut_list, gram_hashes, run_starts
 from pipewatch.operators.groups import shuffle_width
 
@@ -47,7 +48,8 @@ def ordered_sets(
     over fixed ranges of hashes. Both are null if the suffix is under ``percent`` of the set.
     """
     texts = keyed_texts(docs)
-    total = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+    sizes = stored(texts.select("doc", F.octet_length("text").alias("n_bytes")), "sizes")
+    total = sizes.agg(F.sum(F.col("n_bytes") + _ROW_BYTES)).first()[0] or 1
     width = shuffle_width(docs.sparkSession)
     # On a huge corpus blocks grow, until a bucket's rows are no more than a block's shingles.
     n_blocks = math.ceil(total / max(block_bytes, math.isqrt(8 * total)))
@@ -59,11 +61,7 @@ def ordered_sets(
         return rows.repartitionById(min(width, n_blocks), number)
 
     block = F.pmod(F.xxhash64("doc"), F.lit(n_blocks)).cast("int")
-    distinct = (
-        dealt(texts.withColumn("block", block), "block")
-        .groupBy("block", "doc")
-        .agg(F.first("text").alias("text"), F.count("*").alias("n_rows"))
-    )
+    distinct = dealt(collapsed(texts, sizes).withColumn("block", block), "block")
     counts = distinct.groupBy("block").applyInArrow(lambda block: counter.count(block), _COUNTS)
     totals = dealt(counts, "bucket").groupBy("bucket").applyInArrow(_shared_totals, _COUNTS)
     answered = distinct.groupBy("block").cogroup(dealt(totals, "block").groupBy("block"))
