@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipewatch.llm.frames import document_key, keyed_rows, stored, whole_text
+from pipewatch.llm.repeated_rows import collapsed, expanded
 from pipewatch.operators.joins import lookup
 
 # One aggregate over the sources tests every midpoint that the next few halvings could need.
@@ -79,19 +80,40 @@ def schedule(
     right on average, so many small sources do not all err in one direction. ``tokens`` counts words
     unless it is given.
     """
+    return _draws(_sizes(docs, tokens), mixture)
+
+
+def mix(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None) -> DataFrame:
+    """The rows of ``docs``, with all their columns, as often and in the order of ``schedule``.
+
+    Rows that agree in id, text and source stand for each other.
+    """
+    sizes, keys = _sizes(docs, tokens), ["doc", "origin"]
+    draws = _draws(sizes, mixture).select("doc", F.struct("source"), "position")
+    draws = stored(draws.toDF(*keys, "position"), "draws")
+    rows = collapsed(keyed_rows(docs).withColumn("origin", F.struct("row.source")), sizes, keys)
+    return lookup(draws, rows, keys).orderBy("position", "doc").select("row.*")
+
+
+def _sizes(docs: DataFrame, tokens: Column | None) -> DataFrame:
+    """The ``origin`` and ``n_tokens`` of each row with any. ``copy`` tells repeated rows apart."""
     words = F.regexp_count(whole_text(), F.lit(r"[^\x20\x09-\x0D]+"))
     n_tokens = (words if tokens is None else tokens).cast("long")
-    sizes = docs.select(document_key(), F.struct("source"), n_tokens)
-    sizes = stored(sizes.toDF("doc", "origin", "n_tokens"), "sizes").where("n_tokens > 0")
+    counted = docs.groupBy(document_key(), F.struct("source"), n_tokens).count()
+    counted = stored(counted.toDF("doc", "origin", "n_tokens", "n_rows"), "sizes")
+    return expanded(counted.where("n_tokens > 0"))
+
+
+def _draws(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     totals = stored(sizes.groupBy("origin").agg(F.sum("n_tokens").alias("source_tokens")), "totals")
     sources = source_weights(totals, mixture)
 
     seed, n_blocks = F.lit(mixture.seed), F.ceil(F.col("source_tokens") / mixture.block_tokens)
     dealt = lookup(sizes, totals, ["origin"]).select(
-        *sizes.columns, F.pmod(F.xxhash64(seed, "doc"), n_blocks).alias("block")
+        *sizes.columns, F.pmod(F.xxhash64(seed, "doc", "copy"), n_blocks).alias("block")
     )
     draws = lookup(dealt, _permuted_blocks(dealt, sources, seed), ["origin", "block"])
-    shuffled = F.xxhash64(seed, "epoch", "doc"), "doc", "n_tokens"
+    shuffled = F.xxhash64(seed, "epoch", "doc", "copy"), "doc", "n_tokens"
     offset = F.col("block_offset") + _tokens_before(["origin", "epoch", "block"], *shuffled)
     phase = F.pmod(F.xxhash64(seed, "origin"), F.lit(2**32)) / 2**32
     return (
@@ -111,20 +133,6 @@ def schedule(
     )
 
 
-def mix(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None) -> DataFrame:
-    """The rows of ``docs``, with all their columns, as often and in the order of ``schedule``.
-
-    Rows that agree in id, text and source stand for each other.
-    """
-    draws = schedule(docs, mixture, tokens).select("doc", F.struct("source"), "position")
-    draws = stored(draws.toDF("doc", "origin", "position"), "draws")
-    rows = keyed_rows(docs).withColumn("origin", F.struct("row.source"))
-    # With keys of exactly the stored types, the join can reuse the shuffle that drops repeats.
-    keys = {key: F.col(key).cast(draws.schema[key].dataType) for key in ("doc", "origin")}
-    drawn = rows.withColumns(keys).dropDuplicates(list(keys)).join(draws, list(keys))
-    return drawn.orderBy("position", "doc").select("row.*")
-
-
 def _bisect_exponent(totals: DataFrame, mixture: Mixture) -> float:
     """The smallest exponent that oversteps neither aim. Entropy and epochs fall as it rises."""
     tokens, exponent = F.col("source_tokens"), F.col("exponent")
