@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.llm.frames import KEY_TYPE, keyed_texts, stored
+from pipewatch.llm.frames import KEY_TYPE, keyed_texts, small_batches, stored
 from pipewatch.llm.repeated_rows import collapsed
 from pipewatch.llm.words import Words, bounds_of, cut_list, gram_hashes, run_starts
 from pipewatch.operators.groups import shuffle_width
@@ -95,12 +95,7 @@ class _Counter:
 
     def order(self, block: pa.Table, totals: pa.Table) -> pa.Table:
         shingles, bounds = self._sets(block)
-        keys, counts, row_bounds = _unpacked(totals)
-        buckets = np.repeat(totals["bucket"].to_numpy().astype(np.int64), np.diff(row_bounds))
-        answered = pa.array(buckets << 32 | keys.view(np.uint32))
-        places = pc.index_in(pa.array(self._slots(shingles)), value_set=answered)
-        frequencies = pa.array(counts).take(places).fill_null(1).to_numpy()
-
+        frequencies = _frequencies(self._slots(shingles), totals)
         digests, suffixes, spreads = zip(
             *(
                 self._describe(shingles[start:end], frequencies[start:end])
@@ -128,7 +123,13 @@ class _Counter:
 
     def _sets(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The sorted distinct shingles of each document, end to end, and their bounds."""
-        words = Words(pc.ascii_lower(block["text"]).combine_chunks())
+        batches = small_batches(block.select(["text"]).to_batches(), "text")
+        shingles, sizes = zip(*(self._shingled(batch["text"]) for batch in batches))
+        pa.default_memory_pool().release_unused()
+        return np.concatenate(shingles), bounds_of(np.concatenate(sizes))
+
+    def _shingled(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = Words(pc.ascii_lower(texts))
         hashes = words.hashes()
         grams = gram_hashes(hashes, self.length)
         counted = words.left_in_text() >= self.length
@@ -139,7 +140,7 @@ class _Counter:
                 grams[start] = gram_hashes(hashes[start:end], self.length)[0]
                 counted[start] = True
         counted &= run_starts(grams, words.owners)
-        return grams[counted], bounds_of(words.total(counted))
+        return grams[counted], words.total(counted)
 
     def _slots(self, shingles: np.ndarray) -> np.ndarray:
         return ((shingles >> 32) % self.n_buckets) << 32 | shingles & 0xFFFFFFFF
@@ -150,10 +151,21 @@ def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return keys, counts, bounds_of(pc.list_value_length(rows["keys"]).to_numpy())
 
 
+def _frequencies(slots: np.ndarray, totals: pa.Table) -> np.ndarray:
+    """The count of each slot, or 1 if no bucket reported it. A hash table would be larger."""
+    keys, counts, bounds = _unpacked(totals)
+    if not len(keys):
+        return np.ones(len(slots), np.int32)
+    buckets = np.repeat(totals["bucket"].to_numpy().astype(np.int64), np.diff(bounds))
+    answered, origins = np.unique(buckets << 32 | keys.view(np.uint32), return_index=True)
+    places = np.searchsorted(answered[:-1], slots)
+    return np.where(answered[places] == slots, counts[origins][places], 1)
+
+
 def _shared_totals(bucket: pa.Table) -> pa.Table:
     """Answer each block with the corpus-wide counts of its keys, where they are over one."""
     keys, counts, bounds = _unpacked(bucket)
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+    _, codes = np.unique(keys, return_inverse=True)
     totals = np.bincount(codes, counts).clip(max=np.iinfo(np.int32).max).astype(np.int32)[codes]
     is_shared = totals > 1
     bounds = bounds_of(is_shared)[bounds]
