@@ -175,11 +175,9 @@ def _rebuild(
     )
     sweep_end = tick_time(F.col("sweep") + 1, interval)
     rebuilt = availability.availability_report(statuses, sweep_end)
-    if reports.is_empty():
-        reports.append(rebuilt)
-        return
 
-    days = reports.partitions_of(sweeps.select(utc_day(sweep_end).alias("day")))
+    # An empty table is rewritten too: staged rows are cheap to count and to split evenly.
+    days = reports.partitions_of(sweeps.dropna().select(utc_day(sweep_end).alias("day")))
     times = sweeps.select(*named(timestamp=sweep_end, is_rebuilt="true"))
     is_covered = F.lit(True) if databases is None else F.col("database_name").isin(list(databases))
     stored = lookup(reports.read_partitions(days), times, ["timestamp"], "left")
