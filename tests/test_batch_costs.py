@@ -26,8 +26,9 @@ SIZES = (20_000, 200_000)
 def measure(spark, event_log, request):
     def activities(*actions: Callable) -> list[Activity]:
         numbered = {str(number): action for number, action in enumerate(actions)}
-        for outcome in in_parallel(spark, numbered, request.node.name).values():
-            outcome.result()
+        # One at a time: equal plans share a cache, and only the action that fills it would pay.
+        for number, action in numbered.items():
+            in_parallel(spark, {number: action}, request.node.name)[number].result()
         found = event_log.activities(spark)
         return [found[f"{request.node.name}:{number}"] for number in numbered]
 
