@@ -33,8 +33,9 @@ def append_once(table: Table, receipt: Folder, make_rows: Callable[[], DataFrame
 
     plan = OwnFolder(receipt, "goal")
     with cached(make_rows().select(*table.relation.columns)) as rows:
-        alike = sift(table.read_partitions(table.partitions_of(rows)), rows, rows.columns)
-        plan.save(rows.unionByName(alike))
+        stored = table.read_partitions(table.partitions_of(rows))
+        # Sifting takes a pass over the rows and a broadcast, even if there is nothing to sift.
+        plan.save(rows if stored.isEmpty() else rows.unionByName(sift(stored, rows, rows.columns)))
         receipt.mark(_PLANNED, plan.name)
         table.append(rows)
     receipt.mark(_DONE)

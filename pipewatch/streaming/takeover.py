@@ -1,5 +1,6 @@
 """Filling one task history table first in batch and then by stream."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import cached_property
@@ -7,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewatch.folders import Folder
+from pipewatch.folders import Folder, cached
 from pipewatch.functions.columns import named
 from pipewatch.functions.times import DAY, shifted, utc_day
 from pipewatch.operators.history import task_history_rows
@@ -70,15 +71,18 @@ def task_history_takeover(
         return polls.withColumn("day", utc_day(shifted("fetched_at", -logical_lag)))
 
     def record(polls: DataFrame, answers: DataFrame, step: int) -> None:
-        recorder.record(dated(first_listed_run(decode_run_payloads(polls))), answers, step)
+        recorder.record(dated(first_listed_run(polls)).select(*RESPONSE, "day"), answers, step)
 
     # Without a switch day the batch is empty, but still finishes one that was stopped.
     inputs = Inputs(spark, source)
     early = dated(inputs.run_payloads).where(F.col("day") < F.lit(switch_day))
-    record(early, narrow_to(inputs.task_payloads, early, ["poll_id"]), _BATCH_STEP)
+    # The polls are used three times, but only the first run that each lists has to be kept.
+    polls = decode_run_payloads(early).withColumn("entries", F.slice("entries", 1, 1))
+    with cached(polls.drop("payload")) as polls:
+        record(polls, narrow_to(inputs.task_payloads, polls, ["poll_id"]), _BATCH_STEP)
 
     def record_batch(batch: DataFrame, number: int) -> None:
-        record(batch.where("NOT is_answer"), batch.where("is_answer"), number)
+        record(decode_run_payloads(batch.where("NOT is_answer")), batch.where("is_answer"), number)
 
     responses = stack(
         stream.read(spark, source, RUN_PAYLOADS).selectExpr("*", "false AS is_answer"),
@@ -104,19 +108,33 @@ class _Recorder:
         return open_table(self.history.spark, _ANSWERS, (self.folder / "answers").path)
 
     def record(self, polls: DataFrame, answers: DataFrame, step: int) -> None:
-        receipt = self.folder / "receipts" / f"step{step}"
-        append_once(self.history, receipt, lambda: self._completed(polls, answers, step))
+        def completed() -> DataFrame:
+            self._note(polls, answers, step)
+            return _history_rows(*self._touched_in(step, caches))
 
-    def _completed(self, polls: DataFrame, answers: DataFrame, step: int) -> DataFrame:
+        with ExitStack() as caches:
+            append_once(self.history, self.folder / "receipts" / f"step{step}", completed)
+
+    def _note(self, polls: DataFrame, answers: DataFrame, step: int) -> None:
         arrival = named(step=f"{step}L")
         self.polls.append_new(polls.select("*", *arrival))
         answers = answers.dropDuplicates(list(RESPONSE)).withColumn("day", utc_day("fetched_at"))
         self.answers.append_new(answers.select("*", *arrival))
 
+    def _touched_in(self, step: int, caches: ExitStack) -> list[DataFrame]:
+        """The noted polls and answers of which either half arrived in the step."""
         halves = self.polls, self.answers
+        if step == _BATCH_STEP:
+            # No step comes before the batch, so all that is noted is its own.
+            return [half.read() for half in halves]
         new = stack(*(half.read().where(f"step = {step}").select(*RESPONSE) for half in halves))
-        polls, answers = (narrow_to(half.read_key_range_of(new), new, RESPONSE) for half in halves)
-        # In an inner join Spark might broadcast the payloads, which look small when compressed.
-        tasks = listed_tasks(decode_task_payloads(answers.join(polls, list(RESPONSE), "left_semi")))
-        rows = task_history_rows(tasks.join(polls, list(RESPONSE)), "fetched_at")
-        return rows.withColumn("date", F.col("day").cast("string"))
+        caches.enter_context(cached(new))
+        return [narrow_to(half.read_key_range_of(new), new, RESPONSE) for half in halves]
+
+
+def _history_rows(polls: DataFrame, answers: DataFrame) -> DataFrame:
+    """The tasks of the answered polls, each under its poll's day."""
+    # Without the hint Spark might broadcast the payloads, which look small when compressed.
+    paired = answers.drop("day").join(polls.drop("step").hint("merge"), list(RESPONSE))
+    tasks = listed_tasks(decode_task_payloads(paired), keep=["day"])
+    return task_history_rows(tasks, "fetched_at").withColumn("date", F.col("day").cast("string"))

@@ -1,12 +1,13 @@
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
 
 from pipewatch.session import build_session
 from tests.awkward import awkward_tables
-from tests.event_log import EventLog
-from tests.support import write_inputs
+from tests.event_log import Activity, EventLog
+from tests.support import in_parallel, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -46,3 +47,16 @@ def samples() -> Path:
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=2))
+
+
+@pytest.fixture
+def measure(spark, event_log, request):
+    def activities(*actions: Callable) -> list[Activity]:
+        numbered = {str(number): action for number, action in enumerate(actions)}
+        # One at a time: equal plans share a cache, and only the action that fills it would pay.
+        for number, action in numbered.items():
+            in_parallel(spark, {number: action}, request.node.name)[number].result()
+        found = event_log.activities(spark)
+        return [found[f"{request.node.name}:{number}"] for number in numbered]
+
+    return activities

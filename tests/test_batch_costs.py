@@ -1,10 +1,8 @@
 """A small batch costs the same however much has been stored before it."""
 
-from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
-import pytest
 from pyspark.sql import functions as F
 
 from pipewatch import schemas
@@ -14,27 +12,13 @@ from pipewatch.storage.outbox import Outbox
 from pipewatch.storage.tables import open_table
 from pipewatch.storage.upsert import KeyedTable
 from pipewatch.streaming.alerts import stream_monitor_alerts
-from tests.event_log import Activity
-from tests.support import in_parallel, values_of
+from tests.support import values_of
 from tests.test_storage import READINGS
 from tests.test_streaming import land, update
 
 SIZES = (20_000, 200_000)
 
 
-@pytest.fixture
-def measure(spark, event_log, request):
-    def activities(*actions: Callable) -> list[Activity]:
-        numbered = {str(number): action for number, action in enumerate(actions)}
-        # One at a time: equal plans share a cache, and only the action that fills it would pay.
-        for number, action in numbered.items():
-            in_parallel(spark, {number: action}, request.node.name)[number].result()
-        found = event_log.activities(spark)
-        return [found[f"{request.node.name}:{number}"] for number in numbered]
-
-    return activities
-
-
 def test_an_upsert_neither_reads_nor_rewrites_the_table(spark, measure, tmp_path):
     def readings(count: int, value: int):
         day = F.date_add(F.lit(date(2024, 1, 1)), (F.col("id") % 3).cast("int"))
