metadata_snapshot_load: stage a small tally instead of the whole export

Symptom: A load read each exported row about eight times and wrote it twice, and its report read every day ever stored.
Evidence: At ten times sf0.1, 2.7 million rows were copied to scratch space, and that copy was scanned up to six times for days, rejected rows and counts.
Fix: Stage only the rejected rows and a count per day, and take the quarantine, the days and rows_read from them; valid rows go straight to their table, which the report reads for the loaded days only.
Effect: at 1 GB of input CPU 616 -> 472 s, shuffle 4.37 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.32 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 604 MB; at 6 GB of input CPU 2562 -> 2122 s, shuffle 26.31 -> 26.26 GB, spill 6.44 -> 6.26 GB, read 21.07 -> 7.93 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 591 -> 513 s, shuffle 4.37 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.32 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 638 -> 604 MB.

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from pipewatch.folders import materialize, scratch_folder
@@ -45,28 +46,37 @@ _EXPORTS = (
 )
 
 
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
+
+
 def _load(export: _Export, rows: DataFrame, store: str) -> DataFrame:
     """Store one relation and its quarantine, and account for every row read.
 
     A stored row keeps its number of ``copies``, by which the tables are reconciled with the source.
     """
-    spark = rows.sparkSession
+    spark, is_rejected = rows.sparkSession, F.col("reason").isNotNull()
     dated = rows.select("*", *named(reason=export.rejection, day=utc_day(export.dated_by)))
-    distinct = dated.groupBy(*dated.columns).agg(*named(copies="count(*)"))
-    distinct = materialize(distinct, "exported-rows")
-
-    accepted, rejected = export.table(spark, store), distinct.where("reason IS NOT NULL")
-    days = accepted.partitions_of(distinct)
-    accepted.replace_partitions(distinct.where("reason IS NULL"), also=days)
-    export.table(spark, store, "_quarantine", reason=STRING).replace_partitions(rejected, also=days)
-
+    # Valid rows lose their values here, so the tally has the rejected rows and one more per day.
+    blanked = dated.withColumns({name: F.when(is_rejected, F.col(name)) for name in rows.columns})
+    tally = materialize(_counted(blanked), "export-tally")
+    all_rejected = dict(tally.groupBy("day").agg(F.every(is_rejected)).collect())
+    days = list(all_rejected)
+
+    accepted, valid = export.table(spark, store), dated.where(~is_rejected).drop("reason")
+    accepted.replace_partitions(_counted(valid), also=[day for day in days if all_rejected[day]])
+    quarantine = export.table(spark, store, "_quarantine", reason=STRING)
+    quarantine.replace_partitions(tally.where(is_rejected), also=days)
+
+    is_loaded = F.col("day").cast("string").isin(list(map(str, days))) | F.col("day").isNull()
+    stored = accepted.read().where(is_loaded).selectExpr("day", "copies AS stored_copies")
     counts = named(
-        rows_read="count_if(copies IS NULL)",
-        rows_repeated="sum(copies - 1)",
+        rows_read="coalesce(sum(copies), 0)",
+        rows_repeated="sum(if(reason IS NULL, stored_copies, copies) - 1)",
         rows_rejected="count(reason)",
-        rows_stored="count(copies) - count(reason)",
+        rows_stored="count(stored_copies)",
     )
-    report = stack(dated.select("day"), accepted.read(), rejected).groupBy("day").agg(*counts)
+    report = stack(tally, stored).groupBy("day").agg(*counts)
     return report.where("rows_read > 0").selectExpr(f"'{export.relation.name}' AS relation", "*")
 
 
